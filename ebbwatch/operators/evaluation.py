@@ -87,7 +87,7 @@ class ScoreCurve:
         rates = ["try_divide(tp, positives) AS tpr", "try_divide(fp, negatives) AS fpr"]
         return points.selectExpr(*self.groups, "threshold", "tp", "fp", *rates)
 
-    def metrics(self, threshold: Column | float | None) -> DataFrame:
+    def metrics(self, threshold: float | None) -> DataFrame:
         """Each group's confusion counts and quality at a threshold; no rows if the threshold is ``None``.
 
         ``roc_auc_score`` judges the ranking. ``roc_auc_label`` judges the 0/1 predictions, which makes it
@@ -95,18 +95,14 @@ class ScoreCurve:
         """
         level = F.lit(threshold).cast("double")
         predicted = apply_threshold(F.col("threshold"), level)
-        counted = (
-            self.points.where(level.isNotNull())
-            .groupBy(*self.groups)
-            .agg(
-                *_class_sizes(),
-                F.first(level).alias("threshold"),
-                F.sum(F.col("new_tp") * predicted).alias("tp"),
-                F.sum(F.col("new_fp") * predicted).alias("fp"),
-                F.sum(F.col("new_tp") * (1 - predicted)).alias("fn"),
-                F.sum(F.col("new_fp") * (1 - predicted)).alias("tn"),
-                _roc_area().alias("area"),
-            )
+        counted = self.points.groupBy(*self.groups).agg(
+            *_class_sizes(),
+            F.first(level).alias("threshold"),
+            F.sum(F.col("new_tp") * predicted).alias("tp"),
+            F.sum(F.col("new_fp") * predicted).alias("fp"),
+            F.sum(F.col("new_tp") * (1 - predicted)).alias("fn"),
+            F.sum(F.col("new_fp") * (1 - predicted)).alias("tn"),
+            _roc_area().alias("area"),
         )
         measures = {
             "accuracy": F.expr("(tp + tn) / n_rows"),
@@ -114,7 +110,7 @@ class ScoreCurve:
             "roc_auc_label": F.expr("(try_divide(tp, tp + fn) + try_divide(tn, tn + fp)) / 2"),
             "roc_auc_score": F.col("area"),
         }
-        return counted.withColumns(measures).drop("area")
+        return counted.where("threshold IS NOT NULL").withColumns(measures).drop("area")
 
     def ranking_quality(self) -> DataFrame:
         """Each group's ``roc_auc_score`` and the ``best_f1`` of any threshold; null if a class is absent."""

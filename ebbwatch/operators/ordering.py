@@ -19,6 +19,8 @@ GROUP_LIMIT_SETTING = "ebbwatch.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 50_000
 # Only this many of the largest groups are cut up; any other holds less than a ten-thousandth of all rows.
 MAX_LARGE_GROUPS = 10_000
+# Once large groups have been sorted, this column holds their order, so later steps break ties the same way.
+_PLACE = "_place"
 
 Order = Sequence[str | Column]
 Step = Callable[[DataFrame], DataFrame]
@@ -43,14 +45,15 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int, ran
 class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by ``order`` within each group. Null keys form a group too.
 
-    Start with :meth:`of`, chain steps, and finish with :meth:`rows`.
+    Start with :meth:`of`, chain steps, and finish with :meth:`rows`. ``numbered`` records that the places of
+    the large groups' rows run 1, 2, 3 without holes.
     """
 
     keys: Sequence[str]
     order: Order
     small: DataFrame | None
     large: DataFrame | None
-    position: str | None = None
+    numbered: bool = False
 
     @classmethod
     def of(
@@ -72,7 +75,12 @@ class OrderedGroups:
 
     def rows(self) -> DataFrame:
         """All groups as one DataFrame."""
-        return reduce(DataFrame.unionByName, [part for part in (self.small, self.large) if part is not None])
+        parts = [part.drop(_PLACE) for part in (self.small, self.large) if part is not None]
+        return reduce(DataFrame.unionByName, parts)
+
+    def reordered(self, order: Order) -> "OrderedGroups":
+        """The same groups in another order."""
+        return replace(self.transform(lambda rows: rows.drop(_PLACE)), order=order, numbered=False)
 
     def transform(self, step: Step) -> "OrderedGroups":
         """Apply a step that keeps every row, and the columns that group and order them."""
@@ -80,15 +88,15 @@ class OrderedGroups:
 
     def where(self, condition: Column | str) -> "OrderedGroups":
         """Keep the matching rows; later steps don't see the others."""
-        return replace(self.transform(lambda rows: rows.where(condition)), position=None)
+        return replace(self.transform(lambda rows: rows.where(condition)), numbered=False)
 
     def with_position(self, name: str) -> "OrderedGroups":
         """Number each group's rows from 1, as ``bigint``."""
-        numbered = self._each(
+        placed = self._each(
             lambda rows: rows.withColumn(name, F.row_number().over(self._window()).cast("long")),
-            lambda rows: self._number_large(rows, name),
+            lambda rows: self._numbered(rows).withColumn(name, F.col(_PLACE)),
         )
-        return replace(numbered, position=name)
+        return replace(placed, numbered=True)
 
     def with_totals(self, aggregates: Mapping[str, Column]) -> "OrderedGroups":
         """Give every row the named aggregates of its whole group."""
@@ -116,13 +124,13 @@ class OrderedGroups:
             carried = sliced.groupBy(*slice_keys).agg(
                 *(self._earlier_slices(F.sum(column)).alias(name) for name, column in sums.items())
             )
-            within = running(_by(slice_keys).orderBy("_serial"))
+            within = running(_by(slice_keys).orderBy(_PLACE))
             summed = _look_up(sliced, carried, slice_keys).withColumns(
                 {name: F.col(name) + within[name] for name in sums}
             )
-            return summed.drop("_slice", "_serial")
+            return summed.drop("_slice")
 
-        return self._each(lambda rows: rows.withColumns(running(self._window())), by_slices)
+        return replace(self._each(lambda rows: rows.withColumns(running(self._window())), by_slices), numbered=False)
 
     def with_neighbours(self, wanted: Mapping[str, tuple[str, int]]) -> "OrderedGroups":
         """For each ``name: (column, offset)``, fetch the column from that many rows later in the group.
@@ -134,15 +142,13 @@ class OrderedGroups:
         def by_blocks(rows: DataFrame) -> DataFrame:
             # Rows near the edge of a block are copied into each block that looks at them.
             size = group_limit(rows.sparkSession)
-            numbered = rows if self.position else self._number_large(rows, "_position")
-            position = quoted(self.position or "_position")
-            first = f"greatest({position} - {max(offsets)}, 0) DIV {size}"
-            last = f"({position} + {-min(offsets)}) DIV {size}"
-            copies = numbered.withColumn("_block", F.expr(f"explode(sequence({first}, {last}))"))
-            fetched = _fetch(copies, _by([*self.keys, "_block"]).orderBy(position), wanted)
-            return fetched.where(f"_block = {position} DIV {size}").drop("_block", "_position")
+            first = f"greatest({_PLACE} - {max(offsets)}, 0) DIV {size}"
+            last = f"({_PLACE} + {-min(offsets)}) DIV {size}"
+            copies = self._numbered(rows).withColumn("_block", F.expr(f"explode(sequence({first}, {last}))"))
+            fetched = _fetch(copies, _by([*self.keys, "_block"]).orderBy(_PLACE), wanted)
+            return fetched.where(f"_block = {_PLACE} DIV {size}").drop("_block")
 
-        return self._each(lambda rows: _fetch(rows, self._window(), wanted), by_blocks)
+        return replace(self._each(lambda rows: _fetch(rows, self._window(), wanted), by_blocks), numbered=True)
 
     def _each(self, for_small: Step, for_large: Step) -> "OrderedGroups":
         return replace(
@@ -155,22 +161,24 @@ class OrderedGroups:
         return _by(self.keys).orderBy(*self.order)
 
     def _slices(self, rows: DataFrame) -> DataFrame:
-        """Sort the rows across the cluster, and store each with its ``_slice`` and ``_serial`` number."""
+        """Sort the rows across the cluster and store them. Places are consecutive within each ``_slice``."""
         # Rows that tie are spread by the partition they came from, which a retried task reproduces.
-        order = [*self.keys, *self.order, "_source"]
+        order = [*self.keys, _PLACE] if _PLACE in rows.columns else [*self.keys, *self.order, "_source"]
         spread = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order)
-        numbers = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+        numbers = {"_slice": F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
         return materialise(spread.sortWithinPartitions(*order).withColumns(numbers).drop("_source"))
 
     def _earlier_slices(self, slice_total: Column) -> Column:
         earlier = _by(self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(slice_total).over(earlier), F.lit(0))
 
-    def _number_large(self, rows: DataFrame, name: str) -> DataFrame:
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        if self.numbered:
+            return rows
         sliced, slice_keys = self._slices(rows), [*self.keys, "_slice"]
-        shift = self._earlier_slices(F.count("*")) + 1 - F.min("_serial")
-        shifted = _look_up(sliced, sliced.groupBy(*slice_keys).agg(shift.alias(name)), slice_keys)
-        return shifted.withColumn(name, F.col(name) + F.col("_serial")).drop("_slice", "_serial")
+        shift = self._earlier_slices(F.count("*")) + 1 - F.min(_PLACE)
+        shifted = _look_up(sliced, sliced.groupBy(*slice_keys).agg(shift.alias("_shift")), slice_keys)
+        return shifted.withColumn(_PLACE, F.col(_PLACE) + F.col("_shift")).drop("_slice", "_shift")
 
 
 def ranked(rows: DataFrame, order: Order, name: str = "rank") -> DataFrame:

@@ -1,7 +1,6 @@
 """Exact, linearly interpolated quantiles. Unlike ``percentile``, they never gather the values in one task."""
 
 import math
-from dataclasses import replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -46,7 +45,7 @@ def with_group_quantile(groups: OrderedGroups, column: str, share: float, name:
     place = F.expr(f"_rank - 1 - ({steps}) DIV {denominator}")
     value = F.col(column)
     bracketed = (
-        replace(groups, order=[column], position=None)
+        groups.reordered([column])
         .with_position("_rank")
         .with_totals({"_count": F.count("*")})
         .with_totals({"_below": F.max(F.when(place <= 0, value)), "_above": F.max(F.when(place <= 1, value))})

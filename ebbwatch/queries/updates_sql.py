@@ -31,10 +31,11 @@ ROUTE_FEATURES_REFRESH = feature_table(["route"], 30, USER_COUNTS, False, reques
 PANEL_UPSERT = _current_snapshots("account_updates")
 
 LABEL_REFRESH = f"""
+    WITH earlier AS ({preparation(_current_snapshots("(FROM account_updates LIMIT 0)"))} SELECT * FROM panel),
+    later AS ({preparation(PANEL_UPSERT)} SELECT * FROM panel)
     SELECT account_id, active_date, earlier.target AS old_target, later.target AS new_target,
         CASE WHEN old_target IS NULL THEN 'added' WHEN new_target IS NULL THEN 'removed' ELSE 'flipped' END AS change
-    FROM ({preparation(_current_snapshots("(FROM account_updates LIMIT 0)"))} SELECT * FROM panel) AS earlier
-    FULL JOIN ({preparation(PANEL_UPSERT)} SELECT * FROM panel) AS later USING (account_id, active_date)
+    FROM earlier FULL JOIN later USING (account_id, active_date)
     WHERE old_target IS DISTINCT FROM new_target"""
 
 STREAM_ROUTE_COUNTS = f"""

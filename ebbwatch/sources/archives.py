@@ -15,6 +15,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ebbwatch.functions.times import epoch_to_timestamp
 from ebbwatch.schemas import ROUTE, TIME, USER
@@ -32,6 +33,8 @@ from ebbwatch.sources.folders import listed_files, name_within
 
 ARCHIVE = "archive_name"
 MEMBER = "member_name"
+# An archive may hold several members of one name, so their numbers tell them apart.
+SOURCE = (ARCHIVE, MEMBER, "member_no")
 OPENED = "opened"
 UNREADABLE = "unreadable_archive"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -48,11 +51,15 @@ class _Piece(NamedTuple):
 
     archive_name: str
     member_name: str | None = None
+    member_no: int | None = None
     header: str = ""
     text: str = ""
     damage: str | None = None
 
 
+_PIECE_SCHEMA = pa.schema({name: pa.int32() if name == "member_no" else pa.string() for name in _Piece._fields})
+
+
 def archive_contents(scan: DataFrame, folder: str) -> DataFrame:
     """``archive_name``, ``length`` and ``content`` from a batch or streaming ``binaryFile`` scan of a folder."""
     name = name_within(scan.sparkSession, folder, "_metadata.file_path")
@@ -76,14 +83,13 @@ def parse_archives(
     archives: DataFrame, csv_format: CsvFormat = REQUEST_CSV, large_bytes: int = LARGE_ARCHIVE_BYTES
 ) -> ParsedLines:
     """Parse the members whose names end in ``.csv``. An archive with any damage is rejected as a whole."""
-    schema = ", ".join(f"{name} string" for name in _Piece._fields)
     small, large = (
-        archives.where(size).select(ARCHIVE, "content").mapInArrow(_unpack, schema)
+        archives.where(size).select(ARCHIVE, "content").mapInArrow(_unpack, from_arrow_schema(_PIECE_SCHEMA))
         for size in (f"length <= {large_bytes}", f"length > {large_bytes}")
     )
     pieces = csv_format.with_layout(small.union(large.hint("rebalance")))
     lines = pieces.withColumn("line", F.explode(F.split("text", "\n"))).drop("text")
-    parsed = csv_format.parse(lines.withColumn("line", without_carriage_return("line")), [ARCHIVE, MEMBER, "damage"])
+    parsed = csv_format.parse(lines.withColumn("line", without_carriage_return("line")), [*SOURCE, "damage"])
 
     def unless_verdict(column: str, verdict: Column) -> Column:
         return F.when(F.isnull(MEMBER), verdict).otherwise(F.col(column))
@@ -93,7 +99,7 @@ def parse_archives(
         "reason": unless_verdict("reason", F.when(F.isnotnull("damage"), UNREADABLE)),
         "line": unless_verdict("line", F.col("damage")),
     }
-    return ParsedLines(parsed.withColumns(verdicts).drop("damage"), [ARCHIVE, MEMBER])
+    return ParsedLines(parsed.withColumns(verdicts).drop("damage"), SOURCE)
 
 
 def with_event_time(requests: DataFrame) -> DataFrame:
@@ -104,7 +110,7 @@ def with_event_time(requests: DataFrame) -> DataFrame:
 def archive_ledger(parsed: ParsedLines) -> DataFrame:
     """One row per archive of requests: whether it was readable, and what became of its members and lines."""
     is_header, is_accepted = F.col(OUTCOME) == HEADER, F.col(OUTCOME) == ACCEPTED
-    members = parsed.lines.groupBy(ARCHIVE, MEMBER).agg(
+    members = parsed.lines.groupBy(*SOURCE).agg(
         F.count("*").alias("lines"),
         F.count_if(is_accepted).alias("accepted"),
         F.bool_or(is_header & F.isnotnull("reason")).alias("bad"),
@@ -143,8 +149,7 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _as_batch(pieces: list[_Piece]) -> pa.RecordBatch:
-    columns = [pa.array(column, pa.string()) for column in zip(*pieces, strict=True)]
-    return pa.record_batch(columns, names=list(_Piece._fields))
+    return pa.RecordBatch.from_pylist([piece._asdict() for piece in pieces], _PIECE_SCHEMA)
 
 
 def _checked_pieces(name: str, content: bytes) -> Iterator[_Piece]:
@@ -160,12 +165,12 @@ def _checked_pieces(name: str, content: bytes) -> Iterator[_Piece]:
 
 def _pieces(name: str, content: bytes) -> Iterator[_Piece]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        for member in archive.infolist():
+        for number, member in enumerate(archive.infolist(), 1):
             if not member.filename.lower().endswith(".csv"):
                 continue
             with io.TextIOWrapper(archive.open(member), "utf-8", newline="\n") as text:
                 first = text.readline().removeprefix("\N{BYTE ORDER MARK}").removesuffix("\n")
                 header = first.removesuffix("\r")
-                yield _Piece(name, member.filename, header, first)
+                yield _Piece(name, member.filename, number, header, first)
                 while body := text.read(PIECE_CHARACTERS):
-                    yield _Piece(name, member.filename, header, body + text.readline())
+                    yield _Piece(name, member.filename, number, header, body + text.readline())

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbwatch.sources.archives import (
     ARCHIVE,
     BINARY_FILE_SCHEMA,
-    MEMBER,
+    SOURCE,
     archive_contents,
     archive_ledger,
     empty_archives,
@@ -35,7 +35,7 @@ def live_archive_ingest(
         empty = empty_archives(spark, folder)
         if ledger.exists():
             empty = empty.join(ledger.read().where("NOT readable"), ARCHIVE, "left_anti")
-        parsed = ParsedLines(materialise(parse_archives(batch.union(empty)).lines), [ARCHIVE, MEMBER])
+        parsed = ParsedLines(materialise(parse_archives(batch.union(empty)).lines), SOURCE)
         output.table("requests").append(with_event_time(parsed.accepted()), name)
         output.table("quarantine").append(parsed.quarantine(), name)
         ledger.append(archive_ledger(parsed), name)

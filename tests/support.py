@@ -1,43 +1,55 @@
 """Helpers that several test modules share."""
 
+import contextlib
+import io
 import math
 import os
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "api_requests",
-    "recent_requests",
-    "request_files",
-    "request_archives",
-    "account_months",
-    "account_updates",
-    "account_files",
-)
-
 
 def data_dir(scale: str) -> str:
     """The folder of generated tables at one scale."""
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
-def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each table in the folder."""
+def duckdb_over(folder: str | None = None, **tables: pa.Table) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with a view for each Parquet table in a folder, and for each named Arrow table."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(folder, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(folder).glob("*.parquet") if folder else ():
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
+    for name, table in tables.items():
+        connection.register(name, table)
     return connection
 
 
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Rows sorted with nulls first."""
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """A DataFrame's rows, or some of their columns, as tuples in sorted order with nulls first."""
-    return sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()), key=_sort_key)
+    """A DataFrame's rows, or some of their columns, as sorted tuples."""
+    return in_order((frame.select(*columns) if columns else frame).collect())
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The text of a DataFrame's physical plan."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
+def roc_area(scores: Iterable[float], targets: Iterable[int]) -> float:
+    """The share of pairs of a positive and a negative that the scores order correctly, ties counting half."""
+    scores, targets = np.array(scores), np.array(targets)
+    return (1 + np.sign(scores[targets == 1][:, None] - scores[targets == 0]).mean()) / 2
 
 
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -59,7 +71,3 @@ def _close(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return found == wanted
-
-
-def _sort_key(row: tuple) -> list:
-    return [(value is not None, value) for value in row]
