@@ -23,7 +23,7 @@ def ratio_or_zero(part: Column, whole: Column) -> Column:
 def mean_of_present(names: Sequence[str]) -> Column:
     """The mean of a row's non-null values in the named columns; null if there are none."""
     total = " + ".join(f"coalesce(DOUBLE({quoted(name)}), 0D)" for name in names)
-    present = " + ".join(f"IF({quoted(name)} IS NULL, 0D, 1D)" for name in names)
+    present = " + ".join(f"DOUBLE({quoted(name)} IS NOT NULL)" for name in names)
     return F.expr(f"try_divide({total}, {present})")
 
 

@@ -70,7 +70,8 @@ def grow(values: np.ndarray, samples: np.ndarray, allowed: np.ndarray, random: n
     rows, size, tree = samples.ravel(), np.full(n_trees, sample_rows), np.arange(n_trees)
     drawn = values[np.unique(rows)]
     varying = np.flatnonzero(drawn.min(axis=0) < drawn.max(axis=0))
-    values, allowed = values[:, varying], allowed[:, varying]
+    values = values.take(varying, axis=1)
+    chooser = _ColumnChooser(values, allowed[:, varying], random)
     max_depth = math.ceil(math.log2(sample_rows)) if len(varying) else 0
 
     levels, first = [], 0
@@ -81,41 +82,47 @@ def grow(values: np.ndarray, samples: np.ndarray, allowed: np.ndarray, random: n
         first += len(size)
         if depth == max_depth:
             break
-        chosen, low, high = _choose_columns(values, rows, size, allowed[tree], random)
+        chosen, low, high = chooser.choose(rows, size, tree)
         splits = chosen != LEAF
         if not splits.any():
             break
-        rows, size, chosen, low, high = rows[splits.repeat(size)], size[splits], chosen[splits], low[splits], high[splits]
+        rows = rows[splits.repeat(size)]
+        size, tree, chosen, low, high = (part[splits] for part in (size, tree, chosen, low, high))
         share = random.random(len(size))
         cut = np.clip(low * (1 - share) + high * share, low, np.nextafter(high, low))
         children = 2 * np.arange(len(size))
         column[splits], threshold[splits], left[splits] = varying[chosen], cut, first + children
 
         child = children.repeat(size) + (values[rows, chosen.repeat(size)] > cut.repeat(size))
-        rows, size, tree = rows[child.argsort(kind="stable")], np.bincount(child), tree[splits].repeat(2)
+        by_child = child.astype(np.min_scalar_type(2 * len(size))).argsort(kind="stable")
+        rows, size, tree = rows[by_child], np.bincount(child), tree.repeat(2)
     return Nodes(*map(np.concatenate, zip(*levels, strict=True)))
 
 
-def _choose_columns(
-    values: np.ndarray, rows: np.ndarray, size: np.ndarray, allowed: np.ndarray, random: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each node, a random allowed column that varies among its rows, and that column's range there.
+class _ColumnChooser:
+    """Draws the columns that nodes split on."""
 
-    One blind guess per node usually succeeds; only the others have all their columns examined.
-    """
-    nodes = np.arange(len(size))
-    chosen = random.integers(values.shape[1], size=len(size))
-    low, high = _ranges(values[rows, chosen.repeat(size)], size)
-    chosen[~(allowed[nodes, chosen] & (low < high))] = LEAF
-
-    retry = (chosen == LEAF) & (size > 1)
-    if retry.any():
-        lows, highs = _ranges(values[rows[retry.repeat(size)]], size[retry])
-        usable = allowed[retry] & (lows < highs)
-        picked = (usable + random.random(usable.shape)).argmax(axis=1)
-        at = nodes[: len(picked)], picked
-        chosen[retry], low[retry], high[retry] = np.where(usable[at], picked, LEAF), lows[at], highs[at]
-    return chosen, low, high
+    def __init__(self, values: np.ndarray, allowed: np.ndarray, random: np.random.Generator):
+        self._values, self._allowed, self._random = values, allowed, random
+        self._allowed_first, self._n_allowed = (~allowed).argsort(axis=1, kind="stable"), allowed.sum(axis=1)
+
+    def choose(self, rows: np.ndarray, size: np.ndarray, tree: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each node, a random allowed column that varies among its rows, and its lowest and highest value.
+
+        One guess per node usually succeeds; only the other nodes have all their columns examined.
+        """
+        chosen = self._allowed_first[tree, (self._random.random(len(tree)) * self._n_allowed[tree]).astype(int)]
+        low, high = _ranges(self._values[rows, chosen.repeat(size)], size)
+        chosen[(low == high) | (self._n_allowed[tree] == 0)] = LEAF
+
+        retry = (chosen == LEAF) & (size > 1)
+        if retry.any():
+            lows, highs = _ranges(self._values[rows[retry.repeat(size)]], size[retry])
+            usable = self._allowed[tree[retry]] & (lows < highs)
+            picked = (usable + self._random.random(usable.shape)).argmax(axis=1)
+            at = np.arange(len(picked)), picked
+            chosen[retry], low[retry], high[retry] = np.where(usable[at], picked, LEAF), lows[at], highs[at]
+        return chosen, low, high
 
 
 def _ranges(values: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

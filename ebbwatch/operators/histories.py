@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.columns import quoted
 from ebbwatch.functions.times import month_index
-from ebbwatch.operators.ordering import OrderedGroups
+from ebbwatch.operators.ordering import GroupFacts, OrderedGroups
 from ebbwatch.schemas import ACCOUNT, DATE, EQUITY, require_columns
 
-_PREVIOUS_DATE = "_previous_date"
+_MISSING_MONTHS = "_last - _first + 1 - _months"
 
 
 @dataclass(frozen=True)
@@ -52,10 +52,7 @@ def account_histories(panel: DataFrame) -> OrderedGroups:
 
 def drop_gapped(histories: OrderedGroups, calendar: Calendar) -> OrderedGroups:
     """Remove the accounts that :func:`gapped_accounts` lists, within the shuffle that orders the rows."""
-    facts = _history_facts()
-    judged = _with_previous_date(histories).with_totals(facts)
-    unbroken = judged.where(_gap_reason(calendar).isNull())
-    return unbroken.transform(lambda rows: rows.drop(_PREVIOUS_DATE, *facts))
+    return histories.having(_history_facts(), _gap_reason(calendar).isNull())
 
 
 def gapped_accounts(panel: DataFrame) -> DataFrame:
@@ -64,13 +61,9 @@ def gapped_accounts(panel: DataFrame) -> DataFrame:
     ``null_date`` is a row without a date. An account that isn't seen on all of the panel's dates is also
     broken by a ``repeated_month`` or a ``missing_month``. Starting late or ending early is fine.
     """
-    steps = _with_previous_date(account_histories(leading_columns(panel, DATE))).rows()
-    facts = steps.groupBy(ACCOUNT).agg(
-        F.count("*").alias("n_rows"), *(fact.alias(name) for name, fact in _history_facts().items())
-    )
-    reason = _gap_reason(Calendar.of(panel)).alias("reason")
-    listed = facts.select(ACCOUNT, reason, "n_rows", F.col("_missing_months").alias("missing_months"))
-    return listed.where(F.isnotnull("reason"))
+    facts = panel.where(F.isnotnull(ACCOUNT)).groupBy(ACCOUNT).agg(*_history_facts().aggregates())
+    judged = facts.withColumn("reason", _gap_reason(Calendar.of(panel))).where("reason IS NOT NULL")
+    return judged.selectExpr(ACCOUNT, "reason", "_rows AS n_rows", f"coalesce({_MISSING_MONTHS}, 0L) AS missing_months")
 
 
 def exclude_accounts(panel: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -96,26 +89,20 @@ def partial_history_rows(panel: DataFrame) -> DataFrame:
     return panel.join(period_coverage(panel).where("partial"), ACCOUNT, "left_semi")
 
 
-def _with_previous_date(histories: OrderedGroups) -> OrderedGroups:
-    return histories.with_neighbours({_PREVIOUS_DATE: (DATE, -1)})
-
-
-def _history_facts() -> dict[str, Column]:
-    months_on = month_index(DATE) - month_index(_PREVIOUS_DATE)
-    return {
-        "_undated": F.count_if(F.isnull(DATE)),
-        "_dates": F.expr(f"count_if({DATE} IS DISTINCT FROM {_PREVIOUS_DATE})"),
-        "_repeated_months": F.count_if(months_on == 0),
-        "_missing_months": F.sum(F.greatest(months_on - 1, F.lit(0))),
-    }
+def _history_facts() -> GroupFacts:
+    month = month_index(DATE)
+    return GroupFacts(
+        totals={"_rows": F.count("*"), "_dated": F.count(DATE), "_first": F.min(month), "_last": F.max(month)},
+        distinct={"_dates": F.col(DATE), "_months": month},
+    )
 
 
 def _gap_reason(calendar: Calendar) -> Column:
     return F.expr(
         f"""CASE
-            WHEN _undated > 0 THEN 'null_date'
+            WHEN _dated < _rows THEN 'null_date'
             WHEN _dates >= {calendar.n_dates} THEN NULL
-            WHEN _repeated_months > 0 THEN 'repeated_month'
-            WHEN _missing_months > 0 THEN 'missing_month'
+            WHEN _months < _rows THEN 'repeated_month'
+            WHEN {_MISSING_MONTHS} > 0 THEN 'missing_month'
         END"""
     )

@@ -11,6 +11,7 @@ from ebbwatch.operators.features import lag_name
 from ebbwatch.operators.histories import Calendar, account_histories, drop_gapped, leading_columns
 from ebbwatch.operators.ordering import OrderedGroups
 from ebbwatch.schemas import ACCOUNT, DATE, EQUITY, NEXT_EQUITY, ROW_NO, TARGET, UPDATE_ID
+from ebbwatch.session import together
 
 CHURNS, STAYS, DORMANT = 1, 0, -1
 FUNNEL_STAGES = ("raw", "non_empty", "with_id", "gap_free", "labelled", "kept")
@@ -50,7 +51,8 @@ class ChurnRule:
 def gap_free_histories(raw: DataFrame, calendar: Calendar | None = None) -> OrderedGroups:
     """Type raw snapshots and keep the unbroken histories. Pass the whole panel's ``calendar`` for a part."""
     panel = type_panel(raw)
-    return drop_gapped(account_histories(panel), calendar or Calendar.of(panel))
+    measured = together(raw.sparkSession, lambda: account_histories(panel), lambda: calendar or Calendar.of(panel))
+    return drop_gapped(*measured)
 
 
 def with_outcome(histories: OrderedGroups, rule: ChurnRule) -> OrderedGroups:

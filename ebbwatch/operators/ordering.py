@@ -2,9 +2,11 @@
 
 A plain window sends each group to one task. :class:`OrderedGroups` uses one for all groups of ordinary size,
 so a chain of steps costs them a single shuffle and sort. Groups above ``ebbwatch.maxGroupRows`` rows are
-cut into ranges that are worked on separately and stitched together. Both ways give the same result.
+sorted across the cluster once, and then worked on in blocks that are stitched together. Both ways give the
+same result.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -12,15 +14,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.columns import name_list, quoted, with_expressions
+from ebbwatch.functions.columns import name_list, quoted
 from ebbwatch.sources.scratch import materialise
 
 GROUP_LIMIT_SETTING = "ebbwatch.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 50_000
 # Only this many of the largest groups are cut up; any other holds less than a ten-thousandth of all rows.
 MAX_LARGE_GROUPS = 10_000
-# Once large groups have been sorted, this column holds their order, so later steps break ties the same way.
-_PLACE = "_place"
+# Blocks grow beyond their usual size rather than beyond this number.
+MAX_BLOCKS = 200_000
+
+# Once sorted, the rows of large groups carry their place in the group and the block that it lies in. All
+# later steps go by the place, so they break ties between equal rows the same way.
+_PLACE, _BLOCK = "_place", "_block"
 
 Order = Sequence[str | Column]
 Step = Callable[[DataFrame], DataFrame]
@@ -31,106 +37,123 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
-def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int, rank: str = "rank") -> DataFrame:
-    """The first ``count`` rows of each group, numbered from 1.
+def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
+    """The first ``count`` rows of each group, with their ``rank`` from 1.
 
     Spark trims every partition to its own first rows before the shuffle, so large groups do no harm.
     """
     candidates = rows if keys else rows.orderBy(*order).limit(count)
-    numbered = candidates.withColumn(rank, F.row_number().over(_by(keys).orderBy(*order)))
-    return numbered.where(F.col(rank) <= count)
+    return candidates.withColumn("rank", F.row_number().over(_by(keys).orderBy(*order))).where(f"rank <= {count}")
+
+
+def ranked(rows: DataFrame, order: Order, name: str = "rank") -> DataFrame:
+    """Number all rows from 1 in the given order, however many there are."""
+    return OrderedGroups.of(materialise(rows), (), order).with_position(name).rows()
+
+
+@dataclass(frozen=True)
+class GroupFacts:
+    """Named aggregates of a group. Distinct counts are listed apart, because windows can't express them."""
+
+    totals: Mapping[str, Column]
+    distinct: Mapping[str, Column]
+
+    def aggregates(self) -> list[Column]:
+        """The facts as the arguments of ``agg``."""
+        counts = {name: F.count_distinct(value) for name, value in self.distinct.items()}
+        return [fact.alias(name) for name, fact in {**self.totals, **counts}.items()]
+
+    def over(self, group: WindowSpec) -> dict[str, Column]:
+        """The facts as window columns, for groups of ordinary size."""
+        counts = {name: F.size(F.collect_set(value).over(group)) for name, value in self.distinct.items()}
+        return {name: total.over(group) for name, total in self.totals.items()} | counts
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by ``order`` within each group. Null keys form a group too.
 
-    Start with :meth:`of`, chain steps, and finish with :meth:`rows`. ``numbered`` records that the places of
-    the large groups' rows run 1, 2, 3 without holes.
+    Start with :meth:`of`, chain steps, and finish with :meth:`rows`. ``large_rows`` is how many rows the large
+    groups had when they were measured, and ``dense`` records that their places run 1, 2, 3 without holes.
     """
 
     keys: Sequence[str]
     order: Order
     small: DataFrame | None
     large: DataFrame | None
-    numbered: bool = False
+    large_rows: int = 0
+    dense: bool = False
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Order, longest: int | None = None
-    ) -> "OrderedGroups":
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Order, longest: int | None = None) -> "OrderedGroups":
         """Group ``rows``. A known bound on the ``longest`` group can save the pass that measures them."""
-        limit = group_limit(rows.sparkSession)
+        limit, all_small = group_limit(rows.sparkSession), cls(keys, order, small=rows, large=None)
         if longest is not None and longest <= limit:
-            return cls(keys, order, rows, None)
+            return all_small
         if not keys:
-            return cls(keys, order, rows, None) if rows.count() <= limit else cls(keys, order, None, rows)
-        group = f"xxhash64({name_list(keys)})"
-        sizes = rows.groupBy(F.expr(group)).count().where(F.col("count") > limit)
+            count = rows.count()
+            return all_small if count <= limit else cls(keys, order, None, rows, count)
+        sizes = rows.groupBy(F.xxhash64(*keys)).count().where(f"count > {limit}")
         largest = sizes.orderBy(F.desc("count")).limit(MAX_LARGE_GROUPS).collect()
         if not largest:
-            return cls(keys, order, rows, None)
-        is_large = F.expr(f"{group} IN ({', '.join(str(row[0]) for row in largest)})")
-        return cls(keys, order, rows.where(~is_large), rows.where(is_large))
+            return all_small
+        is_large = F.expr(f"xxhash64({name_list(keys)}) IN ({', '.join(str(group[0]) for group in largest)})")
+        return cls(keys, order, rows.where(~is_large), rows.where(is_large), sum(group[1] for group in largest))
 
     def rows(self) -> DataFrame:
         """All groups as one DataFrame."""
-        parts = [part.drop(_PLACE) for part in (self.small, self.large) if part is not None]
-        return reduce(DataFrame.unionByName, parts)
+        parts = [self.small, None if self.large is None else _unsorted(self.large)]
+        return reduce(DataFrame.unionByName, [part for part in parts if part is not None])
 
     def reordered(self, order: Order) -> "OrderedGroups":
         """The same groups in another order."""
-        return replace(self.transform(lambda rows: rows.drop(_PLACE)), order=order, numbered=False)
+        return replace(self.transform(_unsorted), order=order, dense=False)
 
     def transform(self, step: Step) -> "OrderedGroups":
         """Apply a step that keeps every row, and the columns that group and order them."""
-        return self._each(step, step)
+        return self._each(step, step, self.dense)
 
     def where(self, condition: Column | str) -> "OrderedGroups":
         """Keep the matching rows; later steps don't see the others."""
-        return replace(self.transform(lambda rows: rows.where(condition)), numbered=False)
-
-    def with_position(self, name: str) -> "OrderedGroups":
-        """Number each group's rows from 1, as ``bigint``."""
-        placed = self._each(
-            lambda rows: rows.withColumn(name, F.row_number().over(self._window()).cast("long")),
-            lambda rows: self._numbered(rows).withColumn(name, F.col(_PLACE)),
-        )
-        return replace(placed, numbered=True)
+        return replace(self.transform(lambda rows: rows.where(condition)), dense=False)
 
-    def with_totals(self, aggregates: Mapping[str, Column]) -> "OrderedGroups":
-        """Give every row the named aggregates of its whole group."""
+    def having(self, facts: GroupFacts, condition: Column) -> "OrderedGroups":
+        """Keep the whole groups whose ``facts`` meet a condition."""
 
         def by_window(rows: DataFrame) -> DataFrame:
-            return rows.withColumns({name: total.over(_by(self.keys)) for name, total in aggregates.items()})
+            columns = facts.over(self._whole_group())
+            return rows.withColumns(columns).where(condition).drop(*columns)
 
         def by_lookup(rows: DataFrame) -> DataFrame:
-            totals = rows.groupBy(*self.keys).agg(*(total.alias(name) for name, total in aggregates.items()))
-            if not self.keys:
-                return rows.withColumns({name: totals.select(name).scalar() for name in aggregates})
-            return _look_up(rows, totals, self.keys)
+            verdicts = rows.groupBy(*self.keys).agg(*facts.aggregates()).select(*self.keys, condition.alias("_keep"))
+            return _look_up(rows, verdicts, self.keys).where("_keep").drop("_keep")
 
-        return self._each(by_window, by_lookup)
+        return self._each(by_window, by_lookup, self.dense)
 
-    def with_running_sums(self, sums: Mapping[str, str]) -> "OrderedGroups":
-        """For each ``name: column``, sum the non-null column from the group's first row up to each row."""
-
-        def running(window: WindowSpec) -> dict[str, Column]:
-            so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            return {name: F.sum(column).over(so_far) for name, column in sums.items()}
+    def with_totals(self, totals: Mapping[str, Column]) -> "OrderedGroups":
+        """Give every row the named aggregates of its whole group."""
+        facts = GroupFacts(totals, {})
+        return self._each(
+            lambda rows: rows.withColumns(facts.over(self._whole_group())),
+            lambda rows: _look_up(rows, rows.groupBy(*self.keys).agg(*facts.aggregates()), self.keys),
+            self.dense,
+        )
 
-        def by_slices(rows: DataFrame) -> DataFrame:
-            sliced, slice_keys = self._slices(rows), [*self.keys, "_slice"]
-            carried = sliced.groupBy(*slice_keys).agg(
-                *(self._earlier_slices(F.sum(column)).alias(name) for name, column in sums.items())
-            )
-            within = running(_by(slice_keys).orderBy(_PLACE))
-            summed = _look_up(sliced, carried, slice_keys).withColumns(
-                {name: F.col(name) + within[name] for name in sums}
-            )
-            return summed.drop("_slice")
+    def with_position(self, name: str) -> "OrderedGroups":
+        """Number each group's rows from 1, as ``bigint``."""
+        return self._each(
+            lambda rows: rows.withColumn(name, F.row_number().over(self._group_window()).cast("long")),
+            lambda rows: self._densely_placed(rows).withColumn(name, F.col(_PLACE)),
+            dense=True,
+        )
 
-        return replace(self._each(lambda rows: rows.withColumns(running(self._window())), by_slices), numbered=False)
+    def with_running_sums(self, sums: Mapping[str, str]) -> "OrderedGroups":
+        """For each ``name: column``, sum the non-null column from the group's first row up to each row."""
+        return self._each(
+            lambda rows: rows.withColumns(_running(sums, self._group_window())),
+            lambda rows: self._running_in_blocks(self._densely_placed(rows), sums),
+            dense=True,
+        )
 
     def with_neighbours(self, wanted: Mapping[str, tuple[str, int]]) -> "OrderedGroups":
         """For each ``name: (column, offset)``, fetch the column from that many rows later in the group.
@@ -139,72 +162,97 @@ class OrderedGroups:
         """
         offsets = [0, *(offset for _, offset in wanted.values())]
 
-        def by_blocks(rows: DataFrame) -> DataFrame:
+        def in_blocks(rows: DataFrame) -> DataFrame:
             # Rows near the edge of a block are copied into each block that looks at them.
-            size = group_limit(rows.sparkSession)
-            first = f"greatest({_PLACE} - {max(offsets)}, 0) DIV {size}"
-            last = f"({_PLACE} + {-min(offsets)}) DIV {size}"
-            copies = self._numbered(rows).withColumn("_block", F.expr(f"explode(sequence({first}, {last}))"))
-            fetched = _fetch(copies, _by([*self.keys, "_block"]).orderBy(_PLACE), wanted)
-            return fetched.where(f"_block = {_PLACE} DIV {size}").drop("_block")
-
-        return replace(self._each(lambda rows: _fetch(rows, self._window(), wanted), by_blocks), numbered=True)
-
-    def _each(self, for_small: Step, for_large: Step) -> "OrderedGroups":
-        return replace(
-            self,
-            small=None if self.small is None else for_small(self.small),
-            large=None if self.large is None else for_large(self.large),
-        )
+            blocks = F.explode(F.sequence(self._block(-max(offsets)), self._block(-min(offsets))))
+            copies = self._densely_placed(rows).withColumn(_BLOCK, blocks)
+            spread = copies.repartition(self._large_tasks(), *self.keys, _BLOCK)
+            return _fetch(spread, self._block_window(), wanted).where(F.col(_BLOCK) == self._block())
+
+        return self._each(lambda rows: _fetch(rows, self._group_window(), wanted), in_blocks, dense=True)
+
+    def _each(self, for_small: Step, for_large: Step, dense: bool) -> "OrderedGroups":
+        small = None if self.small is None else for_small(self.small)
+        return replace(self, small=small, large=None if self.large is None else for_large(self.large), dense=dense)
 
-    def _window(self) -> WindowSpec:
+    def _group_window(self) -> WindowSpec:
         return _by(self.keys).orderBy(*self.order)
 
-    def _slices(self, rows: DataFrame) -> DataFrame:
-        """Sort the rows across the cluster and store them. Places are consecutive within each ``_slice``."""
-        # Rows that tie are spread by the partition they came from, which a retried task reproduces.
-        order = [*self.keys, _PLACE] if _PLACE in rows.columns else [*self.keys, *self.order, "_source"]
-        spread = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order)
-        numbers = {"_slice": F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
-        return materialise(spread.sortWithinPartitions(*order).withColumns(numbers).drop("_source"))
+    def _whole_group(self) -> WindowSpec:
+        """Ordered like the other windows, although the order doesn't matter, so that all share one sort."""
+        return self._group_window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    def _earlier_slices(self, slice_total: Column) -> Column:
-        earlier = _by(self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(slice_total).over(earlier), F.lit(0))
+    def _block_rows(self) -> int:
+        """Blocks stay well under the limit, since a task may receive several."""
+        return max(group_limit(self.large.sparkSession) // 5, math.ceil(self.large_rows / MAX_BLOCKS))
 
-    def _numbered(self, rows: DataFrame) -> DataFrame:
-        if self.numbered:
-            return rows
-        sliced, slice_keys = self._slices(rows), [*self.keys, "_slice"]
-        shift = self._earlier_slices(F.count("*")) + 1 - F.min(_PLACE)
-        shifted = _look_up(sliced, sliced.groupBy(*slice_keys).agg(shift.alias("_shift")), slice_keys)
-        return shifted.withColumn(_PLACE, F.col(_PLACE) + F.col("_shift")).drop("_slice", "_shift")
+    def _large_tasks(self) -> int:
+        available = int(self.large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return min(available, math.ceil(self.large_rows / self._block_rows()))
 
+    def _block(self, offset: int = 0) -> Column:
+        """The block of the place that lies ``offset`` after a row's own."""
+        return F.expr(f"greatest({_PLACE} + {offset}, 0) DIV {self._block_rows()}")
 
-def ranked(rows: DataFrame, order: Order, name: str = "rank") -> DataFrame:
-    """Number all rows from 1 in the given order, however many there are."""
-    return OrderedGroups.of(materialise(rows), (), order).with_position(name).rows()
+    def _block_window(self) -> WindowSpec:
+        return _by([*self.keys, _BLOCK]).orderBy(_PLACE)
+
+    def _densely_placed(self, rows: DataFrame) -> DataFrame:
+        if self.dense:
+            return rows
+        if _PLACE in rows.columns:
+            counted = self._running_in_blocks(rows, {"_number": F.lit(1)})
+        else:
+            counted = self._sorted_and_numbered(rows)
+        return counted.withColumn(_PLACE, F.col("_number")).withColumn(_BLOCK, self._block()).drop("_number")
+
+    def _sorted_and_numbered(self, rows: DataFrame) -> DataFrame:
+        """Sort into ranges, one per task, and add each row's ``_number`` from the start of its group."""
+        # Rows that tie are spread by the partition they came from, which a retried task reproduces.
+        order, in_range = [*self.keys, *self.order, "_range"], [*self.keys, "_range"]
+        spread = rows.withColumn("_range", F.spark_partition_id()).repartitionByRange(*order)
+        numbers = {"_range": F.spark_partition_id(), "_number": F.monotonically_increasing_id()}
+        stored = materialise(spread.sortWithinPartitions(*order).withColumns(numbers))
+        shift = self._before(F.count("*"), "_range") + 1 - F.min("_number")
+        shifted = _look_up(stored, stored.groupBy(*in_range).agg(shift.alias("_shift")), in_range)
+        return shifted.withColumn("_number", F.expr("_number + _shift")).drop("_range", "_shift")
+
+    def _running_in_blocks(self, rows: DataFrame, sums: Mapping[str, str | Column]) -> DataFrame:
+        in_block = [*self.keys, _BLOCK]
+        carried = [self._before(F.sum(column), _BLOCK).alias(name) for name, column in sums.items()]
+        joined = _look_up(rows, rows.groupBy(*in_block).agg(*carried), in_block)
+        within = _running(sums, self._block_window())
+        return joined.withColumns({name: F.col(name) + within[name] for name in sums})
+
+    def _before(self, total: Column, part: str) -> Column:
+        """The sum of an aggregate over the earlier parts of the same group."""
+        earlier = _by(self.keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(total).over(earlier), F.lit(0))
 
 
 def _by(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys)
 
 
+def _unsorted(rows: DataFrame) -> DataFrame:
+    return rows.drop(_PLACE, _BLOCK)
+
+
 def _look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join a table with one row per large group or slice, so at most their number plus the partitions'."""
+    """Attach figures per large group, range or block. Their numbers are bounded, so they can be broadcast."""
+    if not keys:
+        return rows.withColumns({name: lookup.select(name).scalar() for name in lookup.columns})
     renamed = {key: f"_key_{index}" for index, key in enumerate(keys)}
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    same = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in renamed.items()]
     return rows.join(F.broadcast(lookup.withColumnsRenamed(renamed)), same).drop(*renamed.values())
 
 
+def _running(sums: Mapping[str, str | Column], window: WindowSpec) -> dict[str, Column]:
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return {name: F.sum(column).over(so_far) for name, column in sums.items()}
+
+
 def _fetch(rows: DataFrame, window: WindowSpec, wanted: Mapping[str, tuple[str, int]]) -> DataFrame:
-    """Fetch one struct per offset rather than one value per column, which keeps wide plans small."""
-    columns: dict[int, dict[str, None]] = {}
-    for column, offset in wanted.values():
-        columns.setdefault(offset, {})[column] = None
-    neighbours = {
-        f"_row_{offset}": F.lag(F.expr(f"struct({name_list(names)})"), -offset).over(window)
-        for offset, names in columns.items()
-    }
-    fields = {name: f"`_row_{offset}`.{quoted(column)}" for name, (column, offset) in wanted.items()}
-    return with_expressions(rows.withColumns(neighbours), fields).drop(*neighbours)
+    return rows.withColumns(
+        {name: F.lag(quoted(column), -offset).over(window) for name, (column, offset) in wanted.items()}
+    )

@@ -11,7 +11,7 @@ from ebbwatch.operators.event_features import event_features
 from ebbwatch.operators.events import in_series
 from ebbwatch.plans.ingest import load_request_files
 from ebbwatch.schemas import REQUEST_SCHEMA
-from ebbwatch.session import side_by_side
+from ebbwatch.session import side_by_side, together
 from ebbwatch.sources.scratch import materialise
 from ebbwatch.sources.stored import StoredTable, TableFolder
 
@@ -25,13 +25,14 @@ def run_detector(requests: DataFrame, settings: DetectorSettings, output_path: s
     spark = requests.sparkSession
     output = TableFolder(spark, output_path)
     found = detect(requests, settings)
-    writes = [
+    scores, *_ = together(
+        spark,
         lambda: output.write("scores", found.counted()),
         lambda: output.write("leaderboard", found.leaderboard()),
         lambda: output.write("anomalous_series", found.anomalous_series()),
         lambda: found.detector.save(spark, f"{output_path}/detector"),
-    ]
-    return side_by_side(spark, lambda write: write(), writes)[0]
+    )
+    return scores
 
 
 def detect_in_files(spark: SparkSession, folder: str, output_path: str) -> DataFrame:

@@ -17,18 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from ebbwatch.functions.csv_text import without_carriage_return
 from ebbwatch.functions.times import epoch_to_timestamp
 from ebbwatch.schemas import ROUTE, TIME, USER
 from ebbwatch.sources.csv_files import REQUEST_CSV
-from ebbwatch.sources.csv_lines import (
-    ACCEPTED,
-    HEADER,
-    OUTCOME,
-    REJECTED,
-    CsvFormat,
-    ParsedLines,
-    without_carriage_return,
-)
+from ebbwatch.sources.csv_lines import ACCEPTED, HEADER, OUTCOME, REJECTED, CsvFormat, ParsedLines
 from ebbwatch.sources.folders import listed_files, name_within
 
 ARCHIVE = "archive_name"
@@ -89,7 +82,7 @@ def parse_archives(
     )
     pieces = csv_format.with_layout(small.union(large.hint("rebalance")))
     lines = pieces.withColumn("line", F.explode(F.split("text", "\n"))).drop("text")
-    parsed = csv_format.parse(lines.withColumn("line", without_carriage_return("line")), [*SOURCE, "damage"])
+    parsed = csv_format.parse(lines.withColumn("line", without_carriage_return(F.col("line"))), [*SOURCE, "damage"])
 
     def unless_verdict(column: str, verdict: Column) -> Column:
         return F.when(F.isnull(MEMBER), verdict).otherwise(F.col(column))

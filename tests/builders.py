@@ -22,8 +22,8 @@ from ebbwatch.schemas import (
 )
 
 START = 1_700_000_003
-USERS = ["ann", "Ann", "ann ", "007", "7", "", "é", "é", None]
-ROUTES = ["/a", "/A", "/a ", '/q?x="1",y', "/`tick`", "/a.b", "", "/\U0001f600", "/～", "/" + "x" * 3000, None]
+USERS = ["ann", "Ann", "ann ", "007", "7", "", "é", "e\N{COMBINING ACUTE ACCENT}", None]
+ROUTES = ["/a", "/A", "/a ", '/q?x="1",y', "/`tick`", "/a.b", "", "/\U0001f600", "/\uff5e", "/" + "x" * 3000, None]
 ODD_DATES = [None, "", "2021-02-30", " 2021-01-31", "2021-01-31\n", "31/01/2021", "0000-01-01", "2021-01-31 24:00:00"]
 
 
@@ -107,7 +107,7 @@ def awkward_tables() -> dict[str, pa.Table]:
     ]
     logs = {
         "plain.csv": "Timestamp,User,Route\n" + "".join(f"{START + 97 * n},u{n % 2},/r{n % 3}\n" for n in range(400)),
-        "_odd name: 100%+é/*.gz": '﻿Route,X,Timestamp,User\r\n"/a,""b""",1,12.9,007\r\n\r\n/a,1,soon,u\r\n',
+        "_odd name: 100%+é/*.gz": '\ufeffRoute,X,Timestamp,User\r\n"/a,""b""",1,12.9,007\r\n\r\n/a,1,soon,u\r\n',
         "empty.csv": "",
     }
     archives = {"logs.zip": zipped({"a.csv": logs["plain.csv"]}), ".Cut": zipped(logs)[:-30], "empty.zip": b""}

@@ -64,7 +64,7 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
         if actual[name].equals(expected[name]):
             continue
         for index, (found, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-            assert _close(found, wanted), f"{name} is {found!r}, not {wanted!r}, in {actual.slice(index, 1).to_pylist()}"
+            assert _close(found, wanted), f"{name} is not {wanted!r} in {actual.slice(index, 1).to_pylist()}"
 
 
 def _close(found: object, wanted: object) -> bool:

@@ -51,7 +51,8 @@ def test_the_written_tables_agree_with_the_scored_rows(report):
     metrics = report.read("metrics").where("split = 'validation'").first()
     matrix = report.read("confusion_matrices").where("split = 'validation' AND n_rows > 0")
     assert metrics["roc_auc_score"] == pytest.approx(roc_area(held_out.probability, held_out.target))
-    assert rows_of(matrix.drop("split")) == [(*cell, n) for cell, n in held_out.groupby(["target", "prediction"]).size().items()]
+    cells = held_out.groupby(["target", "prediction"]).size()
+    assert rows_of(matrix.drop("split")) == [(*cell, count) for cell, count in cells.items()]
     assert report.read("roc_curves").where("split = 'validation'").count() == held_out.probability.nunique() + 1
     assert report.read("attributions").count() == 140 * len(held_out)
 
@@ -119,7 +120,8 @@ def test_segment_models_are_compared_on_the_same_rows(spark, raw):
 
 def test_segments_are_a_settled_k_means_solution(spark):
     folder = data_dir("sf0.01")
-    rows = panel.account_segments(spark, folder).join(panel.latest_snapshot(spark, folder), ["account_id", "row_no"]).toPandas()
+    segments, latest = panel.account_segments(spark, folder), panel.latest_snapshot(spark, folder)
+    rows = segments.join(latest, ["account_id", "row_no"]).toPandas()
     held = rows[list(HOLDINGS)].fillna(0).clip(lower=0)
     points = held.div(held.sum(axis=1), axis=0).fillna(0)
     distances = np.linalg.norm(points.to_numpy()[:, None] - points.groupby(rows.segment).mean().to_numpy(), axis=2)
@@ -131,7 +133,8 @@ def test_segments_are_a_settled_k_means_solution(spark):
 
 @pytest.mark.parametrize("distinct", [0, 2, 5, 6])
 def test_few_distinct_mixes_still_fill_every_possible_segment(spark, tmp_path, distinct):
-    holders = [(f"{name}-{copy}", name) for at, name in enumerate(HOLDINGS[:distinct]) for copy in range(1 + 50 * (at == 0))]
+    crowds = zip(HOLDINGS[:distinct], [50, 1, 1, 1, 1, 1])
+    holders = [(f"{name}-{number}", name) for name, crowd in crowds for number in range(crowd)]
     rows = [snapshot(account, month, 50, **{name: 9.0}) for account, name in holders for month in (1, 2)]
     assigned = segment_accounts(prepare_panel(snapshots_frame(spark, rows)), str(tmp_path))
     assert assigned.select("segment").distinct().count() == min(distinct, 5)

@@ -27,7 +27,8 @@ def test_an_unknown_command_lists_the_known_ones(capsys):
 def test_tasks_run_where_the_package_cannot_be_imported(tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.zip").write_bytes(zipped({"a.csv": "Timestamp,User,Route\n1,u,/reached\n"}))
-    program = f"import sys; sys.path.insert(0, {str(Path(ebbwatch.__file__).parents[1])!r}); import ebbwatch.cli as c; c.main()"
+    root = str(Path(ebbwatch.__file__).parents[1])
+    program = f"import sys; sys.path.insert(0, {root!r}); from ebbwatch.cli import main; main()"
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     command = [sys.executable, "-c", program, "study-traffic", "in", "out"]
     finished = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=600)

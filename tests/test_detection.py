@@ -70,9 +70,11 @@ def test_both_detectors_flag_their_share_and_find_busy_periods_strange(by_user,
 def test_agreement_repeats_the_verdicts_of_both_detectors(spark, by_user, by_user_route):
     keys = ["user_id", BUCKET]
     compared = detection.detector_agreement(spark, data_dir("sf0.001")).toPandas().set_index(keys)
-    on_user, on_route = (set(rows.query("global_anomaly_flag == -1").set_index(keys).index) for rows in (by_user, by_user_route))
+    on_user = set(by_user.query("global_anomaly_flag == -1").set_index(keys).index)
+    on_route = set(by_user_route.query("global_anomaly_flag == -1").set_index(keys).index)
+    expected = {"both": on_user & on_route, "user": on_user - on_route, "route": on_route - on_user}
     assert (len(compared), compared.scored_routes.sum()) == (len(by_user), len(by_user_route))
-    for verdict, periods in {"both": on_user & on_route, "user": on_user - on_route, "route": on_route - on_user}.items():
+    for verdict, periods in expected.items():
         assert set(compared.index[compared.verdict == verdict]) == periods
 
 
@@ -88,7 +90,8 @@ def test_later_traffic_is_judged_by_the_cutoff_of_history(spark, by_user, by_use
 
 def test_the_stored_forest_has_a_hundred_full_samples(spark):
     nodes = detection.isolation_forest_fit(spark, data_dir("sf0.001"))
-    assert rows_of(nodes.where("feature IS NULL").groupBy("tree_id").sum("n_rows")) == [(tree, 256) for tree in range(100)]
+    in_leaves = nodes.where("feature IS NULL").groupBy("tree_id").sum("n_rows")
+    assert rows_of(in_leaves) == [(tree, 256) for tree in range(100)]
 
 
 def test_a_long_series_finds_its_own_peak_strange(spark):

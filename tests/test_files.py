@@ -23,7 +23,7 @@ from tests.support import assert_same_table, data_dir, duckdb_over, in_order, ro
 # A made-up log with every kind of flaw.
 FLAWED_LOG = "\r\n".join(
     [
-        '﻿Route,"User",Timestamp,User',
+        '\ufeffRoute,"User",Timestamp,User',
         '"/a,""b""",007,10.9,ignored',
         '"",,11,',
         "",
@@ -56,7 +56,7 @@ def records(text, names):
         except csv.Error:
             return []
 
-    first, *later = text.removeprefix("﻿").replace("\r\n", "\n").split("\n")
+    first, *later = text.removeprefix("\ufeff").replace("\r\n", "\n").split("\n")
     header = fields(first)
     if not set(names) <= set(header):
         return None
@@ -156,7 +156,12 @@ def test_the_traffic_study_summarises_the_bands_of_the_archived_requests(spark,
 
 
 def test_bad_lines_and_files_are_quarantined_with_a_reason(spark, tmp_path):
-    logs = {"day 1/a+b%.csv": FLAWED_LOG, "other.csv": "Time,User,Route\n1,u,/a\n", "late.csv": "\n" + FLAWED_LOG, "none.csv": ""}
+    logs = {
+        "day 1/a+b%.csv": FLAWED_LOG,
+        "other.csv": "Time,User,Route\n1,u,/a\n",
+        "late.csv": "\n" + FLAWED_LOG,
+        "none.csv": "",
+    }
     accepted = ingest.load_request_files(spark, land(tmp_path / "in box", logs), str(tmp_path / "out"))
     assert rows_of(accepted) == [("day 1/a+b%.csv", *row) for row in ACCEPTED]
     assert rows_of(TableFolder(spark, str(tmp_path / "out")).read("quarantine"), "file_name", "reason", "copies") == [
@@ -218,7 +223,9 @@ def test_a_large_archive_is_cut_into_pieces_of_whole_lines(spark, monkeypatch):
 def test_preparation_joins_files_reports_and_replaces(spark, tmp_path):
     exports = {
         "first.csv": snapshot_csv([*history("kept", [90, 80]), *history("broken", [90]), {}]),
-        "second.csv": snapshot_csv([snapshot("kept", 3, 1), snapshot("broken", 3, 5)], ["Note", *SNAPSHOT_COLUMNS[::-1]]),
+        "second.csv": snapshot_csv(
+            [snapshot("kept", 3, 1), snapshot("broken", 3, 5)], ["Note", *reversed(SNAPSHOT_COLUMNS)]
+        ),
         "narrow.csv": snapshot_csv([snapshot("broken", 2, 70)], SNAPSHOT_COLUMNS[:-1]),
     }
     for _ in range(2):
@@ -230,7 +237,8 @@ def test_preparation_joins_files_reports_and_replaces(spark, tmp_path):
 
 
 def test_the_traffic_study_writes_its_tables(spark, tmp_path):
-    traffic.study_archives(spark, land(tmp_path / "in", {"a.zip": zipped({"a.csv": FLAWED_LOG})}), str(tmp_path / "out"))
+    landed = land(tmp_path / "in", {"a.zip": zipped({"a.csv": FLAWED_LOG})})
+    traffic.study_archives(spark, landed, str(tmp_path / "out"))
     output = TableFolder(spark, str(tmp_path / "out"))
     sizes = {"bucketed_requests": 3, "request_bands": 2, "user_bands": 2, "user_rates": 2, "rate_histogram": 10}
     assert {name: output.read(name).count() for name in sizes} == sizes

@@ -18,6 +18,10 @@ def check(spark, function, expected, kind="string"):
     assert applied(spark, function, list(expected), kind) == list(expected.values())
 
 
+def check_text(spark, parser, expected):
+    check(spark, lambda name: parser(F.col(name)), expected)
+
+
 @pytest.mark.parametrize(
     ("width", "expected"),
     [(30, {1000: 1015, 1029: 1015, 1030: 1045, 999: 985, -1: -5}), (5, {1000: 1003}), (1, {1000: 1001})],
@@ -82,7 +86,8 @@ def test_strict_dates_accept_nulls_and_refuse_nonsense(spark):
 
 def test_elapsed_days_round_down(spark):
     moments = [datetime(2021, 1, 30, 18), datetime(2021, 1, 31, 6), datetime(2021, 1, 29), None]
-    rows = spark.createDataFrame([(moment, datetime(2021, 1, 31)) for moment in moments], "a timestamp_ntz, b timestamp_ntz")
+    pairs = [(moment, datetime(2021, 1, 31)) for moment in moments]
+    rows = spark.createDataFrame(pairs, "a timestamp_ntz, b timestamp_ntz")
     assert [row[0] for row in rows.select(times.elapsed_days("a", "b")).collect()] == [0, -1, 2, None]
 
 
@@ -111,20 +116,21 @@ def test_fields_are_split_by_the_rules_of_quoting(spark):
         '"closed"early,b': None,
         '"' + 'x""' * 50_000 + '"': ['x"' * 50_000],
     }
-    check(spark, csv_text.split_fields, expected)
+    check_text(spark, csv_text.split_fields, expected)
 
 
 def test_epochs_lose_their_fraction_and_refuse_milliseconds(spark):
     refused = ["1700000000000", "-5", "12.", ".5", " 12", "1e3", "١٢", "12\r", None]
-    check(spark, csv_text.parse_epoch, dict.fromkeys(refused) | {"007": 7, "12.999999999999999999999": 12})
+    check_text(spark, csv_text.parse_epoch, dict.fromkeys(refused) | {"007": 7, "12.999999999999999999999": 12})
 
 
 def test_decimals_must_be_plain_and_finite(spark):
     refused = ["NaN", "Infinity", "n/a", "1e999", " 1", "1d", "0x10", "1,5", ".", "e5", None]
-    check(spark, csv_text.parse_decimal, dict.fromkeys(refused) | {"0": 0.0, "-.5": -0.5, "+5.": 5.0, "1E-2": 0.01})
+    accepted = {"0": 0.0, "-.5": -0.5, "+5.": 5.0, "1E-2": 0.01}
+    check_text(spark, csv_text.parse_decimal, dict.fromkeys(refused) | accepted)
 
 
 def test_counts_must_be_exactly_whole_and_fit(spark):
     refused = ["1.5", "15e-1", "1." + "0" * 40 + "1", str(2**63), "1e19", "1e999999999999", "1e-999999999999", "x"]
     accepted = {"3.0": 3, "-1.5e1": -15, "100e-2": 1, "0e999": 0, "+007": 7, f"{2**63 - 1}.0": 2**63 - 1}
-    check(spark, csv_text.parse_whole, dict.fromkeys(refused) | accepted | {str(-(2**63)): -(2**63)})
+    check_text(spark, csv_text.parse_whole, dict.fromkeys(refused) | accepted | {str(-(2**63)): -(2**63)})

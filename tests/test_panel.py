@@ -101,7 +101,8 @@ def test_missing_columns_are_named(raw, tmp_path):
 def test_the_stored_features_match_their_catalog(spark, raw, tmp_path):
     stored = jobs.build_panel_features(raw, str(tmp_path), PanelSpec(depth=2))
     catalog = TableFolder(spark, str(tmp_path)).read("catalog")
-    assert rows_of(catalog.groupBy("family").count()) == [("lag", 56), ("measure", 28), ("moving_average", 28), ("recency", 2)]
+    families = dict(catalog.groupBy("family").count().collect())
+    assert families == {"measure": 28, "lag": 56, "moving_average": 28, "recency": 2}
     assert {name for (name,) in rows_of(catalog, "name")} < set(stored.columns)
 
 
@@ -114,7 +115,8 @@ def test_exploration_writes_profiles_and_previews(spark, raw, tmp_path):
 
 
 def test_mean_holdings_ignore_zeros_and_nulls(spark):
-    rows = spark.createDataFrame([(0.0, None, 0), (10.0, 0.0, 1), (30.0, None, 0)], "some double, none double, target int")
+    held = [(0.0, None, 0), (10.0, 0.0, 1), (30.0, None, 0)]
+    rows = spark.createDataFrame(held, "some double, none double, target int")
     assert rows_of(panel_reports.holdings(rows, columns=["some", "none"])) == [
         ("none", 0, 0.0, None, 0.0),
         ("some", 2, 40.0, 20.0, 10.0),
@@ -122,6 +124,7 @@ def test_mean_holdings_ignore_zeros_and_nulls(spark):
 
 
 def test_profiles_default_to_all_text_columns_and_break_ties_by_value(spark):
-    counts = profiles.category_counts(spark.createDataFrame([(kind, 1) for kind in [*"bbaac", None]], "kind string, n int"))
+    rows = spark.createDataFrame([(kind, 1) for kind in [*"bbaac", None]], "kind string, n int")
+    counts = profiles.category_counts(rows)
     assert rows_of(profiles.categorical_profile(counts)) == [("kind", 5, 3, "a", 2)]
     assert rows_of(profiles.category_shares(counts, top=2)) == [("kind", 1, "a", 2, 0.4), ("kind", 2, "b", 2, 0.4)]

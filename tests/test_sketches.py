@@ -67,7 +67,8 @@ def test_heavy_callers_in_a_crowd_that_overflows_the_sketch(spark):
 
 def test_score_cutoffs(spark, folder):
     found = detection.approx_anomaly_cutoffs(spark, folder).toPandas()
-    surges = f"SELECT -8 * user_size / (8 * user_size + list_sum(user_size_lags)) AS score FROM ({traffic_sql.USER_ROUTE_FEATURES})"
+    surge = "-8 * user_size / (8 * user_size + list_sum(user_size_lags))"
+    surges = f"SELECT {surge} AS score FROM ({traffic_sql.USER_ROUTE_FEATURES})"
     scores = exact(folder, f"{surges} WHERE user_size_lags[8] IS NOT NULL").score.to_numpy()
     assert found.per_mille.tolist() == [3, 5, 35]
     for level in found.itertuples():
@@ -80,7 +81,7 @@ def test_score_cutoffs(spark, folder):
 
 def test_measure_quantiles(spark, folder):
     found = panel.approx_measure_quantiles(spark, folder).toPandas()
-    labelled = exact(folder, f"SELECT * EXCLUDE (ftd_date, last_pos_open_date, last_logged_in) FROM ({panel_sql.PREPARE_PANEL})")
+    labelled = exact(folder, panel_sql.PREPARE_PANEL)
     for (date, measure), estimates in found.groupby(["active_date", "measure"]):
         values = labelled[measure][labelled.active_date == date].replace(0, np.nan).dropna().to_numpy()
         assert estimates.n_values.tolist() == [len(values)] * 5
@@ -91,14 +92,15 @@ def test_measure_quantiles(spark, folder):
 def test_monthly_ranking_quality(spark, folder):
     found = evaluation.approx_monthly_roc_auc(spark, folder).toPandas().set_index("active_date")
     score = "CASE WHEN eom_equity >= 25 THEN 25 / (25 + eom_equity) ELSE 0 END AS score"
-    months = exact(folder, f"SELECT active_date, target, {score} FROM ({panel_sql.PREPARE_PANEL})").groupby("active_date")
+    months = exact(folder, f"SELECT *, {score} FROM ({panel_sql.PREPARE_PANEL})").groupby("active_date")
     assert len(found) == months.ngroups
     for date, month in months:
         area = roc_area(month.score, month.target) if month.target.nunique() == 2 else np.nan
-        assert found.loc[date].iloc[:3].tolist() == pytest.approx([len(month), month.target.sum(), area], abs=0.002, nan_ok=True)
+        expected = [len(month), month.target.sum(), area]
+        assert found.loc[date].iloc[:3].tolist() == pytest.approx(expected, abs=0.002, nan_ok=True)
 
 
-@pytest.mark.parametrize("score", ["noise + target / 3", "round(noise + target / 3, 1)", "1 + (noise + target) * 1e-12"])
+@pytest.mark.parametrize("score", ["noise + target / 3", "round(noise + target / 3, 1)", "1 + (noise + target) / 1e12"])
 def test_ranking_quality_of_many_rows_with_ties_or_tiny_differences(spark, score):
     rows = spark.range(200_000).selectExpr("id % 2 AS part", "INT(id % 31 = 0) AS target", "abs(sin(id)) AS noise")
     scored = rows.selectExpr("part", "target", f"{score} AS score")

@@ -65,7 +65,8 @@ def test_impossible_specs_are_refused(spark, settings):
 def test_the_stored_table_has_its_catalog_and_origin(spark, tmp_path):
     build_event_features(requests_frame(spark, LOG), ROUTE_SERIES, str(tmp_path))
     output = TableFolder(spark, str(tmp_path))
-    assert [name for _, name in rows_of(output.read("catalog"), "position", "name")] == output.read("features").columns[2:]
+    listed = [name for _, name in rows_of(output.read("catalog"), "position", "name")]
+    assert listed == output.read("features").columns[2:]
     assert output.table("features").properties() == {"origin": 1000}
 
 
