@@ -12,6 +12,7 @@ from ebbwatch.functions.columns import quoted
 from ebbwatch.functions.times import month_index
 from ebbwatch.operators.ordering import GroupFacts, OrderedGroups
 from ebbwatch.schemas import ACCOUNT, DATE, EQUITY, require_columns
+from ebbwatch.sources.scratch import lookup_table
 
 _MISSING_MONTHS = "_last - _first + 1 - _months"
 
@@ -68,7 +69,7 @@ def gapped_accounts(panel: DataFrame) -> DataFrame:
 
 def exclude_accounts(panel: DataFrame, accounts: DataFrame) -> DataFrame:
     """Remove every row of the listed accounts."""
-    return panel.join(accounts.select(ACCOUNT), ACCOUNT, "left_anti")
+    return panel.join(lookup_table(accounts.select(ACCOUNT)), ACCOUNT, "left_anti")
 
 
 def period_coverage(panel: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def period_coverage(panel: DataFrame) -> DataFrame:
 
 def partial_history_rows(panel: DataFrame) -> DataFrame:
     """The rows of the accounts that are seen on fewer dates than the panel has."""
-    return panel.join(period_coverage(panel).where("partial"), ACCOUNT, "left_semi")
+    return panel.join(lookup_table(period_coverage(panel).where("partial").select(ACCOUNT)), ACCOUNT, "left_semi")
 
 
 def _history_facts() -> GroupFacts:

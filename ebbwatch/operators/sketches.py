@@ -10,6 +10,7 @@ from ebbwatch.functions.times import bucket_column, time_bucket
 from ebbwatch.operators.evaluation import ScoreCurve
 from ebbwatch.operators.events import in_series, with_buckets
 from ebbwatch.schemas import ROUTE, TARGET, USER
+from ebbwatch.sources.scratch import lookup_table
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -108,7 +109,7 @@ def estimate_ranking_quality(scored: DataFrame, group: str, score: str, step_bit
     grids = scored.groupBy(group).agg(F.percentile_approx(positive_score, shares, CUTOFF_ACCURACY).alias("grid"))
 
     # A binary search for the number of grid points at or below each score.
-    placed = scored.join(grids, group).withColumn("passed", F.lit(0))
+    placed = scored.join(lookup_table(grids), group).withColumn("passed", F.lit(0))
     for bit in reversed(range(step_bits)):
         further = F.col("passed") + 2**bit
         reached = F.element_at("grid", further) <= F.col(score)

@@ -12,10 +12,11 @@ from ebbwatch.operators.events import in_series
 from ebbwatch.plans.ingest import load_request_files
 from ebbwatch.schemas import REQUEST_SCHEMA
 from ebbwatch.session import side_by_side, together
-from ebbwatch.sources.scratch import materialise
+from ebbwatch.sources.scratch import materialise, scratch_scope
 from ebbwatch.sources.stored import StoredTable, TableFolder
 
 
+@scratch_scope()
 def run_detector(requests: DataFrame, settings: DetectorSettings, output_path: str) -> DataFrame:
     """Fit a detector on a log, and return the log's scored buckets.
 
@@ -56,6 +57,7 @@ def detect_in_files(spark: SparkSession, folder: str, output_path: str) -> DataF
     return TableFolder(spark, output_path).write("series_summary", summary)
 
 
+@scratch_scope()
 def fit_forest(requests: DataFrame, settings: DetectorSettings, path: str) -> DataFrame:
     """Fit only a detector's forest, store it with its feature order and bucket origin, and return its nodes."""
     features = event_features(requests, settings.series)

@@ -28,7 +28,7 @@ from ebbwatch.schemas import (
     SNAPSHOT_COLUMNS,
     require_columns,
 )
-from ebbwatch.sources.scratch import materialise
+from ebbwatch.sources.scratch import materialise, scratch_scope
 from ebbwatch.sources.stored import TableFolder
 
 PANEL = "panel"
@@ -43,6 +43,7 @@ class Preparation:
     label_counts: DataFrame
 
 
+@scratch_scope()
 def build_panel(raw: DataFrame, output_path: str, rule: ChurnRule = ChurnRule()) -> DataFrame:
     """Check raw snapshots for all their columns, label them, and write them as ``panel``."""
     require_columns(raw, SNAPSHOT_COLUMNS)
@@ -60,6 +61,7 @@ def prepare_files(spark: SparkSession, folder: str, output_path: str, rule: Chur
     return Preparation(panel, **TableFolder(spark, output_path).write_all(reports))
 
 
+@scratch_scope()
 def build_panel_features(
     raw: DataFrame, output_path: str, spec: PanelSpec = PanelSpec(), rule: ChurnRule = ChurnRule()
 ) -> DataFrame:
@@ -68,6 +70,7 @@ def build_panel_features(
     return TableFolder(raw.sparkSession, output_path).write_all(tables)["features"]
 
 
+@scratch_scope()
 def explore_panel(spark: SparkSession, prepared_path: str, output_path: str) -> DataFrame:
     """Explore the panel that :func:`build_panel` wrote, and return the ``overview``.
 

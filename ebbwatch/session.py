@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from operator import call
 from typing import Any, TypeVar
 
@@ -35,7 +36,7 @@ def side_by_side(
 ) -> list[Result]:
     """Run a Spark action for each item concurrently, so that short jobs don't leave the cluster idle."""
     with ThreadPoolExecutor(at_once) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in started]
 
 

@@ -27,13 +27,6 @@ class Location:
         matches = self._system.globStatus(self._path_type(f"{literal}/{pattern}")) or []
         return [match.getPath().toString() for match in matches]
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self._system.exists(self._path):
-            raise FileExistsError(self._path.toString())
-        self._system.mkdirs(self._path)
-        self._system.deleteOnExit(self._path)
-
     def read_text(self) -> str:
         """The content of this small text file."""
         stream = self._system.open(self._path)
@@ -52,3 +45,19 @@ class Location:
             stream.close()
         if not self._system.rename(draft, self._path):
             raise OSError(f"could not publish {self._path.toString()}")
+
+
+class TemporaryFolder(Location):
+    """A folder that this object creates. It is removed when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self._system.exists(self._path):
+            raise FileExistsError(path)
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -2,14 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.sources.filesystem import Location
+from ebbwatch.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-BROADCAST_LIMIT_BYTES = 256 * 2**20
+BROADCAST_LIMIT_BYTES = 128 * 2**20
+
+_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -24,12 +29,28 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder inside the shared checkpoint folder. It is removed when the application ends."""
+    """Make a new folder inside the shared checkpoint folder.
+
+    It is removed at the end of the enclosing :func:`scratch_scope`, or else when the application ends.
+    """
     path = f"{_shared_folder(spark).rstrip('/')}/ebbwatch-{uuid.uuid4().hex}"
-    Location(spark, path).make_temporary_folder()
+    _scope.get([]).append(TemporaryFolder(spark, path))
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block or function makes. Whatever it keeps must be stored elsewhere."""
+    made: list[TemporaryFolder] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now into a scratch table, and return a scan of it.
 
@@ -51,7 +72,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def lookup_table(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Materialise the smaller side of a join: broadcast if its measured size allows, else shuffled."""
+    """Materialise the smaller side of a join: broadcast if its measured size allows, else shuffled.
+
+    In the second case both sides come straight from a shuffle, which is what lets Spark split a skewed key.
+    """
     stored = materialise(rows)
     size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return F.broadcast(stored) if size <= limit_bytes else stored.hint("merge")

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ebbwatch.sources.scratch import scratch_scope
 from ebbwatch.sources.stored import TableFolder
 
 
@@ -40,4 +41,8 @@ class LiveTable:
 
     def _writer(self) -> DataStreamWriter:
         writer = self.stream.writeStream.option("checkpointLocation", f"{self.output.path}/checkpoint")
-        return writer.foreachBatch(lambda batch, number: self.apply_batch(batch, f"batch-{number}"))
+        return writer.foreachBatch(self._apply_numbered)
+
+    @scratch_scope()
+    def _apply_numbered(self, batch: DataFrame, number: int) -> None:
+        self.apply_batch(batch, f"batch-{number}")

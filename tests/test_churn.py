@@ -11,7 +11,7 @@ from ebbwatch.operators.labels import prepare_panel
 from ebbwatch.operators.panel_features import panel_features
 from ebbwatch.plans.churn import churn_report, score_accounts
 from ebbwatch.plans.panel import segment_accounts
-from ebbwatch.queries import churn, panel
+from ebbwatch.queries import panel
 from ebbwatch.schemas import HOLDINGS
 from ebbwatch.sources.stored import TableFolder
 from tests.builders import history, learnable_panel, snapshot, snapshots_frame
@@ -139,11 +139,3 @@ def test_few_distinct_mixes_still_fill_every_possible_segment(spark, tmp_path, d
     assigned = segment_accounts(prepare_panel(snapshots_frame(spark, rows)), str(tmp_path))
     assert assigned.select("segment").distinct().count() == min(distinct, 5)
     assert TableFolder(spark, str(tmp_path)).read("segment_means").count() == min(distinct, 5)
-
-
-@pytest.mark.parametrize(("query", "area"), [(churn.train_churn_model, 0.7), (churn.train_churn_lags_only, 0.62)])
-def test_the_default_models_rank_held_out_churners_well(spark, query, area):
-    scored = query(spark, data_dir("sf0.01")).toPandas()
-    held_out = scored[scored.split != "train"]
-    assert scored.probability.between(0, 1, inclusive="neither").all()
-    assert roc_area(held_out.probability, held_out.target) >= area

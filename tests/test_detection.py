@@ -38,10 +38,14 @@ def by_user_route(spark):
     return detection.user_route_anomalies(spark, data_dir("sf0.001")).toPandas()
 
 
+def assert_large_is_strange(sizes, scores):
+    assert (scores[sizes > sizes.quantile(0.99)] < scores.median()).mean() >= 0.9
+
+
 def assert_sound(rows, size, score, flag, contamination):
     assert rows[score].between(-1, 0, inclusive="left").all()
     assert ((rows[flag] == -1) == (rows[score] < rows[score].quantile(contamination))).all()
-    assert (rows[score][rows[size] > rows[size].quantile(0.99)] < rows[score].median()).mean() >= 0.9
+    assert_large_is_strange(rows[size], rows[score])
 
 
 def test_a_flood_tops_the_leaderboard_and_comes_with_its_series(fitted):
@@ -86,6 +90,7 @@ def test_later_traffic_is_judged_by_the_cutoff_of_history(spark, by_user, by_use
         rows = query(spark, data_dir("sf0.001")).toPandas()
         assert rows.cutoff.unique() == pytest.approx([history.global_anomaly_score.quantile(share)])
         assert ((rows.flag == -1) == (rows.score < rows.cutoff)).all()
+        assert_large_is_strange(rows.user_size, rows.score)
 
 
 def test_the_stored_forest_has_a_hundred_full_samples(spark):

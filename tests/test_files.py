@@ -164,6 +164,7 @@ def test_bad_lines_and_files_are_quarantined_with_a_reason(spark, tmp_path):
     }
     accepted = ingest.load_request_files(spark, land(tmp_path / "in box", logs), str(tmp_path / "out"))
     assert rows_of(accepted) == [("day 1/a+b%.csv", *row) for row in ACCEPTED]
+    assert rows_of(ingest.loaded_rows(spark, str(tmp_path / "out"))) == rows_of(accepted)
     assert rows_of(TableFolder(spark, str(tmp_path / "out")).read("quarantine"), "file_name", "reason", "copies") == [
         ("day 1/a+b%.csv", "repeated_header", 2),
         ("day 1/a+b%.csv", "unclosed_quote", 1),
