@@ -94,6 +94,11 @@ UPDATE_SCHEMA = StructType(
 )
 
 
+def with_standard_names(rows: DataFrame) -> DataFrame:
+    """Rename the columns of a table that still has the names of the CSV files, such as ``EOM_Equity``."""
+    return rows.withColumnsRenamed({header: name for name, header in (REQUEST_HEADERS | SNAPSHOT_HEADERS).items()})
+
+
 def require_columns(rows: DataFrame, columns: Iterable[str]) -> None:
     """Raise a ``ValueError`` that names every one of ``columns`` which ``rows`` lacks."""
     present = set(rows.columns)

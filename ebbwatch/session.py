@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A file stream otherwise starts one listing task for every file of a batch.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     "spark.ui.enabled": "false",
 }
 

@@ -32,8 +32,6 @@ OPENED = "opened"
 UNREADABLE = "unreadable_archive"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 PIECE_CHARACTERS = 2**20
-# One task has to inflate an archive, but the pieces of one above this size are parsed by many.
-LARGE_ARCHIVE_BYTES = 16 * 2**20
 
 # What damaged, encrypted, unsupported or wrongly encoded content raises.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError)
@@ -54,16 +52,16 @@ _PIECE_SCHEMA = pa.schema({name: pa.int32() if name == "member_no" else pa.strin
 
 
 def archive_contents(scan: DataFrame, folder: str) -> DataFrame:
-    """``archive_name``, ``length`` and ``content`` from a batch or streaming ``binaryFile`` scan of a folder."""
+    """``archive_name`` and ``content`` from a batch or streaming ``binaryFile`` scan of a folder."""
     name = name_within(scan.sparkSession, folder, "_metadata.file_path")
-    return scan.select(name.alias(ARCHIVE), "length", "content")
+    return scan.select(name.alias(ARCHIVE), "content")
 
 
 def empty_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's files of no bytes, which scans skip, in the form of :func:`archive_contents`."""
     scan = _scan(spark, folder)
     empty = listed_files(scan, folder, ARCHIVE).join(archive_contents(scan, folder), ARCHIVE, "left_anti")
-    return empty.selectExpr(ARCHIVE, "0L AS length", "X'' AS content")
+    return empty.coalesce(1).selectExpr(ARCHIVE, "X'' AS content")
 
 
 def read_archive_folder(spark: SparkSession, folder: str, csv_format: CsvFormat = REQUEST_CSV) -> ParsedLines:
@@ -72,15 +70,14 @@ def read_archive_folder(spark: SparkSession, folder: str, csv_format: CsvFormat
     return parse_archives(archives, csv_format)
 
 
-def parse_archives(
-    archives: DataFrame, csv_format: CsvFormat = REQUEST_CSV, large_bytes: int = LARGE_ARCHIVE_BYTES
-) -> ParsedLines:
-    """Parse the members whose names end in ``.csv``. An archive with any damage is rejected as a whole."""
-    small, large = (
-        archives.where(size).select(ARCHIVE, "content").mapInArrow(_unpack, from_arrow_schema(_PIECE_SCHEMA))
-        for size in (f"length <= {large_bytes}", f"length > {large_bytes}")
-    )
-    pieces = csv_format.with_layout(small.union(large.hint("rebalance")))
+def parse_archives(archives: DataFrame, csv_format: CsvFormat = REQUEST_CSV) -> ParsedLines:
+    """Parse the members whose names end in ``.csv``. An archive with any damage is rejected as a whole.
+
+    One task has to inflate an archive, however much text it holds. Parsing costs far more, so the pieces are
+    dealt out evenly first.
+    """
+    unpacked = archives.mapInArrow(_unpack, from_arrow_schema(_PIECE_SCHEMA))
+    pieces = csv_format.with_layout(unpacked.hint("rebalance"))
     lines = pieces.withColumn("line", F.explode(F.split("text", "\n"))).drop("text")
     parsed = csv_format.parse(lines.withColumn("line", without_carriage_return(F.col("line"))), [*SOURCE, "damage"])
 

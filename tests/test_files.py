@@ -14,7 +14,7 @@ import pytest
 from ebbwatch.plans import ingest, panel, traffic
 from ebbwatch.queries import files, panel_sql, traffic_sql, updates
 from ebbwatch.schemas import MEASURES, REQUEST_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_HEADERS, SNAPSHOT_SCHEMA
-from ebbwatch.sources import archives
+from ebbwatch.sources import archives, csv_files
 from ebbwatch.sources.csv_files import REQUEST_CSV, read_csv_folder
 from ebbwatch.sources.stored import TableFolder
 from tests.builders import as_table, history, snapshot, snapshot_csv, zipped
@@ -176,7 +176,8 @@ def test_bad_lines_and_files_are_quarantined_with_a_reason(spark, tmp_path):
     ]
 
 
-def test_one_large_file_is_shared_among_tasks(spark, tmp_path, configure):
+def test_one_large_file_is_shared_among_tasks(spark, tmp_path, configure, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_TASK_BYTES", 100)
     configure({"spark.sql.files.maxPartitionBytes": "4000"})
     text = "User,Route,Timestamp\r\n" + "".join(f"é{n},/a,{n}\r\n" for n in range(2000))
     accepted = read_csv_folder(spark, land(tmp_path, {"large.csv": text}), REQUEST_CSV).accepted()
@@ -207,7 +208,7 @@ def test_members_of_the_same_name_are_read_and_counted_separately(spark):
     with zipfile.ZipFile(content, "w") as archive:
         for text in ["Timestamp,User,Route\n1,u,/a\n", "User,Route,Timestamp\nu,/a,2\nbad\n", "nothing"]:
             archive.writestr("log.csv", text)
-    table = pa.table({"archive_name": ["a.zip"], "length": [1], "content": [content.getvalue()]})
+    table = pa.table({"archive_name": ["a.zip"], "content": [content.getvalue()]})
     parsed = archives.parse_archives(spark.createDataFrame(table))
     assert rows_of(archives.archive_ledger(parsed)) == [("a.zip", True, 3, 1, 2, 1, 1, 2)]
     assert rows_of(parsed.quarantine(), "reason") == [("missing_columns",), ("wrong_field_count",)]
@@ -216,8 +217,8 @@ def test_members_of_the_same_name_are_read_and_counted_separately(spark):
 def test_a_large_archive_is_cut_into_pieces_of_whole_lines(spark, monkeypatch):
     monkeypatch.setattr(archives, "PIECE_CHARACTERS", 100)
     content = zipped({"a.csv": "Timestamp,User,Route\r\n" + "".join(f"{n},é,/a\r\n" for n in range(500))})
-    table = spark.createDataFrame(pa.table({"archive_name": ["a.zip"], "length": [len(content)], "content": [content]}))
-    accepted = archives.parse_archives(table, large_bytes=10).accepted()
+    table = spark.createDataFrame(pa.table({"archive_name": ["a.zip"], "content": [content]}))
+    accepted = archives.parse_archives(table).accepted()
     assert rows_of(accepted, "epoch_sec", "route") == [(n, "/a") for n in range(500)]
 
 

@@ -7,6 +7,7 @@ from ebbwatch.operators.cleaning import parse_panel, type_panel
 from ebbwatch.operators.labels import ChurnRule, prepare_panel
 from ebbwatch.operators.panel_features import PanelSpec, panel_features, scoring_features
 from ebbwatch.plans import panel as jobs
+from ebbwatch.schemas import SNAPSHOT_HEADERS, with_standard_names
 from ebbwatch.sources.stored import TableFolder
 from tests.builders import history, snapshot, snapshots_frame
 from tests.support import assert_same_table, rows_of
@@ -93,6 +94,10 @@ def test_any_account_can_be_looked_up(raw):
     assert labels.account_history(raw, "LATE").isEmpty()
 
 
+def test_export_names_can_be_standardised(raw):
+    assert with_standard_names(raw.withColumnsRenamed(SNAPSHOT_HEADERS)).columns == raw.columns
+
+
 def test_missing_columns_are_named(raw, tmp_path):
     with pytest.raises(ValueError, match="missing: country, revenue_total"):
         jobs.build_panel(raw.drop("country", "revenue_total"), str(tmp_path))

@@ -39,6 +39,7 @@ def test_top_callers_are_trimmed_before_their_shuffle(spark, folder):
     assert "row_number(), 3, Partial" in plan_of(traffic.band_breach_top_users(spark, folder))
 
 
-def test_csv_lines_are_split_once_inside_the_jvm(spark, folder):
+def test_large_csv_input_is_split_once_inside_the_jvm_and_never_shuffled(spark, folder, monkeypatch):
+    monkeypatch.setattr("ebbwatch.sources.csv_files.MAX_TASK_BYTES", 10)
     plan = plan_of(read_csv_folder(spark, inputs.folder_of(spark, folder, "account_files"), SNAPSHOT_CSV).lines)
-    assert [plan.count(step) for step in ("regexp_extract_all", "Exchange hashpartitioning", "Python")] == [1, 0, 0]
+    assert [plan.count(step) for step in ("regexp_extract_all", "- Exchange", "Python")] == [1, 0, 0]
