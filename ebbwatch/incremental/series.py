@@ -39,7 +39,10 @@ class SeriesStore:
         """Build the store from a log, or open it if an earlier run has already done so."""
         folder = TableFolder(history.sparkSession, path)
         if folder.table("features").exists():
-            return cls.open(history.sparkSession, path)
+            store = cls.open(history.sparkSession, path)
+            if (store.spec.keys, store.spec.catalog) != (spec.keys, spec.catalog) or origin not in (None, store.origin):
+                raise ValueError(f"{path} already holds other series, features or buckets")
+            return store
         if any(aggregate not in COUNTS for _, aggregate in named_aggregates(spec.aggregations).values()):
             raise ValueError(f"only {' and '.join(COUNTS)} can be kept up to date")
         extent = time_extent(history)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.columns import quoted
 from ebbwatch.functions.times import month_index
+from ebbwatch.operators.joins import lookup_table
 from ebbwatch.operators.ordering import GroupFacts, OrderedGroups
 from ebbwatch.schemas import ACCOUNT, DATE, EQUITY, require_columns
-from ebbwatch.sources.scratch import lookup_table
 
 _MISSING_MONTHS = "_last - _first + 1 - _months"
 

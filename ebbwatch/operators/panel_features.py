@@ -66,8 +66,10 @@ def scoring_features(
 ) -> DataFrame:
     """The accounts that are funded on the panel's latest date, with the features they will be trained on."""
     calendar = calendar or Calendar.of(type_panel(raw))
-    histories = with_outcome(gap_free_histories(raw, calendar), rule).with_neighbours({"_next_date": (DATE, 1)})
-    is_last = F.isnull("_next_date")
-    is_current = is_last & (F.col(DATE) == F.lit(calendar.latest).cast("timestamp_ntz")) & rule.is_funded()
-    featured = spec.apply(histories.where(rule.is_learned_from() | is_current))
-    return featured.where(is_last).drop("_next_date", NEXT_EQUITY, TARGET)
+    later_dates = {"_next_date": (DATE, 1), "_outcome_date": (DATE, rule.horizon)}
+    histories = with_outcome(gap_free_histories(raw, calendar), rule).with_neighbours(later_dates)
+    # A funded row can't turn out to be dormant, so it will join the panel once its outcome is known.
+    awaits_label = F.isnull("_outcome_date") & rule.is_funded()
+    featured = spec.apply(histories.where(rule.is_learned_from() | awaits_label))
+    is_current = F.isnull("_next_date") & (F.col(DATE) == F.lit(calendar.latest).cast("timestamp_ntz"))
+    return featured.where(is_current).drop(*later_dates, NEXT_EQUITY, TARGET)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.times import bucket_column, time_bucket
 from ebbwatch.operators.evaluation import ScoreCurve
 from ebbwatch.operators.events import in_series, with_buckets
+from ebbwatch.operators.joins import lookup_table
 from ebbwatch.schemas import ROUTE, TARGET, USER
-from ebbwatch.sources.scratch import lookup_table
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 REGISTER_BITS = 14

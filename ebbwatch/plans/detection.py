@@ -9,6 +9,7 @@ from ebbwatch.models.detector import DETECTORS, Detector, DetectorSettings, dete
 from ebbwatch.operators.anomalies import ANOMALOUS, FLAG, IRREGULATIONS, SCORE
 from ebbwatch.operators.event_features import event_features
 from ebbwatch.operators.events import in_series
+from ebbwatch.operators.joins import prefiltered
 from ebbwatch.plans.ingest import load_request_files
 from ebbwatch.schemas import REQUEST_SCHEMA
 from ebbwatch.session import side_by_side, together
@@ -76,7 +77,6 @@ def score_new_traffic(history: DataFrame, arrivals: DataFrame, detector_path: st
     touched = in_series(arrivals, series.dimensions, series.width, detector.origin).select(*series.keys)
     touched = materialise(touched.distinct())
     requests = history.select(*columns).union(arrivals.select(*columns))
-    features = event_features(requests, series, detector.origin).rows()
-    # Spark pushes the join on whole series down to the scan, which spares the idle ones all further work.
-    active = features.join(touched.select(*series.dimensions), list(series.dimensions), "left_semi")
-    return detector.apply(active.join(touched, series.keys, "left_semi"))
+    active = prefiltered(requests, touched.select(*series.dimensions).distinct())
+    features = event_features(active, series, detector.origin).rows()
+    return detector.apply(features.join(touched, series.keys, "left_semi"))

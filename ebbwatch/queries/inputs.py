@@ -9,6 +9,13 @@ from ebbwatch.sources.folders import export_files
 from ebbwatch.sources.scratch import scratch_folder
 from ebbwatch.sources.tables import read_table, stream_table
 
+# The tables that hold whole files, with the columns of each file's name and content.
+FILE_TABLES = {
+    "request_files": ("file_name", "csv_text"),
+    "request_archives": ("archive_name", "zip_bytes"),
+    "account_files": ("file_name", "csv_text"),
+}
+
 
 def api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request log."""
@@ -41,8 +48,7 @@ def labelled_panel(spark: SparkSession, data_dir: str, last_column: str) -> Data
 
 
 def folder_of(spark: SparkSession, data_dir: str, table: str) -> str:
-    """A scratch folder with the files that a table of names and contents holds."""
-    files, folder = read_table(spark, data_dir, table), scratch_folder(spark)
-    name, content = files.columns
-    export_files(files, name, content, folder)
+    """A scratch folder with the files of one of the ``FILE_TABLES``, unchanged."""
+    folder = scratch_folder(spark)
+    export_files(read_table(spark, data_dir, table), *FILE_TABLES[table], folder)
     return folder

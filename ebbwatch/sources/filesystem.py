@@ -1,7 +1,5 @@
 """The few file operations that DataFrames don't offer, on whatever file system Spark is set up for."""
 
-import re
-
 from pyspark.sql import SparkSession
 
 
@@ -9,8 +7,7 @@ class Location:
     """A file or folder, given as a path or URI."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._path_type(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -21,11 +18,13 @@ class Location:
         """The number of names in the absolute path."""
         return self._system.makeQualified(self._path).depth()
 
-    def find(self, pattern: str) -> list[str]:
-        """The paths under this folder that match a glob pattern."""
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._path.toString())
-        matches = self._system.globStatus(self._path_type(f"{literal}/{pattern}")) or []
-        return [match.getPath().toString() for match in matches]
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._system.exists(self._path)
+
+    def children(self) -> list[str]:
+        """The names in this folder; none if it doesn't exist."""
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)] if self.exists() else []
 
     def read_text(self) -> str:
         """The content of this small text file."""
@@ -52,7 +51,7 @@ class TemporaryFolder(Location):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        if self._system.exists(self._path):
+        if self.exists():
             raise FileExistsError(path)
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)

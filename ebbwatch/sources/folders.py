@@ -21,7 +21,10 @@ def name_within(spark: SparkSession, folder: str, uri: str) -> Column:
 
 
 def listed_files(scan: DataFrame, folder: str, name: str) -> DataFrame:
-    """The ``name`` of every file in a scan's listing. It includes empty files, for which a scan has no row."""
+    """The ``name`` of every file in the listing that Spark holds for a scan.
+
+    This is the only way to notice files of no bytes, since scans skip them.
+    """
     spark = scan.sparkSession
     listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
     return listing.select(name_within(spark, folder, "uri").alias(name))

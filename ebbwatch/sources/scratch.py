@@ -7,12 +7,10 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ebbwatch.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-BROADCAST_LIMIT_BYTES = 128 * 2**20
 
 _scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
 
@@ -69,13 +67,3 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(_shared_folder(rows.sparkSession))
     return rows.checkpoint()
-
-
-def lookup_table(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Materialise the smaller side of a join: broadcast if its measured size allows, else shuffled.
-
-    In the second case both sides come straight from a shuffle, which is what lets Spark split a skewed key.
-    """
-    stored = materialise(rows)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(stored) if size <= limit_bytes else stored.hint("merge")

@@ -6,10 +6,11 @@ takes one writer at a time.
 """
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,24 +21,23 @@ from ebbwatch.session import side_by_side
 from ebbwatch.sources.filesystem import Location
 
 _MARKER = "_COMMITTED.json"
-_NUMBERED = "[0-9]*-*"
 _FULL, _ADDED, _CHANGED = "full", "added", "changed"
+_FOLDER_NAME = re.compile(rf"(\d{{6,}})-({_FULL}|{_ADDED}|{_CHANGED})(?:-(.+))?")
 _DELETED = "_deleted"
 # Readers reconcile change sets on the fly, so after this many they are folded into a full version.
 MAX_CHANGE_SETS = 32
 
 
-@dataclass(frozen=True, order=True)
-class _Commit:
+class _Write(NamedTuple):
+    """One attempt to write to a table, as its folder's name describes it."""
+
     version: int
     kind: str
     label: str
-    path: str
 
-    @classmethod
-    def at(cls, path: str) -> "_Commit":
-        version, kind, *label = path.rpartition("/")[2].split("-", 2)
-        return cls(int(version), kind, unquote("".join(label)), path)
+    @property
+    def folder(self) -> str:
+        return f"{self.version:06d}-{self.kind}" + (f"-{quote(self.label, safe='')}" if self.label else "")
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._commits())
+        return any(map(self._finished, self._attempts()))
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
@@ -64,33 +64,30 @@ class StoredTable:
 
     def version(self) -> int:
         """The number of the latest finished write."""
-        return self._live_commits()[-1].version
+        return self._current()[-1].version
 
     def properties(self) -> dict[str, Any]:
         """The JSON values that were stored along with the latest write."""
-        return self._marker(self._live_commits()[-1])["properties"]
+        return self._description(self._current()[-1])["properties"]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were at an earlier ``version``."""
-        commits = self._live_commits(version)
-        if commits[-1].kind != _CHANGED:
-            return self._scan(commits)
-        base = self._surviving(self._scan(commits[:1]))
-        if len(commits) == 1:
-            return base
-        keys = self._marker(commits[-1])["keys"]
-        changes = self._latest_changes(commits[1:], keys)
-        untouched = base.join(changes, keys, "left_anti")
-        return untouched.unionByName(self._surviving(changes)).select(*base.columns)
+        writes = self._current(version)
+        if len(writes) == 1 or writes[-1].kind != _CHANGED:
+            return _surviving(self._scan(writes))
+        keys = self._description(writes[-1])["keys"]
+        base, changes = _surviving(self._scan(writes[:1])), self._latest_changes(writes[1:], keys)
+        return base.join(changes, keys, "left_anti").unionByName(_surviving(changes)).select(*base.columns)
 
     def written_by(self, label: str) -> DataFrame:
         """The rows that the write with this label added or changed."""
-        return self._surviving(self._scan([self._labelled(label)]))
+        return _surviving(self._scan([self._labelled(label)]))
 
     def keys_changed_since(self, version: int) -> DataFrame:
         """The keys that upserts after ``version`` have touched, possibly repeated."""
-        later = [commit for commit in self._commits() if commit.version > version and commit.kind == _CHANGED]
-        return (self._scan(later) if later else self.read().limit(0)).select(*self.keys)
+        later = [write for write in self._attempts() if write.version > version and write.kind == _CHANGED]
+        finished = list(filter(self._finished, later))
+        return (self._scan(finished) if finished else self.read().limit(0)).select(*self.keys)
 
     def replace(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -120,63 +117,68 @@ class StoredTable:
             removals = deletes.select(*self.keys, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         stored = self._write(changes, _CHANGED, label, properties)
-        if len(self._live_commits()) > MAX_CHANGE_SETS:
+        if len(self._current()) > MAX_CHANGE_SETS:
             self.replace(self.read(), properties)
-        return self._surviving(stored)
+        return _surviving(stored)
 
     def _write(self, rows: DataFrame, kind: str, label: str, properties: Mapping | None) -> DataFrame:
-        begun = [_Commit.at(path).version for path in Location(self.spark, self.path).find(_NUMBERED)]
-        parts = [f"{max(begun, default=0) + 1:06d}", kind, quote(label, safe="")]
-        path = f"{self.path}/{'-'.join(filter(None, parts))}"
-        rows.write.parquet(path, partitionBy=list(self.partition_by))
-        marker = {
-            "schema": rows.schema.jsonValue(),
-            "keys": list(self.keys),
-            "partition_by": list(self.partition_by),
-            "properties": dict(properties or {}),
-        }
-        Location(self.spark, f"{path}/{_MARKER}").publish_text(json.dumps(marker))
-        return self.spark.read.schema(rows.schema).parquet(path)
-
-    def _commits(self) -> list[_Commit]:
-        markers = Location(self.spark, self.path).find(f"{_NUMBERED}/{_MARKER}")
-        return sorted(_Commit.at(marker.rpartition("/")[0]) for marker in markers)
-
-    def _labelled(self, label: str) -> _Commit | None:
+        layout = {"keys": list(self.keys), "partition_by": list(self.partition_by)}
+        description = json.dumps({"schema": rows.schema.jsonValue(), **layout, "properties": dict(properties or {})})
+        write = _Write(1 + max((earlier.version for earlier in self._attempts()), default=0), kind, label)
+        rows.write.parquet(self._path_of(write), partitionBy=list(self.partition_by))
+        self._marker(write).publish_text(description)
+        return self.spark.read.schema(rows.schema).parquet(self._path_of(write))
+
+    def _attempts(self) -> list[_Write]:
+        """Every write that was begun, newest first."""
+        names = filter(None, map(_FOLDER_NAME.fullmatch, Location(self.spark, self.path).children()))
+        return sorted((_Write(int(name[1]), name[2], unquote(name[3] or "")) for name in names), reverse=True)
+
+    def _current(self, version: int | None = None) -> list[_Write]:
+        """The finished writes that make up a version, from the last full one on."""
+        writes = []
+        for write in self._attempts():
+            if (version is None or write.version <= version) and self._finished(write):
+                writes.append(write)
+                if write.kind == _FULL:
+                    break
+        if not writes:
+            raise FileNotFoundError(f"no table has been stored at {self.path}")
+        return writes[::-1]
+
+    def _labelled(self, label: str) -> _Write | None:
         if not label:
             raise ValueError("a delivery needs a label")
-        return next((commit for commit in self._commits() if commit.label == label), None)
+        return next((write for write in self._attempts() if write.label == label and self._finished(write)), None)
 
-    def _live_commits(self, version: int | None = None) -> list[_Commit]:
-        commits = [commit for commit in self._commits() if version is None or commit.version <= version]
-        if not commits:
-            raise FileNotFoundError(f"no table has been stored at {self.path}")
-        start = max((index for index, commit in enumerate(commits) if commit.kind == _FULL), default=0)
-        return commits[start:]
-
-    def _marker(self, commit: _Commit) -> dict[str, Any]:
-        return json.loads(Location(self.spark, f"{commit.path}/{_MARKER}").read_text())
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        marker = self._marker(commits[-1])
-        reader = self.spark.read.schema(StructType.fromJson(marker["schema"]))
-        if marker["partition_by"]:
-            return reduce(DataFrame.unionByName, (reader.parquet(commit.path) for commit in commits))
-        return reader.parquet(*(commit.path for commit in commits))
-
-    def _latest_changes(self, commits: Sequence[_Commit], keys: Sequence[str]) -> DataFrame:
-        changes = self._scan(commits)
-        if len(commits) == 1:
+    def _path_of(self, write: _Write) -> str:
+        return f"{self.path}/{write.folder}"
+
+    def _marker(self, write: _Write) -> Location:
+        return Location(self.spark, f"{self._path_of(write)}/{_MARKER}")
+
+    def _finished(self, write: _Write) -> bool:
+        return self._marker(write).exists()
+
+    def _description(self, write: _Write) -> dict[str, Any]:
+        return json.loads(self._marker(write).read_text())
+
+    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
+        description, paths = self._description(max(writes)), list(map(self._path_of, writes))
+        reader = self.spark.read.schema(StructType.fromJson(description["schema"]))
+        if description["partition_by"]:
+            return reduce(DataFrame.unionByName, map(reader.parquet, paths))
+        return reader.parquet(*paths)
+
+    def _latest_changes(self, writes: Sequence[_Write], keys: Sequence[str]) -> DataFrame:
+        changes = self._scan(writes)
+        if len(writes) == 1:
             return changes
         version = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]*/[^/]*$", 1).cast("long")
         age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_version")))
         ranked = changes.withColumn("_version", version).withColumn("_age", age)
         return ranked.where("_age = 1").drop("_version", "_age")
 
-    @staticmethod
-    def _surviving(rows: DataFrame) -> DataFrame:
-        return rows.where(f"NOT {_DELETED}").drop(_DELETED) if _DELETED in rows.columns else rows
-
 
 @dataclass(frozen=True)
 class TableFolder:
@@ -201,3 +203,7 @@ class TableFolder:
         """Replace several independent tables at the same time."""
         stored = side_by_side(self.spark, lambda name: self.write(name, tables[name]), tables)
         return dict(zip(tables, stored, strict=True))
+
+
+def _surviving(rows: DataFrame) -> DataFrame:
+    return rows.where(f"NOT {_DELETED}").drop(_DELETED) if _DELETED in rows.columns else rows

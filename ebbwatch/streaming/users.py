@@ -55,8 +55,6 @@ def live_anomalies(requests: DataFrame, history: DataFrame, detector_path: str,
     """
     detector = Detector.load(requests.sparkSession, detector_path)
     store = SeriesStore.create(history, detector.series, output_path, detector.origin)
-    if store.origin != detector.origin:
-        raise ValueError(f"the features in {output_path} lie on another bucket grid than the detector's")
 
     def apply_batch(batch: DataFrame, name: str) -> None:
         changed = store.merge(batch, name).where(F.col(RECENT) > 0)

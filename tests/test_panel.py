@@ -81,7 +81,17 @@ def test_lags_skip_dormant_months(raw):
     ]
 
 
-def test_scoring_sees_what_training_will_see_a_month_later(raw):
+@pytest.mark.parametrize("horizon", [1, 2])
+def test_scoring_sees_what_training_will_see_later(spark, horizon):
+    raw, rule = snapshots_frame(spark, history("a", [100, 9, 8, 7, 40, 50, 60, 70])), ChurnRule(horizon=horizon)
+    columns = ["account_id", "active_date", *PanelSpec(depth=1).catalog.names()]
+    in_june = scoring_features(raw.where("active_date < '2021-07'"), PanelSpec(depth=1), rule).select(*columns)
+    trained_on = panel_features(raw, PanelSpec(depth=1), rule).where("eom_equity = 50").select(*columns)
+    assert rows_of(in_june, "eom_equity", "eom_equity_lag_1") == [(50, 40)]
+    assert_same_table(in_june, trained_on)
+
+
+def test_scoring_skips_dormant_months_as_training_does(raw):
     columns = ["account_id", "active_date", *PanelSpec().catalog.names()]
     in_may = scoring_features(raw.where("active_date < '2021-06'")).select(*columns)
     assert in_may.count() == 1

@@ -1,12 +1,16 @@
 """Properties of the physical plans that decide whether they scale."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from ebbwatch.incremental.tally import Tally
 from ebbwatch.operators.event_features import USER_ROUTE_SERIES, event_features
+from ebbwatch.operators.joins import lookup_table, prefiltered
 from ebbwatch.operators.labels import account_history
 from ebbwatch.operators.panel_features import panel_features
 from ebbwatch.queries import inputs, panel, traffic
 from ebbwatch.sources.csv_files import SNAPSHOT_CSV, read_csv_folder
+from ebbwatch.sources.stored import StoredTable
 from tests.support import data_dir, plan_of
 
 
@@ -43,3 +47,16 @@ def test_large_csv_input_is_split_once_inside_the_jvm_and_never_shuffled(spark,
     monkeypatch.setattr("ebbwatch.sources.csv_files.MAX_TASK_BYTES", 10)
     plan = plan_of(read_csv_folder(spark, inputs.folder_of(spark, folder, "account_files"), SNAPSHOT_CSV).lines)
     assert [plan.count(step) for step in ("regexp_extract_all", "- Exchange", "Python")] == [1, 0, 0]
+
+
+@pytest.mark.parametrize(("limit", "join", "kept"), [(10_000, "BroadcastHashJoin", 100), (100, "SortMergeJoin", 500)])
+def test_a_side_is_broadcast_only_if_it_measures_small(spark, limit, join, kept):
+    assert join in plan_of(spark.range(500).join(lookup_table(spark.range(100), limit), "id"))
+    assert prefiltered(spark.range(500), spark.range(100), limit).count() == kept
+
+
+def test_a_small_delivery_narrows_the_tally_before_its_shuffle(spark, tmp_path):
+    tally = Tally(StoredTable(spark, str(tmp_path)), ["bucket"])
+    added = tally.add(spark.range(5, 8).selectExpr("id AS bucket", "1 AS n"), "first")
+    below_the_sum = plan_of(tally.totals(added, [F.sum("n")])).partition("partial_sum")[2]
+    assert "LeftSemi" in below_the_sum and "GreaterThanOrEqual(bucket,5)" in below_the_sum

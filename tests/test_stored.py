@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from ebbwatch.session import together
 from ebbwatch.sources import stored
-from ebbwatch.sources.scratch import CHECKPOINT_SETTING, lookup_table, materialise, scratch_folder, scratch_scope
+from ebbwatch.sources.scratch import CHECKPOINT_SETTING, materialise, scratch_folder, scratch_scope
 from ebbwatch.sources.stored import StoredTable
-from tests.support import plan_of, rows_of
+from tests.support import rows_of
 
 
 def frame(spark, **values):
@@ -73,8 +73,3 @@ def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
     with scratch_scope():
         inside = [scratch_folder(spark), *together(spark, lambda: scratch_folder(spark))]
     assert [Path(path.removeprefix("file:")).exists() for path in (before, *inside)] == [True, False, False]
-
-
-@pytest.mark.parametrize(("limit", "join"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
-def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, limit, join):
-    assert join in plan_of(spark.range(10).join(lookup_table(spark.range(100), limit), "id"))
