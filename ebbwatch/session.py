@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Wide feature tables can generate methods that are too long for the JVM to compile.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A stream repeats the same few dozen plans in every batch; they should be compiled once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A file stream otherwise starts one listing task for every file of a batch.

@@ -52,19 +52,14 @@ def compare(spark, query, folder):
     assert_same_table(query(spark, folder), duckdb_over(folder).sql(STATEMENTS[query]).to_arrow_table())
 
 
-@each(STATEMENTS)
-def test_on_generated_tables(spark, query):
-    compare(spark, query, data_dir("sf0.001"))
-
-
-@each(STATEMENTS)
-def test_on_awkward_tables(spark, query, awkward_dir):
-    compare(spark, query, awkward_dir)
+@pytest.fixture(params=["generated", "awkward", "empty"])
+def folder(request):
+    return data_dir("sf0.001") if request.param == "generated" else request.getfixturevalue(f"{request.param}_dir")
 
 
 @each(STATEMENTS)
-def test_on_empty_tables(spark, query, empty_dir):
-    compare(spark, query, empty_dir)
+def test_on_ordinary_and_unusual_tables(spark, query, folder):
+    compare(spark, query, folder)
 
 
 @each(DEPEND_ON_ORDER)
