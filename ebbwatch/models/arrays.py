@@ -1,8 +1,21 @@
-"""Handing Arrow batches to NumPy inside tasks."""
+"""Handing batches of rows from Spark to NumPy."""
+
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def model_udf(result_type: str) -> Callable[[Callable[..., pa.Array]], Callable[..., Column]]:
+    """Make a batch function into a column function that Spark evaluates once, where it stands.
+
+    Models are deterministic, but are declared otherwise. A filter on their output would else be pushed down
+    with its own copy of the model, and reasoning about its dozens of derived inputs exhausts the optimizer.
+    """
+    return lambda function: F.arrow_udf(function, result_type).asNondeterministic()
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ebbwatch.functions.columns import double_array
-from ebbwatch.models.arrays import as_matrix
+from ebbwatch.models.arrays import as_matrix, model_udf
 from ebbwatch.models.isolation_trees import LEAF, Nodes, grow
 from ebbwatch.operators.encoding import indicator_prefix
 from ebbwatch.sources.stored import StoredTable
@@ -114,7 +114,7 @@ class IsolationForest:
         nodes, labels = self._compile()
         width = len(self.features)
 
-        @F.arrow_udf("double")
+        @model_udf("double")
         def isolation_score(values: pa.Array, label: pa.Array) -> pa.Array:
             code = pc.index_in(label, value_set=pa.array(labels, label.type)).fill_null(-1).to_numpy()
             return pa.array(nodes.scores(np.column_stack([finite_matrix(values, width), code])))

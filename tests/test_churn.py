@@ -15,7 +15,7 @@ from ebbwatch.queries import panel
 from ebbwatch.schemas import HOLDINGS
 from ebbwatch.sources.stored import TableFolder
 from tests.builders import history, learnable_panel, snapshot, snapshots_frame
-from tests.support import data_dir, roc_area, rows_of
+from tests.support import data_dir, plan_of, roc_area, rows_of
 
 # The planted rule is simple, so a few large steps learn it.
 BRIEF = ChurnSettings(boosting=BoostingSettings(learning_rate=0.3, max_rounds=12, patience=4))
@@ -74,6 +74,12 @@ def test_a_reloaded_model_gives_the_same_verdicts(spark, raw, report):
     assert rows_of(scored, *columns) == rows_of(report.read("scored_rows"), *columns)
 
 
+def test_predictions_can_be_filtered_and_are_scored_only_once(spark, raw, report):
+    at_risk = ChurnModel.load(spark, f"{report.path}/model").apply(panel_features(raw)).where("prediction = 1")
+    assert plan_of(at_risk).count("ArrowEvalPython") == 1
+    assert at_risk.count() == report.read("scored_rows").where("prediction = 1").count()
+
+
 def test_each_months_risk_list_is_replaced_separately(spark, raw, report, tmp_path):
     november = raw.where("active_date < '2021-12'")
     for snapshots in (november, raw, raw.where("account_id < 'account-2'")):

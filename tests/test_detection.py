@@ -8,7 +8,7 @@ from ebbwatch.plans.detection import run_detector, score_new_traffic
 from ebbwatch.queries import detection, files, panel, updates
 from ebbwatch.sources.stored import TableFolder
 from tests.builders import requests_frame
-from tests.support import data_dir, rows_of
+from tests.support import data_dir, plan_of, rows_of
 
 BUCKET = "interval_window_600_sec"
 
@@ -64,6 +64,14 @@ def test_a_saved_detector_scores_new_traffic_on_its_own_grid(spark, fitted):
     assert rows_of(scored, "user_id", BUCKET, "known_route", "flag") == [("a", 25300, True, -1), ("z", 1300, False, 1)]
 
 
+def test_alerts_can_be_filtered_and_are_scored_only_once(spark, fitted):
+    history, output = fitted
+    flood = requests_frame(spark, [(1000 + 600 * 40, "a", "/x")] * 300)
+    alerts = score_new_traffic(history, flood, f"{output.path}/detector").where("flag = -1")
+    assert plan_of(alerts).count("ArrowEvalPython") == 1
+    assert alerts.count() == 1
+
+
 def test_both_detectors_flag_their_share_and_find_busy_periods_strange(by_user, by_user_route):
     for rows, keys, share in [(by_user, ["user_id"], 0.035), (by_user_route, ["user_id", "route"], 0.003)]:
         assert_sound(rows, "user_size", "global_anomaly_score", "global_anomaly_flag", share)
