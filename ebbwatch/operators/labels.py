@@ -1,5 +1,6 @@
 """Labelling account snapshots with what happens next: does the account's equity fall under the threshold?"""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,6 @@ from ebbwatch.schemas import ACCOUNT, DATE, EQUITY, NEXT_EQUITY, ROW_NO, TARGET,
 from ebbwatch.session import together
 
 CHURNS, STAYS, DORMANT = 1, 0, -1
-FUNNEL_STAGES = ("raw", "non_empty", "with_id", "gap_free", "labelled", "kept")
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,7 @@ def prepare_panel(raw: DataFrame, rule: ChurnRule = ChurnRule(), calendar: Calen
     return labelled_histories(raw, rule, calendar).rows()
 
 
-def labels_by_horizon(raw: DataFrame, horizons: tuple[int, ...] = (1, 2, 3), threshold: float = 25.0) -> DataFrame:
+def labels_by_horizon(raw: DataFrame, horizons: Sequence[int] = (1, 2, 3), threshold: float = 25.0) -> DataFrame:
     """Label every gap-free row once per horizon at which its future is known, keeping the dormant class."""
     futures = {f"_ahead_{horizon}": (EQUITY, horizon) for horizon in horizons}
     rows = _numbered(gap_free_histories(leading_columns(raw, DATE)), "position").with_neighbours(futures).rows()
@@ -90,37 +90,15 @@ def labels_by_horizon(raw: DataFrame, horizons: tuple[int, ...] = (1, 2, 3), thr
 
 def preparation_funnel(raw: DataFrame, rule: ChurnRule = ChurnRule()) -> DataFrame:
     """The rows and accounts left after each step of :func:`prepare_panel`, and how many it removed."""
-    raw_stages = raw.groupBy(ACCOUNT).agg(
-        F.array(F.count("*"), F.count_if(has_any_value(raw)), F.count(ACCOUNT)).alias("left"),
-        F.lit(1).alias("first_stage"),
-    )
+    before = {"raw": F.lit(True), "non_empty": has_any_value(raw), "with_id": F.isnotnull(ACCOUNT)}
+    after = {"gap_free": F.lit(True), "labelled": F.isnotnull(NEXT_EQUITY), "kept": rule.is_learned_from()}
     outcomes = with_outcome(gap_free_histories(leading_columns(raw, DATE)), rule).rows()
-    later_stages = outcomes.groupBy(ACCOUNT).agg(
-        F.array(F.count("*"), F.count(NEXT_EQUITY), F.count_if(rule.is_learned_from())).alias("left"),
-        F.lit(4).alias("first_stage"),
-    )
-    every_stage = raw.sparkSession.range(0, 1, 1, 1).select(
-        F.array_repeat(F.lit(0), len(FUNNEL_STAGES)).alias("left"), F.lit(1).alias("first_stage")
-    )
-    stages = (
-        raw_stages.unionByName(later_stages)
-        .unionByName(every_stage, allowMissingColumns=True)
-        .select(ACCOUNT, "first_stage", F.posexplode("left").alias("step", "n_rows"))
-        .groupBy((F.col("first_stage") + F.col("step")).alias("stage_no"))
-        .agg(F.sum("n_rows").alias("n_rows"), F.count(F.when(F.col("n_rows") > 0, F.col(ACCOUNT))).alias("n_accounts"))
-    )
+    stages = _stage_sizes(raw, before, first=1).union(_stage_sizes(outcomes, after, first=1 + len(before)))
 
     def removed(column: str) -> Column:
         return F.coalesce(F.lag(column).over(Window.orderBy("stage_no")) - F.col(column), F.lit(0))
 
-    return stages.select(
-        "stage_no",
-        F.element_at(F.lit(list(FUNNEL_STAGES)), F.col("stage_no")).alias("stage"),
-        "n_rows",
-        "n_accounts",
-        removed("n_rows").alias("rows_removed"),
-        removed("n_accounts").alias("accounts_removed"),
-    )
+    return stages.withColumns({"rows_removed": removed("n_rows"), "accounts_removed": removed("n_accounts")})
 
 
 def account_history(raw: DataFrame, account: str | None, rule: ChurnRule = ChurnRule()) -> DataFrame:
@@ -152,5 +130,20 @@ def churn_events(snapshots: DataFrame, threshold: float = 25.0) -> DataFrame:
     return events.select(ACCOUNT, DATE, EQUITY, "churn_date", NEXT_EQUITY, from_update)
 
 
+def _stage_sizes(rows: DataFrame, survives: Mapping[str, Column], first: int) -> DataFrame:
+    """One row per stage, numbered from ``first``, with the rows and accounts that meet its condition."""
+    per_account = rows.groupBy(ACCOUNT).agg(*(F.count_if(test).alias(stage) for stage, test in survives.items()))
+    sizes = [
+        F.struct(
+            F.lit(number).alias("stage_no"),
+            F.lit(stage).alias("stage"),
+            F.coalesce(F.sum(stage), F.lit(0)).alias("n_rows"),
+            F.count(F.when(F.col(stage) > 0, F.col(ACCOUNT))).alias("n_accounts"),
+        )
+        for number, stage in enumerate(survives, first)
+    ]
+    return per_account.agg(F.array(*sizes).alias("sizes")).select(F.inline("sizes"))
+
+
 def _numbered(histories: OrderedGroups, name: str) -> OrderedGroups:
     return histories.with_position(name).transform(lambda rows: rows.withColumn(name, F.col(name).cast("int")))

@@ -33,6 +33,7 @@ def listed_files(scan: DataFrame, folder: str, name: str) -> DataFrame:
 def export_files(files: DataFrame, name: str, content: str, folder: str) -> None:
     """Write each row's text or bytes as a file in a new shared ``folder``, from the executors.
 
+    Arrow does the writing, so the folder must be on a mounted disk, HDFS or a cloud store that it can reach.
     A name that isn't safe on every file system is escaped; :func:`original_name` restores it.
     """
     # Hadoop's S3 connector goes by another scheme than Arrow's.

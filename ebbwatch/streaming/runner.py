@@ -24,7 +24,7 @@ class LiveTable:
     output: TableFolder
     name: str
 
-    def start(self, every: str = "1 minute") -> StreamingQuery:
+    def start(self, every: str = "5 minutes") -> StreamingQuery:
         """Keep running, with one batch per interval."""
         return self._writer().trigger(processingTime=every).start()
 
