@@ -32,4 +32,5 @@ def with_expressions(rows: DataFrame, expressions: Mapping[str, str]) -> DataFra
 
 def double_array(names: Iterable[str]) -> Column:
     """The named numeric columns as one ``array<double>``; nulls keep their places."""
-    return F.expr("array(" + ", ".join(f"CAST({quoted(name)} AS DOUBLE)" for name in names) + ")")
+    elements = ", ".join(f"DOUBLE({quoted(name)})" for name in names)
+    return F.expr(f"array({elements})" if elements else "CAST(array() AS ARRAY<DOUBLE>)")

@@ -108,25 +108,29 @@ class IsolationForest:
         return spark.createDataFrame(self.nodes)
 
     def score(self) -> Column:
-        """A row's anomaly score in [-1, 0); lower is stranger. An unknown category sets no indicator."""
+        """A row's anomaly score in [-1, 0); lower is stranger. An unknown category sets no indicator.
+
+        Only the features that some node tests are computed and handed to Python.
+        """
         if self.nodes.num_rows == 0:
             return F.lit(None).cast("double")
-        nodes, labels = self._compile()
-        width = len(self.features)
+        nodes, features, labels = self._compile()
 
         @model_udf("double")
         def isolation_score(values: pa.Array, label: pa.Array) -> pa.Array:
             code = pc.index_in(label, value_set=pa.array(labels, label.type)).fill_null(-1).to_numpy()
-            return pa.array(nodes.scores(np.column_stack([finite_matrix(values, width), code])))
+            return pa.array(nodes.scores(np.column_stack([finite_matrix(values, len(features)), code])))
 
         label = F.col(self.category) if self.category else F.lit(None)
-        return isolation_score(double_array(self.features), label.cast("string"))
-
-    def _compile(self) -> tuple[Nodes, list[str]]:
-        """The nodes as arrays, and the category values they test, whose codes form one more column."""
-        table, width = self.nodes, len(self.features)
-        indicators = sorted(set(table["feature"].drop_null().to_pylist()) - set(self.features))
-        column = pc.index_in(table["feature"], value_set=pa.array([*self.features, *indicators]))
+        return isolation_score(double_array(features), label.cast("string"))
+
+    def _compile(self) -> tuple[Nodes, list[str], list[str]]:
+        """The nodes as arrays, the features they test, and the category values, whose codes form one more column."""
+        table = self.nodes
+        tested = set(pc.unique(table["feature"]).drop_null().to_pylist())
+        features, indicators = sorted(tested.intersection(self.features)), sorted(tested.difference(self.features))
+        width = len(features)
+        column = pc.index_in(table["feature"], value_set=pa.array([*features, *indicators], pa.string()))
         column = column.fill_null(0).to_numpy().astype(np.intp)
         code = column - width
         own_id = table["node_id"].to_numpy()
@@ -138,7 +142,7 @@ class IsolationForest:
             left=np.arange(table.num_rows) - own_id + pc.coalesce(table["left_id"], table["node_id"]).to_numpy(),
             ceiling=np.where(code < 0, np.inf, code + 0.5) if indicators else None,
         )
-        return nodes, [name.removeprefix(indicator_prefix(self.category)) for name in indicators]
+        return nodes, features, [name.removeprefix(indicator_prefix(self.category)) for name in indicators]
 
 
 def finite_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

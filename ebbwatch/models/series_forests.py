@@ -14,6 +14,7 @@ from ebbwatch.operators.anomalies import FLAG, SCORE, flag_below
 from ebbwatch.operators.event_features import EventFeatures, SeriesSpec
 from ebbwatch.operators.ordering import OrderedGroups, group_limit
 from ebbwatch.operators.quantiles import with_group_quantile
+from ebbwatch.session import heavy_tasks
 from ebbwatch.sources.scratch import materialise
 
 SERIES_FOREST = ForestSettings(trees=80, feature_share=0.75)
@@ -31,11 +32,9 @@ def score_each_series(
     receives the few rows that the trees draw, grows the same forest from them, and scores its own rows.
     """
     spec = features.spec
-    rows = spec.drop_warmup(features.rows()).select(
-        *spec.keys, *spec.measures, double_array(spec.catalog.names()).alias("values")
-    )
-    series = OrderedGroups.of(rows, spec.dimensions, [spec.bucket], features.longest)
-    placed = series.with_position("position").with_totals({"length": F.count("*")})
+    series = OrderedGroups.of(spec.drop_warmup(features.lagged), spec.dimensions, [spec.bucket], features.longest)
+    spread = replace(series, small=series.small.repartition(heavy_tasks(series.small.sparkSession), *spec.dimensions))
+    placed = spread.with_position("position").with_totals({"length": F.count("*")})
     whole = _score_groups(placed.small.withColumn("own", F.lit(True)), spec, settings)
     blocked = None
     if placed.large is not None:
@@ -82,4 +81,6 @@ def _score_groups(placed: DataFrame, spec: SeriesSpec, settings: ForestSettings,
         return group.select(kept).filter(own).append_column(SCORE, pa.array(scores))
 
     schema = placed.select(*kept, F.lit(0.0).alias(SCORE)).schema.toNullable()
-    return placed.groupBy(*spec.dimensions, *block).applyInArrow(fit_and_score, schema)
+    values = double_array(spec.catalog.names()).alias("values")
+    inputs = spec.lag_features.with_derived(placed).select(*kept, *block, "position", "length", "own", values)
+    return inputs.groupBy(*spec.dimensions, *block).applyInArrow(fit_and_score, schema)

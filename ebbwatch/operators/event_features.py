@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.columns import quoted
 from ebbwatch.functions.times import bucket_column
 from ebbwatch.operators.events import Aggregations, aggregate_events, named_aggregates, time_extent
 from ebbwatch.operators.features import (
@@ -15,8 +16,8 @@ from ebbwatch.operators.features import (
     RATIO,
     Feature,
     FeatureCatalog,
+    Implied,
     LagFeatures,
-    lag_name,
     pack_columns,
 )
 from ebbwatch.operators.ordering import OrderedGroups
@@ -56,7 +57,7 @@ class SeriesSpec:
     def lag_features(self) -> LagFeatures:
         """What is derived from the measures. The ratio of requests to users is not lagged."""
         lengths = {f"_{length}": length for length in self.average_lengths}
-        return LagFeatures(self.measures, self.depth, lengths, differences=True)
+        return LagFeatures(self.measures, self.depth, lengths, differences=True, implied=self._implied)
 
     @property
     def catalog(self) -> FeatureCatalog:
@@ -65,6 +66,17 @@ class SeriesSpec:
         ratio = [Feature(REQUESTS_PER_USER, RATIO, "user_size")] if self._counts_users else []
         return FeatureCatalog([*measures, *ratio, *self.lag_features.features()])
 
+    @property
+    def _implied(self) -> dict[str, Implied]:
+        """Every ``size`` is the same count of rows, and a dimension has one distinct value in every bucket."""
+        aggregates = named_aggregates(self.aggregations)
+        sizes = [name for name, (_, kind) in aggregates.items() if kind == "size"]
+        if not sizes:
+            return {}
+        ones = [name for name, (column, kind) in aggregates.items() if kind == "nunique" and column in self.dimensions]
+        copy, one = Implied(sizes[0]), Implied(sizes[0], "IF({} IS NULL, NULL, 1L)")
+        return dict.fromkeys(sizes[1:], copy) | dict.fromkeys(ones, one)
+
     @property
     def _counts_users(self) -> bool:
         return {"user_size", "user_nunique"} <= set(self.measures)
@@ -77,7 +89,7 @@ class SeriesSpec:
 
     def drop_warmup(self, rows: DataFrame) -> DataFrame:
         """Keep the rows that have all their lags; a series of ``depth`` buckets or fewer vanishes."""
-        return rows.where(F.isnotnull(lag_name(self.measures[0], self.depth)))
+        return rows.where(F.isnotnull(quoted(self.lag_features.deepest_lag())))
 
     def pack(self, rows: DataFrame) -> DataFrame:
         """Fold each measure ``f``'s lags and differences into the arrays ``f_lags`` and ``diff_f_lags``."""

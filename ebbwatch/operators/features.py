@@ -4,13 +4,13 @@ All of them step over a series' rows, not over elapsed time, and none looks at a
 """
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.functions.columns import quoted
+from ebbwatch.functions.columns import named, quoted
 from ebbwatch.functions.numbers import mean_of_present
 from ebbwatch.operators.ordering import OrderedGroups
 
@@ -60,18 +60,27 @@ def lag_name(measure: str, steps: int) -> str:
     return f"{measure}_lag_{steps}"
 
 
+class Implied(NamedTuple):
+    """A measure that follows from the same row's ``source`` measure by a SQL ``formula`` of ``{}``."""
+
+    source: str
+    formula: str = "{}"
+
+
 @dataclass(frozen=True)
 class LagFeatures:
     """What to derive from the last ``depth`` values of each measure.
 
     ``average_lengths`` maps the suffix of a moving average's name to its length, the current row included.
-    Averages skip nulls, and one that is longer than ``depth + 1`` rows is cut to that.
+    Averages skip nulls, and one that is longer than ``depth + 1`` rows is cut to that. The lags of ``implied``
+    measures follow from those of their sources, so they are never fetched, shuffled or stored in between.
     """
 
     measures: Sequence[str]
     depth: int
     average_lengths: Mapping[str, int]
     differences: bool
+    implied: Mapping[str, Implied] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.depth < 1:
@@ -87,18 +96,22 @@ class LagFeatures:
             *(Feature(name, MOVING_AVERAGE, inputs[0]) for name, inputs in self._averages().items()),
         ]
 
+    def deepest_lag(self) -> str:
+        """A column of :meth:`with_lags` that is null until a row has ``depth`` rows before it."""
+        return lag_name(next(name for name in self.measures if name not in self.implied), self.depth)
+
     def with_lags(self, series: OrderedGroups) -> DataFrame:
-        """Add the lags, the only features that need a row's neighbours."""
-        return series.with_neighbours(self._lags()).rows()
+        """Add the lags that aren't implied, the only features that need a row's neighbours."""
+        fetched = {name: lag for name, lag in self._lags().items() if lag[0] not in self.implied}
+        return series.with_neighbours(fetched).rows()
 
     def with_derived(self, lagged: DataFrame) -> DataFrame:
-        """Add the differences and moving averages to rows that have their lags."""
-        derived: dict[str, Column] = {
-            name: F.expr(f"{quoted(measure)} - {quoted(lag)}")
-            for name, (measure, lag) in self._differences().items()
-        }
-        derived.update((name, mean_of_present(inputs)) for name, inputs in self._averages().items())
-        return lagged.withColumns(derived)
+        """Add all other features to the rows of :meth:`with_lags`."""
+        lags = {name: self._lag_sql(measure, -offset) for name, (measure, offset) in self._lags().items()}
+        differences = {name: f"{quoted(now)} - {quoted(lag)}" for name, (now, lag) in self._differences().items()}
+        averages = {name: mean_of_present(inputs) for name, inputs in self._averages().items()}
+        others = [quoted(name) for name in lagged.columns if name not in lags]
+        return lagged.select(*others, *named(lags)).select("*", *named(differences)).withColumns(averages)
 
     def apply(self, series: OrderedGroups) -> DataFrame:
         """Add all the features."""
@@ -108,6 +121,10 @@ class LagFeatures:
         steps = range(1, self.depth + 1)
         return {lag_name(measure, step): (measure, -step) for measure in self.measures for step in steps}
 
+    def _lag_sql(self, measure: str, steps: int) -> str:
+        source, formula = self.implied.get(measure, Implied(measure))
+        return formula.format(quoted(lag_name(source, steps)))
+
     def _differences(self) -> dict[str, tuple[str, str]]:
         lags = self._lags() if self.differences else {}
         return {f"diff_{lag}": (measure, lag) for lag, (measure, _) in lags.items()}

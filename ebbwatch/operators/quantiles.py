@@ -16,20 +16,21 @@ def exact_quantile(rows: DataFrame, column: str, share: float) -> float | None:
     """The value at position ``share * (n - 1)`` of the column's ``n`` numbers; ``None`` if there are none.
 
     A sketch brackets the position, and only the values inside the bracket are sorted. ``rows`` is read
-    more than once, so it should be cheap to scan.
+    twice, so it should be cheap to scan.
     """
     values = rows.select(F.col(column).cast("double").alias("value")).dropna()
-    count = values.count()
-    position = _checked(share) * (count - 1)
+    exact_share, margin = _checked(share), 4 / SKETCH_ACCURACY
+    bounds = [max(share - margin, 0.0), min(share + margin, 1.0)]
+    count, estimates = values.agg(F.count("*"), F.percentile_approx("value", bounds, SKETCH_ACCURACY)).first()
     if count == 0:
         return None
-    margin = 2 / SKETCH_ACCURACY + 2 / count
-    bounds = [max(share - margin, 0.0), min(share + margin, 1.0)]
-    low, high = values.agg(F.percentile_approx("value", bounds, SKETCH_ACCURACY)).first()[0]
+    # Half of the margin covers the sketch's error. The other half must span two values, which takes enough rows.
+    low, high = estimates if count >= SKETCH_ACCURACY else (-math.inf, math.inf)
+    position = exact_share * (count - 1)
 
     clipped = F.greatest("value", F.lit(low)).alias("value")
     tallies = values.where(F.col("value") <= high).groupBy(clipped).count()
-    bracket = OrderedGroups.of(tallies, (), ["value"], longest=math.ceil(4 * margin * count))
+    bracket = OrderedGroups.of(tallies, (), ["value"], longest=max(math.ceil(4 * margin * count), SKETCH_ACCURACY))
     cumulative = bracket.with_running_sums({"through": "count"}).rows()
     neighbours = (math.floor(position), math.ceil(position))
     below, above = cumulative.agg(

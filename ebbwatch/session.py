@@ -35,6 +35,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def heavy_tasks(spark: SparkSession) -> int:
+    """How many partitions to give rows that cost far more to process than their size in bytes suggests.
+
+    Adaptive execution merges partitions by size, which would leave cores idle, unless their number is stated.
+    """
+    return max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:
