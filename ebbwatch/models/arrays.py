@@ -26,3 +26,8 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 def by_feature(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """:func:`as_matrix` transposed, so that each feature's values lie together."""
     return np.ascontiguousarray(as_matrix(lists, width).T)
+
+
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The reverse of :func:`as_matrix`."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())

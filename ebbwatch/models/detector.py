@@ -81,9 +81,10 @@ class Detector:
 
 @dataclass(frozen=True)
 class Detection:
-    """A new detector and the rows it was fitted on, ``flagged`` with ``score``, ``cutoff`` and ``flag``."""
+    """A new detector, the ``features`` it was fitted on, and those rows ``flagged`` by score and cutoff."""
 
     detector: Detector
+    features: DataFrame
     flagged: DataFrame
     longest: int
 
@@ -101,6 +102,12 @@ class Detection:
         rows = anomalies.anomalous_series(self.flagged, series.dimensions, series.bucket, self.longest)
         return rows.sortWithinPartitions(*series.keys)
 
+    def reasons(self, top: int = 3) -> DataFrame:
+        """Every anomaly with its score and the ``top`` features that set it apart."""
+        keys = self.detector.series.keys
+        alerts = self.features.join(anomalies.flagged_points(self.flagged).select(*keys, SCORE), keys)
+        return self.detector.forest.explain(alerts, [*keys, SCORE], top)
+
 
 def detect(requests: DataFrame, settings: DetectorSettings) -> Detection:
     """Fit one forest on all series of a log, and flag the strangest of the rows it was fitted on."""
@@ -112,7 +119,7 @@ def detect(requests: DataFrame, settings: DetectorSettings) -> Detection:
     cutoff = exact_quantile(scored, SCORE, settings.contamination)
     vocabulary = scored.select(category).distinct() if category else None
     detector = Detector(series, features.origin, forest, cutoff, vocabulary)
-    return Detection(detector, anomalies.apply_cutoff(scored, cutoff), features.longest)
+    return Detection(detector, rows, anomalies.apply_cutoff(scored, cutoff), features.longest)
 
 
 def _scored(rows: DataFrame, series: SeriesSpec, forest: IsolationForest) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ebbwatch.functions.columns import double_array
-from ebbwatch.models.arrays import as_matrix, model_udf
+from ebbwatch.models.arrays import as_lists, as_matrix, model_udf
 from ebbwatch.models.isolation_trees import LEAF, Nodes, grow
 from ebbwatch.operators.encoding import indicator_prefix
 from ebbwatch.sources.stored import StoredTable
@@ -85,9 +85,8 @@ class IsolationForest:
             sample = drawn.sort_by("draw").slice(0, settings.sample_rows)
             return _grow_tree(sample, features, category, n_features, settings)
 
-        label = F.col(category) if category else F.lit(None)
         drawn = _draw_candidates(rows, keys, n_rows, settings).select(
-            "tree_id", "draw", double_array(features).alias("values"), label.cast("string").alias("label")
+            "tree_id", "draw", double_array(features).alias("values"), _label(category).alias("label")
         )
         nodes = drawn.groupBy("tree_id").applyInArrow(grow_tree, from_arrow_schema(NODE_SCHEMA))
         return cls(list(features), category, _in_order(nodes))
@@ -118,11 +117,29 @@ class IsolationForest:
 
         @model_udf("double")
         def isolation_score(values: pa.Array, label: pa.Array) -> pa.Array:
-            code = pc.index_in(label, value_set=pa.array(labels, label.type)).fill_null(-1).to_numpy()
-            return pa.array(nodes.scores(np.column_stack([finite_matrix(values, len(features)), code])))
+            return pa.array(nodes.scores(_coded(values, len(features), label, labels)))
 
-        label = F.col(self.category) if self.category else F.lit(None)
-        return isolation_score(double_array(features), label.cast("string"))
+        return isolation_score(double_array(features), _label(self.category))
+
+    def explain(self, rows: DataFrame, keep: Sequence[str], top: int = 3) -> DataFrame:
+        """The ``top`` features that do most to isolate each row, by the tree levels that they save.
+
+        There is one row per input row and ``rank``, with the columns to ``keep``. The indicators of the category
+        count together, under its name and without a ``feature_value``.
+        """
+        nodes, features, labels = self._compile()
+        names = [*features, self.category] if labels else features
+
+        @model_udf("array<double>")
+        def levels_saved(values: pa.Array, label: pa.Array) -> pa.Array:
+            return as_lists(nodes.credits(_coded(values, len(features), label, labels))[:, : len(names)])
+
+        values = double_array(features)
+        saved = rows.select(*keep, values.alias("values"), levels_saved(values, _label(self.category)).alias("saved"))
+        entries = F.arrays_zip(F.transform("saved", F.negate), F.lit(names).cast("array<string>"), "values")
+        leading = saved.select(*keep, F.posexplode(F.slice(F.sort_array(entries), 1, top)))
+        reason = ["col.`1` AS feature", "col.values AS feature_value", "-col.`0` AS levels_saved"]
+        return leading.selectExpr(*keep, "pos + 1 AS rank", *reason)
 
     def _compile(self) -> tuple[Nodes, list[str], list[str]]:
         """The nodes as arrays, the features they test, and the category values, whose codes form one more column."""
@@ -153,6 +170,16 @@ def finite_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
+def _label(category: str | None) -> Column:
+    return (F.col(category) if category else F.lit(None)).cast("string")
+
+
+def _coded(values: pa.Array, width: int, label: pa.Array, labels: Sequence[str]) -> np.ndarray:
+    """A batch's features, followed by the position of its label among ``labels``, or -1."""
+    code = pc.index_in(label, value_set=pa.array(labels, label.type)).fill_null(-1).to_numpy()
+    return np.column_stack([finite_matrix(values, width), code])
+
+
 def _draw_candidates(rows: DataFrame, keys: Sequence[str], n_rows: int, settings: ForestSettings) -> DataFrame:
     """Offer each tree somewhat more rows than it needs, each with a random ``draw`` that ranks it.
 

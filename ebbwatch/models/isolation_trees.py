@@ -5,7 +5,9 @@ at a time, so the work is a few array operations per level rather than Python co
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -44,20 +46,35 @@ class Nodes:
         step = max(1, _PAIRS_AT_ONCE // len(roots))
         totals = np.empty(len(values))
         for start in range(0, len(values), step):
-            totals[start : start + step] = path[self._leaves(roots, values[start : start + step])].sum(axis=0)
+            *_, leaves = self._descend(roots, values[start : start + step])
+            totals[start : start + step] = path[leaves].sum(axis=0)
         neutral = len(roots) * expected_path(self.size[roots[0]])
         return -np.exp2(-totals / neutral) if neutral else np.full(len(values), -0.5)
 
-    def _leaves(self, roots: np.ndarray, values: np.ndarray) -> np.ndarray:
+    def credits(self, values: np.ndarray) -> np.ndarray:
+        """By row and column, the levels per tree that the column's splits save in isolating the row.
+
+        An even split halves a node. One that leaves the row in an eighth of it does the work of three, and
+        saves two; one that leaves it in the majority saves less than nothing.
+        """
+        roots, saved = np.flatnonzero(self.depth == 0), np.zeros(values.shape)
+        for parent, child in pairwise(self._descend(roots, values)):
+            levels = np.where(child == parent, 0, np.log2(self.size[parent] / self.size[child]) - 1)
+            np.add.at(saved, (np.arange(len(values)), self.column[parent]), levels)
+        return saved / len(roots)
+
+    def _descend(self, roots: np.ndarray, values: np.ndarray) -> Iterator[np.ndarray]:
+        """Level by level, the node that each row has reached in each tree."""
         flat, row_starts = values.ravel(), np.arange(len(values)) * values.shape[1]
         at = np.repeat(roots[:, None], len(values), axis=1)
+        yield at
         for _ in range(self.depth.max()):
             value = flat.take(self.column.take(at) + row_starts)
             goes_right = value > self.threshold.take(at)
             if self.ceiling is not None:
                 goes_right &= value <= self.ceiling.take(at)
             at = self.left.take(at) + goes_right
-        return at
+            yield at
 
 
 def grow(values: np.ndarray, samples: np.ndarray, allowed: np.ndarray, random: np.random.Generator) -> Nodes:

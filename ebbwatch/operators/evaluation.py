@@ -87,6 +87,22 @@ class ScoreCurve:
         rates = ["try_divide(tp, positives) AS tpr", "try_divide(fp, negatives) AS fpr"]
         return points.selectExpr(*self.groups, "threshold", "tp", "fp", *rates)
 
+    def lift(self, bands: int = 10) -> DataFrame:
+        """What acting on the highest scores would achieve, in ``bands`` of about equal size, band 1 first.
+
+        Equal scores stay together, so a band can be absent. ``recall`` and ``lift`` cover all rows down to the
+        band's ``threshold``; the lift is how many times more positives they hold than as many random rows.
+        """
+        size = "(positives + negatives)"
+        band = F.expr(f"INT(({bands} * (tp + fp) + {size} - 1) DIV {size}) AS band")
+        return self.points.groupBy(*self.groups, band).agg(
+            F.min("threshold").alias("threshold"),
+            F.expr("sum(new_tp + new_fp) AS n_rows"),
+            F.expr("sum(new_tp) AS n_positive"),
+            F.expr("try_divide(max(tp), max(positives)) AS recall"),
+            F.expr(f"try_divide(max(tp) / max(tp + fp), max(positives / {size})) AS lift"),
+        )
+
     def metrics(self, threshold: float | None) -> DataFrame:
         """Each group's confusion counts and quality at a threshold; no rows if the threshold is ``None``.
 

@@ -17,11 +17,15 @@ from ebbwatch.schemas import ACTIVITY_DATES, DATE, MEASURES, NEXT_EQUITY, TARGET
 
 @dataclass(frozen=True)
 class PanelSpec:
-    """Each measure gets ``depth`` lags and their mean with today's value; each activity date its age in days."""
+    """Each measure gets ``depth`` lags and their mean with today's value; each activity date its age in days.
+
+    With ``differences``, each measure also gets its change since every lag.
+    """
 
     measures: Sequence[str] = MEASURES
     depth: int = 3
     activity_dates: Sequence[str] = ACTIVITY_DATES
+    differences: bool = False
 
     @property
     def catalog(self) -> FeatureCatalog:
@@ -36,7 +40,7 @@ class PanelSpec:
 
     @property
     def _lag_features(self) -> LagFeatures:
-        return LagFeatures(self.measures, self.depth, {"": self.depth + 1}, differences=False)
+        return LagFeatures(self.measures, self.depth, {"": self.depth + 1}, self.differences)
 
     @property
     def _recencies(self) -> dict[str, str]:

@@ -34,6 +34,11 @@ def user_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return _forest_verdicts(spark, data_dir, USER_DETECTOR, "user_size", "route_nunique")
 
 
+def anomaly_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every period that :func:`user_anomalies` flags, the three features that set it apart."""
+    return detect(api_requests(spark, data_dir), USER_DETECTOR).reasons()
+
+
 def per_series_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's ten minutes on every route, scored by a forest of that series alone."""
     scored = score_each_series(event_features(api_requests(spark, data_dir), USER_ROUTE_SERIES))

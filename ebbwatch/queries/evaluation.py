@@ -6,11 +6,12 @@ That score is the baseline which a churn model has to beat.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.operators import evaluation, sketches, splits
+from ebbwatch.operators import drift, evaluation, sketches, splits
 from ebbwatch.operators.evaluation import ScoreCurve, low_equity_score
+from ebbwatch.operators.panel_features import PanelSpec, panel_features
 from ebbwatch.operators.profiles import by_attribute
 from ebbwatch.operators.splits import SPLIT, TEST, VALIDATION
-from ebbwatch.queries.inputs import labelled_panel
+from ebbwatch.queries.inputs import account_months, labelled_panel
 from ebbwatch.schemas import ACCOUNT, CATEGORIES, DATE, ROW_NO, TARGET
 from ebbwatch.sources.scratch import materialise
 
@@ -61,6 +62,19 @@ def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.select("attribute", "value", "tp", "fp", "fn", "tn", "f1", "roc_auc_score")
 
 
+def churn_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each split's churners a campaign would reach with each further tenth of the accounts."""
+    return ScoreCurve.of(_split_scores(spark, data_dir), [SPLIT], "score").lift()
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each of the churn model's 140 features has moved between train and validation."""
+    split = splits.cut_dates(splits.date_shares(labelled_panel(spark, data_dir, DATE))).split()
+    spec = PanelSpec(activity_dates=())
+    featured = panel_features(account_months(spark, data_dir), spec)
+    return drift.feature_drift(featured.where(split != TEST), spec.catalog.names(), split == VALIDATION)
+
+
 def approx_monthly_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score's estimated ROC area and best F1, month by month."""
     return sketches.estimate_ranking_quality(_scores(spark, data_dir), DATE, "score")

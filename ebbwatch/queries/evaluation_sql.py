@@ -1,6 +1,7 @@
 """The split and evaluation queries in plain DuckDB SQL."""
 
 from ebbwatch.queries.panel_sql import WITH_PANEL, by_category
+from ebbwatch.schemas import MEASURES
 
 _WITH_SCORES = f"""{WITH_PANEL},
     dates AS (
@@ -79,3 +80,38 @@ _HELD_OUT_BY_CATEGORY = f"({by_category('decided')}) WHERE split = 'validation'"
 METRICS_BY_SEGMENT = f"""{_WITH_SCORES}
     SELECT attribute, value, tp, fp, fn, tn, f1, roc_auc_score
     FROM ({_metrics("attribute, value", _HELD_OUT_BY_CATEGORY)})"""
+
+CHURN_LIFT = f"""{_WITH_SCORES},
+    banded AS (
+        SELECT *, ceil(10 * count(*) OVER (PARTITION BY split ORDER BY score DESC)
+            / count(*) OVER (PARTITION BY split))::INT AS band
+        FROM scored),
+    bands AS (
+        SELECT split, band, min(score) AS threshold, count(*) AS n_rows, sum(target)::BIGINT AS n_positive
+        FROM banded GROUP BY split, band)
+    SELECT *, sum(n_positive) OVER so_far / nullif(sum(n_positive) OVER whole, 0) AS recall,
+        recall / (sum(n_rows) OVER so_far / sum(n_rows) OVER whole) AS lift
+    FROM bands WINDOW whole AS (PARTITION BY split), so_far AS (PARTITION BY split ORDER BY band)"""
+
+FEATURE_DRIFT = f"""{_WITH_SCORES},
+    by_measure AS (
+        SELECT account_id, row_no, split, unnest({list(MEASURES)}) AS measure,
+            unnest([{", ".join(MEASURES)}]::DOUBLE[]) AS x
+        FROM scored),
+    lagged AS (
+        SELECT *, [x, lag(x, 1) OVER history, lag(x, 2) OVER history, lag(x, 3) OVER history] AS recent
+        FROM by_measure WINDOW history AS (PARTITION BY account_id, measure ORDER BY row_no)),
+    by_feature AS (
+        SELECT split, unnest(list_append(recent, list_avg(recent))) AS value,
+            unnest([measure, measure || '_lag_1', measure || '_lag_2', measure || '_lag_3',
+                'pred_moving_ave_' || measure]) AS feature
+        FROM lagged WHERE split != 'test'),
+    counts AS (
+        SELECT feature, count(*) FILTER (split = 'train') AS earlier, count(*) FILTER (split != 'train') AS later
+        FROM by_feature GROUP BY feature, (sign(value) * round(log2(1 + abs(value))))::INT),
+    shares AS (
+        SELECT *, (earlier + 0.5) / sum(earlier + 0.5) OVER own AS p, (later + 0.5) / sum(later + 0.5) OVER own AS q
+        FROM counts WINDOW own AS (PARTITION BY feature))
+    SELECT feature, sum(earlier)::BIGINT AS n_earlier, sum(later)::BIGINT AS n_later,
+        CASE WHEN n_earlier > 0 AND n_later > 0 THEN sum((q - p) * ln(q / p)) END AS stability_index
+    FROM shares GROUP BY feature"""

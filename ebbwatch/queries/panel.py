@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.operators import histories, labels, panel_reports, profiles, sketches
+from ebbwatch.operators import histories, labels, panel_reports, profiles, repairs, sketches
 from ebbwatch.operators import panel_features as features
 from ebbwatch.operators.cleaning import parse_panel, type_panel
 from ebbwatch.operators.features import RECENCY
@@ -27,6 +27,11 @@ def future_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.future_date_audit(type_panel(account_months(spark, data_dir)))
 
 
+def repaired_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots with future dates and missing values mended from each account's own past."""
+    return repairs.repair_snapshots(type_panel(account_months(spark, data_dir)))
+
+
 def period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """On how many snapshot dates each account appears."""
     return histories.period_coverage(type_panel(account_months(spark, data_dir)))

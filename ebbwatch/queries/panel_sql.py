@@ -26,6 +26,17 @@ def _typed_value(name: str) -> str:
     return f"CASE WHEN isfinite({name}) THEN {name} END" if name in MEASURES else name
 
 
+def _repaired_value(name: str) -> str:
+    if name in (*REPORTED_DATES, *CATEGORIES, *HOLDINGS):
+        value = f"CASE WHEN {name}::DATE <= active_date::DATE THEN {name} END" if name in REPORTED_DATES else name
+        return f"last_value({value} IGNORE NULLS) OVER recent"
+    for *parts, total in (MEASURES[7:14], MEASURES[14:21], MEASURES[21:]):
+        others = " + ".join(part for part in parts if part != name)
+        if name in (*parts, total):
+            return f"coalesce({name}, {others})" if name == total else f"coalesce({name}, {total} - ({others}))"
+    return name
+
+
 def typed(table: str) -> str:
     """The non-empty rows of a raw snapshot table, with parsed dates and finite measures."""
     replaced = ", ".join(f"{_typed_value(name)} AS {name}" for name in SNAPSHOT_COLUMNS)
@@ -85,6 +96,15 @@ FUTURE_DATE_AUDIT = " UNION ALL ".join(
     for name in REPORTED_DATES
 )
 
+_IF_REPAIRED = [f"CASE WHEN {name} IS DISTINCT FROM mended_{name} THEN '{name}' END" for name in SNAPSHOT_COLUMNS]
+REPAIRED_SNAPSHOTS = f"""
+    SELECT {", ".join(f"mended_{name} AS {name}" for name in SNAPSHOT_COLUMNS)},
+        concat_ws(',', {", ".join(_IF_REPAIRED)}) AS repaired_columns
+    FROM (
+        SELECT *, {", ".join(f"{_repaired_value(name)} AS mended_{name}" for name in SNAPSHOT_COLUMNS)}
+        FROM ({PARSE_PANEL_DATES}) WHERE account_id IS NOT NULL AND active_date IS NOT NULL
+        WINDOW recent AS (PARTITION BY account_id ORDER BY {ROW_ORDER} ROWS 3 PRECEDING))"""
+
 PERIOD_COVERAGE = f"""{WITH_PANEL}
     SELECT account_id, n_rows, n_dates, first_date, last_date, table_dates, n_dates < table_dates AS partial
     FROM accounts"""

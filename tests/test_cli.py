@@ -7,7 +7,9 @@ import pytest
 
 import ebbwatch
 from ebbwatch.cli import main
-from tests.builders import history, snapshot_csv, zipped
+from ebbwatch.sources.stored import TableFolder
+from tests.builders import history, requests_frame, snapshot, snapshot_csv, snapshots_frame, updates_frame, zipped
+from tests.support import rows_of
 
 
 def test_commands_chain_through_their_output_folders(spark, tmp_path, capsys):
@@ -18,6 +20,31 @@ def test_commands_chain_through_their_output_folders(spark, tmp_path, capsys):
     assert "2021-02-28|1.0|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_new_traffic_is_featured_scored_and_watched(spark, tmp_path):
+    logs, old, new, out = (str(tmp_path / name) for name in ("logs", "old", "new", "out"))
+    steady = requests_frame(spark, [(600 * step, "u", "/a") for step in range(30) for _ in range(1 + step % 3)])
+    steady.toDF("Timestamp", "User", "Route").coalesce(1).write.csv(logs, header=True)
+    steady.write.parquet(old)
+    requests_frame(spark, [(600 * 30, "u", "/a")] * 99).write.parquet(new)
+    main(["detect-anomalies", logs, out])
+    main(["build-features", new, out, "--dimensions", "user_id,route", "--depth", "2"])
+    main(["score-traffic", old, new, f"{out}/user/detector", out])
+    main(["watch-routes", old, new, out])
+    output = TableFolder(spark, out)
+    assert rows_of(output.read("features"), "user_id", "user_size", "user_size_lag_2") == [("u", 99, None)]
+    assert rows_of(output.read("scores"), "user_id", "user_size") == [("u", 99)]
+    assert rows_of(output.read("alerts"), "n_requests", "reason") == [(99, "requests")]
+
+
+def test_a_delivery_changes_its_labels_once(spark, tmp_path):
+    export, updates, out = (str(tmp_path / name) for name in ("export", "updates", "out"))
+    snapshots_frame(spark, history("a", [90, 80])).write.parquet(export)
+    updates_frame(spark, [snapshot("a", 2, 3, update_id=1)]).write.parquet(updates)
+    for _ in range(2):
+        main(["merge-snapshots", export, updates, "monday", out])
+    assert rows_of(TableFolder(spark, out).read("label_changes"), "new_target", "change") == [(1, "flipped")]
+
+
 def test_an_unknown_command_lists_the_known_ones(capsys):
     with pytest.raises(SystemExit):
         main(["predict"])

@@ -90,6 +90,13 @@ def test_agreement_repeats_the_verdicts_of_both_detectors(spark, by_user, by_use
         assert set(compared.index[compared.verdict == verdict]) == periods
 
 
+def test_every_alert_and_nothing_else_gets_three_reasons(spark, by_user):
+    reasons = detection.anomaly_reasons(spark, data_dir("sf0.001"))
+    alerts = by_user.query("global_anomaly_flag == -1")[["user_id", BUCKET, "global_anomaly_score"]]
+    expected = sorted((*alert, rank) for alert in alerts.itertuples(index=False) for rank in (1, 2, 3))
+    assert rows_of(reasons, "user_id", BUCKET, "score", "rank") == expected
+
+
 def test_later_traffic_is_judged_by_the_cutoff_of_history(spark, by_user, by_user_route):
     for query, history, share in [
         (detection.score_recent_traffic, by_user_route, 0.003),
@@ -135,6 +142,7 @@ def test_very_rich_accounts_are_outliers(spark):
 @pytest.mark.parametrize(
     "query",
     [
+        detection.anomaly_reasons,
         detection.detector_agreement,
         detection.per_series_anomalies,
         detection.score_recent_traffic,

@@ -2,6 +2,7 @@ from datetime import datetime
 
 import pytest
 
+from ebbwatch.operators.drift import feature_drift
 from ebbwatch.operators.evaluation import ScoreCurve, confusion_matrix
 from ebbwatch.operators.splits import SplitRule, chronological_split
 from tests.support import rows_of
@@ -76,3 +77,16 @@ def test_the_roc_curve_runs_from_the_origin_to_one(curve):
 def test_one_class_leaves_the_areas_undefined(spark):
     metrics = curve_of(spark, [(0.2, 0), (0.4, 0)]).metrics(0.9)
     assert rows_of(metrics, "precision", "recall", "f1", "roc_auc_label", "roc_auc_score") == [(0, 0, 0, None, None)]
+
+
+def test_lift_keeps_equal_scores_in_one_band(curve):
+    assert rows_of(curve.lift(bands=2)) == [(1, 0.8, 2, 1, 0.5, 1.5), (2, 0.1, 4, 1, 1.0, 1.0)]
+
+
+def test_drift_notices_growth_a_change_of_sign_and_missing_values(spark):
+    shapes = {"steady": "x", "grown": "x * 9", "negated": "-x", "lost": "NULL"}
+    halves = spark.range(200).selectExpr("id >= 100 AS later", "id % 100 AS x")
+    rows = halves.selectExpr("later", *(f"IF(later, {shape}, x) AS {name}" for name, shape in shapes.items()))
+    index = dict(rows_of(feature_drift(rows, list(shapes), rows.later), "feature", "stability_index"))
+    assert index.pop("steady") == 0
+    assert min(index.values()) > 0.25

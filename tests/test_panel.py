@@ -6,6 +6,7 @@ from ebbwatch.operators import histories, labels, panel_reports, profiles
 from ebbwatch.operators.cleaning import parse_panel, type_panel
 from ebbwatch.operators.labels import ChurnRule, prepare_panel
 from ebbwatch.operators.panel_features import PanelSpec, panel_features, scoring_features
+from ebbwatch.operators.repairs import repair_snapshots
 from ebbwatch.plans import panel as jobs
 from ebbwatch.schemas import SNAPSHOT_HEADERS, with_standard_names
 from ebbwatch.sources.stored import TableFolder
@@ -143,3 +144,24 @@ def test_profiles_default_to_all_text_columns_and_break_ties_by_value(spark):
     counts = profiles.category_counts(rows)
     assert rows_of(profiles.categorical_profile(counts)) == [("kind", 5, 3, "a", 2)]
     assert rows_of(profiles.category_shares(counts, top=2)) == [("kind", 1, "a", 2, 0.4), ("kind", 2, "b", 2, 0.4)]
+
+
+def test_differences_can_be_added_to_the_features(spark):
+    featured = panel_features(snapshots_frame(spark, history("a", [90, 70, 60])), PanelSpec(depth=1, differences=True))
+    assert rows_of(featured, "row_no", "diff_eom_equity_lag_1") == [(1, None), (2, -20.0)]
+
+
+def test_repairs_use_the_recent_past_and_the_totals_but_never_guess_the_equity(spark):
+    trades = dict.fromkeys(["real_stocks", "cfd_stocks", "real_crypto", "cfd_crypto", "fx_comm_ind"], 1) | {"total": 9}
+    rows = [
+        snapshot("a", 1, 50, country="Peru", last_logged_in="2021-01-20"),
+        snapshot("a", 2, None, last_logged_in="2021-09-09", **{f"new_trades_{name}": n for name, n in trades.items()}),
+        snapshot("a", 3, 50, channel="radio"),
+    ]
+    repaired = repair_snapshots(type_panel(snapshots_frame(spark, rows)), memory=1)
+    shown = ["month(active_date)", "eom_equity", "country", "channel", "day(last_logged_in)", "new_trades_copy"]
+    assert rows_of(repaired.selectExpr(*shown, "repaired_columns")) == [
+        (1, 50, "Peru", None, 20, None, ""),
+        (2, None, "Peru", None, 20, 4, "last_logged_in,country,new_trades_copy"),
+        (3, 50, None, "radio", None, None, ""),
+    ]

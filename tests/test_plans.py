@@ -30,6 +30,11 @@ def test_requests_are_counted_before_they_are_shuffled(spark, folder):
     assert "partial_count" in plan.rpartition("Exchange ")[2]
 
 
+def test_copied_and_constant_measures_add_no_lags_to_the_window(spark, folder, configure):
+    configure({"spark.sql.debug.maxToStringFields": "200"})
+    assert plan_of(event_features(inputs.api_requests(spark, folder), USER_ROUTE_SERIES).rows()).count("lag(") == 8
+
+
 def test_a_narrow_question_reads_three_columns(spark, folder):
     plan = plan_of(panel.label_distribution(spark, folder))
     assert "struct<account_id:string,active_date:string,eom_equity:double>" in plan

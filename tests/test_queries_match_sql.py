@@ -34,6 +34,7 @@ DEPEND_ON_ORDER = [
     traffic.band_breach_episodes,
     detection.anomalous_series,
     panel.gapped_accounts,
+    panel.repaired_snapshots,
     panel.churn_labels_by_horizon,
     panel.panel_features,
     panel.scoring_features,

@@ -47,6 +47,15 @@ def test_averages_use_the_nearest_lags_and_no_more_than_exist(spark, depth, leng
     assert last["diff_user_size_lag_2"] == 2
 
 
+@pytest.mark.parametrize("aggregates", [["nunique"], ["nunique", "size"]])
+def test_a_constant_measure_has_its_lags_and_warm_up_with_or_without_a_size(spark, aggregates):
+    spec = SeriesSpec(width=60, aggregations={"route": aggregates}, depth=2)
+    features = event_features(counts_per_minute(spark, [4, 5, 6]), spec)
+    assert features.rows().columns == [*spec.keys, *spec.catalog.names()]
+    assert rows_of(features.rows(), "route_nunique_lag_1", "route_nunique_lag_2") == [(None, None), (1, None), (1, 1)]
+    assert rows_of(features.model_rows(), spec.bucket, "diff_route_nunique_lag_2") == [(150, 0)]
+
+
 def test_the_catalog_lists_features_by_family_and_source():
     catalog = USER_ROUTE_SERIES.catalog
     assert (len(ROUTE_SERIES.catalog.names()), len(catalog.names())) == (41, 81)
