@@ -21,9 +21,11 @@ def live_user_rates(requests: DataFrame, origin: int, output_path: str) -> LiveT
     tally, rates = Tally(output.table("tally"), keys), output.table("user_rates", [USER])
 
     def apply_batch(batch: DataFrame, name: str) -> None:
-        minutes = in_series(batch, [USER], MINUTE, origin).groupBy(*keys)
-        added = tally.add(minutes.agg(F.count("*").alias("n_requests"), F.max(TIME).alias("last_sec")), name)
-        totals = added.join(tally.totals(added, [F.sum("n_requests").alias("peak_requests")]), keys)
+        minutes = in_series(batch, [USER], MINUTE, origin).groupBy(*keys, F.lit(name).alias("batch"))
+        added = tally.add(minutes.agg(F.count("*").alias("count"), F.max(TIME).alias("last_sec")), name)
+        in_batch = F.sum(F.when(F.col("batch") == name, F.col("count"))).alias("n_requests")
+        so_far = [F.sum("count").alias("peak_requests"), F.max("last_sec").alias("last_sec")]
+        totals = tally.totals(added, [in_batch, *so_far])
         # A minute is newly active if all of its requests are in this batch.
         parts = totals.withColumn("active_minutes", F.expr("IF(n_requests = peak_requests, 1L, 0L)"))
         if rates.exists():
