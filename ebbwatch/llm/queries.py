@@ -6,7 +6,8 @@ The tables are ``documents``, their ``labels``, ``benchmark`` items, web ``pages
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.llm import decontamination, main_text, mixing, warc
+from ebbwatch.llm import decontamination, main_text, mixing, passages, warc
+from ebbwatch.llm.jaccard_join import JaccardJoin
 from ebbwatch.sources.scratch import scratch_folder
 from ebbwatch.sources.tables import read_table
 
@@ -24,6 +25,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, linked where five-word shingles have a Jaccard similarity of 0.75."""
+    return JaccardJoin(read_table(spark, data_dir, "documents")).classes()
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, with revisits for repeated payloads, and describe the records as they are read back."""
     archives = warc.write_archives(read_table(spark, data_dir, "pages"), scratch_folder(spark))
@@ -38,3 +44,9 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Half of the corpus's tokens, drawn so that sources, languages and topics are more even."""
     return mixing.mix(mixing.with_topic(read_table(spark, data_dir, "documents")))
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one holds, and what it lost."""
+    cleaned = passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "text", "n_words", "n_removed", "spans")

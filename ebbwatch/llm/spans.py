@@ -3,8 +3,6 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from ebbwatch.llm.runs import covered
 from ebbwatch.llm.words import Words
@@ -12,11 +10,6 @@ from ebbwatch.llm.words import Words
 SPANS = "array<struct<start: int, stop: int>>"
 
 
-def span_words(spans: Column) -> Column:
-    """The number of words in spans that don't overlap."""
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
-
-
 def marked_words(words: Words, spans: pa.Array) -> np.ndarray:
     """Which words lie inside their text's ``spans``. Those may overlap, be out of order or be null."""
     text = pc.list_parent_indices(spans).to_numpy()
