@@ -6,11 +6,29 @@ The tables are ``documents``, their ``labels``, ``benchmark`` items, web ``pages
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.llm import decontamination, main_text, mixing, passages, warc
+from ebbwatch.llm import decontamination, main_text, mixing, passages, pii, toxicity, warc
+from ebbwatch.llm.documents import held_out
 from ebbwatch.llm.jaccard_join import JaccardJoin
+from ebbwatch.llm.language_model import LanguageModel
+from ebbwatch.llm.neighbours import VectorSearch
+from ebbwatch.llm.subword_classifier import SubwordClassifier
 from ebbwatch.sources.scratch import scratch_folder
 from ebbwatch.sources.tables import read_table
 
+SECRET_SETTING = "spark.ebbwatch.pii.secret"
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, and whether its label was held out from training."""
+    scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), toxicity_classifier(spark, data_dir))
+    return scored.select("doc_id", held_out(4, 2).alias("held_out"), "score", "predicted")
+
+
+def toxicity_classifier(spark: SparkSession, data_dir: str) -> SubwordClassifier:
+    """The classifier that three in four labels give. The others are left for measuring it."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out(4, 2))
+    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of benchmark items, and a digest of those items."""
@@ -50,3 +68,29 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 50 words or more that an earlier one holds, and what it lost."""
     cleaned = passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", "n_words", "n_removed", "spans")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings, for each whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return VectorSearch(embeddings).nearest(embeddings.where("vec_id % 100 = 0"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under unigram counts and a neural model, both from six in seven documents."""
+    docs, is_held_out = read_table(spark, data_dir, "documents"), held_out(7, 2)
+    model = LanguageModel.fit(docs.where(~is_held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    columns = ["doc_id", is_held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"]
+    return model.score(docs).select(*columns, "perplexity")
+
+
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates in place of its personal data."""
+    replaced = pii.replace_pii(read_table(spark, data_dir, "documents"), surrogate_secret(spark), "n_replaced")
+    return replaced.select("doc_id", "text", "n_replaced")
+
+
+def surrogate_secret(spark: SparkSession) -> str:
+    """The session's secret for surrogates. The default is public, so it suits only data that needs no protection."""
+    return spark.conf.get(SECRET_SETTING, "not a secret")
