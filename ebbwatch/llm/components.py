@@ -62,4 +62,5 @@ def _labels(links: DataFrame, task_links: int, depth: int) -> DataFrame:
 def _solved(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if batches := list(batches):
         links = pa.Table.from_batches(batches)
-        yield pa.record_batch(local_components(links["a"].to_numpy(), links["b"].to_numpy()), ["node", "component"])
+        nodes, roots = local_components(links["a"].to_numpy(), links["b"].to_numpy())
+        yield pa.record_batch({"node": nodes, "component": roots})
