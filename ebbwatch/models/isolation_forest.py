@@ -183,20 +183,22 @@ def _coded(values: pa.Array, width: int, label: pa.Array, labels: Sequence[str])
 def _draw_candidates(rows: DataFrame, keys: Sequence[str], n_rows: int, settings: ForestSettings) -> DataFrame:
     """Offer each tree somewhat more rows than it needs, each with a random ``draw`` that ranks it.
 
-    One hash per row first thins the table to a pool of fixed size; only the pool is hashed once per tree.
+    Every row is offered to every tree with the same independent chance. One hash per row gives the first tree
+    that it is offered to, which for nearly all rows lies beyond the last; only the others are hashed per tree.
     """
-    offered = settings.sample_rows + 10 * math.sqrt(settings.sample_rows) + 30
-    pool = min(n_rows, settings.trees * offered)
+    chance = (settings.sample_rows + 10 * math.sqrt(settings.sample_rows) + 30) / n_rows
 
-    def uniform(*inputs: Column | str) -> Column:
-        return F.xxhash64(F.lit(settings.seed), *inputs) / 2.0**64 + 0.5
+    def uniform(purpose: str, *inputs: str) -> Column:
+        return F.xxhash64(F.lit(settings.seed), F.lit(purpose), "_row_hash", *inputs) / 2.0**64 + 0.5
 
+    first_tree = F.floor(F.log(uniform("first")) / math.log1p(-chance)) if chance < 1 else F.lit(0)
     return (
         rows.withColumn("_row_hash", F.xxhash64(*keys))
-        .where(uniform("_row_hash") <= pool / n_rows)
-        .withColumn("tree_id", F.expr(f"explode(sequence(0, {settings.trees - 1}))"))
-        .withColumn("draw", uniform("_row_hash", "tree_id"))
-        .where(F.col("draw") <= offered / pool)
+        .withColumn("_first_tree", first_tree)
+        .where(F.col("_first_tree") < settings.trees)
+        .withColumn("tree_id", F.expr(f"explode(sequence(INT(_first_tree), {settings.trees - 1}))"))
+        .where((F.col("tree_id") == F.col("_first_tree")) | (uniform("offer", "tree_id") <= chance))
+        .withColumn("draw", uniform("rank", "tree_id"))
     )
 
 

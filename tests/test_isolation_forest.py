@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.errors import PythonException
 
-from ebbwatch.models.isolation_forest import ForestSettings, IsolationForest
+from ebbwatch.models.isolation_forest import ForestSettings, IsolationForest, _draw_candidates
 from ebbwatch.models.isolation_trees import expected_path, grow
 from ebbwatch.models.series_forests import score_each_series
 from ebbwatch.operators.anomalies import flag_anomalies
@@ -166,3 +166,11 @@ def test_a_series_cut_into_blocks_gets_the_same_scores(spark, split_groups_above
     whole = series_scores(spark, log)
     split_groups_above(200)
     assert series_scores(spark, log) == whole
+
+
+def test_trees_draw_independently_from_the_whole_table(spark):
+    count = 5_000_000
+    offered = _draw_candidates(spark.range(count), ["id"], count, ForestSettings()).toPandas()
+    samples = offered.sort_values("draw").groupby("tree_id").head(256)
+    assert len(samples) == 100 * 256 and samples.id.nunique() > 25_400
+    assert samples.id.mean() == pytest.approx(count / 2, rel=0.02) and len(offered) < 2 * len(samples)
