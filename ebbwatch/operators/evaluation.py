@@ -1,7 +1,7 @@
 """Exact, unweighted quality measures for any score of a 0/1 target. A higher score means class 1."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from ebbwatch.operators.ordering import OrderedGroups, top_rows
 from ebbwatch.schemas import EQUITY, TARGET
 from ebbwatch.sources.scratch import materialise
 
+_CLASSES = ["positives", "negatives"]
+
 
 def low_equity_score(threshold: float = 25.0) -> Column:
     """A churn score without a model: the nearer a funded account is to the threshold, the higher."""
@@ -39,6 +41,7 @@ class ScoreCurve:
 
     groups: Sequence[str]
     points: DataFrame
+    expected: Sequence[str] = ()
 
     @classmethod
     def of(cls, scored: DataFrame, groups: Sequence[str], score: str) -> "ScoreCurve":
@@ -74,17 +77,16 @@ class ScoreCurve:
         best = self._measured().orderBy(F.desc("f1"), "threshold").first()
         return best["threshold"] if best else None
 
+    def including(self, values: Sequence[str]) -> "ScoreCurve":
+        """Have :meth:`roc` and :meth:`metrics` report these values of the one group column even without rows."""
+        return replace(self, expected=values)
+
     def roc(self) -> DataFrame:
         """The true and false positive rates at each distinct score, and at the origin, which has no threshold."""
-        points = self.points.selectExpr(
-            *self.groups,
-            "positives",
-            "negatives",
-            """inline(slice(
-                array(struct(threshold, tp, fp), named_struct('threshold', NULL, 'tp', 0L, 'fp', 0L)),
-                1, IF(tp = new_tp AND fp = new_fp, 2, 1)))""",
-        )
+        sizes = self._padded().groupBy(*self.groups).agg(*(F.max(name).alias(name) for name in _CLASSES))
+        origins = sizes.selectExpr("*", "DOUBLE(NULL) AS threshold", "0L AS tp", "0L AS fp").dropna(subset=_CLASSES)
         rates = ["try_divide(tp, positives) AS tpr", "try_divide(fp, negatives) AS fpr"]
+        points = self.points.select(origins.columns).union(origins)
         return points.selectExpr(*self.groups, "threshold", "tp", "fp", *rates)
 
     def lift(self, bands: int = 10) -> DataFrame:
@@ -111,7 +113,7 @@ class ScoreCurve:
         """
         level = F.lit(threshold).cast("double")
         predicted = apply_threshold(F.col("threshold"), level)
-        counted = self.points.groupBy(*self.groups).agg(
+        counted = self._padded().groupBy(*self.groups).agg(
             *_class_sizes(),
             F.first(level).alias("threshold"),
             F.sum(F.col("new_tp") * predicted).alias("tp"),
@@ -121,7 +123,7 @@ class ScoreCurve:
             _roc_area().alias("area"),
         )
         measures = {
-            "accuracy": F.expr("(tp + tn) / n_rows"),
+            "accuracy": ratio_or_zero(F.expr("tp + tn"), F.col("n_rows")),
             **_precision_recall_f1(),
             "roc_auc_label": F.expr("(try_divide(tp, tp + fn) + try_divide(tn, tn + fp)) / 2"),
             "roc_auc_score": F.col("area"),
@@ -134,6 +136,14 @@ class ScoreCurve:
         groups = self._measured().groupBy(*self.groups)
         return groups.agg(*_class_sizes(), _roc_area().alias("roc_auc_score"), best_f1.alias("best_f1"))
 
+    def _padded(self) -> DataFrame:
+        """The points, and one that stands for no rows in each expected group."""
+        if not self.expected:
+            return self.points
+        names = self.points.sparkSession.range(1).select(F.explode(F.lit(list(self.expected))).alias(*self.groups))
+        zeros = {name: F.lit(0) for name in self.points.columns if name not in self.groups}
+        return self.points.unionByName(names.withColumns(zeros))
+
     def _measured(self) -> DataFrame:
         return self.points.withColumn("fn", F.expr("positives - tp")).withColumns(_precision_recall_f1())
 

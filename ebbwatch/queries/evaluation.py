@@ -6,11 +6,12 @@ That score is the baseline which a churn model has to beat.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.models.churn import ChurnSettings, SplitPanel
 from ebbwatch.operators import drift, evaluation, sketches, splits
 from ebbwatch.operators.evaluation import ScoreCurve, low_equity_score
-from ebbwatch.operators.panel_features import PanelSpec, panel_features
+from ebbwatch.operators.panel_features import PanelSpec
 from ebbwatch.operators.profiles import by_attribute
-from ebbwatch.operators.splits import SPLIT, TEST, VALIDATION
+from ebbwatch.operators.splits import SPLIT, TEST, TRAIN, VALIDATION
 from ebbwatch.queries.inputs import account_months, labelled_panel
 from ebbwatch.schemas import ACCOUNT, CATEGORIES, DATE, ROW_NO, TARGET
 from ebbwatch.sources.scratch import materialise
@@ -39,14 +40,16 @@ def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """False and true positive rates at every distinct score of train and validation."""
-    return ScoreCurve.of(_split_scores(spark, data_dir).where(F.col(SPLIT) != TEST), [SPLIT], "score").roc()
+    curve = ScoreCurve.of(_split_scores(spark, data_dir).where(F.col(SPLIT) != TEST), [SPLIT], "score")
+    return curve.including([TRAIN, VALIDATION]).roc()
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and quality on train and validation, at the threshold chosen on test."""
     curve = ScoreCurve.of(_split_scores(spark, data_dir), [SPLIT], "score")
     threshold = curve.only(F.col(SPLIT) == TEST).best_threshold()
-    return curve.only(F.col(SPLIT) != TEST).metrics(threshold).drop("n_rows", "positives")
+    reported = curve.only(F.col(SPLIT) != TEST).including([TRAIN, VALIDATION])
+    return reported.metrics(threshold).drop("n_rows", "positives")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,10 +72,9 @@ def churn_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each of the churn model's 140 features has moved between train and validation."""
-    split = splits.cut_dates(splits.date_shares(labelled_panel(spark, data_dir, DATE))).split()
-    spec = PanelSpec(activity_dates=())
-    featured = panel_features(account_months(spark, data_dir), spec)
-    return drift.feature_drift(featured.where(split != TEST), spec.catalog.names(), split == VALIDATION)
+    settings = ChurnSettings(panel=PanelSpec(activity_dates=()))
+    rows = SplitPanel.of(account_months(spark, data_dir), settings).rows
+    return drift.feature_drift(rows.where(F.col(SPLIT) != TEST), settings.features, F.col(SPLIT) == VALIDATION)
 
 
 def approx_monthly_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

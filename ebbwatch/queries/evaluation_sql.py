@@ -22,6 +22,7 @@ _WITH_SCORES = f"""{WITH_PANEL},
         SELECT *, tp / (tp + fp) AS precision, coalesce(tp / nullif(positives, 0), 0) AS recall,
             2 * tp / (tp + fp + positives) AS f1
         FROM curve),
+    reported AS (SELECT unnest(['train', 'validation']) AS split),
     best AS (SELECT * FROM measured WHERE split = 'test' ORDER BY f1 DESC, threshold LIMIT 1),
     decided AS (SELECT * FROM (SELECT *, (SELECT threshold FROM best) AS cut FROM scored) WHERE cut IS NOT NULL)"""
 
@@ -66,10 +67,12 @@ BEST_F1_THRESHOLD = f"""{_WITH_SCORES}
 
 ROC_CURVE = f"""{_WITH_SCORES}
     SELECT split, threshold, tp, fp, tp / nullif(positives, 0) AS tpr, fp / nullif(negatives, 0) AS fpr
-    FROM (SELECT * FROM curve UNION SELECT split, NULL, 0, 0, positives, negatives FROM curve)
+    FROM (SELECT * FROM curve
+        UNION SELECT split, NULL, 0, 0, positives, negatives FROM reported LEFT JOIN curve USING (split))
     WHERE split != 'test'"""
 
-CLASSIFICATION_METRICS = _WITH_SCORES + _metrics("split", "decided WHERE split != 'test'")
+_DECIDED_IF_ANY = "(FROM reported CROSS JOIN (SELECT threshold AS cut FROM best) LEFT JOIN scored USING (split))"
+CLASSIFICATION_METRICS = _WITH_SCORES + _metrics("split", _DECIDED_IF_ANY)
 
 CONFUSION_MATRIX = f"""
     SELECT split, unnest([0, 0, 1, 1]) AS actual, unnest([0, 1, 0, 1]) AS predicted,

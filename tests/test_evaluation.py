@@ -5,6 +5,8 @@ import pytest
 from ebbwatch.operators.drift import feature_drift
 from ebbwatch.operators.evaluation import ScoreCurve, confusion_matrix
 from ebbwatch.operators.splits import SplitRule, chronological_split
+from ebbwatch.queries import evaluation
+from tests.builders import history, snapshots_frame
 from tests.support import rows_of
 
 
@@ -90,3 +92,20 @@ def test_drift_notices_growth_a_change_of_sign_and_missing_values(spark):
     index = dict(rows_of(feature_drift(rows, list(shapes), rows.later), "feature", "stability_index"))
     assert index.pop("steady") == 0
     assert min(index.values()) > 0.25
+
+
+def test_an_empty_train_split_is_reported_with_zeros(spark, tmp_path):
+    """The first date holds 41 of the 50 labelled rows, which is more than the train share."""
+    rows = [row for number in range(41) for row in history(f"early-{number}", [25, 0] if number < 5 else [75, 75])]
+    rows += [row for number in range(9) for row in history(f"late-{number}", [25, 0 if number < 3 else 50], 2)]
+    snapshots_frame(spark, rows).write.parquet(f"{tmp_path}/account_months.parquet")
+    assert rows_of(evaluation.classification_metrics(spark, str(tmp_path))) == [
+        ("train", 0.5, 0, 0, 0, 0, 0.0, 0.0, 0.0, 0.0, None, None),
+        ("validation", 0.5, 3, 6, 0, 0, 1 / 3, 1 / 3, 1.0, 0.5, 0.5, 0.5),
+    ]
+    assert [row[-1] for row in rows_of(evaluation.confusion_matrix(spark, str(tmp_path)))] == [0, 0, 0, 0, 0, 6, 0, 3]
+    assert rows_of(evaluation.roc_curve(spark, str(tmp_path))) == [
+        ("train", None, 0, 0, None, None),
+        ("validation", None, 0, 0, 0.0, 0.0),
+        ("validation", 0.5, 3, 6, 1.0, 1.0),
+    ]
