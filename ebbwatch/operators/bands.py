@@ -1,21 +1,23 @@
 """Control bands: the range around a route's mean in which its per-bucket counts normally stay."""
 
 import math
-from collections.abc import Iterable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import as_fraction
 from ebbwatch.functions.times import bucket_column, epoch_to_timestamp
 from ebbwatch.operators.events import MINUTE, in_series
+from ebbwatch.operators.joins import lookup_table
 from ebbwatch.operators.ordering import OrderedGroups, top_rows
 from ebbwatch.schemas import ROUTE, USER
+from ebbwatch.sources.scratch import materialise
 
 # Half the width of a band in standard deviations; it covers 95% of a normal distribution.
 DEVIATIONS = 1.96
 
+_WHOLE = "decimal(38)"
+
 
 def route_bands(series: DataFrame, value: str, deviations: float = DEVIATIONS) -> DataFrame:
     """Each route's ``mean``, population ``std``, ``lower_band`` and ``upper_band`` of a count column.
@@ -34,11 +36,15 @@ def route_bands(series: DataFrame, value: str, deviations: float = DEVIATIONS) -
 def control_bands(
     series: DataFrame, value: str, width: int = MINUTE, deviations: float = DEVIATIONS
 ) -> DataFrame:
-    """Every bucket of a route series with its time, its route's bands, and whether it is strictly outside."""
+    """Every bucket of a route series with its time, its route's bands, and whether it is strictly outside.
+
+    The series is read twice.
+    """
     bucket = bucket_column(width)
     points = series.select(ROUTE, bucket, epoch_to_timestamp(bucket).alias("bucket_time"), value)
     outside = ~F.col(value).between(F.col("lower_band"), F.col("upper_band"))
-    return points.join(route_bands(series, value, deviations), ROUTE).withColumn("outside_band", outside)
+    bands = lookup_table(route_bands(series, value, deviations))
+    return points.join(bands, ROUTE).withColumn("outside_band", outside)
 
 
 def breach_episodes(request_bands: DataFrame, width: int = MINUTE, longest: int | None = None) -> DataFrame:
@@ -63,16 +69,15 @@ def breach_episodes(request_bands: DataFrame, width: int = MINUTE, longest: int
     )
 
 
-def breach_top_users(
-    requests: DataFrame, request_bands: DataFrame, origin: int, width: int = MINUTE, count: int = 3
-) -> DataFrame:
-    """The heaviest callers of each bucket above its route's band, with their share of its requests."""
+def breach_top_users(requests: DataFrame, width: int = MINUTE, count: int = 3, origin: int | None = None) -> DataFrame:
+    """The heaviest callers of each bucket above its route's request band, with their share of its requests."""
     keys = [ROUTE, bucket_column(width)]
-    callers = in_series(requests, [ROUTE, USER], width, origin).groupBy(*keys, USER)
-    calls = callers.agg(F.count("*").alias("user_requests"))
+    callers = in_series(requests, [ROUTE], width, origin).groupBy(*keys, USER)
+    calls = materialise(callers.agg(F.count("*").alias("user_requests")))
+    series = calls.groupBy(*keys).agg(F.sum("user_requests").alias("n_requests"))
+    breaches = control_bands(series, "n_requests", width).where("n_requests > upper_band").select(*keys, "n_requests")
     # Trimming before the join keeps a bucket with a flood of callers from landing in one task.
-    heaviest = top_rows(calls, keys, [F.desc("user_requests"), USER], count)
-    breaches = request_bands.where("n_requests > upper_band").select(*keys, "n_requests")
+    heaviest = top_rows(calls.where(F.isnotnull(USER)), keys, [F.desc("user_requests"), USER], count)
     share = (F.col("user_requests") / F.col("n_requests")).alias("share")
     return heaviest.join(breaches, keys).select(*keys, "rank", USER, "user_requests", "n_requests", share)
 
@@ -83,47 +88,45 @@ def trimmed_bands(series: DataFrame, value: str, deviations: float = DEVIATIONS)
     The trimming needs only how often each count occurs. A route with ``r`` requests has fewer than
     ``sqrt(2 * r) + 1`` different counts, so that list is small however long or busy the series is.
     """
+    numerator, denominator = (as_fraction(deviations) ** 2).as_integer_ratio()
 
-    @F.arrow_udf("n_minutes long, n_kept long, n_rounds int, mean double, std double")
-    def trim(tallies: pa.Array) -> pa.Array:
-        results = [_trim(tally, deviations) for tally in tallies.to_pylist()]
-        return pa.array(results, _TRIM_RESULT)
-
-    tallies = series.groupBy(ROUTE, value).count().groupBy(ROUTE)
-    listed = tallies.agg(F.map_from_entries(F.collect_list(F.struct(value, "count"))).alias("tally"))
-    trimmed = listed.select(ROUTE, trim("tally").alias("result")).select(ROUTE, "result.*")
+    def summed(tally: Column, rounds: Column) -> Column:
+        """A tally with its exact ``count``, ``total`` and sum of ``squares``."""
+
+        def power_sum(power: int) -> Column:
+            terms = F.transform(tally, lambda entry: math.prod([entry["value"]] * power, start=entry["count"]))
+            return F.aggregate(terms, F.lit(0).cast(_WHOLE), lambda total, term: (total + term).cast(_WHOLE))
+
+        sums = [power_sum(power).alias(name) for power, name in enumerate(("count", "total", "squares"))]
+        return F.struct(tally.alias("tally"), rounds.alias("rounds"), *sums)
+
+    def spread(state: Column) -> Column:
+        return state["count"] * state["squares"] - state["total"] * state["total"]
+
+    def trimmed_once(state: Column, attempt: Column) -> Column:
+        def inside(entry: Column) -> Column:
+            distance = entry["value"] * state["count"] - state["total"]
+            return distance * distance * denominator <= spread(state) * numerator
+
+        kept = F.filter(state["tally"], inside)
+        goes_on = (state["rounds"] == attempt - 1) & F.size(kept).between(1, F.size(state["tally"]) - 1)
+        return F.when(goes_on, summed(kept, attempt)).otherwise(state)
+
+    entry = F.struct(F.col(value).cast("decimal(18)").alias("value"), "count")
+    listed = series.groupBy(ROUTE, value).count().groupBy(ROUTE).agg(F.collect_list(entry).alias("tally"))
+    started = listed.select(ROUTE, summed(F.col("tally"), F.lit(0)).alias("start"))
+    attempts, end = F.sequence(F.lit(1), F.size("start.tally")), F.col("end")
+    trimmed = started.withColumn("end", F.aggregate(attempts, "start", trimmed_once)).select(
+        ROUTE,
+        F.col("start.count").cast("long").alias("n_minutes"),
+        end["count"].cast("long").alias("n_kept"),
+        end["rounds"].alias("n_rounds"),
+        (end["total"].cast("double") / end["count"]).alias("mean"),
+        (F.sqrt(spread(end)) / end["count"]).alias("std"),
+    )
     return trimmed.withColumns(_band_edges(deviations))
 
 
-_TRIM_RESULT = pa.struct(
-    {
-        "n_minutes": pa.int64(),
-        "n_kept": pa.int64(),
-        "n_rounds": pa.int32(),
-        "mean": pa.float64(),
-        "std": pa.float64(),
-    }
-)
-
-
-def _trim(tally: Iterable[tuple[int, int]], deviations: float) -> tuple[int, int, int, float, float]:
-    """Trim one route's ``(value, occurrences)`` pairs, comparing in whole numbers."""
-    numerator, denominator = (as_fraction(deviations) ** 2).as_integer_ratio()
-    kept = list(tally)
-    at_start, rounds = sum(times for _, times in kept), 0
-    while True:
-        count, total, squares = (sum(value**power * times for value, times in kept) for power in range(3))
-        spread = count * squares - total**2
-        inside = [
-            (value, times)
-            for value, times in kept
-            if (value * count - total) ** 2 * denominator <= spread * numerator
-        ]
-        if len(inside) in (0, len(kept)):
-            return at_start, count, rounds, total / count, math.sqrt(spread) / count
-        kept, rounds = inside, rounds + 1
-
-
 def _band_edges(deviations: float) -> dict[str, Column]:
     reach = F.col("std") * deviations
     return {"lower_band": F.col("mean") - reach, "upper_band": F.col("mean") + reach}

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.operators.joins import lookup_table
 from ebbwatch.operators.ordering import ranked
 
 
@@ -29,7 +30,7 @@ def one_hot(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
     zero = F.lit(0)
     marked = F.concat(F.array_repeat(zero, index), F.array(F.lit(1)), F.array_repeat(zero, size - 1 - index))
     indicators = F.coalesce(marked, F.array_repeat(zero, size)).alias(f"{column}_indicators")
-    return rows.join(known, column, "left").select(*rows.columns, index, indicators)
+    return rows.join(lookup_table(known), column, "left").select(*rows.columns, index, indicators)
 
 
 def feature_order(features: Sequence[str], column: str, known: DataFrame) -> DataFrame:

@@ -33,6 +33,7 @@ BUILT_IN_AGGREGATES: dict[str, Callable[[Column], Column]] = {
     "std": F.stddev_samp,
     "var": F.var_samp,
 }
+_ROLLED_UP = ("size", "count", "nunique", "min", "max", "sum", "mean")
 
 
 @dataclass(frozen=True)
@@ -111,12 +112,41 @@ def aggregate_events(
     ``size`` counts all rows; the others ignore nulls.
     """
     require_columns(requests, [TIME, *dimensions, *aggregations])
-    results = [
-        aggregate_column(column, aggregate, dimensions).alias(name)
-        for name, (column, aggregate) in named_aggregates(aggregations).items()
-    ]
+    keys, wanted = [*dimensions, bucket_column(width)], named_aggregates(aggregations)
     bucketed = in_series(requests, dimensions, width, origin)
-    return bucketed.groupBy(*dimensions, bucket_column(width)).agg(*results)
+    types = dict(requests.dtypes)
+    compares_text = any(types[column] == "string" and kind in ("min", "max") for column, kind in wanted.values())
+    if compares_text and all(kind in _ROLLED_UP for _, kind in wanted.values()):
+        return _aggregate_in_two_steps(bucketed, keys, wanted)
+    results = [aggregate_column(column, kind, dimensions).alias(name) for name, (column, kind) in wanted.items()]
+    return bucketed.groupBy(*keys).agg(*results)
+
+
+def _aggregate_in_two_steps(rows: DataFrame, keys: list[str], wanted: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Spark sorts its input to find the least or greatest text. Reducing to distinct values first needs no sort."""
+    types = dict(rows.dtypes)
+    grain = [column for column, kind in wanted.values() if types[column] == "string" or kind == "nunique"]
+    partials, results = {"_rows": F.count("*")}, []
+    for number, (name, (column, kind)) in enumerate(wanted.items()):
+        value, part, present = F.col(quoted(column)), f"_part_{number}", f"_present_{number}"
+        is_whole = types[column].endswith("int")
+        if kind == "size":
+            result = F.sum("_rows")
+        elif kind == "count":
+            partials[present], result = F.count(value), F.sum(present)
+        elif kind == "mean":
+            partials[present], partials[part] = F.count(value), F.sum(value.cast("double"))
+            result = F.try_divide(F.sum(part), F.sum(present))
+        elif kind == "sum":
+            partials[part] = F.sum(value.cast("decimal(20)") if is_whole else value)
+            result = F.sum(part).try_cast("long") if is_whole else F.sum(part)
+        elif column in grain:
+            result = BUILT_IN_AGGREGATES[kind](value)
+        else:
+            partials[part], result = BUILT_IN_AGGREGATES[kind](value), BUILT_IN_AGGREGATES[kind](part)
+        results.append(result.alias(name))
+    groups = rows.groupBy(*map(quoted, dict.fromkeys([*keys, *grain])))
+    return groups.agg(*(partial.alias(name) for name, partial in partials.items())).groupBy(*keys).agg(*results)
 
 
 def route_series(requests: DataFrame, width: int = MINUTE, origin: int | None = None) -> DataFrame:

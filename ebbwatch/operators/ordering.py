@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.columns import name_list, quoted
+from ebbwatch.operators.joins import lookup_table
 from ebbwatch.sources.scratch import materialise
 
 GROUP_LIMIT_SETTING = "ebbwatch.maxGroupRows"
@@ -239,12 +240,12 @@ def _unsorted(rows: DataFrame) -> DataFrame:
 
 
 def _look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach figures per large group, range or block. Their numbers are bounded, so they can be broadcast."""
+    """Attach figures per large group, range or block."""
     if not keys:
         return rows.withColumns({name: lookup.select(name).scalar() for name in lookup.columns})
     renamed = {key: f"_key_{index}" for index, key in enumerate(keys)}
     same = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in renamed.items()]
-    return rows.join(F.broadcast(lookup.withColumnsRenamed(renamed)), same).drop(*renamed.values())
+    return rows.join(lookup_table(lookup.withColumnsRenamed(renamed)), same).drop(*renamed.values())
 
 
 def _running(sums: Mapping[str, str | Column], window: WindowSpec) -> dict[str, Column]:

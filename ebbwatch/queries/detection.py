@@ -7,6 +7,7 @@ from ebbwatch.models.series_forests import score_each_series
 from ebbwatch.operators import anomalies, sketches
 from ebbwatch.operators.anomalies import FLAG, IRREGULATIONS, SCORE
 from ebbwatch.operators.event_features import USER_ROUTE_SERIES, USER_SERIES, SeriesSpec, event_features
+from ebbwatch.operators.events import time_extent
 from ebbwatch.plans.detection import fit_forest, run_detector, score_new_traffic
 from ebbwatch.plans.traffic import build_training_matrix
 from ebbwatch.queries.inputs import api_requests, recent_requests
@@ -75,7 +76,9 @@ def flagged_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomalous_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole series of every user whom :func:`anomaly_flags` flags at least once."""
-    rows = anomalies.anomalous_series(anomaly_flags(spark, data_dir), USER_SERIES.dimensions, USER_SERIES.bucket)
+    flagged = anomaly_flags(spark, data_dir)
+    longest = time_extent(api_requests(spark, data_dir)).most_buckets(USER_SERIES.width)
+    rows = anomalies.anomalous_series(flagged, USER_SERIES.dimensions, USER_SERIES.bucket, longest)
     return rows.select(*USER_SERIES.keys, "bucket_time", "position", "user_size", SCORE, FLAG, IRREGULATIONS)
 
 

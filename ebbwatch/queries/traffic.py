@@ -36,12 +36,12 @@ def route_series_all_widths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_control_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's requests per minute against its normal band."""
-    return bands.control_bands(events.route_series(api_requests(spark, data_dir)), "n_requests")
+    return bands.control_bands(materialise(events.route_series(api_requests(spark, data_dir))), "n_requests")
 
 
 def user_control_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's distinct users per minute against its normal band."""
-    return bands.control_bands(events.route_series(api_requests(spark, data_dir)), "n_users")
+    return bands.control_bands(materialise(events.route_series(api_requests(spark, data_dir))), "n_users")
 
 
 def trimmed_control_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,16 +53,13 @@ def band_breach_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents: unbroken runs of minutes in which a route was above, or below, its request band."""
     requests = api_requests(spark, data_dir)
     extent = events.time_extent(requests)
-    judged = bands.control_bands(events.route_series(requests, origin=extent.first), "n_requests")
+    judged = bands.control_bands(materialise(events.route_series(requests, origin=extent.first)), "n_requests")
     return bands.breach_episodes(judged, longest=extent.most_buckets(events.MINUTE))
 
 
 def band_breach_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three heaviest callers of every minute in which a route exceeded its request band."""
-    requests = api_requests(spark, data_dir)
-    origin = events.time_extent(requests).first
-    judged = bands.control_bands(events.route_series(requests, origin=origin), "n_requests")
-    return bands.breach_top_users(requests, judged, origin)
+    return bands.breach_top_users(api_requests(spark, data_dir))
 
 
 def user_request_rate(spark: SparkSession, data_dir: str) -> DataFrame:

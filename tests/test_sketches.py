@@ -7,6 +7,7 @@ import pytest
 from ebbwatch.operators import sketches
 from ebbwatch.operators.evaluation import ScoreCurve
 from ebbwatch.queries import detection, evaluation, panel, panel_sql, traffic, traffic_sql
+from ebbwatch.schemas import MEASURES
 from tests.support import data_dir, duckdb_over, roc_area
 
 
@@ -82,6 +83,8 @@ def test_score_cutoffs(spark, folder):
 def test_measure_quantiles(spark, folder):
     found = panel.approx_measure_quantiles(spark, folder).toPandas()
     labelled = exact(folder, panel_sql.PREPARE_PANEL)
+    nonzero = labelled.set_index("active_date")[list(MEASURES)].replace(0, np.nan).stack()
+    assert set(zip(found.active_date, found.measure)) == set(nonzero.index)
     for (date, measure), estimates in found.groupby(["active_date", "measure"]):
         values = labelled[measure][labelled.active_date == date].replace(0, np.nan).dropna().to_numpy()
         assert estimates.n_values.tolist() == [len(values)] * 5
