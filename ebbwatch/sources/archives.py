@@ -10,19 +10,21 @@ import zipfile
 import zlib
 from collections import deque
 from collections.abc import Iterator
-from typing import NamedTuple
+from itertools import islice
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ebbwatch.functions.csv_text import without_carriage_return
 from ebbwatch.functions.times import epoch_to_timestamp
 from ebbwatch.schemas import ROUTE, TIME, USER
+from ebbwatch.session import heavy_tasks
 from ebbwatch.sources.csv_files import REQUEST_CSV
 from ebbwatch.sources.csv_lines import ACCEPTED, HEADER, OUTCOME, REJECTED, CsvFormat, ParsedLines
-from ebbwatch.sources.folders import listed_files, name_within
+from ebbwatch.sources.folders import Folder, list_files
+from ebbwatch.sources.pieces import PIECE_BYTES, in_batches
 
 ARCHIVE = "archive_name"
 MEMBER = "member_name"
@@ -30,8 +32,8 @@ MEMBER = "member_name"
 SOURCE = (ARCHIVE, MEMBER, "member_no")
 OPENED = "opened"
 UNREADABLE = "unreadable_archive"
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-PIECE_CHARACTERS = 2**20
+# So much of an archive's text is held back until all of it has proved sound. A larger one is inflated twice.
+HELD_PIECES = 64
 
 # What damaged, encrypted, unsupported or wrongly encoded content raises.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError)
@@ -51,35 +53,25 @@ class _Piece(NamedTuple):
 _PIECE_SCHEMA = pa.schema({name: pa.int32() if name == "member_no" else pa.string() for name in _Piece._fields})
 
 
-def archive_contents(scan: DataFrame, folder: str) -> DataFrame:
-    """``archive_name`` and ``content`` from a batch or streaming ``binaryFile`` scan of a folder."""
-    name = name_within(scan.sparkSession, folder, "_metadata.file_path")
-    return scan.select(name.alias(ARCHIVE), "content")
-
-
-def empty_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's files of no bytes, which scans skip, in the form of :func:`archive_contents`."""
-    scan = _scan(spark, folder)
-    empty = listed_files(scan, folder, ARCHIVE).join(archive_contents(scan, folder), ARCHIVE, "left_anti")
-    return empty.coalesce(1).selectExpr(ARCHIVE, "X'' AS content")
-
-
 def read_archive_folder(spark: SparkSession, folder: str, csv_format: CsvFormat = REQUEST_CSV) -> ParsedLines:
     """Parse the CSV members of every archive under ``folder``."""
-    archives = archive_contents(_scan(spark, folder), folder).union(empty_archives(spark, folder))
-    return parse_archives(archives, csv_format)
+    source = Folder.at(spark, folder)
+    return parse_archives(source, list_files(spark, source).select("name"), csv_format)
 
 
-def parse_archives(archives: DataFrame, csv_format: CsvFormat = REQUEST_CSV) -> ParsedLines:
-    """Parse the members whose names end in ``.csv``. An archive with any damage is rejected as a whole.
+def parse_archives(folder: Folder, names: DataFrame, csv_format: CsvFormat = REQUEST_CSV) -> ParsedLines:
+    """Parse the named archives' members that end in ``.csv``. An archive with any damage is rejected as a whole.
 
-    One task has to inflate an archive, however much text it holds. Parsing costs far more, so the pieces are
-    dealt out evenly first.
+    One task streams an archive, however large it is. Parsing costs far more, so the pieces are dealt out evenly first.
     """
-    unpacked = archives.mapInArrow(_unpack, from_arrow_schema(_PIECE_SCHEMA))
-    pieces = csv_format.with_layout(unpacked.hint("rebalance"))
-    lines = pieces.withColumn("line", F.explode(F.split("text", "\n"))).drop("text")
-    parsed = csv_format.parse(lines.withColumn("line", without_carriage_return(F.col("line"))), [*SOURCE, "damage"])
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = (name for batch in batches for name in batch.column(0).to_pylist())
+        pieces = (piece._asdict() for name in wanted for piece in _checked_pieces(folder, name))
+        return in_batches(pieces, _PIECE_SCHEMA)
+
+    unpacked = names.repartition(heavy_tasks(names.sparkSession)).mapInArrow(unpack, from_arrow_schema(_PIECE_SCHEMA))
+    parsed = csv_format.parse(unpacked.hint("rebalance"), [*SOURCE, "damage"])
 
     def unless_verdict(column: str, verdict: Column) -> Column:
         return F.when(F.isnull(MEMBER), verdict).otherwise(F.col(column))
@@ -120,41 +112,21 @@ def archive_ledger(parsed: ParsedLines) -> DataFrame:
     )
 
 
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-
-
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending, size = [], 0
-    for batch in batches:
-        for name, content in zip(*batch.columns, strict=True):
-            for piece in _checked_pieces(name.as_py(), content.as_py()):
-                pending.append(piece)
-                size += len(piece.text)
-                if size >= PIECE_CHARACTERS:
-                    yield _as_batch(pending)
-                    pending, size = [], 0
-    if pending:
-        yield _as_batch(pending)
-
-
-def _as_batch(pieces: list[_Piece]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([piece._asdict() for piece in pieces], _PIECE_SCHEMA)
-
-
-def _checked_pieces(name: str, content: bytes) -> Iterator[_Piece]:
-    """Inflate twice, so that damage is found before any line is released and no member is held whole."""
-    try:
-        deque(_pieces(name, content), maxlen=0)
-    except _DAMAGE as error:
-        yield _Piece(name, damage=f"{type(error).__name__}: {error}")
-    else:
-        yield _Piece(name)
-        yield from _pieces(name, content)
+def _checked_pieces(folder: Folder, name: str) -> Iterator[_Piece]:
+    """An archive's verdict and pieces. Damage is found before any line is released."""
+    with folder.open(name) as stream:
+        try:
+            pieces = _pieces(name, stream)
+            held, beyond = list(islice(pieces, HELD_PIECES)), deque(pieces, maxlen=1)
+        except _DAMAGE as error:
+            yield _Piece(name, damage=f"{type(error).__name__}: {error}")
+        else:
+            yield _Piece(name)
+            yield from _pieces(name, stream) if beyond else held
 
 
-def _pieces(name: str, content: bytes) -> Iterator[_Piece]:
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+def _pieces(name: str, stream: BinaryIO) -> Iterator[_Piece]:
+    with zipfile.ZipFile(stream) as archive:
         for number, member in enumerate(archive.infolist(), 1):
             if not member.filename.lower().endswith(".csv"):
                 continue
@@ -162,5 +134,5 @@ def _pieces(name: str, content: bytes) -> Iterator[_Piece]:
                 first = text.readline().removeprefix("\N{BYTE ORDER MARK}").removesuffix("\n")
                 header = first.removesuffix("\r")
                 yield _Piece(name, member.filename, number, header, first)
-                while body := text.read(PIECE_CHARACTERS):
+                while body := text.read(PIECE_BYTES):
                     yield _Piece(name, member.filename, number, header, body + text.readline())

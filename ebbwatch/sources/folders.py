@@ -1,53 +1,122 @@
-"""Naming the files of a folder, and filling a folder from a table of file contents."""
+"""Listing and opening the files of a folder from tasks, and filling a folder from a table of file contents."""
 
+import io
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ebbwatch.sources.filesystem import Location
+from ebbwatch.sources.scratch import materialise
 
+# Spark's own readers skip a path with such a part.
+HIDDEN_NAME = r"(^|/)[._]"
+
+_DATA_NAME = r"(?i)\.(csv(\.gz|\.bz2|\.zst)?|zip)$"
+_UNFINISHED_NAME = r"(^|/)(_temporary|\.(spark|hive)-staging[^/]*)/|\._COPYING_$"
+_LISTING = pa.schema({"name": pa.string(), "size": pa.int64()})
 _PORTABLE_NAME = re.compile(r"[a-z0-9][a-z0-9._-]{0,200}\.(csv|zip)")
 _ESCAPED = "escaped/"
 
 
-def name_within(spark: SparkSession, folder: str, uri: str) -> Column:
-    """A file's path relative to ``folder``, from the column that holds its URI."""
-    leading = rf"^[^/]*(//[^/]*)?(/[^/]+){{{Location(spark, folder).depth()}}}/"
-    return F.url_decode(F.replace(F.regexp_replace(uri, leading, ""), F.lit("+"), F.lit("%2B")))
+class StoreError(Exception):
+    """The store failed to deliver bytes. That says nothing about the file, so the task should be tried again."""
+
+
+class _StoreReader(io.BufferedReader):
+    def read(self, size: int | None = -1) -> bytes:
+        try:
+            return super().read(size)
+        except OSError as error:
+            raise StoreError(error) from error
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        """Refuse a place before the start as Python's own files do, which is what ``zipfile`` expects."""
+        try:
+            return super().seek(offset, whence)
+        except pa.ArrowInvalid as error:
+            raise OSError(error) from error
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A folder that tasks reach through Arrow: on a mounted disk, HDFS or a cloud store."""
+
+    uri: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "Folder":
+        """The folder that Spark knows by this path. Hadoop's S3 connector goes by another scheme than Arrow's."""
+        return cls(re.sub(r"^s3a:", "s3:", Location(spark, path).uri()))
+
+    @cached_property
+    def _opened(self) -> tuple[fs.FileSystem, str]:
+        system, root = fs.FileSystem.from_uri(self.uri)
+        return system, f"{root.rstrip('/')}/"
 
+    def entries(self, subfolder: str, recursive: bool) -> pa.RecordBatch:
+        """The relative ``name`` and the ``size`` of what lies in a subfolder. Folders have no size."""
+        system, root = self._opened
+        found = system.get_file_info(fs.FileSelector(root + subfolder, recursive=recursive))
+        names, sizes = [entry.path.removeprefix(root) for entry in found], [entry.size for entry in found]
+        return pa.record_batch([names, sizes], schema=_LISTING)
 
-def listed_files(scan: DataFrame, folder: str, name: str) -> DataFrame:
-    """The ``name`` of every file in the listing that Spark holds for a scan.
+    def open(self, name: str, decompress: bool = False) -> io.BufferedReader:
+        """Open a file for random access, or as a stream that is decompressed according to its extension."""
+        system, root = self._opened
+        opener = system.open_input_stream if decompress else system.open_input_file
+        return _StoreReader(opener(root + name), 2**16)
 
-    This is the only way to notice files of no bytes, since scans skip them.
+    def write(self, name: str, content: pa.Buffer) -> None:
+        """Create a file, and the folders that it lies in."""
+        system, root = self._opened
+        if "/" in name:
+            system.create_dir(root + name.rpartition("/")[0])
+        with system.open_output_stream(root + name, compression=None) as stream:
+            stream.write(content)
+
+
+def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The relative ``name`` and the ``size`` of every file below a folder. Tasks list it, each some subfolders.
+
+    Markers, checksums and other hidden files that aren't CSV or ZIP are left out, and so are unfinished writes.
     """
-    spark = scan.sparkSession
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    return listing.select(name_within(spark, folder, "uri").alias(name))
+
+    def with_subfolders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch
+            for subfolder in batch["name"].filter(batch["size"].is_null()).to_pylist():
+                yield folder.entries(subfolder, recursive=True)
+
+    schema, name = from_arrow_schema(_LISTING), F.col("name")
+    top = spark.range(1, numPartitions=1).mapInArrow(lambda once: (folder.entries("", False) for _ in once), schema)
+    files = top.hint("rebalance").mapInArrow(with_subfolders, schema).dropna()
+    return materialise(files.where((~name.rlike(HIDDEN_NAME) | name.rlike(_DATA_NAME)) & ~name.rlike(_UNFINISHED_NAME)))
+
+
+def name_within(spark: SparkSession, folder: str, uri: str) -> Column:
+    """A file's path relative to ``folder``, from the column that holds its URI."""
+    leading = rf"^[^/]*(//[^/]*)?(/[^/]+){{{Location(spark, folder).depth()}}}/"
+    return F.url_decode(F.replace(F.regexp_replace(uri, leading, ""), F.lit("+"), F.lit("%2B")))
 
 
 def export_files(files: DataFrame, name: str, content: str, folder: str) -> None:
     """Write each row's text or bytes as a file in a new shared ``folder``, from the executors.
 
-    Arrow does the writing, so the folder must be on a mounted disk, HDFS or a cloud store that it can reach.
     A name that isn't safe on every file system is escaped; :func:`original_name` restores it.
     """
-    # Hadoop's S3 connector goes by another scheme than Arrow's.
-    uri = re.sub(r"^s3a:", "s3:", Location(files.sparkSession, folder).uri())
+    target = Folder.at(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for file_name, data in zip(*batch.columns, strict=True):
-                relative = _portable(file_name.as_py())
-                if "/" in relative:
-                    system.create_dir(f"{root}/{relative.rpartition('/')[0]}")
-                with system.open_output_stream(f"{root}/{relative}", compression=None) as stream:
-                    stream.write(data.as_buffer())
+                target.write(_portable(file_name.as_py()), data.as_buffer())
             yield pa.record_batch({"written": [batch.num_rows]})
 
     written = files.select(name, F.col(content).cast("binary")).mapInArrow(write, "written long")

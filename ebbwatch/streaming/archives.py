@@ -1,43 +1,41 @@
 """Ingesting ZIP archives of request logs as they land in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ebbwatch.sources.archives import (
-    ARCHIVE,
-    BINARY_FILE_SCHEMA,
-    SOURCE,
-    archive_contents,
-    archive_ledger,
-    empty_archives,
-    parse_archives,
-    with_event_time,
-)
+from ebbwatch.sources.archives import ARCHIVE, SOURCE, archive_ledger, parse_archives, with_event_time
 from ebbwatch.sources.csv_lines import ParsedLines
+from ebbwatch.sources.folders import HIDDEN_NAME, Folder, list_files, name_within
 from ebbwatch.sources.scratch import materialise
 from ebbwatch.sources.stored import TableFolder
 from ebbwatch.sources.tables import BATCH_BYTES
 from ebbwatch.streaming.runner import LiveTable
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 def live_archive_ingest(
     spark: SparkSession, folder: str, output_path: str, batch_bytes: int = BATCH_BYTES
 ) -> LiveTable:
     """Append each new archive once to ``requests``, ``quarantine`` and the ``ledger``, which is written last.
 
-    Archives must appear complete, by a rename or a finished upload, since each is read only once.
+    Archives must appear complete, by a rename or a finished upload, since each is read only once. Spark's file
+    stream skips empty files and hidden names; each batch finds those in the folder's listing.
     """
-    output = TableFolder(spark, output_path)
+    source, output = Folder.at(spark, folder), TableFolder(spark, output_path)
     ledger = output.table("ledger")
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     arrivals = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).load(folder)
 
     def apply_batch(batch: DataFrame, name: str) -> None:
-        empty = empty_archives(spark, folder)
-        if ledger.exists():
-            empty = empty.join(ledger.read().where("NOT readable"), ARCHIVE, "left_anti")
-        parsed = ParsedLines(materialise(parse_archives(batch.union(empty)).lines), SOURCE)
+        is_skipped = (F.col("size") == 0) | F.col("name").rlike(HIDDEN_NAME)
+        skipped = list_files(spark, source).where(is_skipped).select(F.col("name").alias(ARCHIVE))
+        if ledger.exists() and not skipped.isEmpty():
+            skipped = skipped.subtract(ledger.read().join(skipped, ARCHIVE, "left_semi").select(ARCHIVE))
+        parsed = ParsedLines(materialise(parse_archives(source, batch.union(skipped).distinct()).lines), SOURCE)
         output.table("requests").append(with_event_time(parsed.accepted()), name)
         output.table("quarantine").append(parsed.quarantine(), name)
         ledger.append(archive_ledger(parsed), name)
 
-    return LiveTable(archive_contents(arrivals, folder), apply_batch, output, "ledger")
+    names = arrivals.select(name_within(spark, folder, "_metadata.file_path").alias(ARCHIVE))
+    return LiveTable(names, apply_batch, output, "ledger")
