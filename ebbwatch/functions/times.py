@@ -1,5 +1,7 @@
 """Seconds, buckets and dates. Times are UTC without zone, whatever the session's time zone is."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegralType, TimestampNTZType, TimestampType
@@ -40,6 +42,11 @@ def bucket_column(width: int) -> str:
     return f"interval_window_{width}_sec"
 
 
+def day_number(name: str) -> str:
+    """SQL for a number that rises by one with each day of a column of seconds since 1970."""
+    return f"{quoted(name)} DIV {SECONDS_PER_DAY}"
+
+
 def time_bucket(name: str, width: int, origin: int) -> Column:
     """The middle, rounded up, of the ``width``-second bucket that holds a second.
 
@@ -71,6 +78,17 @@ def parse_date(name: str, pattern: str | None = None, strict: bool = False) -> C
     return F.when(F.isnotnull(text), F.coalesce(parsed, complaint))
 
 
+def parse_day_format(name: str, day_format: str) -> Column:
+    """Like :func:`parse_date` without a pattern, for days that arrange ``yyyy``, ``MM`` and ``dd`` in another way."""
+    parts = re.split("(yyyy|MM|dd)", day_format)
+    if sorted(parts[1::2]) != ["MM", "dd", "yyyy"]:
+        raise ValueError(f"a day format has yyyy, MM and dd once each, unlike {day_format!r}")
+    day = "".join(rf"(?<{part}>\d{{{len(part)}}})" if at % 2 else re.escape(part) for at, part in enumerate(parts))
+    text = F.col(quoted(name))
+    usual = F.regexp_replace(text, rf"\A{day}", "${yyyy}-${MM}-${dd}")
+    return F.when(text.rlike(rf"\A{day}") & usual.rlike(_ISO_DATE), usual.try_cast("timestamp_ntz"))
+
+
 def month_index(name: str) -> Column:
     """A number for the date's calendar month that rises by one from each month to the next."""
     return F.expr(f"year({quoted(name)}) * 12 + month({quoted(name)})")

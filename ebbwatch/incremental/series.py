@@ -2,13 +2,15 @@
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.incremental.tally import Tally
+from ebbwatch.functions.times import day_number
+from ebbwatch.incremental.tally import Tally, daily_table
 from ebbwatch.operators.event_features import COUNTS, SeriesSpec
 from ebbwatch.operators.events import aggregate_column, in_series, named_aggregates, time_extent
 from ebbwatch.operators.ordering import top_rows
+from ebbwatch.session import together
 from ebbwatch.sources.scratch import materialise
 from ebbwatch.sources.stored import StoredTable, TableFolder
 
@@ -20,7 +22,8 @@ class SeriesStore:
     """The table ``features``, and the ``tally`` of requests that keeps its distinct counts exact.
 
     After any deliveries in any order, the features equal a rebuild from all requests on the original grid.
-    ``n_recent`` counts a bucket's requests that came by delivery.
+    ``n_recent`` counts a bucket's requests that came by delivery. Both tables are stored by day, and the small
+    table ``days`` tells on which days a series has how many rows, so a delivery reads only the days it needs.
     """
 
     folder: TableFolder
@@ -49,6 +52,7 @@ class SeriesStore:
         store = cls(folder, spec, extent.first if origin is None else origin)
         counts = store._tally.add(store._count(history, is_recent=False), "history")
         series = spec.ordered(counts.groupBy(*spec.keys).agg(*store._measures()), extent.most_buckets(spec.width))
+        store._count_days(store._tally.touched(counts), "history")
         store._features.replace(store._in_order(spec.lag_features.apply(series)), store._properties())
         return store
 
@@ -65,8 +69,14 @@ class SeriesStore:
         if self._features.has(label):
             return self._features.written_by(label)
         added = self._tally.add(self._count(requests, is_recent=True), label)
-        recounted = self._tally.totals(added, self._measures()).withColumn("touched", F.lit(True))
-        around = self._neighbours(self._tally.touched(added))
+        touched = materialise(self._tally.touched(added))
+        new_rows = touched.join(self._features.read_parts_of(touched), self.spec.keys, "left_anti")
+        self._count_days(new_rows, label)
+        recounted, around = together(
+            self.folder.spark,
+            lambda: self._tally.totals(added, self._measures()).withColumn("touched", F.lit(True)),
+            lambda: self.neighbours(touched),
+        )
         series = self.spec.ordered(materialise(recounted.unionByName(around, allowMissingColumns=True)))
 
         reach = {f"touched_{step}": ("touched", -step) for step in range(1, self.spec.depth + 1)}
@@ -74,13 +84,40 @@ class SeriesStore:
         changed = self._in_order(featured.where(F.coalesce("touched", *reach)))
         return self._features.upsert(changed, label, properties=self._properties())
 
+    def neighbours(self, touched: DataFrame) -> DataFrame:
+        """The other stored rows from one lag depth before each day's first touched bucket to one after its last."""
+        dimensions, bucket, depth = list(self.spec.dimensions), self.spec.bucket, self.spec.depth
+        by_day, day = [*dimensions, "day"], F.expr(day_number(bucket)).alias("day")
+        runs = touched.groupBy(*dimensions, day).agg(F.min(bucket).alias("start"), F.max(bucket).alias("stop"))
+        known = self.folder.read("days").join(runs, dimensions, "left_semi")
+        days = known.groupBy(*by_day).agg(F.sum("rows").alias("rows"), F.min(bucket).alias(bucket))
+        in_order = Window.partitionBy(*dimensions).orderBy("day")
+        counted = days.withColumn("up_to", F.sum("rows").over(in_order)).withColumn("before", F.expr("up_to - rows"))
+        nearby = F.collect_list(F.struct("day", bucket, "before", "up_to")).over(in_order.rowsBetween(-depth, depth))
+        in_reach = f"filter(nearby, other -> other.up_to > before - {depth} AND other.before < up_to + {depth})"
+        reaching = counted.withColumn("nearby", nearby).join(runs, by_day)
+        needed = materialise(reaching.selectExpr(*dimensions, "start", "stop", f"inline({in_reach})"))
+
+        columns = [*self.spec.keys, *self.spec.measures, RECENT]
+        stored = self._features.read_parts_of(needed).select(*columns, day).join(needed.drop(bucket), by_day)
+        others = stored.join(touched, self.spec.keys, "left_anti")
+        distance = F.greatest(F.col("start") - F.col(bucket), F.col(bucket) - F.col("stop"))
+        outside = others.where(distance > 0).withColumn("earlier", F.col(bucket) < F.col("start"))
+        nearest = top_rows(outside, [*dimensions, "start", "earlier"], [distance], depth)
+        return nearest.select(*columns).union(others.where(distance <= 0).select(*columns)).distinct()
+
+    def _count_days(self, new_rows: DataFrame, label: str) -> None:
+        days = new_rows.groupBy(*self.spec.dimensions, F.expr(day_number(self.spec.bucket)).alias("day"))
+        counts = days.agg(F.count("*").alias("rows"), F.min(self.spec.bucket).alias(self.spec.bucket))
+        self.folder.table("days").append(counts, label)
+
     @property
     def _features(self) -> StoredTable:
-        return self.folder.table("features", self.spec.keys)
+        return daily_table(self.folder, "features", self.spec.keys)
 
     @property
     def _tally(self) -> Tally:
-        return Tally(self.folder.table("tally"), self.spec.keys)
+        return Tally(self.folder, self.spec.keys)
 
     def _properties(self) -> dict:
         return {"spec": asdict(self.spec), "origin": self.origin}
@@ -97,15 +134,5 @@ class SeriesStore:
         ]
         return [*measures, F.sum(RECENT).alias(RECENT)]
 
-    def _neighbours(self, touched: DataFrame) -> DataFrame:
-        """The untouched rows of the touched series, from one lag depth before the first touched bucket on."""
-        dimensions, bucket = list(self.spec.dimensions), self.spec.bucket
-        columns = [*self.spec.keys, *self.spec.measures, RECENT]
-        starts = touched.groupBy(*dimensions).agg(F.min(bucket).alias("start"))
-        stored = self.read().select(*columns).join(starts, dimensions)
-        before = top_rows(stored.where(f"{bucket} < start"), dimensions, [F.desc(bucket)], self.spec.depth)
-        after = stored.where(f"{bucket} > start").join(touched, self.spec.keys, "left_anti")
-        return before.select(*columns).union(after.select(*columns))
-
     def _in_order(self, featured: DataFrame) -> DataFrame:
         return featured.select(*self.spec.keys, *self.spec.catalog.names(), RECENT)

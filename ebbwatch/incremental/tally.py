@@ -6,39 +6,42 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.times import SECONDS_PER_DAY
-from ebbwatch.sources.stored import StoredTable
+from ebbwatch.functions.times import day_number
+from ebbwatch.sources.stored import StoredTable, TableFolder
 
-# A delivery that touches more days than this is matched against the whole tally.
-MAX_PRUNED_DAYS = 64
+
+def daily_table(folder: TableFolder, name: str, keys: Sequence[str]) -> StoredTable:
+    """A table whose ``keys`` end with a time bucket, stored in a part for each day."""
+    return folder.table(name, keys, part=day_number(keys[-1]))
 
 
 @dataclass(frozen=True)
 class Tally:
-    """An append-only table of partial counts, whose ``keys`` end with the time bucket.
+    """The append-only table ``tally`` of partial counts, whose ``keys`` end with the time bucket.
 
     It takes the place of streaming state. It lives in files rather than in executors' memory, so nothing
     has to be forgotten and no row is ever too late to count.
     """
 
-    table: StoredTable
+    folder: TableFolder
     keys: Sequence[str]
 
     def add(self, counts: DataFrame, delivery: str) -> DataFrame:
         """Store a delivery's counts unless they are there already, and return them as stored."""
-        return self.table.append(counts.sortWithinPartitions(self.keys[-1]), delivery)
+        return self._table.append(counts, delivery)
 
     def totals(self, added: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
-        """Aggregate all deliveries for the keys in ``added``. Parquet statistics skip the other days."""
-        bucket, counts = self.keys[-1], self.table.read()
-        days = added.groupBy(F.expr(f"{bucket} DIV {SECONDS_PER_DAY}")).agg(F.min(bucket), F.max(bucket))
-        spans = days.limit(MAX_PRUNED_DAYS + 1).collect()
-        if len(spans) <= MAX_PRUNED_DAYS:
-            ranges = [f"{bucket} BETWEEN {first} AND {last}" for _, first, last in spans]
-            counts = counts.where(" OR ".join(ranges) or "false")
-        # Spark moves this join below the aggregation when the delivery is small enough to broadcast.
-        return counts.groupBy(*self.keys).agg(*aggregates).join(self.touched(added), list(self.keys), "left_semi")
+        """Aggregate all deliveries for the keys in ``added``. Only their days are read."""
+        bucket = self.keys[-1]
+        spans = added.groupBy(self._table.part_number()).agg(F.min(bucket), F.max(bucket)).collect()
+        days, firsts, lasts = zip(*spans) if spans else ((), (0,), (0,))
+        counts = self._table.read(parts=days).where(F.col(bucket).between(min(firsts), max(lasts)))
+        return counts.join(self.touched(added), list(self.keys), "left_semi").groupBy(*self.keys).agg(*aggregates)
 
     def touched(self, added: DataFrame) -> DataFrame:
         """The distinct keys of a delivery."""
         return added.select(*self.keys).distinct()
+
+    @property
+    def _table(self) -> StoredTable:
+        return self.folder.table("tally", part=day_number(self.keys[-1]))

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames don't offer, on whatever file system Spark is set up for."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -22,9 +24,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
 
-    def children(self) -> list[str]:
-        """The names in this folder; none if it doesn't exist."""
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)] if self.exists() else []
+    def children(self, pattern: str) -> Iterator[str]:
+        """The names in this folder that match a glob, greatest first. Each is fetched only when it is asked for."""
+        matches = self._system.globStatus(self._path.suffix(f"/{pattern}")) or []
+        return (matches[index].getPath().getName() for index in reversed(range(len(matches))))
 
     def read_text(self) -> str:
         """The content of this small text file."""

@@ -3,29 +3,38 @@
 Each write goes to a new numbered subfolder of the table and counts only once its marker file exists. A job
 that dies midway therefore leaves the table as it was, and no job ever deletes or overwrites a file. A table
 takes one writer at a time.
+
+A table that is updated often is divided into parts, such as days. The marker lists the folders that make up each
+part, so a reader opens only the parts it needs. A part that has gathered many folders is folded into one.
 """
 
 import json
+import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from itertools import takewhile
 from typing import Any, NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from ebbwatch.session import side_by_side
 from ebbwatch.sources.filesystem import Location
 
+# A part of more folders than this is folded. Only one part in so many is folded per write, to spread the cost.
+MAX_FOLDERS = 12
+# Part numbers wrap around at this.
+MAX_PARTS = 1024
+# A table that only grows, and has no parts of its own, starts a new part after so many writes.
+WRITES_PER_PART = 128
+
 _MARKER = "_COMMITTED.json"
-_FULL, _ADDED, _CHANGED = "full", "added", "changed"
-_FOLDER_NAME = re.compile(rf"(\d{{6,}})-({_FULL}|{_ADDED}|{_CHANGED})(?:-(.+))?")
-_DELETED = "_deleted"
-# Readers reconcile change sets on the fly, so after this many they are folded into a full version.
-MAX_CHANGE_SETS = 32
+_FULL, _ADDED, _CHANGED, _FOLDED = "full", "added", "changed", "folded"
+_FOLDER_NAME = re.compile(rf"(\d{{9}})-({_FULL}|{_ADDED}|{_CHANGED}|{_FOLDED})(?:-([^/]+))?")
+_DELETED, _PART = "_deleted", "_part"
 
 
 class _Write(NamedTuple):
@@ -37,7 +46,7 @@ class _Write(NamedTuple):
 
     @property
     def folder(self) -> str:
-        return f"{self.version:06d}-{self.kind}" + (f"-{quote(self.label, safe='')}" if self.label else "")
+        return f"{self.version:09d}-{self.kind}" + (f"-{quote(self.label, safe='')}" if self.label else "")
 
 
 @dataclass(frozen=True)
@@ -47,12 +56,16 @@ class StoredTable:
     Tables without ``keys`` grow by :meth:`append`, tables with non-null ``keys`` by :meth:`upsert`. Both
     take a label that names the delivery, and do nothing when that label has been applied before. Readers
     need only the path.
+
+    ``part`` is SQL for a whole number that follows from a row's keys and puts it in a part. ``partition_by`` names
+    partition columns for a table that is only ever replaced.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    part: str | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -64,30 +77,49 @@ class StoredTable:
 
     def version(self) -> int:
         """The number of the latest finished write."""
-        return self._current()[-1].version
+        return self._latest().version
 
     def properties(self) -> dict[str, Any]:
         """The JSON values that were stored along with the latest write."""
-        return self._description(self._current()[-1])["properties"]
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were at an earlier ``version``."""
-        writes = self._current(version)
-        if len(writes) == 1 or writes[-1].kind != _CHANGED:
-            return _surviving(self._scan(writes))
-        keys = self._description(writes[-1])["keys"]
-        base, changes = _surviving(self._scan(writes[:1])), self._latest_changes(writes[1:], keys)
-        return base.join(changes, keys, "left_anti").unionByName(_surviving(changes)).select(*base.columns)
+        return self._description(self._latest())["properties"]
+
+    def read(self, version: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or the rows as they were at an earlier ``version``; all, or those of some ``parts``."""
+        description = self._description(self._latest(version))
+        wanted = [own for part, own in description["parts"].items() if parts is None or int(part) in parts]
+        folders = [folder for own in wanted for folder in own]
+        rows = self._scan(description, [folder for folder in folders if not _holds_changes(folder)])
+        change_sets, keys = list(filter(_holds_changes, folders)), description["keys"]
+        if not change_sets:
+            return rows
+        changes = self._scan(description, change_sets)
+        if len({folder.partition("/")[0] for folder in change_sets}) > 1:
+            changes = _latest_changes(changes, keys)
+        return rows.join(changes, keys, "left_anti").unionByName(_surviving(changes)).select(*rows.columns)
+
+    def part_number(self, shift: int = 0) -> Column:
+        """The part that a row lies in, or the one that comes ``shift`` later."""
+        return F.expr(f"INT(pmod(({self.part}) % {MAX_PARTS} + {shift}, {MAX_PARTS}))")
+
+    def parts_of(self, rows: DataFrame, shifts: Iterable[int] = (0,)) -> list[int]:
+        """The parts that rows with these keys lie in, or those that come some ``shifts`` later."""
+        numbers = rows.select(F.explode(F.array(*map(self.part_number, shifts))))
+        return sorted(number for (number,) in numbers.distinct().collect())
+
+    def read_parts_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows of just the parts that the keys of ``rows`` lie in."""
+        return self.read(parts=self.parts_of(rows))
 
     def written_by(self, label: str) -> DataFrame:
         """The rows that the write with this label added or changed."""
-        return _surviving(self._scan([self._labelled(label)]))
+        write = self._labelled(label)
+        return _surviving(self._scan(self._description(write), [write.folder]))
 
     def keys_changed_since(self, version: int) -> DataFrame:
         """The keys that upserts after ``version`` have touched, possibly repeated."""
-        later = [write for write in self._attempts() if write.version > version and write.kind == _CHANGED]
-        finished = list(filter(self._finished, later))
-        return (self._scan(finished) if finished else self.read().limit(0)).select(*self.keys)
+        later = takewhile(lambda write: write.version > version, self._attempts())
+        folders = [write.folder for write in later if write.kind == _CHANGED and self._finished(write)]
+        return self._scan(self._description(self._latest()), folders).select(*self.keys)
 
     def replace(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -95,7 +127,11 @@ class StoredTable:
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add ``rows`` once, and return them as stored."""
-        return self.written_by(label) if self.has(label) else self._write(rows, _ADDED, label, None)
+        if self.has(label):
+            return self.written_by(label)
+        stored = self._write(rows, _ADDED, label, None)
+        self._fold_crowded_parts()
+        return stored
 
     def upsert(
         self,
@@ -117,39 +153,59 @@ class StoredTable:
             removals = deletes.select(*self.keys, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         stored = self._write(changes, _CHANGED, label, properties)
-        if len(self._current()) > MAX_CHANGE_SETS:
-            self.replace(self.read(), properties)
-        return _surviving(stored)
-
-    def _write(self, rows: DataFrame, kind: str, label: str, properties: Mapping | None) -> DataFrame:
-        layout = {"keys": list(self.keys), "partition_by": list(self.partition_by)}
-        description = json.dumps({"schema": rows.schema.jsonValue(), **layout, "properties": dict(properties or {})})
-        write = _Write(1 + max((earlier.version for earlier in self._attempts()), default=0), kind, label)
-        rows.write.parquet(self._path_of(write), partitionBy=list(self.partition_by))
-        self._marker(write).publish_text(description)
-        return self.spark.read.schema(rows.schema).parquet(self._path_of(write))
-
-    def _attempts(self) -> list[_Write]:
-        """Every write that was begun, newest first."""
-        names = filter(None, map(_FOLDER_NAME.fullmatch, Location(self.spark, self.path).children()))
-        return sorted((_Write(int(name[1]), name[2], unquote(name[3] or "")) for name in names), reverse=True)
-
-    def _current(self, version: int | None = None) -> list[_Write]:
-        """The finished writes that make up a version, from the last full one on."""
-        writes = []
+        self._fold_crowded_parts()
+        return stored
+
+    def _fold_crowded_parts(self) -> None:
+        description = self._description(self._latest())
+        sizes = {int(part): len(folders) for part, folders in description["parts"].items()}
+        fullest = sorted(sizes, key=sizes.get, reverse=True)[: math.ceil(len(sizes) / MAX_FOLDERS)]
+        if crowded := [part for part in fullest if sizes[part] > MAX_FOLDERS]:
+            rows = self.read(parts=crowded).hint("rebalance")
+            self._write(rows, _FOLDED, "", description["properties"], crowded)
+
+    def _write(
+        self, rows: DataFrame, kind: str, label: str, properties: Mapping | None, folded: Sequence[int] = ()
+    ) -> DataFrame:
+        earlier = self._description(self._latest())["parts"] if kind != _FULL and self.exists() else {}
+        parts = {int(part): folders for part, folders in earlier.items() if int(part) not in folded}
+        write = _Write(1 + next((attempt.version for attempt in self._attempts()), 0), kind, label)
+        if self.part:
+            rows.withColumn(_PART, self.part_number()).write.parquet(self._path_of(write), partitionBy=_PART)
+            names = Location(self.spark, self._path_of(write)).children(f"{_PART}=*")
+            written = {int(name.partition("=")[2]): f"{write.folder}/{name}" for name in names}
+        else:
+            rows.write.parquet(self._path_of(write), partitionBy=list(self.partition_by))
+            written = {min(folded, default=0 if self.keys else write.version // WRITES_PER_PART): write.folder}
+        for part, folder in written.items():
+            parts.setdefault(part, []).append(folder)
+        description = {
+            "schema": rows.drop(_DELETED).schema.jsonValue(),
+            "keys": list(self.keys),
+            "partition_by": list(self.partition_by),
+            "parts": parts,
+            "properties": dict(properties or {}),
+        }
+        self._marker(write).publish_text(json.dumps(description))
+        return _surviving(self._scan(description, [write.folder]))
+
+    def _attempts(self, pattern: str = "*") -> Iterator[_Write]:
+        """The writes that were begun, newest first."""
+        names = filter(None, map(_FOLDER_NAME.fullmatch, Location(self.spark, self.path).children(pattern)))
+        return (_Write(int(name[1]), name[2], unquote(name[3] or "")) for name in names)
+
+    def _latest(self, version: int | None = None) -> _Write:
+        """The last finished write, or the last one up to a version."""
         for write in self._attempts():
             if (version is None or write.version <= version) and self._finished(write):
-                writes.append(write)
-                if write.kind == _FULL:
-                    break
-        if not writes:
-            raise FileNotFoundError(f"no table has been stored at {self.path}")
-        return writes[::-1]
+                return write
+        raise FileNotFoundError(f"no table has been stored at {self.path}")
 
     def _labelled(self, label: str) -> _Write | None:
         if not label:
             raise ValueError("a delivery needs a label")
-        return next((write for write in self._attempts() if write.label == label and self._finished(write)), None)
+        alike = self._attempts(f"*-{quote(label, safe='')}")
+        return next((write for write in alike if write.label == label and self._finished(write)), None)
 
     def _path_of(self, write: _Write) -> str:
         return f"{self.path}/{write.folder}"
@@ -163,21 +219,12 @@ class StoredTable:
     def _description(self, write: _Write) -> dict[str, Any]:
         return json.loads(self._marker(write).read_text())
 
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        description, paths = self._description(max(writes)), list(map(self._path_of, writes))
-        reader = self.spark.read.schema(StructType.fromJson(description["schema"]))
-        if description["partition_by"]:
-            return reduce(DataFrame.unionByName, map(reader.parquet, paths))
-        return reader.parquet(*paths)
-
-    def _latest_changes(self, writes: Sequence[_Write], keys: Sequence[str]) -> DataFrame:
-        changes = self._scan(writes)
-        if len(writes) == 1:
-            return changes
-        version = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]*/[^/]*$", 1).cast("long")
-        age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_version")))
-        ranked = changes.withColumn("_version", version).withColumn("_age", age)
-        return ranked.where("_age = 1").drop("_version", "_age")
+    def _scan(self, description: Mapping[str, Any], folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(description["schema"])
+        if any(map(_holds_changes, folders)):
+            schema.add(_DELETED, BooleanType())
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", not description["partition_by"])
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
 
 @dataclass(frozen=True)
@@ -187,9 +234,11 @@ class TableFolder:
     spark: SparkSession
     path: str
 
-    def table(self, name: str, keys: Sequence[str] = (), partition_by: Sequence[str] = ()) -> StoredTable:
+    def table(
+        self, name: str, keys: Sequence[str] = (), partition_by: Sequence[str] = (), part: str | None = None
+    ) -> StoredTable:
         """Open the named table, which need not exist yet."""
-        return StoredTable(self.spark, f"{self.path}/{name}", keys, partition_by)
+        return StoredTable(self.spark, f"{self.path}/{name}", keys, partition_by, part)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of the named table."""
@@ -205,5 +254,15 @@ class TableFolder:
         return dict(zip(tables, stored, strict=True))
 
 
+def _holds_changes(folder: str) -> bool:
+    return _FOLDER_NAME.match(folder)[2] == _CHANGED
+
+
+def _latest_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    version = F.regexp_extract("_metadata.file_path", rf"/(\d+)-[^/]*(/{_PART}=\d+)?/[^/]*$", 1).cast("long")
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_version")))
+    return changes.withColumn("_version", version).withColumn("_age", age).where("_age = 1").drop("_version", "_age")
+
+
 def _surviving(rows: DataFrame) -> DataFrame:
     return rows.where(f"NOT {_DELETED}").drop(_DELETED) if _DELETED in rows.columns else rows

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from ebbwatch.incremental.snapshots import KEYS, SnapshotStore
+from ebbwatch.incremental.snapshots import KEYS, SnapshotStore, monthly_table
 from ebbwatch.operators.labels import churn_events
 from ebbwatch.schemas import ACCOUNT
 from ebbwatch.sources.scratch import materialise
@@ -12,14 +12,17 @@ from ebbwatch.streaming.runner import LiveTable
 def live_churn_events(updates: DataFrame, export: DataFrame, output_path: str, threshold: float = 25.0) -> LiveTable:
     """Maintain ``churn_events`` on top of a first ``export``. A restatement can create or withdraw an event."""
     store = SnapshotStore.create(export, output_path)
-    events = store.folder.table("churn_events", KEYS)
+    events = monthly_table(store.folder, "churn_events")
     if not events.exists():
         events.replace(churn_events(store.table.read(), threshold))
 
     def apply_batch(batch: DataFrame, name: str) -> None:
-        accounts = store.merge(batch, name).select(ACCOUNT).distinct()
-        current = materialise(churn_events(store.table.read().join(accounts, ACCOUNT, "left_semi"), threshold))
-        known = events.read().join(accounts, ACCOUNT, "left_semi")
+        changed = store.merge(batch, name)
+        # A snapshot decides the events of its own month and the one before, and those look one month ahead.
+        accounts, months = changed.select(ACCOUNT).distinct(), events.parts_of(changed, (-1, 0))
+        around = store.table.read(parts=events.parts_of(changed, (-1, 0, 1))).join(accounts, ACCOUNT, "left_semi")
+        current = materialise(churn_events(around, threshold).where(events.part_number().isin(months)))
+        known = events.read(parts=months).join(accounts, ACCOUNT, "left_semi")
         events.upsert(current.subtract(known), name, deletes=known.join(current, KEYS, "left_anti"))
 
     return LiveTable(updates, apply_batch, store.folder, "churn_events")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.times import bucket_column, epoch_micros
-from ebbwatch.incremental.tally import Tally
+from ebbwatch.incremental.tally import Tally, daily_table
 from ebbwatch.operators.bands import route_bands
 from ebbwatch.operators.events import MINUTE, in_series, route_series, time_extent
 from ebbwatch.schemas import RECEIVED_AT, ROUTE, TIME, USER
@@ -23,12 +23,12 @@ def live_route_counts(requests: DataFrame, origin: int, output_path: str, allowe
     so batching and restarts can't change any count.
     """
     output = TableFolder(requests.sparkSession, output_path)
-    tally = Tally(output.table("tally"), KEYS)
+    tally = Tally(output, KEYS)
     is_late = epoch_micros(RECEIVED_AT) > (F.col(TIME).cast("decimal(20)") + allowed_delay) * 1_000_000
 
     def apply_batch(batch: DataFrame, name: str) -> None:
         output.table("late_requests").append(batch.where(is_late), name)
-        output.table("route_counts", KEYS).upsert(_recount(tally, batch, name, origin, is_late), name)
+        daily_table(output, "route_counts", KEYS).upsert(_recount(tally, batch, name, origin, is_late), name)
 
     return LiveTable(requests, apply_batch, output, "route_counts")
 
@@ -40,7 +40,7 @@ def live_band_alerts(requests: DataFrame, history: DataFrame, output_path: str)
     has none alerts in every minute as a ``new_route``.
     """
     output = TableFolder(requests.sparkSession, output_path)
-    tally, limits = Tally(output.table("tally"), KEYS), output.table("limits")
+    tally, limits = Tally(output, KEYS), output.table("limits")
     if not limits.exists():
         first = time_extent(history).first
         limits.replace(_upper_limits(history, first), {"origin": first})
@@ -58,7 +58,7 @@ def live_band_alerts(requests: DataFrame, history: DataFrame, output_path: str)
         # Counts only grow, so an alert can change but is never withdrawn.
         counts = _recount(tally, batch, name, origin, is_late=F.lit(False)).drop("n_late")
         judged = counts.join(limits.read(), ROUTE, "left").withColumn("reason", reason)
-        output.table("alerts", KEYS).upsert(judged.where("reason IS NOT NULL"), name)
+        daily_table(output, "alerts", KEYS).upsert(judged.where("reason IS NOT NULL"), name)
 
     return LiveTable(requests, apply_batch, output, "alerts")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.times import bucket_column
 from ebbwatch.incremental.series import RECENT, SeriesStore
-from ebbwatch.incremental.tally import Tally
+from ebbwatch.incremental.tally import Tally, daily_table
 from ebbwatch.models.detector import Detector
 from ebbwatch.operators.event_features import USER_SERIES, SeriesSpec
 from ebbwatch.operators.events import MINUTE, in_series
@@ -13,12 +13,14 @@ from ebbwatch.schemas import TIME, USER
 from ebbwatch.sources.stored import TableFolder
 from ebbwatch.streaming.runner import LiveTable
 
+USER_PARTS = 16
+
 
 def live_user_rates(requests: DataFrame, origin: int, output_path: str) -> LiveTable:
     """Maintain ``user_rates``: each user's requests per active minute, busiest minute and latest second."""
     output = TableFolder(requests.sparkSession, output_path)
     keys = [USER, bucket_column(MINUTE)]
-    tally, rates = Tally(output.table("tally"), keys), output.table("user_rates", [USER])
+    tally, rates = Tally(output, keys), output.table("user_rates", [USER], part=f"pmod(hash({USER}), {USER_PARTS})")
 
     def apply_batch(batch: DataFrame, name: str) -> None:
         minutes = in_series(batch, [USER], MINUTE, origin).groupBy(*keys, F.lit(name).alias("batch"))
@@ -29,7 +31,8 @@ def live_user_rates(requests: DataFrame, origin: int, output_path: str) -> LiveT
         # A minute is newly active if all of its requests are in this batch.
         parts = totals.withColumn("active_minutes", F.expr("IF(n_requests = peak_requests, 1L, 0L)"))
         if rates.exists():
-            parts = parts.unionByName(rates.read().join(added, USER, "left_semi"), allowMissingColumns=True)
+            earlier = rates.read_parts_of(added).join(added, USER, "left_semi")
+            parts = parts.unionByName(earlier, allowMissingColumns=True)
         current = parts.groupBy(USER).agg(
             F.sum("n_requests").alias("n_requests"),
             F.sum("active_minutes").alias("active_minutes"),
@@ -60,6 +63,6 @@ def live_anomalies(requests: DataFrame, history: DataFrame, detector_path: str,
 
     def apply_batch(batch: DataFrame, name: str) -> None:
         changed = store.merge(batch, name).where(F.col(RECENT) > 0)
-        store.folder.table("scores", detector.series.keys).upsert(detector.apply(changed), name)
+        daily_table(store.folder, "scores", detector.series.keys).upsert(detector.apply(changed), name)
 
     return LiveTable(requests, apply_batch, store.folder, "scores")

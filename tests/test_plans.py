@@ -1,5 +1,7 @@
 """Properties of the physical plans that decide whether they scale."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,9 +10,9 @@ from ebbwatch.operators.event_features import USER_ROUTE_SERIES, event_features
 from ebbwatch.operators.joins import lookup_table, prefiltered
 from ebbwatch.operators.labels import account_history
 from ebbwatch.operators.panel_features import panel_features
-from ebbwatch.queries import inputs, panel, traffic
+from ebbwatch.queries import detection, inputs, panel, traffic
 from ebbwatch.sources.csv_files import SNAPSHOT_CSV, read_csv_folder
-from ebbwatch.sources.stored import StoredTable
+from ebbwatch.sources.stored import TableFolder
 from tests.support import data_dir, plan_of
 
 
@@ -44,14 +46,33 @@ def test_an_account_lookup_reaches_the_scan(spark, folder):
     assert "EqualTo(account_id,abc)" in plan_of(account_history(inputs.account_months(spark, folder), "abc"))
 
 
-def test_top_callers_are_trimmed_before_their_shuffle(spark, folder):
-    assert "row_number(), 3, Partial" in plan_of(traffic.band_breach_top_users(spark, folder))
+def test_top_callers_come_from_stored_counts_and_are_trimmed_before_their_shuffle(spark, folder):
+    plan = plan_of(traffic.band_breach_top_users(spark, folder))
+    assert "row_number(), 3, Partial" in plan and "epoch_sec" not in plan
+
+
+def test_the_log_is_not_sorted_to_find_the_first_and_last_route(spark, folder):
+    before_the_first_shuffle = plan_of(traffic.aggregate_events(spark, folder)).rpartition("Exchange ")[2]
+    assert "HashAggregate" in before_the_first_shuffle and "Sort" not in before_the_first_shuffle
+
+
+def test_bands_are_trimmed_inside_the_jvm(spark, folder):
+    assert "Python" not in plan_of(traffic.trimmed_control_bands(spark, folder))
+
+
+@pytest.mark.parametrize(
+    "query", [traffic.request_control_bands, detection.anomaly_training_matrix, detection.score_recent_traffic]
+)
+def test_a_busy_route_is_not_shuffled_to_look_it_up(spark, folder, configure, query):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert re.findall(r"(\w+)Join \[route#\d+\]", plan_of(query(spark, folder))) == ["BroadcastHash"]
 
 
-def test_large_csv_input_is_split_once_inside_the_jvm_and_never_shuffled(spark, folder, monkeypatch):
-    monkeypatch.setattr("ebbwatch.sources.csv_files.MAX_TASK_BYTES", 10)
+def test_csv_text_is_split_once_inside_the_jvm_and_never_sorted_joined_or_shuffled(spark, folder):
     plan = plan_of(read_csv_folder(spark, inputs.folder_of(spark, folder, "account_files"), SNAPSHOT_CSV).lines)
-    assert [plan.count(step) for step in ("regexp_extract_all", "- Exchange", "Python")] == [1, 0, 0]
+    after_reading = plan.partition("MapInArrow")[0]
+    assert [after_reading.count(step) for step in ("Generate", "Exchange", "Sort", "Join", "Python")] == [2, 0, 0, 0, 0]
+    assert after_reading.count("regexp_extract_all(concat(,, line") == 1
 
 
 @pytest.mark.parametrize(("limit", "join", "kept"), [(10_000, "BroadcastHashJoin", 100), (100, "SortMergeJoin", 500)])
@@ -60,8 +81,9 @@ def test_a_side_is_broadcast_only_if_it_measures_small(spark, limit, join, kept)
     assert prefiltered(spark.range(500), spark.range(100), limit).count() == kept
 
 
-def test_a_small_delivery_narrows_the_tally_before_its_shuffle(spark, tmp_path):
-    tally = Tally(StoredTable(spark, str(tmp_path)), ["bucket"])
+def test_a_delivery_narrows_the_tally_before_it_is_summed(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tally = Tally(TableFolder(spark, str(tmp_path)), ["bucket"])
     added = tally.add(spark.range(5, 8).selectExpr("id AS bucket", "1 AS n"), "first")
     below_the_sum = plan_of(tally.totals(added, [F.sum("n")])).partition("partial_sum")[2]
     assert "LeftSemi" in below_the_sum and "GreaterThanOrEqual(bucket,5)" in below_the_sum

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -43,9 +44,35 @@ def test_a_delivery_is_appended_once(spark, tmp_path):
     assert log.read().count() == 2
 
 
-def test_the_latest_change_of_a_key_wins_before_and_after_folding(spark, table, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_CHANGE_SETS", 3)
-    expected = {}
+def folders_read(rows):
+    return {Path(file).parent for file in rows.inputFiles()}
+
+
+def test_a_growing_table_stays_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(stored, "WRITES_PER_PART", 16)
+    log = StoredTable(spark, str(tmp_path / "a, b"))
+    for number in range(30):
+        log.append(spark.range(number, number + 1, numPartitions=1), f"batch {number}, late")
+    assert rows_of(log.read()) == [(number,) for number in range(30)] and len(folders_read(log.read())) <= 6
+    assert rows_of(log.append(spark.range(9), "batch 3, late")) == [(3,)]
+
+
+def test_only_the_wanted_parts_are_read_and_only_crowded_ones_are_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_FOLDERS", 2)
+    table = StoredTable(spark, str(tmp_path), ["key"], part="ascii(key)")
+    table.replace(frame(spark, a=0, b=0, c=0))
+    for number in (1, 2):
+        table.upsert(frame(spark, a=number), f"step-{number}")
+    wanted = table.read_parts_of(frame(spark, a=0, b=0, z=0))
+    assert rows_of(wanted) == [("a", 2), ("b", 0)] and table.read(parts=[]).collect() == []
+    assert sorted(folder.parent.name for folder in folders_read(wanted)) == ["000000001-full", "000000004-folded"]
+
+
+@pytest.mark.parametrize("part", [None, "ascii(key) % 2"])
+def test_the_latest_change_of_a_key_wins_before_and_after_folding(spark, table, monkeypatch, part):
+    monkeypatch.setattr(stored, "MAX_FOLDERS", 3)
+    table, expected = replace(table, part=part), {}
     steps = [({"a": 1, "b": 1, "c": 1}, ""), ({"a": 2}, "b"), ({"b": 3}, "c"), ({"d": 4}, "a"), ({"a": 5}, "")]
     for number, (changed, removed) in enumerate(steps):
         table.upsert(frame(spark, **changed), f"step-{number}", frame(spark, **dict.fromkeys(removed)))
