@@ -1,6 +1,6 @@
 """Traffic detectors: an isolation forest together with all that is needed to score later traffic alike."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 from ebbwatch.models.isolation_forest import ForestSettings, IsolationForest
 from ebbwatch.operators import anomalies
 from ebbwatch.operators.anomalies import SCORE
-from ebbwatch.operators.event_features import USER_ROUTE_SERIES, USER_SERIES, SeriesSpec, event_features
+from ebbwatch.operators.event_features import (
+    REQUESTS_PER_USER,
+    USER_ROUTE_SERIES,
+    USER_SERIES,
+    SeriesSpec,
+    event_features,
+)
 from ebbwatch.operators.features import feature_projection
+from ebbwatch.operators.joins import lookup_table
 from ebbwatch.operators.quantiles import exact_quantile
 from ebbwatch.schemas import ROUTE
 from ebbwatch.sources.scratch import materialise
@@ -25,16 +32,21 @@ class DetectorSettings:
     contamination: float
     category: str | None = None
 
+    def at_width(self, width: int) -> "DetectorSettings":
+        """The same detector on buckets of ``width`` seconds."""
+        return replace(self, series=replace(self.series, width=width))
+
     def fit_forest(self, rows: DataFrame) -> IsolationForest:
         """Fit the forest on feature rows that are past warm-up. Keys and buckets are not features."""
         features = feature_projection(rows, exclude=self.series.keys).columns
-        return IsolationForest.fit(rows, self.series.keys, features, self.forest, self.category)
+        return IsolationForest.fit(_with_finite_ratio(rows), self.series.keys, features, self.forest, self.category)
 
 
 USER_ROUTE_DETECTOR = DetectorSettings(
     USER_ROUTE_SERIES, ForestSettings(trees=120, feature_share=0.75), contamination=0.003, category=ROUTE
 )
 USER_DETECTOR = DetectorSettings(USER_SERIES, ForestSettings(trees=100), contamination=0.035)
+ROUTE_DETECTOR = replace(USER_DETECTOR, series=replace(USER_SERIES, dimensions=(ROUTE,)))
 DETECTORS = {"user_route": USER_ROUTE_DETECTOR, "user": USER_DETECTOR}
 
 
@@ -71,10 +83,11 @@ class Detector:
 
         With a category, ``known_<category>`` tells whether the detector was fitted with the row's value.
         """
-        scored = _scored(self.series.drop_warmup(features), self.series, self.forest)
+        scored = _scored(_with_finite_ratio(self.series.drop_warmup(features)), self.series, self.forest)
         if self.vocabulary is not None:
             known = f"known_{self.forest.category}"
-            marked = scored.join(self.vocabulary.withColumn(known, F.lit(True)), self.forest.category, "left")
+            vocabulary = lookup_table(self.vocabulary.withColumn(known, F.lit(True)))
+            marked = scored.join(vocabulary, self.forest.category, "left")
             scored = marked.select(*scored.columns, F.isnotnull(known).alias(known))
         return anomalies.apply_cutoff(scored, self.cutoff)
 
@@ -113,7 +126,7 @@ def detect(requests: DataFrame, settings: DetectorSettings) -> Detection:
     """Fit one forest on all series of a log, and flag the strangest of the rows it was fitted on."""
     series, category = settings.series, settings.category
     features = event_features(requests, series)
-    rows = features.model_rows()
+    rows = _with_finite_ratio(features.model_rows())
     forest = settings.fit_forest(rows)
     scored = materialise(_scored(rows, series, forest))
     cutoff = exact_quantile(scored, SCORE, settings.contamination)
@@ -122,5 +135,10 @@ def detect(requests: DataFrame, settings: DetectorSettings) -> Detection:
     return Detection(detector, rows, anomalies.apply_cutoff(scored, cutoff), features.longest)
 
 
+def _with_finite_ratio(rows: DataFrame) -> DataFrame:
+    """A bucket of only anonymous requests has no requests per user, which a forest takes as 0."""
+    return rows.fillna({REQUESTS_PER_USER: 0.0}) if REQUESTS_PER_USER in rows.columns else rows
+
+
 def _scored(rows: DataFrame, series: SeriesSpec, forest: IsolationForest) -> DataFrame:
     return rows.select(*series.keys, *series.measures, forest.score().alias(SCORE))

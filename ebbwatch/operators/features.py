@@ -20,7 +20,9 @@ LAG = "lag"
 DIFFERENCE = "difference"
 MOVING_AVERAGE = "moving_average"
 RECENCY = "recency"
-FAMILIES = (MEASURE, RATIO, LAG, DIFFERENCE, MOVING_AVERAGE, RECENCY)
+INSTRUMENT_MIX = "instrument_mix"
+CATEGORY_RATE = "category_rate"
+FAMILIES = (MEASURE, RATIO, LAG, DIFFERENCE, MOVING_AVERAGE, RECENCY, INSTRUMENT_MIX, CATEGORY_RATE)
 
 
 @dataclass(frozen=True)

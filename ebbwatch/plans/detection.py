@@ -1,15 +1,16 @@
 """Jobs that fit traffic detectors and apply them."""
 
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.models.detector import DETECTORS, Detector, DetectorSettings, detect
 from ebbwatch.operators.anomalies import ANOMALOUS, FLAG, IRREGULATIONS, SCORE
 from ebbwatch.operators.event_features import event_features
-from ebbwatch.operators.events import in_series
-from ebbwatch.operators.joins import prefiltered
+from ebbwatch.operators.events import in_series, time_extent
+from ebbwatch.operators.joins import lookup_table, prefiltered
 from ebbwatch.plans.ingest import load_request_files
 from ebbwatch.schemas import REQUEST_SCHEMA
 from ebbwatch.session import side_by_side, together
@@ -37,27 +38,70 @@ def run_detector(requests: DataFrame, settings: DetectorSettings, output_path: s
     return scores
 
 
-def detect_in_files(spark: SparkSession, folder: str, output_path: str) -> DataFrame:
-    """Load a folder of CSV logs and run both detectors, each into a subfolder of its name.
+def detect_in_files(
+    spark: SparkSession, folder: str, output_path: str, detectors: Mapping[str, DetectorSettings] = DETECTORS
+) -> DataFrame:
+    """Load a folder of CSV logs and run the ``detectors``, each into a subfolder of its name.
 
     Returns and writes ``series_summary``, with one row per detector and scored series.
     """
     requests = load_request_files(spark, folder, output_path)
 
     def run(name: str) -> DataFrame:
-        scores = run_detector(requests, DETECTORS[name], f"{output_path}/{name}")
-        return scores.groupBy(F.lit(name).alias("detector"), *DETECTORS[name].series.dimensions).agg(
+        scores = run_detector(requests, detectors[name], f"{output_path}/{name}")
+        return scores.groupBy(F.lit(name).alias("detector"), *detectors[name].series.dimensions).agg(
             F.count("*").alias("n_scored"),
             F.max("user_size").alias("peak_requests"),
             F.count_if(F.col(FLAG) == ANOMALOUS).alias(IRREGULATIONS),
             F.min(SCORE).alias("min_score"),
         )
 
-    summaries = side_by_side(spark, run, DETECTORS)
+    summaries = side_by_side(spark, run, detectors)
     summary = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), summaries)
     return TableFolder(spark, output_path).write("series_summary", summary)
 
 
+@scratch_scope()
+def compare_detectors(
+    spark: SparkSession, folder: str, trials: Sequence[tuple[str, DetectorSettings]], output_path: str
+) -> DataFrame:
+    """Run named detector settings on a folder of CSV logs, each into the subfolder ``<name>_<width>``.
+
+    Returns and writes ``comparison``: the series, buckets and requests that each one scored and flagged, its
+    ``cutoff``, and as ``shared_requests`` how many of its flagged requests another one flags too.
+    """
+    if len({(name, settings.series.width) for name, settings in trials}) < len(trials):
+        raise ValueError("settings of the same width need different names")
+    requests = load_request_files(spark, folder, output_path)
+    origin, alike = time_extent(requests).first, materialise(requests.groupBy(*REQUEST_SCHEMA.names).count())
+
+    def run(trial: tuple[str, DetectorSettings]) -> tuple[DataFrame, DataFrame]:
+        name, series = trial[0], trial[1].series
+        scores = run_detector(requests, trial[1], f"{output_path}/{name}_{series.width}")
+        label = F.lit(name).alias("detector"), F.lit(series.width).alias("width")
+        is_flagged, one_series = F.col(FLAG) == ANOMALOUS, F.struct(*series.dimensions)
+        summary = scores.agg(
+            *label,
+            F.count_distinct(one_series).alias("n_series"),
+            F.count("*").alias("n_scored"),
+            F.sum("user_size").alias("scored_requests"),
+            F.max("cutoff").alias("cutoff"),
+            F.count_distinct(F.when(is_flagged, one_series)).alias("flagged_series"),
+            F.count_if(is_flagged).alias("n_flagged"),
+            F.sum(F.when(is_flagged, F.col("user_size"))).alias("flagged_requests"),
+        )
+        buckets = lookup_table(scores.where(is_flagged).select(*series.keys))
+        flagged = in_series(alike, series.dimensions, series.width, origin).join(buckets, series.keys)
+        return summary, flagged.select(*label, *alike.columns)
+
+    summaries, flagged = (reduce(DataFrame.union, parts) for parts in zip(*side_by_side(spark, run, trials)))
+    shared = flagged.withColumn("alerts", F.count("*").over(Window.partitionBy(*REQUEST_SCHEMA.names)))
+    overlap = shared.where("alerts > 1").groupBy("detector", "width").agg(F.sum("count").alias("shared_requests"))
+    comparison = summaries.join(overlap, ["detector", "width"], "left")
+    counts = ["scored_requests", "flagged_requests", "shared_requests"]
+    return TableFolder(spark, output_path).write("comparison", comparison.fillna(0, counts))
+
+
 @scratch_scope()
 def fit_forest(requests: DataFrame, settings: DetectorSettings, path: str) -> DataFrame:
     """Fit only a detector's forest, store it with its feature order and bucket origin, and return its nodes."""

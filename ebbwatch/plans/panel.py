@@ -1,5 +1,6 @@
 """Jobs that prepare and explore the account panel."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.columns import with_expressions
 from ebbwatch.models.isolation_forest import ForestSettings, IsolationForest
-from ebbwatch.models.segments import SEGMENT, Segments, with_instrument_mix
+from ebbwatch.models.segments import SEGMENT, Segments
 from ebbwatch.operators import panel_reports, profiles
+from ebbwatch.operators.account_profiles import PROFILE_CATALOG, profile_features, with_instrument_mix
 from ebbwatch.operators.anomalies import SCORE, flag_anomalies
 from ebbwatch.operators.cleaning import drop_empty_rows, type_panel
 from ebbwatch.operators.histories import gapped_accounts
@@ -28,6 +30,7 @@ from ebbwatch.schemas import (
     SNAPSHOT_COLUMNS,
     require_columns,
 )
+from ebbwatch.sources.csv_files import FILE
 from ebbwatch.sources.scratch import materialise, scratch_scope
 from ebbwatch.sources.stored import TableFolder
 
@@ -50,9 +53,14 @@ def build_panel(raw: DataFrame, output_path: str, rule: ChurnRule = ChurnRule())
     return TableFolder(raw.sparkSession, output_path).write(PANEL, prepare_panel(raw, rule))
 
 
-def prepare_files(spark: SparkSession, folder: str, output_path: str, rule: ChurnRule = ChurnRule()) -> Preparation:
-    """Turn a folder of CSV exports into one labelled ``panel``, with ``gap_counts`` and ``label_counts``."""
-    raw = load_snapshot_files(spark, folder, output_path).select(*SNAPSHOT_COLUMNS)
+def prepare_files(
+    spark: SparkSession, folder: str, output_path: str, rule: ChurnRule = ChurnRule(), date_formats: Sequence[str] = ()
+) -> Preparation:
+    """Turn a folder of CSV exports into one labelled ``panel``, with ``gap_counts`` and ``label_counts``.
+
+    Name the ``date_formats`` if any export spells days other than as ``yyyy-MM-dd``; see :func:`load_snapshot_files`.
+    """
+    raw = load_snapshot_files(spark, folder, output_path, date_formats).drop(FILE)
     panel = build_panel(raw, output_path, rule)
     reports = {
         "gap_counts": gapped_accounts(type_panel(raw)).groupBy("reason").agg(F.count("*").alias("n_accounts")),
@@ -70,6 +78,13 @@ def build_panel_features(
     return TableFolder(raw.sparkSession, output_path).write_all(tables)["features"]
 
 
+@scratch_scope()
+def build_profile_features(raw: DataFrame, output_path: str, rule: ChurnRule = ChurnRule()) -> DataFrame:
+    """Write the instrument mix, differences and encoded categories as ``features``, and their ``catalog``."""
+    tables = {"features": profile_features(raw, rule), "catalog": PROFILE_CATALOG.to_frame(raw.sparkSession)}
+    return TableFolder(raw.sparkSession, output_path).write_all(tables)["features"]
+
+
 @scratch_scope()
 def explore_panel(spark: SparkSession, prepared_path: str, output_path: str) -> DataFrame:
     """Explore the panel that :func:`build_panel` wrote, and return the ``overview``.

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch.models.detector import DETECTORS, ROUTE_DETECTOR
 from ebbwatch.plans import detection, ingest, panel, traffic
 from ebbwatch.queries.inputs import folder_of
 from ebbwatch.sources.archives import ARCHIVE
@@ -39,6 +40,14 @@ def detect_anomalies_from_files(spark: SparkSession, data_dir: str) -> DataFrame
     return detection.detect_in_files(spark, folder_of(spark, data_dir, "request_files"), scratch_folder(spark))
 
 
+def compare_detector_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coverage, alerts and overlap of three detectors on the CSV request logs, at 30 and 600 seconds."""
+    detectors = DETECTORS | {"route": ROUTE_DETECTOR}
+    trials = [(name, settings.at_width(width)) for name, settings in detectors.items() for width in (30, 600)]
+    folder = folder_of(spark, data_dir, "request_files")
+    return detection.compare_detectors(spark, folder, trials, scratch_folder(spark))
+
+
 def prepare_panel_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled panel of the CSV snapshot exports."""
     return panel.prepare_files(spark, folder_of(spark, data_dir, "account_files"), scratch_folder(spark)).panel

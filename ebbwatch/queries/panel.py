@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.operators import histories, labels, panel_reports, profiles, repairs, sketches
+from ebbwatch.operators import histories, labels, panel_reports, profiles, repairs, sketches, survival
 from ebbwatch.operators import panel_features as features
+from ebbwatch.operators.account_profiles import PROFILE_CATALOG, SHARES
 from ebbwatch.operators.cleaning import parse_panel, type_panel
-from ebbwatch.operators.features import RECENCY
+from ebbwatch.operators.features import DIFFERENCE, RECENCY, pack_columns
 from ebbwatch.plans import panel as jobs
 from ebbwatch.queries.inputs import account_months, labelled_panel
 from ebbwatch.schemas import ACCOUNT, ACTIVITY_DATES, CATEGORIES, DATE, EQUITY, MEASURES
@@ -160,3 +161,14 @@ def account_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.category_counts(labelled_panel(spark, data_dir, CATEGORIES[-1]), CATEGORIES)
+
+
+def account_profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labelled row's instrument mix, changes since earlier months, and its categories' earlier churn rates."""
+    stored = jobs.build_profile_features(account_months(spark, data_dir), scratch_folder(spark))
+    return pack_columns(stored, {"instrument_mix": SHARES, "differences": PROFILE_CATALOG.names(DIFFERENCE)})
+
+
+def churn_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that an account stays funded, or stays dormant, for more than each number of months."""
+    return survival.survival_table(survival.spells(account_months(spark, data_dir)))

@@ -240,3 +240,41 @@ HOLDINGS_TREND = WITH_PANEL + " UNION ALL ".join(
     FROM panel GROUP BY active_date"""
     for instrument, name in zip(INSTRUMENTS, HOLDINGS, strict=True)
 )
+
+_DIFFERENCES = ", ".join(f"{name} - lag({name}, {step}) OVER history" for name in MEASURES for step in (1, 2, 3))
+_EARLIER_RATES = ", ".join(
+    f"""avg(target) OVER (PARTITION BY {name} ORDER BY active_date
+        RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP) AS {name}_churn_rate"""
+    for name in CATEGORIES
+)
+
+ACCOUNT_PROFILE_FEATURES = f"""{WITH_PANEL},
+    held AS (SELECT *, [{", ".join(f"greatest({name}, 0)" for name in HOLDINGS)}] AS amounts FROM panel),
+    mixed AS (SELECT *, [coalesce(x / nullif(list_sum(amounts), 0), 0) FOR x IN amounts] AS mix FROM held)
+    SELECT account_id, row_no, active_date, target, mix AS instrument_mix,
+        {list(INSTRUMENTS)}[list_position(mix, nullif(list_max(mix), 0))] AS main_instrument,
+        [{_DIFFERENCES}]::DOUBLE[] AS differences, {_EARLIER_RATES}
+    FROM mixed WINDOW history AS (PARTITION BY account_id ORDER BY row_no)"""
+
+CHURN_SURVIVAL = f"""
+    WITH monthly AS (
+        SELECT account_id, {MONTH} AS month, date_trunc('month', ftd_date) = date_trunc('month', active_date) AS fresh,
+            CASE WHEN eom_equity >= 25 THEN 'funded' WHEN eom_equity < 25 THEN 'dormant' END AS state
+        FROM ({typed("account_months")}) WHERE account_id IS NOT NULL AND active_date IS NOT NULL
+        WINDOW same_month AS (PARTITION BY account_id, {MONTH})
+        QUALIFY row_number() OVER (same_month ORDER BY {ROW_ORDER}) = count(*) OVER same_month),
+    runs AS (
+        SELECT account_id, state, min(month) AS opens, max(month) AS closes, first(fresh ORDER BY month) AS fresh
+        FROM (SELECT *, month - row_number() OVER (PARTITION BY account_id, state ORDER BY month) AS run FROM monthly)
+        WHERE state IS NOT NULL GROUP BY account_id, state, run),
+    spells AS (
+        SELECT runs.state, closes - opens + 1 AS length, later.state IS NOT NULL AS ended
+        FROM runs LEFT JOIN monthly earlier ON earlier.account_id = runs.account_id AND earlier.month = opens - 1
+            LEFT JOIN monthly later ON later.account_id = runs.account_id AND later.month = closes + 1
+        WHERE earlier.state IS NOT NULL OR runs.fresh),
+    counts AS (
+        SELECT state, months::INT AS months, count(*) AS at_risk,
+            count(*) FILTER (months = length AND ended) AS n_ended,
+            count(*) FILTER (months = length AND NOT ended) AS n_censored
+        FROM (SELECT *, unnest(range(1, length + 1)) AS months FROM spells) GROUP BY ALL)
+    SELECT *, product(1 - n_ended / at_risk) OVER (PARTITION BY state ORDER BY months) AS survival FROM counts"""

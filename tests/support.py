@@ -49,7 +49,8 @@ def plan_of(frame: DataFrame) -> str:
 def roc_area(scores: Iterable[float], targets: Iterable[int]) -> float:
     """The share of pairs of a positive and a negative that the scores order correctly, ties counting half."""
     scores, targets = np.array(scores), np.array(targets)
-    return (1 + np.sign(scores[targets == 1][:, None] - scores[targets == 0]).mean()) / 2
+    negatives = np.sort(scores[targets == 0])
+    return np.mean([negatives.searchsorted(scores[targets == 1], side) for side in ("left", "right")]) / len(negatives)
 
 
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

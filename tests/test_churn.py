@@ -1,21 +1,23 @@
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from ebbwatch.models.boosting import BoostingSettings
 from ebbwatch.models.churn import EARLY_WARNING, ChurnModel, ChurnSettings, train_churn_model
+from ebbwatch.models.directions import attribution_directions
 from ebbwatch.models.segments import compare_segment_models
 from ebbwatch.models.tuning import cross_validate
 from ebbwatch.operators.labels import prepare_panel
 from ebbwatch.operators.panel_features import panel_features
-from ebbwatch.plans.churn import churn_report, score_accounts
+from ebbwatch.plans.churn import churn_report, retrain_and_promote, score_accounts
 from ebbwatch.plans.panel import segment_accounts
 from ebbwatch.queries import panel
 from ebbwatch.schemas import HOLDINGS
 from ebbwatch.sources.stored import TableFolder
 from tests.builders import history, learnable_panel, snapshot, snapshots_frame
-from tests.support import data_dir, plan_of, roc_area, rows_of
+from tests.support import assert_same_table, data_dir, plan_of, roc_area, rows_of
 
 # The planted rule is simple, so a few large steps learn it.
 BRIEF = ChurnSettings(boosting=BoostingSettings(learning_rate=0.3, max_rounds=12, patience=4))
@@ -90,6 +92,43 @@ def test_each_months_risk_list_is_replaced_separately(spark, raw, report, tmp_pa
     assert latest.probability.is_monotonic_decreasing and (latest.account_id < "account-2").all()
 
 
+@pytest.mark.parametrize("group_rows", [10_000, 5])
+def test_directions_equal_those_worked_out_per_feature(spark, split_groups_above, group_rows):
+    split_groups_above(group_rows)
+    random = np.random.default_rng(0)
+    values = np.append(random.integers(0, 9, 40), [np.nan] * 3)
+    tables = {
+        "up": (values, np.nan_to_num(values) + random.integers(0, 3, 43)),
+        "down": ([1.0, 2.0, 4.0, 8.0], [3.0, 1.0, 2.0, -1.0]),
+        "absent": ([np.nan], [0.5]),
+        "unused": ([1.0, 2.0, 3.0], [0.0] * 3),
+    }
+    tables = {name: pd.DataFrame({"feature_value": x, "attribution": y}) for name, (x, y) in tables.items()}
+    expected = []
+    for rank, ((name, rows), direction) in enumerate(zip(tables.items(), ["raises", "lowers", "none", "none"]), 1):
+        x, y = rows.feature_value, rows.attribution
+        median = x.dropna().median()
+        means = y[x <= median].mean(), y[x > median].mean(), y[x.isna()].mean()
+        counts = x.count(), x.isna().sum(), median, (x > median).sum()
+        expected.append((name, rank, y.abs().mean(), *counts, *means, rows.corr("spearman").iat[0, 1], direction))
+    found = attribution_directions(spark.createDataFrame(pd.concat(tables, names=["feature"]).reset_index("feature")))
+    assert_same_table(found, spark.createDataFrame(pd.DataFrame(expected, columns=found.columns)))
+
+
+def test_a_new_model_replaces_the_saved_one_only_if_it_is_better(spark, raw, tmp_path):
+    current, feeble = str(tmp_path / "model"), replace(BRIEF, boosting=BoostingSettings(max_rounds=1))
+    old = train_churn_model(raw.where("active_date < '2021-12'"), feeble).model
+    old.save(spark, current)
+    for settings, promoted in ((BRIEF, True), (feeble, False)):
+        holdout = retrain_and_promote(raw, current, str(tmp_path), settings).toPandas()
+        assert set(holdout.promoted) == {promoted} and holdout.active_date.min() > pd.Timestamp(old.cuts.test_end)
+        for age in ("old", "new"):
+            chances = np.where(holdout.target == 1, holdout[f"{age}_probability"], 1 - holdout[f"{age}_probability"])
+            assert holdout[f"{age}_log_loss"].to_numpy() == pytest.approx(-np.log(chances).mean())
+        assert len(ChurnModel.load(spark, current).ensemble.trees) > 1
+        assert rows_of(TableFolder(spark, str(tmp_path)).read("decision"), "promoted") == [(promoted,)]
+
+
 def test_an_empty_split_is_named(spark):
     with pytest.raises(ValueError, match="empty test split"):
         train_churn_model(snapshots_frame(spark, history("a", [50, 60, 70])))

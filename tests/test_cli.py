@@ -1,4 +1,5 @@
 import os
+import re
 import subprocess
 import sys
 from pathlib import Path
@@ -7,8 +8,18 @@ import pytest
 
 import ebbwatch
 from ebbwatch.cli import main
+from ebbwatch.models.churn import ChurnModel
 from ebbwatch.sources.stored import TableFolder
-from tests.builders import history, requests_frame, snapshot, snapshot_csv, snapshots_frame, updates_frame, zipped
+from tests.builders import (
+    history,
+    learnable_panel,
+    requests_frame,
+    snapshot,
+    snapshot_csv,
+    snapshots_frame,
+    updates_frame,
+    zipped,
+)
 from tests.support import rows_of
 
 
@@ -30,7 +41,9 @@ def test_new_traffic_is_featured_scored_and_watched(spark, tmp_path):
     main(["build-features", new, out, "--dimensions", "user_id,route", "--depth", "2"])
     main(["score-traffic", old, new, f"{out}/user/detector", out])
     main(["watch-routes", old, new, out])
+    main(["compare-detectors", logs, out, "--dimensions", "route", "--widths", "1200", "--trees", "3"])
     output = TableFolder(spark, out)
+    assert set(rows_of(output.read("route_1200/detector/forest"), "tree_id")) == {(0,), (1,), (2,)}
     assert rows_of(output.read("features"), "user_id", "user_size", "user_size_lag_2") == [("u", 99, None)]
     assert rows_of(output.read("scores"), "user_id", "user_size") == [("u", 99)]
     assert rows_of(output.read("alerts"), "n_requests", "reason") == [(99, "requests")]
@@ -45,6 +58,17 @@ def test_a_delivery_changes_its_labels_once(spark, tmp_path):
     assert rows_of(TableFolder(spark, out).read("label_changes"), "new_target", "change") == [(1, "flipped")]
 
 
+def test_boosting_settings_shares_and_date_formats_reach_the_model(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    dotted = re.sub(r"(\d{4})-(\d\d)-(\d\d)", r"\3.\2.\1", snapshot_csv(learnable_panel(accounts=60)))
+    (tmp_path / "in" / "a.csv").write_text(dotted)
+    options = "--families measure --max-depth 2 --max-rounds 2 --no-pipelined --train-share 0.5 --test-share 0.3"
+    main(["churn-report", str(tmp_path / "in"), str(tmp_path), "--date-formats", "dd.MM.yyyy", *options.split()])
+    model = ChurnModel.load(spark, str(tmp_path / "model"))
+    assert {tree.depth for tree in model.ensemble.trees} == {2} and len(model.ensemble.trees) <= 2
+    assert model.cuts.train_end.startswith("2021-05")
+
+
 def test_an_unknown_command_lists_the_known_ones(capsys):
     with pytest.raises(SystemExit):
         main(["predict"])

@@ -3,8 +3,8 @@ import math
 import numpy as np
 import pytest
 
-from ebbwatch.models.detector import USER_ROUTE_DETECTOR, Detector
-from ebbwatch.plans.detection import run_detector, score_new_traffic
+from ebbwatch.models.detector import ROUTE_DETECTOR, USER_DETECTOR, USER_ROUTE_DETECTOR, Detector
+from ebbwatch.plans.detection import compare_detectors, run_detector, score_new_traffic
 from ebbwatch.queries import detection, files, panel, updates
 from ebbwatch.sources.stored import TableFolder
 from tests.builders import requests_frame
@@ -155,3 +155,24 @@ def test_forests_cope_with_awkward_and_empty_tables(spark, query, awkward_dir, e
     awkward, empty = query(spark, awkward_dir), query(spark, empty_dir)
     assert awkward.collect() and not empty.collect()
     assert awkward.dtypes == empty.dtypes
+
+
+def test_the_comparison_of_detectors_follows_from_their_written_scores(spark, tmp_path):
+    callers = [("a", "/x"), ("bb", "/x"), ("bb", "/yy"), (None, "/anonymous")]
+    log = [row for user, route in callers for row in steady_traffic(user, route, range(60))]
+    requests = requests_frame(spark, log + [(1000 + 600 * 59, "a", "/x")] * 200)
+    requests.toDF("Timestamp", "User", "Route").write.csv(str(tmp_path / "logs"), header=True)
+    trials = [("user", USER_DETECTOR), ("route", ROUTE_DETECTOR), ("route", ROUTE_DETECTOR.at_width(86_400))]
+    found = compare_detectors(spark, str(tmp_path / "logs"), trials, str(tmp_path))
+
+    rows = requests.toPandas().assign(**{BUCKET: lambda table: table.epoch_sec + 300}).reset_index()
+    expected, flagged_requests = [], []
+    for name, key in (("route", "route"), ("user", "user_id")):
+        scores = TableFolder(spark, f"{tmp_path}/{name}_600").read("scores").toPandas()
+        flagged = scores[scores.flag == -1]
+        flagged_requests.append(set(rows.merge(flagged, on=[key, BUCKET])["index"]))
+        scored, alerts = ((part[key].nunique(), len(part), part.user_size.sum()) for part in (scores, flagged))
+        expected.append((name, 600, *scored, pytest.approx(scores.score.quantile(0.035)), *alerts))
+    shared = len(set.intersection(*flagged_requests))
+    unscored = ("route", 86_400, 0, 0, 0, None, 0, 0, 0, 0)
+    assert shared > 200 and rows_of(found) == [(*expected[0], shared), unscored, (*expected[1], shared)]

@@ -38,6 +38,7 @@ DEPEND_ON_ORDER = [
     panel.churn_labels_by_horizon,
     panel.panel_features,
     panel.scoring_features,
+    panel.account_profile_features,
     evaluation.split_cutoffs,
     evaluation.roc_curve,
     evaluation.metrics_by_segment,
