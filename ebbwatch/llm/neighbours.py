@@ -75,7 +75,8 @@ class VectorSearch:
 
     def recall(self, queries: DataFrame) -> float:
         """The share of the queries' true neighbours that :meth:`nearest` finds; 1 if there are none."""
-        pairs = self.exact(queries).join(self.nearest(queries).withColumn("hit", F.lit(1)), ["query_id", "vec_id"], "left")
+        found = self.nearest(queries).withColumn("hit", F.lit(1))
+        pairs = self.exact(queries).join(found, ["query_id", "vec_id"], "left")
         return pairs.agg(F.coalesce(F.try_divide(F.count("hit"), F.count("*")), F.lit(1.0))).first()[0]
 
     def tune(self) -> HashFamily:

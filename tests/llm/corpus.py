@@ -15,8 +15,8 @@ ODD_TEXTS = [None, "", " \t\r\n", "x", "ÉCOLE école\x0bÜber\xa0all\x00end", "
 
 def prose(seed: int, words: int) -> str:
     """Random words. Texts from different seeds share no run of them."""
-    chance = random.Random(seed)
-    return " ".join("".join(chance.choices(string.ascii_lowercase + "é", k=chance.randint(2, 11))) for _ in range(words))
+    chance, letters = random.Random(seed), string.ascii_lowercase + "é"
+    return " ".join("".join(chance.choices(letters, k=chance.randint(2, 11))) for _ in range(words))
 
 
 def edited(text: str, seed: int, edits: int) -> str:

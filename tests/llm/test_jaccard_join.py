@@ -70,7 +70,7 @@ def test_the_tree_returns_just_the_pairs_that_the_count_bound_allows():
 @pytest.mark.parametrize("limits", [{}, {"range_postings": 10, "fanout": 8}])
 def test_shared_keys_are_counted_exactly_when_one_is_hot(spark, limits):
     chance = random.Random(1)
-    rows = [(0 if place % 3 == 0 else chance.randrange(2000), chance.randrange(-50, 900), place) for place in range(3000)]
+    rows = [(chance.randrange(2000) if place % 3 else 0, chance.randrange(-50, 900), place) for place in range(3000)]
     holders = defaultdict(list)
     for key, owner, _ in rows:
         holders[key].append(owner)

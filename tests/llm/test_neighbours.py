@@ -14,8 +14,8 @@ SCHEMA = "vec_id long, embedding array<float>"
 
 def clustered(count, dimensions=24):
     random = np.random.default_rng(0)
-    centres = random.normal(0, 1, (count // 30, dimensions))
-    return (centres[random.integers(len(centres), size=count)] + random.normal(0, 0.2, (count, dimensions))).astype("f4")
+    centres = random.normal(0, 1, (count // 30, dimensions))[random.integers(count // 30, size=count)]
+    return (centres + random.normal(0, 0.2, (count, dimensions))).astype("f4")
 
 
 def true_neighbours(vectors, query):

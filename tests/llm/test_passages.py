@@ -27,10 +27,10 @@ def test_paragraph_clusters_equal_brute_force(spark):
     family = [edited(prose(1, 150), seed, seed % 4) for seed in range(40)]
     pairs = [edited(prose(10 + n // 2, 100), n, n % 2 * (1 if n < 20 else 8)) for n in range(40)]
     paragraphs = dict(enumerate([*family, *pairs, prose(2, 49), prose(2, 49)]))
-    docs = documents(spark, {n: f"{prose(100 + n, 3)}\n{text}\n\n{prose(200 + n, 60)}" for n, text in paragraphs.items()})
+    texts = {n: f"{prose(100 + n, 3)}\n{text}\n\n{prose(200 + n, 60)}" for n, text in paragraphs.items()}
     links = similar_pairs({n: shingle_set(text) for n, text in paragraphs.items() if len(text.split()) >= 50})
     least = least_reachable({n for link in links for n in link}, links)
-    found = paragraph_clusters(docs, PassageRules(slice_texts=4))
+    found = paragraph_clusters(documents(spark, texts), PassageRules(slice_texts=4))
     expected = [(n, 3, 3 + len(paragraphs[n].split()), kept) for n, kept in sorted(least.items())]
     assert rows_of(found, "doc_id", "start", "stop", "kept_in") == expected
 

@@ -30,7 +30,8 @@ def test_the_main_text_of_generated_pages_is_their_article(spark):
     sql = r"""
         SELECT count(*), count_if(text != wanted OR n_chars != length(wanted))
         FROM found JOIN (
-            SELECT page_id, regexp_replace(regexp_extract(html, '(?s)<article>(.*)</article>', 1), '\s+', ' ', 'g') AS raw,
+            SELECT page_id,
+                   regexp_replace(regexp_extract(html, '(?s)<article>(.*)</article>', 1), '\s+', ' ', 'g') AS raw,
                    trim(regexp_replace(raw, '( ?<[^>]*> ?)+', chr(10), 'g'), chr(10)) AS lines,
                    replace(replace(lines, '&quot;', '"'), '&amp;', '&') AS wanted
             FROM pages
@@ -41,7 +42,8 @@ def test_the_main_text_of_generated_pages_is_their_article(spark):
 def test_nine_in_ten_true_neighbours_are_found(spark):
     sql = """
         SELECT count(score) / count(*), max(abs(score - distance)) FROM (
-            SELECT q.vec_id AS query_id, c.vec_id, list_distance(q.embedding::DOUBLE[], c.embedding::DOUBLE[]) AS distance
+            SELECT q.vec_id AS query_id, c.vec_id,
+                   list_distance(q.embedding::DOUBLE[], c.embedding::DOUBLE[]) AS distance
             FROM embeddings q JOIN embeddings c ON q.vec_id % 100 = 0 AND q.vec_id != c.vec_id
             QUALIFY row_number() OVER (PARTITION BY q.vec_id ORDER BY distance, c.vec_id) <= 10
         ) LEFT JOIN found USING (query_id, vec_id)"""
