@@ -40,7 +40,7 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
         assert docs.count() == len(expected) + (name == "toxicity")
         assert (ADDRESS in found[PRIVATE]) == (name != "pii")
     rates = dict(rows_of(mixing(spark, docs, str(tmp_path)), "source", "rate"))
-    assert 0 < rates[None] < 0.5 < rates["web"] <= 1
+    assert 0 < rates["web"] < 0.5 < rates[None] <= 1
 
 
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
