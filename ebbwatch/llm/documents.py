@@ -1,12 +1,21 @@
 """Steps that several operators take on a table of documents, which has the columns ``doc_id`` and ``text``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.operators.joins import lookup_table
 
 # Tasks here share an executor's memory with Python workers and long texts, so broadcasts are kept small.
 BROADCAST_BYTES = 32 * 2**20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts handed to Python a few megabytes at a time, unless the session has its own setting.
+
+    Spark's default of 64 MB is held several times over, outside the heap and in the worker, for each core.
+    """
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(BATCH_BYTES)))
 
 
 def held_out(folds: int, fold: int) -> Column:

@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 
 from ebbwatch.llm.collisions import Batches, postings, shared_keys
 from ebbwatch.llm.count_tree import CountTree, count_vectors
-from ebbwatch.llm.documents import BROADCAST_BYTES, identified_texts, spare_name, with_fields, with_lookup
+from ebbwatch.llm.documents import (
+    BROADCAST_BYTES,
+    identified_texts,
+    spare_name,
+    use_small_batches,
+    with_fields,
+    with_lookup,
+)
 from ebbwatch.llm.shingle_sets import ShingleSets, Similarity
 from ebbwatch.llm.tiles import SLICE_TEXTS, BlockJoin
 from ebbwatch.llm.words import blocks, text_udf
@@ -43,6 +50,7 @@ class JaccardJoin:
         token_groups: int = TOKEN_GROUPS,
         slice_texts: int = SLICE_TEXTS,
     ):
+        use_small_batches(docs.sparkSession)
         self._docs, self._similarity = docs, similarity
         self._sets = materialise(_described(docs, similarity.width))
         filled = self._sets.where("doc_id IS NOT NULL AND n_shingles > 0")
@@ -93,7 +101,7 @@ class JaccardJoin:
         return self._join.groups(copies.selectExpr("doc_id AS a", "item AS b"))
 
     def _members(self) -> DataFrame:
-        """Deal the representatives into blocks. A shingle's reach is how many of a document's are at least as common."""
+        """Deal representatives into blocks. A shingle's reach is how many of a document's are at least as common."""
         width = self._similarity.width
 
         def post(batches: Batches) -> Iterator[np.ndarray]:
