@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,8 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ebbwatch-"))
+    own = Path(tempfile.gettempdir(), f"ebbwatch-{uuid.uuid4().hex}")
+    context.setCheckpointDir(TemporaryFolder(spark, own.as_uri()).uri())
     return context.getCheckpointDir()
 
 

@@ -2,6 +2,7 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from ebbwatch.models.boosting import BoostingSettings
@@ -111,8 +112,9 @@ def test_directions_equal_those_worked_out_per_feature(spark, split_groups_above
         means = y[x <= median].mean(), y[x > median].mean(), y[x.isna()].mean()
         counts = x.count(), x.isna().sum(), median, (x > median).sum()
         expected.append((name, rank, y.abs().mean(), *counts, *means, rows.corr("spearman").iat[0, 1], direction))
-    found = attribution_directions(spark.createDataFrame(pd.concat(tables, names=["feature"]).reset_index("feature")))
-    assert_same_table(found, spark.createDataFrame(pd.DataFrame(expected, columns=found.columns)))
+    attributions = pd.concat(tables, names=["feature", "row"]).reset_index()
+    found = attribution_directions(spark.createDataFrame(pa.table(attributions)))
+    assert_same_table(found, pa.table(pd.DataFrame(expected, columns=found.columns)))
 
 
 def test_a_new_model_replaces_the_saved_one_only_if_it_is_better(spark, raw, tmp_path):

@@ -14,7 +14,7 @@ BUCKET = "interval_window_600_sec"
 
 
 def steady_traffic(user, route, steps):
-    counts = np.random.default_rng(len(user + route)).integers(1, 4, len(steps))
+    counts = np.random.default_rng(len((user or "") + route)).integers(1, 4, len(steps))
     return [(1000 + 600 * step, user, route) for step, count in zip(steps, counts) for _ in range(count)]
 
 
