@@ -93,7 +93,8 @@ def _eligible(lines: list[Line], blocks: list[Block]) -> np.ndarray:
 
     def wraps_the_page(block: Block) -> bool:
         holds_most = 2 * (chars[block.stop] - chars[block.first]) > chars[-1]
-        return block.tag in CONTAINERS and holds_most and titles[block.stop] > titles[block.first]
+        is_large = block.tag == "article" or block.tag in CONTAINERS and holds_most
+        return is_large and titles[block.stop] > titles[block.first]
 
     def heads_an_article(block: Block) -> bool:
         return block.parent.tag == "article" and (block.tag == "header" or "header" in block.classes)
@@ -110,11 +111,12 @@ def _eligible(lines: list[Line], blocks: list[Block]) -> np.ndarray:
 
 def _content_region(lines: list[Line], blocks: list[Block], eligible: np.ndarray, dense: np.ndarray) -> np.ndarray:
     """The eligible lines of the container with the most dense text, of its article or twins, and their title."""
-    container, article = {blocks[0]: blocks[0]}, {blocks[0]: None}
+    container, article, nesting = {blocks[0]: blocks[0]}, {blocks[0]: None}, {blocks[0]: 0}
     for block in blocks[1:]:
         holds_lines = block.tag == "article" or block.tag in CONTAINERS and block.stop - block.first > 1
         container[block] = block if holds_lines else container[block.parent]
         article[block] = block if block.tag == "article" else article[block.parent]
+        nesting[block] = nesting[block.parent] + (block.tag == "div")
     votes: Counter[Block] = Counter()
     for line in (lines[number] for number in np.flatnonzero(dense)):
         votes[container[line.block]] += line.prose * (_MARKUP_BONUS if article[line.block] else 1)
@@ -132,6 +134,9 @@ def _content_region(lines: list[Line], blocks: list[Block], eligible: np.ndarray
         region = np.array([article[line.block] is article[best] for line in lines])
     else:
         region = _inside((block for block in blocks if _are_twins(block, best)), len(lines))
+    # Boxes within boxes after the container's own last line are a thread of comments or a row of teasers.
+    after = 1 + max(number for number, line in enumerate(lines) if container[line.block] is best)
+    region[after:] &= np.array([nesting[line.block] < nesting[best] + 2 for line in lines[after:]], bool)
     if not (region & is_title).any():
         above = slice(max(region.argmax() - _TITLE_REACH, 0), region.argmax())
         region[above] = is_title[above]

@@ -21,6 +21,8 @@ LAYOUTS = {
     "meaningless classes": f"""<div class="k1">{LINKS}</div><div class="k2">{prose(4, 25)}</div><div class="k3">
         <div class="k4"><h1>A title</h1>{BODY}<div class="k9">Sponsored</div>{LINKS}</div>
         <div class="k5">{LINKS}<p>{prose(7, 30)}</p></div></div><div class="k6">{COMMENTS}</div>""",
+    "comments in the same box": f"<div>{LINKS}</div><div><h1>A title</h1>{BODY}<div>{COMMENTS}</div></div>",
+    "a misleading class": f'<article class="tag-social"><h1>A title</h1>{BODY}</article><div>{COMMENTS}</div>',
     "table layout": f"<table><tr><td>{LINKS}<td><h1>A title</h1>{BODY}<tr><td>{prose(8, 12)}</table>",
     "title above the text": f'<div>{LINKS}</div><h1>A title</h1><div class="k">{BODY}</div><div>{prose(8, 9)}</div>',
     "split by an advert": f"""<div>{LINKS}</div><div><div class="k"><h1>A title</h1><p>{BLOCKS[1]}<p>Short.</div>
