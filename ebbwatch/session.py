@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Short Python tasks otherwise spend most of their time waiting on a loopback connection.
+    "spark.python.unix.domain.socket.enabled": "true",
     # A file stream otherwise starts one listing task for every file of a batch.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     "spark.ui.enabled": "false",
