@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.documents import with_fields
+from ebbwatch.llm.documents import use_small_batches, with_fields
 from ebbwatch.llm.log_bilinear import LogBilinear, Optimiser, contexts_of
 from ebbwatch.llm.runs import bounds_of, run_sums
 from ebbwatch.llm.words import Words, blocks, text_udf
@@ -30,7 +30,8 @@ _END = b""
 _END_SYMBOL = 0
 _PREFIX_BYTES = 3
 _LONGEST_BROADCAST_TOKEN = 64
-_BLOCK_BYTES = 4 * 2**20
+_BLOCK_BYTES = 2 * 2**20
+_COUNTS = pa.schema({"token": pa.binary(), "count": pa.int64()})
 # Parameter changes are summed as whole multiples of this, so that the order of summing doesn't matter.
 _QUANTUM = 2.0**-40
 
@@ -93,6 +94,7 @@ class LanguageModel:
     @classmethod
     def fit(cls, docs: DataFrame, settings: ModelSettings = ModelSettings()) -> "LanguageModel":
         """Count and train on the whole ``text`` of every row. Without rows, the model is uniform over its symbols."""
+        use_small_batches(docs.sparkSession)
         docs = docs.select("doc_id", F.col("text").cast("string"))
         partial = docs.select("text").mapInArrow(_token_counts, "token binary, count long")
         counts = materialise(partial.groupBy("token").agg(F.sum("count").alias("count")))
@@ -129,7 +131,7 @@ class LanguageModel:
 
     def _scorer(self, spark: SparkSession, text: Column) -> Column:
         """All that a text's scores need but the counts of its ``rare`` tokens."""
-        frequent = _commonest(self.counts, self.settings.broadcast_tokens)
+        frequent = _frequent(self.counts, self.settings.broadcast_tokens)
         shared: Broadcast = spark.sparkContext.broadcast((frequent, _log_normalisers(spark, self.network)))
         alphabet, network = self.alphabet, self.network
         fields = "n_tokens: long, known: long, logs: double, symbol_logs: double, rare: array<binary>"
@@ -163,16 +165,26 @@ class LanguageModel:
 
 
 def _token_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, 2 * _BLOCK_BYTES):
+    for block in blocks(batches, _BLOCK_BYTES):
         tokens = _Tokens(block["text"])
         yield pa.record_batch({"token": tokens.distinct, "count": np.bincount(tokens.numbers)})
 
 
+def _frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """The short tokens above a count that at most ``limit`` exceed. Unlike a top list, it needs no merging task."""
+    level = F.floor(4 * F.log2("count"))
+    short, least, taken = counts.where(F.length("token") <= _LONGEST_BROADCAST_TOKEN), math.inf, 0
+    for candidate, tokens in sorted(short.groupBy(level).count().collect(), reverse=True):
+        if (taken := taken + tokens) <= limit:
+            least = candidate
+    return short.where(level >= least).toArrow().cast(_COUNTS)
+
+
 def _commonest(counts: DataFrame, limit: int) -> pa.Table:
     """Up to ``limit`` of the short tokens with their counts: the end first, then the most frequent."""
     short = counts.where(F.length("token") <= _LONGEST_BROADCAST_TOKEN)
     found = short.orderBy(F.length("token") > 0, F.desc("count"), "token").limit(limit).toArrow()
-    return found.cast(pa.schema({"token": pa.binary(), "count": pa.int64()}))
+    return found.cast(_COUNTS)
 
 
 def _alphabet(counts: DataFrame, total_mass: int, settings: ModelSettings) -> _Alphabet:

@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.collisions import Batches, postings, shared_keys
-from ebbwatch.llm.documents import BROADCAST_BYTES, identified_texts, with_fields, with_lookup, with_text
+from ebbwatch.llm.documents import (
+    BROADCAST_BYTES,
+    identified_texts,
+    use_small_batches,
+    with_fields,
+    with_lookup,
+    with_text,
+)
 from ebbwatch.llm.minhash import Banding
 from ebbwatch.llm.runs import run_sums
 from ebbwatch.llm.shingle_sets import ShingleSets, Similarity
@@ -79,6 +86,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
         columns = [without_spans(texts, words, spans), words.counts, removed, spans]
         return pa.StructArray.from_arrays(columns, ["text", "n_words", "n_removed", "spans"])
 
+    use_small_batches(docs.sparkSession)
     paragraphs, stretches = together(
         docs.sparkSession, lambda: paragraph_clusters(docs, rules), lambda: repeated_stretches(docs, rules)
     )

@@ -5,7 +5,9 @@ After Joulin et al., "Bag of Tricks for Efficient Text Classification", with the
 misspelling, still has the vectors of the n-grams that it shares with known ones.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,8 @@ SUBWORD_LENGTHS = range(3, 7)
 # Means are taken per thousand subwords, which puts useful embeddings near unit length.
 _MEAN_SCALE = 1000.0
 _HASH_BASE = 0x100000001B3
+# The share of each label that is assumed before any example is seen.
+_PRIOR = (0.9, 0.1)
 
 
 class SubwordBags:
@@ -58,7 +62,7 @@ class Bags:
 
     def means(self, values: np.ndarray) -> np.ndarray:
         """Each text's weighted sum of a vector per row."""
-        return np.column_stack([run_sums(column[self.rows] * self.weights, self.bounds) for column in values.T])
+        return np.column_stack([run_sums(column.take(self.rows) * self.weights, self.bounds) for column in values.T])
 
     def spread(self, values: np.ndarray, size: int) -> np.ndarray:
         """The transpose of :meth:`means`: each row's weighted sum of a vector per text."""
@@ -66,6 +70,14 @@ class Bags:
         return np.column_stack([np.bincount(self.rows, part, size) for part in parts])
 
 
+class Examples(NamedTuple):
+    """A block of training texts with their labels, 0 or 1, and their weights."""
+
+    bags: Bags
+    labels: np.ndarray
+    weights: np.ndarray
+
+
 @dataclass(frozen=True)
 class Training:
     """Full-batch Adam on the cross-entropy. ``sparsity`` pulls every embedding's length towards zero."""
@@ -87,24 +99,26 @@ class SubwordClassifier:
     bias: np.ndarray
 
     @classmethod
-    def fit(
-        cls, buckets: np.ndarray, bags: Bags, labels: np.ndarray, weights: np.ndarray, training: Training
-    ) -> "SubwordClassifier":
-        """Train embeddings and softmax together. ``bags`` number their subwords by position in ``buckets``."""
-        random = np.random.default_rng(training.seed)
-        targets, weights = np.eye(2)[labels], (weights / max(weights.sum(), 1e-300))[:, None]
+    def fit(cls, buckets: np.ndarray, blocks: Sequence[Examples], training: Training) -> "SubwordClassifier":
+        """Train embeddings and softmax together. The examples number their subwords by position in ``buckets``."""
+        random, count = np.random.default_rng(training.seed), sum(len(block.labels) for block in blocks)
+        by_label = sum((np.bincount(block.labels, block.weights, 2) for block in blocks), np.zeros(2))
+        total = by_label.sum() or 1.0
         model = cls(
             buckets,
             random.normal(0, 1e-3, (len(buckets), training.dimensions)),
             random.normal(0, training.dimensions**-0.5, (training.dimensions, 2)),
-            np.log(len(labels) * (weights * targets).sum(axis=0) + [0.9, 0.1]),
+            np.log(count * by_label / total + _PRIOR),
         )
-        penalty = training.sparsity / np.sqrt(max(len(labels), 1))
+        penalty = training.sparsity / np.sqrt(max(count, 1))
         steppers = [_Adam(values, training.rate) for values in (model.embeddings, model.output, model.bias)]
         for _ in range(training.steps):
-            errors = weights * (model._softmax(bags) - targets)
-            pull = bags.spread(errors, len(buckets))
-            gradients = pull @ model.output.T, model.embeddings.T @ pull + penalty * model.output, errors.sum(axis=0)
+            pull, bias_pull, logits = np.zeros((len(buckets), 2)), np.zeros(2), model.embeddings @ model.output
+            for bags, labels, weights in blocks:
+                errors = weights[:, None] / total * (_softmax(bags.means(logits) + model.bias) - np.eye(2)[labels])
+                pull += bags.spread(errors, len(buckets))
+                bias_pull += errors.sum(axis=0)
+            gradients = pull @ model.output.T, model.embeddings.T @ pull + penalty * model.output, bias_pull
             step_sizes, *_ = [stepper.step(gradient) for stepper, gradient in zip(steppers, gradients)]
             lengths = np.linalg.norm(model.embeddings, axis=1, keepdims=True)
             model.embeddings[:] *= np.maximum(1 - penalty * step_sizes / np.maximum(lengths, 1e-12), 0)
@@ -112,14 +126,9 @@ class SubwordClassifier:
         return cls(buckets[used], model.embeddings[used], model.output, model.bias)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """The probability of label 1 for each text."""
-        return self._softmax(SubwordBags(texts).shares(row_numbers(self.buckets)))[:, 1]
-
-    def _softmax(self, bags: Bags) -> np.ndarray:
-        """Averaging commutes with the output layer, so that is applied first, to far fewer vectors."""
-        logits = bags.means(self.embeddings @ self.output) + self.bias
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+        """The probability of label 1 for each text. Averaging commutes with the output layer, which comes first."""
+        bags = SubwordBags(texts).shares(row_numbers(self.buckets))
+        return _softmax(bags.means(self.embeddings @ self.output) + self.bias)[:, 1]
 
 
 def row_numbers(buckets: np.ndarray) -> np.ndarray:
@@ -144,6 +153,11 @@ class _Adam:
         return sizes
 
 
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
 def _subwords(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The word's number and the bucket for every n-gram. The spaces around a word mark its ends."""
     line = b" ".join([b"", *words, b""]).decode(errors="replace").lower()

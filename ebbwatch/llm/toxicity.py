@@ -5,18 +5,28 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.documents import identified_texts, spare_name
 from ebbwatch.llm.runs import bounds_of
-from ebbwatch.llm.subword_classifier import BUCKETS, Bags, SubwordBags, SubwordClassifier, Training, row_numbers
+from ebbwatch.llm.subword_classifier import (
+    BUCKETS,
+    Bags,
+    Examples,
+    SubwordBags,
+    SubwordClassifier,
+    Training,
+    row_numbers,
+)
 from ebbwatch.llm.words import blocks, text_udf
 from ebbwatch.sources.scratch import materialise
 
 THRESHOLD = 0.3
 
+# Training works through the sample in blocks of so many texts, which keeps its temporary arrays small.
+_BLOCK_EXAMPLES = 128
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
@@ -52,10 +62,8 @@ def fit_toxicity(
         lists = [pa.ListArray.from_arrays(bags.bounds.astype(np.int32), column) for column in columns]
         return pa.StructArray.from_arrays(lists, ["rows", "weights"])
 
-    table = sample.select("doc_id", "toxic", "weight", bag_of("text").alias("bag")).toArrow().sort_by("doc_id").flatten()
-    rows, weights = (pc.list_flatten(table[name]).to_numpy() for name in ("bag.rows", "bag.weights"))
-    bags = Bags(bounds_of(pc.list_value_length(table["bag.rows"]).to_numpy()), rows.astype(np.intp), weights)
-    return SubwordClassifier.fit(buckets, bags, table["toxic"].to_numpy(), table["weight"].to_numpy(), settings.training)
+    table = sample.select("doc_id", "toxic", "weight", bag_of("text").alias("bag")).toArrow().sort_by("doc_id")
+    return SubwordClassifier.fit(buckets, list(map(_examples, table.to_batches(_BLOCK_EXAMPLES))), settings.training)
 
 
 def score_toxicity(docs: DataFrame, classifier: SubwordClassifier, threshold: float = THRESHOLD) -> DataFrame:
@@ -81,6 +89,12 @@ def _probability(classifier: SubwordClassifier) -> Column:
     return toxicity(F.col("text").cast("string"))
 
 
+def _examples(batch: pa.RecordBatch) -> Examples:
+    rows, weights = batch["bag"].flatten()
+    bags = Bags(bounds_of(rows.value_lengths().to_numpy()), rows.flatten().to_numpy(), weights.flatten().to_numpy())
+    return Examples(bags, batch["toxic"].to_numpy(), batch["weight"].to_numpy())
+
+
 def _sample(texts: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     sizes = texts.groupBy("doc_id").agg(F.coalesce(F.max(F.octet_length("text")), F.lit(0)).alias("size"))
@@ -119,5 +133,6 @@ def _telling_subwords(sample: DataFrame, settings: ToxicitySettings) -> np.ndarr
     clean, toxic = F.sum("clean"), F.sum("toxic")
     evidence = 2 * (spread(all_clean, all_toxic) - spread(clean, toxic) - spread(all_clean - clean, all_toxic - toxic))
     counted = sample.select("text", "toxic").mapInArrow(count_holders, "bucket long, clean int, toxic int")
-    ranked = counted.groupBy("bucket").agg(evidence.alias("evidence")).where(F.col("evidence") > settings.least_evidence)
-    return ranked.orderBy(F.desc("evidence"), "bucket").limit(settings.subwords).toArrow()["bucket"].to_numpy()
+    tested = counted.groupBy("bucket").agg(evidence.alias("evidence"))
+    telling = tested.where(F.col("evidence") > settings.least_evidence).orderBy(F.desc("evidence"), "bucket")
+    return telling.limit(settings.subwords).toArrow()["bucket"].to_numpy()
