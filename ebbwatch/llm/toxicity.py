@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.documents import identified_texts, spare_name
+from ebbwatch.llm.documents import identified_texts, spare_name, use_small_batches
 from ebbwatch.llm.runs import bounds_of
 from ebbwatch.llm.subword_classifier import (
     BUCKETS,
@@ -52,6 +52,7 @@ def fit_toxicity(
     Null ids and labels are ignored. A repeated id counts once, as toxic if any of its labels says so. Without both
     labels there is nothing to tell apart, and every text gets the same score: 0.1 if there are no labels at all.
     """
+    use_small_batches(docs.sparkSession)
     sample = _sample(identified_texts(docs), labels, settings)
     buckets = _telling_subwords(sample, settings)
 
@@ -62,8 +63,9 @@ def fit_toxicity(
         lists = [pa.ListArray.from_arrays(bags.bounds.astype(np.int32), column) for column in columns]
         return pa.StructArray.from_arrays(lists, ["rows", "weights"])
 
-    table = sample.select("doc_id", "toxic", "weight", bag_of("text").alias("bag")).toArrow().sort_by("doc_id")
-    return SubwordClassifier.fit(buckets, list(map(_examples, table.to_batches(_BLOCK_EXAMPLES))), settings.training)
+    table = sample.orderBy("doc_id").select("toxic", "weight", bag_of("text").alias("bag")).toArrow()
+    examples = [_examples(table.slice(start, _BLOCK_EXAMPLES)) for start in range(0, len(table), _BLOCK_EXAMPLES)]
+    return SubwordClassifier.fit(buckets, examples, settings.training)
 
 
 def score_toxicity(docs: DataFrame, classifier: SubwordClassifier, threshold: float = THRESHOLD) -> DataFrame:
@@ -89,10 +91,10 @@ def _probability(classifier: SubwordClassifier) -> Column:
     return toxicity(F.col("text").cast("string"))
 
 
-def _examples(batch: pa.RecordBatch) -> Examples:
-    rows, weights = batch["bag"].flatten()
+def _examples(block: pa.Table) -> Examples:
+    rows, weights = block.combine_chunks()["bag"].chunk(0).flatten()
     bags = Bags(bounds_of(rows.value_lengths().to_numpy()), rows.flatten().to_numpy(), weights.flatten().to_numpy())
-    return Examples(bags, batch["toxic"].to_numpy(), batch["weight"].to_numpy())
+    return Examples(bags, block["toxic"].to_numpy(), block["weight"].to_numpy())
 
 
 def _sample(texts: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
