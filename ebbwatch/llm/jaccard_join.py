@@ -98,7 +98,7 @@ class JaccardJoin:
 
     def _groups(self) -> DataFrame:
         copies = self._sets.join(self._distinct.where("copies > 1"), ["high", "low"]).where("doc_id != item")
-        return self._join.groups(copies.selectExpr("doc_id AS a", "item AS b"))
+        return self._join.groups(materialise(copies.selectExpr("doc_id AS a", "item AS b")))
 
     def _members(self) -> DataFrame:
         """Deal representatives into blocks. A shingle's reach is how many of a document's are at least as common."""

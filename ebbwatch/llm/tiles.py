@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.components import components, local_components
@@ -24,7 +24,6 @@ SLICE_TEXTS = 128
 _ORDINARY_SHINGLES = 1024
 # Slices that meet every other slice are larger, so that fewer copies of each are sent.
 _CROSSING_FACTOR = 4
-_TILE = ("block", "row", "column")
 
 Search = Callable[[ShingleSets, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -128,7 +127,15 @@ class BlockJoin:
 
         seats = materialise(seats)
         filled = seats.join(self.fetch(materialise(seats.select("item").distinct())), "item")
-        return filled.repartition(heavy_tasks(seats.sparkSession), *_TILE).groupBy(*_TILE).applyInArrow(compare, schema)
+        return _by_tile(filled).applyInArrow(compare, schema)
+
+
+def _by_tile(seats: DataFrame) -> GroupedData:
+    """Deal a block's slices to consecutive tasks. Hashing would pile several full tiles onto some of them."""
+    tasks = heavy_tasks(seats.sparkSession)
+    task = (F.pmod(F.xxhash64("block", "column"), F.lit(tasks)) + F.col("row")) % tasks
+    dealt = seats.withColumn("task", task.cast("int")).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "block", "row", "column")
 
 
 def _slice_count(texts: int) -> Column:

@@ -12,7 +12,7 @@ from ebbwatch.llm.jaccard_join import JaccardJoin
 from ebbwatch.llm.runs import mixed
 from ebbwatch.llm.shingle_sets import ShingleSets, Similarity
 from tests.llm.corpus import ODD_TEXTS, documents, edited, frame, least_reachable, prose, shingle_set, similar_pairs
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def tangled_corpus() -> dict[int, str | None]:
@@ -39,7 +39,9 @@ def test_classes_and_pairs_equal_brute_force(spark, slice_texts, percent):
     representative = dict(rows_of(join.membership()))
     assert representative == {a: min(b for b in sets if sets[b] == sets[a]) for a in sets if sets[a]}
     between = [(a, b, share) for (a, b), share in links.items() if representative[a] == a and representative[b] == b]
-    assert rows_of(join.pairs()) == sorted(between)
+    pairs = join.pairs()
+    assert "hashpartitioning(task" not in plan_of(pairs), "tiles are shuffled once more after they were dealt"
+    assert rows_of(pairs) == sorted(between)
 
 
 def test_survivors_with_null_ids_repeated_rows_and_clashing_columns(spark):
