@@ -62,7 +62,7 @@ def test_boosting_settings_shares_and_date_formats_reach_the_model(spark, tmp_pa
     (tmp_path / "in").mkdir()
     dotted = re.sub(r"(\d{4})-(\d\d)-(\d\d)", r"\3.\2.\1", snapshot_csv(learnable_panel(accounts=60)))
     (tmp_path / "in" / "a.csv").write_text(dotted)
-    options = "--families measure --max-depth 2 --max-rounds 2 --no-pipelined --train-share 0.5 --test-share 0.3"
+    options = "--families measure --max-depth 2 --max-rounds 2 --drafts 1 --train-share 0.5 --test-share 0.3"
     main(["churn-report", str(tmp_path / "in"), str(tmp_path), "--date-formats", "dd.MM.yyyy", *options.split()])
     model = ChurnModel.load(spark, str(tmp_path / "model"))
     assert {tree.depth for tree in model.ensemble.trees} == {2} and len(model.ensemble.trees) <= 2
