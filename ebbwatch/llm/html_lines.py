@@ -19,13 +19,16 @@ _UNSEEN = frozenset(
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 _ENDED_BY |= {"tr": {"tr"}, "p": _BLOCKS}
 
-# Words in a class, id or role that mark an element as page furniture.
-_FURNITURE_NAMES = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog discussion footer gdpr header login masthead menu modal
-    nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply search
-    share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+# Words in a class, id or role that mark an element as an advert, or as any kind of page furniture.
+_ADVERT_NAMES = frozenset("ad ads adsense advert advertisement advertising adverts sponsor sponsored".split())
+_FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
+    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog
+    discussion footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination
+    popup promo recommended related replies reply search share sharing sidebar signup social subscribe toolbar topbar
+    widget""".split()
 )
+# Classes that tell an element's subject or its neighbours, and not what it is.
+_ATTRIBUTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S+")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -112,8 +115,10 @@ class LineParser(HTMLParser):
     def _opened(self, tag: str, attributes: dict[str, str | None]) -> _OpenElement:
         outer, furniture, hidden = self._open[-1], tag in FURNITURE, tag in _UNSEEN
         if attributes and tag not in ("html", "body", "main"):
-            names = _NAME_PARTS.findall(" ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
-            furniture |= tag not in HEADINGS and not _FURNITURE_NAMES.isdisjoint(map(str.lower, names))
+            naming = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+            names = {name.lower() for name in _NAME_PARTS.findall(_ATTRIBUTIVE_NAME.sub("", naming))}
+            furniture |= tag not in HEADINGS and not _FURNITURE_NAMES.isdisjoint(names)
+            hidden |= tag in ("a", "ins", "span") and not _ADVERT_NAMES.isdisjoint(names)
             hidden |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         if tag not in _BLOCKS:
             linked = outer.linked or furniture or tag == "a" and "href" in attributes

@@ -5,6 +5,7 @@ tags is smoothed with a Gaussian, and the lines are clustered into dense and spa
 the element that is the content region, so that its headings and short paragraphs stay with them.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterable
 
@@ -22,6 +23,12 @@ SMOOTHING_LINES = 1.0
 # How many times as much a line counts in an article element, and a region counts next to the page's title.
 _MARKUP_BONUS = 3
 _TITLE_REACH = 2
+# Headings that open the readers' comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?:(?:\d+ |readers?'? )?(?:comments|kommentare|commentaires|comentarios)(?: \(\d+\))?"
+    r"|\d+ (?:comment|replies|responses)|leave a (?:comment|reply)):?",
+    re.IGNORECASE,
+)
 
 
 def extract_main_text(pages: DataFrame, sigma: float = SMOOTHING_LINES) -> DataFrame:
@@ -88,20 +95,26 @@ def _eligible(lines: list[Line], blocks: list[Block]) -> np.ndarray:
     """The lines that the markup itself doesn't rule out."""
     chars = bounds_of([len(line.text) for line in lines])
     is_title = np.array([line.block.tag == "h1" for line in lines], bool)
+    is_heading = np.array([line.block.tag in HEADINGS for line in lines], bool)
     titles = bounds_of(is_title)
     articles = [block for block in blocks if block.tag == "article"]
 
     def wraps_the_page(block: Block) -> bool:
+        if block.tag == "form" and block.stop - block.first == len(lines):
+            return is_heading.any()
         holds_most = 2 * (chars[block.stop] - chars[block.first]) > chars[-1]
         is_large = block.tag == "article" or block.tag in CONTAINERS and holds_most
         return is_large and titles[block.stop] > titles[block.first]
 
     def heads_an_article(block: Block) -> bool:
-        return block.parent.tag == "article" and (block.tag == "header" or "header" in block.classes)
+        in_article = block.parent.tag == "article" or block.parent.tag == "main" and titles[-1] == 1 and not articles
+        return in_article and (block.tag == "header" or "header" in block.classes)
 
     furniture = [block for block in blocks if block.furniture and not wraps_the_page(block)]
     eligible = ~_inside((block for block in furniture if not heads_an_article(block)), len(lines))
-    eligible &= is_title | ~_inside(furniture, len(lines))
+    beside_a_title = _inside((block for block in furniture if titles[block.stop] > titles[block.first]), len(lines))
+    eligible &= is_title | is_heading & ~beside_a_title | ~_inside(furniture, len(lines))
+    eligible &= ~_announced_comments(lines)
 
     titles = bounds_of(is_title & eligible)
     declared = [block for block in articles if titles[block.stop] > titles[block.first]]
@@ -109,6 +122,19 @@ def _eligible(lines: list[Line], blocks: list[Block]) -> np.ndarray:
     return eligible & _inside(declared, len(lines)) if declared else eligible
 
 
+def _announced_comments(lines: list[Line]) -> np.ndarray:
+    """The lines from a subheading such as "3 Comments" to the next of its rank, or to the end of its element."""
+    comments, opened = np.zeros(len(lines), bool), None
+    for number, line in enumerate(lines):
+        tag = line.block.tag
+        if opened and (number >= opened.parent.stop or tag in HEADINGS and tag <= opened.tag):
+            opened = None
+        if not opened and tag in HEADINGS and tag != "h1" and _COMMENTS_HEADING.fullmatch(line.text):
+            opened = line.block
+        comments[number] = opened is not None
+    return comments
+
+
 def _content_region(lines: list[Line], blocks: list[Block], eligible: np.ndarray, dense: np.ndarray) -> np.ndarray:
     """The eligible lines of the container with the most dense text, of its article or twins, and their title."""
     container, article, nesting = {blocks[0]: blocks[0]}, {blocks[0]: None}, {blocks[0]: 0}
@@ -133,7 +159,9 @@ def _content_region(lines: list[Line], blocks: list[Block], eligible: np.ndarray
         # An article nested in another is a comment or a teaser.
         region = np.array([article[line.block] is article[best] for line in lines])
     else:
-        region = _inside((block for block in blocks if _are_twins(block, best)), len(lines))
+        best = _opened_by_a_lead(best, lines, is_title, dense)
+        parts = (box for box in blocks if _are_twins(box, best) or box in votes and _carries_on(box, best, lines))
+        region = _inside(parts, len(lines))
     # Boxes within boxes after the container's own last line are a thread of comments or a row of teasers.
     after = 1 + max(number for number, line in enumerate(lines) if container[line.block] is best)
     region[after:] &= np.array([nesting[line.block] < nesting[best] + 2 for line in lines[after:]], bool)
@@ -143,6 +171,22 @@ def _content_region(lines: list[Line], blocks: list[Block], eligible: np.ndarray
     return region & eligible
 
 
+def _opened_by_a_lead(box: Block, lines: list[Line], is_title: np.ndarray, dense: np.ndarray) -> Block:
+    """The box's parent if that has the title and a dense paragraph of its own before the box; else the box."""
+    parent = box.parent
+    if parent is None or parent.tag not in ("div", "main", "section", "td") or is_title[box.first : box.stop].any():
+        return box
+    own = [number for number in range(parent.first, box.first) if lines[number].block.parent is parent]
+    return parent if is_title[own].any() and any(dense[at] and lines[at].block.tag == "p" for at in own) else box
+
+
+def _carries_on(box: Block, other: Block, lines: list[Line]) -> bool:
+    """Whether a box lies beside the other in the page's main element, and holds nothing but running text."""
+    if box.parent is not other.parent or box.parent.tag != "main":
+        return False
+    return all(line.block.parent is box and line.block.tag in TEXT_BLOCKS for line in lines[box.first : box.stop])
+
+
 def _are_twins(one: Block, other: Block) -> bool:
     """Whether two blocks are parts of one text that something was put between."""
     alike = (one.parent, one.tag, one.classes) == (other.parent, other.tag, other.classes)

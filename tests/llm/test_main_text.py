@@ -9,6 +9,7 @@ from tests.support import rows_of
 
 BLOCKS = ["A title", prose(1, 60), "Short.", prose(2, 90), prose(3, 40), "The end."]
 BODY = "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+LEAD, REST = f"<p>{BLOCKS[1]}</p>", "".join(f"<p>{block}</p>" for block in BLOCKS[3:])
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 2)}</a></li>' for n in range(10, 18)) + "</ul>"
 COMMENTS = "".join(f"<div><span>{prose(n, 1)}</span><p>{prose(n, 45)}</p></div>" for n in range(20, 26))
 
@@ -29,6 +30,20 @@ LAYOUTS = {
         <div class="ad">{prose(4, 70)}</div><div class="k"><p>{BLOCKS[3]}<p>{BLOCKS[4]}<p>The end.</div></div>""",
     "a block for each paragraph": f"<div>{LINKS}</div><div>{''.join(f'<div>{b}</div>' for b in BLOCKS)}</div>",
     "all inside a form": f'<form><div class="with-sidebar">{LINKS}<div><h1>A title</h1>{BODY}</div></div></form>',
+    "a lower title and a class that names a neighbour": f"""<div class="content has-sidebar"><h2>A title</h2>{BODY}
+        </div><div class="sidebar"><p>{prose(7, 30)}</p></div>""",
+    "a lower title and classes that name subjects": f'<article class="tag-ads category-social"><h2>A title</h2>{BODY}',
+    "a lower title inside a form": f"<form>{LINKS}<div><h2>A title</h2>{BODY}</div></form>",
+    "a lower title in the article's header": f"<article><header><h2>A title</h2><p>By someone</p></header>{BODY}",
+    "a byline set as a heading": f"<article><header><h1>A title</h1><h5>By someone</h5></header>{BODY}",
+    "a title in the header of main": f"{LINKS}<main><header><h1>A title</h1></header>{BODY}</main>",
+    "comments under a heading": f"<div><h1>A title</h1>{BODY}<h3>6 Comments</h3><h4>Someone</h4>{COMMENTS}</div>",
+    "comments longer than the article": f"""<div><h1>A title</h1>{BODY}</div>
+        <div><h2>Kommentare (2)</h2><p>{prose(4, 900)}</p><p>{prose(5, 900)}</p></div>""",
+    "a lead above the body's box": f"{LINKS}<div><h1>A title</h1>{LEAD}<div><h2>Short.</h2>{REST}</div></div>",
+    "unlike boxes in main": f"""<main><h1>A title</h1><div class="k1">{LEAD}<p>Short.</p></div>
+        <div class="k2">{REST}</div><div class="k3">{LINKS}<p>{prose(7, 60)}</p></div></main>""",
+    "an advert inside a line": f'<article><h1>A <span class="ad">Buy now</span>title</h1>{BODY}</article>',
     "line breaks only": "<br>\n<br>".join(BLOCKS),
 }
 
@@ -56,7 +71,7 @@ def test_smoothing_lifts_a_short_line_between_long_ones_over_the_threshold():
 
 
 PIECES = "<p> </p> <div> </div> <li> <td> <tr> <article> </article> <h1> <svg> </svg> <br> <hr> </hr> <b> </b> <header>"
-PIECES += " <p/> <![x]> <!-- <script> </html> & < word"
+PIECES += " <p/> <![x]> <!-- <script> </html> & < word <main> <form> <h2> </h2> Comments"
 
 
 @settings(deadline=None, database=None, max_examples=500)
