@@ -1,9 +1,11 @@
 """Removing long passages that an earlier document already holds.
 
-Paragraphs, which are lines, are matched by MinHash banding. Colliding ones are verified by their exact Jaccard
-similarity and clustered by connected components, and each cluster stays only in its least document.
+Paragraphs, which are lines of any length, are matched by MinHash banding. Colliding ones are verified by their exact
+Jaccard similarity and clustered by connected components. Outside a cluster's least document they are repeats, and
+consecutive repeats go if they are long enough together. One edit can make a short paragraph unlike its original, so
+each is also matched as a bundle with the paragraphs after it.
 
-A passage that is pasted into the middle of a paragraph, or spans short ones, leaves no similar paragraph to find.
+A passage that is pasted into the middle of a paragraph, or broken into other lines, leaves nothing similar to find.
 An exact check follows for those: windows of words, chosen by their content alone, are looked up in all documents.
 """
 
@@ -12,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.collisions import Batches, postings, shared_keys
@@ -30,12 +32,17 @@ from ebbwatch.llm.shingle_sets import ShingleSets, Similarity
 from ebbwatch.llm.spans import SPANS, as_spans, marked_words, without_spans
 from ebbwatch.llm.tiles import SLICE_TEXTS, BlockJoin
 from ebbwatch.llm.words import Words, blocks, text_udf, windows
-from ebbwatch.models.arrays import as_lists
 from ebbwatch.operators.joins import prefiltered
 from ebbwatch.session import together
 from ebbwatch.sources.scratch import materialise
 
-_PARAGRAPH = "doc_id long, start int, stop int, offset long, length long, item long, size long, bands array<long>"
+_UNIT = (
+    "doc_id long, line int, lines int, start int, stop int, offset long, length long, item long, "
+    "opening int, closing int"
+)
+_EDGE_WORDS = 3
+# A word of very short lines lies in many bundles, so fewer texts are shingled at once.
+_UNIT_BLOCK_BYTES = 2**18
 _LEAST_BYTES_PER_WORD = 4
 
 
@@ -43,8 +50,10 @@ _LEAST_BYTES_PER_WORD = 4
 class PassageRules:
     """What counts as a repeated passage.
 
-    A paragraph of at least ``min_words`` repeats any that is alike by ``similarity``. The bands use at most
-    ``max_hashes`` and find a pair right at the threshold with probability ``recall``, and closer ones more surely.
+    A paragraph repeats any that is alike by ``similarity``, and consecutive repeats of ``min_words`` in all are a
+    passage. The fewest paragraphs from a short one on that hold ``min_words`` repeat any such bundle that opens with
+    the same three words and is alike as a whole. The bands use at most ``max_hashes`` and find a pair right at the
+    threshold with probability ``recall``, and closer ones more surely.
 
     A word-for-word passage of at least ``min_words`` is always found, wherever it lies. Up to ``slack`` of its words
     may stay at either end, and one that is shorter by more than ``slack`` is never taken for a repeat.
@@ -90,45 +99,49 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     paragraphs, stretches = together(
         docs.sparkSession, lambda: paragraph_clusters(docs, rules), lambda: repeated_stretches(docs, rules)
     )
-    repeats = paragraphs.where("doc_id != kept_in").select(stretches.columns).union(stretches)
+    repeats = _in_long_runs(paragraphs.where("doc_id != kept_in"), rules).select(stretches.columns).union(stretches)
     spans = repeats.groupBy(F.col("doc_id").alias("key")).agg(F.collect_set(F.struct("start", "stop")).alias("value"))
     marked, found = with_lookup(docs, F.col("doc_id"), spans)
     return with_text(with_fields(marked, cut(F.col("text").cast("string"), found)).drop(found), F.col("text"))
 
 
 def paragraph_clusters(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
-    """Each paragraph that has a like in another document.
+    """Each paragraph or bundle that has a like in another document, where such follow each other for ``min_words``.
 
     The columns are ``doc_id``, its words from ``start`` to ``stop``, its ``cluster``, and that cluster's least
-    document as ``kept_in``.
+    document as ``kept_in``. Of a bundle, only the part that repeats an earlier document is given.
     """
     texts = identified_texts(docs)
     banding = Banding.tuned(rules.similarity.threshold, rules.recall, rules.max_hashes)
-    paragraphs = materialise(texts.mapInArrow(lambda batches: _paragraphs(batches, rules, banding), _PARAGRAPH))
+    units = materialise(texts.mapInArrow(lambda batches: (unit for unit, _, _ in _units(batches, rules)), _UNIT))
 
     def post(batches: Batches) -> Iterator[np.ndarray]:
-        for batch in batches:
-            item, size = (np.repeat(batch[name].to_numpy(), banding.bands) for name in ("item", "size"))
-            yield postings(batch["bands"].flatten().to_numpy().view(np.uint64), item, size)
+        for unit, sets, salts in _units(batches, rules):
+            items, distinct = np.unique(unit["item"].to_numpy(), return_index=True)
+            keys = (banding.keys(sets) + salts[:, None])[distinct]
+            yield postings(keys.ravel(), items.repeat(banding.bands), sets.sizes[distinct].repeat(banding.bands))
 
     def texts_of(items: DataFrame) -> DataFrame:
         first = F.min(F.struct("doc_id", "offset", "length")).alias("first")
-        wanted = paragraphs.join(items, "item", "left_semi")
+        wanted = units.join(items, "item", "left_semi")
         places = materialise(wanted.groupBy("item").agg(first).select("item", "first.*"))
         holding = prefiltered(texts, places.select("doc_id"), BROADCAST_BYTES).join(places, "doc_id")
         return holding.selectExpr("item", "substring(CAST(text AS BINARY), offset + 1, length) AS text")
 
-    colliding = shared_keys(paragraphs.select("item", "size", "bands"), post, paragraphs.count() * banding.bands, False)
+    colliding = shared_keys(texts, post, units.count() * banding.bands, False)
     members = colliding.groupBy(F.col("leader").alias("block"), F.col("owner").alias("item")).agg(
         F.min("place").cast("long").alias("size"), F.sum("holders").alias("typical")
     )
     members = materialise(members.withColumn("reach", F.col("size")))
     groups = BlockJoin(members, texts_of, banding.colliding, rules.similarity, rules.slice_texts).groups()
 
-    joined = paragraphs.join(groups.withColumnRenamed("node", "item"), "item", "left")
-    clustered = materialise(joined.select("doc_id", "start", "stop", F.coalesce("component", "item").alias("cluster")))
+    joined = units.join(groups.withColumnRenamed("node", "item"), "item", "left")
+    cluster = F.coalesce("component", "item").alias("cluster")
+    clustered = materialise(joined.select("doc_id", "line", "lines", "start", "stop", cluster))
     extents = clustered.groupBy("cluster").agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last"))
-    return clustered.join(materialise(extents.where("kept_in < last").drop("last")), "cluster")
+    matched = materialise(clustered.join(materialise(extents.where("kept_in < last").drop("last")), "cluster"))
+    bundles = _repeated_parts(matched.where("lines > 1"), units.where("lines = 1"))
+    return _in_long_runs(matched.where("lines = 1").select(bundles.columns).union(bundles).distinct(), rules)
 
 
 def repeated_stretches(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -173,24 +186,59 @@ def anchored_windows(words: Words, rules: PassageRules) -> np.ndarray:
     return np.flatnonzero(chosen)
 
 
-def _paragraphs(batches: Batches, rules: PassageRules, banding: Banding) -> Iterator[pa.RecordBatch]:
-    """The long paragraphs, placed in words and bytes. ``item`` is a hash of the shingle set, which copies share."""
-    for block in blocks(batches):
+def _in_long_runs(pieces: DataFrame, rules: PassageRules) -> DataFrame:
+    """The pieces that, with those that they touch or overlap, cover ``min_words`` of a document without a gap."""
+    order = Window.partitionBy("doc_id").orderBy("start", "stop")
+    reached = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = pieces.withColumn("gap", F.col("start") > reached).withColumn("run", F.count_if("gap").over(order))
+    run = Window.partitionBy("doc_id", "run")
+    measured = numbered.withColumn("words", F.max("stop").over(run) - F.min("start").over(run))
+    return measured.where(F.col("words") >= rules.min_words).select(pieces.columns)
+
+
+def _repeated_parts(bundles: DataFrame, paragraphs: DataFrame) -> DataFrame:
+    """Each bundle from the first to the last paragraph that opens or closes like one of an earlier like bundle.
+
+    A bundle can be alike and still reach past the passage, into short paragraphs that are the document's own.
+    """
+    line = F.explode(F.sequence("line", F.col("line") + F.col("lines") - 1)).alias("line")
+    inside = bundles.select("doc_id", "cluster", "kept_in", F.col("line").alias("bundle"), line)
+    edge = F.explode(F.array("opening", "closing")).alias("edge")
+    edges = materialise(inside.join(paragraphs, ["doc_id", "line"]).select(*inside.columns, "start", "stop", edge))
+    leaders = materialise(edges.groupBy("cluster", "edge").agg(F.min("doc_id").alias("leader")))
+    later = edges.join(leaders, ["cluster", "edge"]).where("doc_id > leader")
+    ends = F.min("start").alias("start"), F.max("stop").alias("stop")
+    return later.groupBy("doc_id", "cluster", "kept_in", "bundle").agg(*ends).drop("bundle")
+
+
+def _units(batches: Batches, rules: PassageRules) -> Iterator[tuple[pa.RecordBatch, ShingleSets, np.ndarray]]:
+    """All paragraphs and bundles, placed in lines, words and bytes, with their shingles and a salt for their bands.
+
+    ``item`` is a hash that copies share. A bundle's salt is its opening, or it would match those that it overlaps,
+    and they would chain a whole document into one cluster.
+    """
+    for block in blocks(batches, _UNIT_BLOCK_BYTES):
         words = Words(block["text"])
         lines = words.line_bounds()
-        long = np.flatnonzero(np.diff(lines) >= rules.min_words)
-        first, stop = lines[long], lines[long + 1]
-        text = np.searchsorted(words.bounds, first, "right") - 1
+        single = np.arange(len(lines) - 1)
+        enough = np.searchsorted(lines, lines[:-1] + rules.min_words)
+        text, text_lines = np.searchsorted(words.bounds, lines[:-1], "right") - 1, np.searchsorted(lines, words.bounds)
+        short = np.flatnonzero((enough > single + 1) & (enough <= text_lines[text + 1]))
+        line, end = np.concatenate([single, short]), np.concatenate([single + 1, enough[short]])
+        first, stop, text = lines[line], lines[end], text[line]
         sets = ShingleSets(words, first, stop - first, rules.similarity.width)
-        yield pa.record_batch(
-            {
-                "doc_id": block["doc_id"].take(text),
-                "start": (first - words.bounds[text]).astype(np.int32),
-                "stop": (stop - words.bounds[text]).astype(np.int32),
-                "offset": words.starts[first] - words.origins[text],
-                "length": words.stops[stop - 1] - words.starts[first],
-                "item": sets.fingerprints(),
-                "size": sets.sizes,
-                "bands": as_lists(banding.keys(sets).astype(np.int64)),
-            }
-        )
+        opening = words.hashes(first, np.minimum(first + _EDGE_WORDS, stop))
+        salts = opening * (end > line + 1)
+        columns = {
+            "doc_id": block["doc_id"].take(text),
+            "line": (line - text_lines[text]).astype(np.int32),
+            "lines": (end - line).astype(np.int32),
+            "start": (first - words.bounds[text]).astype(np.int32),
+            "stop": (stop - words.bounds[text]).astype(np.int32),
+            "offset": words.starts[first] - words.origins[text],
+            "length": words.stops[stop - 1] - words.starts[first],
+            "item": sets.fingerprints() + salts.view(np.int64),
+            "opening": opening.astype(np.int32),
+            "closing": words.hashes(np.maximum(stop - _EDGE_WORDS, first), stop).astype(np.int32),
+        }
+        yield pa.record_batch(columns), sets, salts

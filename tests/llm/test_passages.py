@@ -67,6 +67,31 @@ def test_later_repeats_go_wherever_they_lie_and_all_else_stays(spark):
         assert (found[doc_id].text, found[doc_id].n_removed, found[doc_id].spans) == (texts[doc_id], 0, [])
 
 
+def in_lines(text, width, edits=()):
+    """The text in lines of ``width`` words, with the words at some places replaced."""
+    words = [f"edit{place}" if place in edits else word for place, word in enumerate(text.split())]
+    return "\n".join(" ".join(words[start : start + width]) for start in range(0, len(words), width))
+
+
+def test_edited_passages_of_short_lines_go_and_their_neighbours_stay(spark):
+    cases = [(80, 40, [39]), (60, 30, [15]), (60, 6, [32]), (120, 8, [36, 78]), (70, 1, [35]), (48, 8, [20])]
+    texts, expected = {}, {}
+    for n, (length, width, edits) in enumerate(cases):
+        for doc_id, changed in ((n, ()), (n + 50, edits)):
+            passage = in_lines(prose(n, length), width, changed)
+            texts[doc_id] = f"{prose(100 + doc_id, 2)}\n{passage}\n{in_lines(prose(200 + doc_id, 60), 2)}"
+        expected |= {n: [], n + 50: [(2, 2 + length)] if length >= 50 else []}
+    found = remove_repeated_passages(documents(spark, texts)).collect()
+    assert {row.doc_id: list(map(tuple, row.spans)) for row in found} == expected
+
+
+def test_short_repeats_count_together_only_when_consecutive_and_later(spark):
+    a, b, c = (prose(seed, 30) for seed in range(3))
+    texts = [a, b, f"{a}\n{b}", f"{b}\n{prose(3, 30)}\n{a}", f"{a}\n{c}", c]
+    found = rows_of(remove_repeated_passages(documents(spark, texts)), "doc_id", "n_removed")
+    assert found == list(enumerate([0, 0, 60, 0, 0, 0]))
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     text = prose(1, 60)
     schema = "doc_id long, text string, n_chars long, spans string, start int, fields int"
