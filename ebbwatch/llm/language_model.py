@@ -1,11 +1,13 @@
 """Scoring documents with a neural language model that is trained on the whole corpus.
 
 Tokens are words between ASCII white space with A to Z lower-cased, and one end token per text; a null text is
-empty. The log-bilinear model predicts a token's symbol. The commonest tokens are symbols of their own, and the
-others share one by how they begin. Inside a symbol a token has its share of the add-one counts, where one more
-count stands for all unseen tokens. So probabilities are normalised over the corpus's whole vocabulary.
+empty. The log-bilinear model predicts a token's symbol. Every token that reaches a least count is a symbol with
+embeddings of its own, so the model grows with the corpus. Rarer ones share a symbol by how they begin. Inside that a
+token has its share of the add-one counts, where one more count stands for all unseen tokens. So probabilities are
+normalised over the corpus's whole vocabulary.
 
-That vocabulary stays a table. Only its most frequent tokens are broadcast, and the rest are looked up by a join.
+The symbols and their embeddings are broadcast. The counts stay a table: only the most frequent tokens' are broadcast,
+and the rest are looked up by a join.
 """
 
 import math
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.documents import use_small_batches, with_fields
-from ebbwatch.llm.log_bilinear import LogBilinear, Optimiser, contexts_of
+from ebbwatch.llm.log_bilinear import Classes, LogBilinear, Optimiser, contexts_of
 from ebbwatch.llm.runs import bounds_of, run_sums
 from ebbwatch.llm.words import Words, blocks, text_udf
 from ebbwatch.session import heavy_tasks
@@ -32,21 +34,20 @@ _PREFIX_BYTES = 3
 _LONGEST_BROADCAST_TOKEN = 64
 _BLOCK_BYTES = 2 * 2**20
 _COUNTS = pa.schema({"token": pa.binary(), "count": pa.int64()})
-# Parameter changes are summed as whole multiples of this, so that the order of summing doesn't matter.
-_QUANTUM = 2.0**-40
+_CHANGES = "lane long, shard long, weight long, symbols binary, change binary"
 
 
 @dataclass(frozen=True)
 class ModelSettings:
     """The size of the model and how it is trained.
 
-    ``word_symbols`` tokens and ``prefix_symbols`` beginnings get a symbol, and one more takes the rest. Training
-    reads every document once, a share in each of the ``rounds``. A round trains a copy of the model on each shard
-    of about ``shard_tokens``, and averages the copies. ``broadcast_tokens`` changes only the plan.
+    Each token seen ``min_count`` times gets a symbol, as does each beginning that the other tokens have so often, and
+    one more takes the rest. Training reads every document once, a share in each of the ``rounds``. A round trains a
+    copy of the model on each shard of about ``shard_tokens``, and averages each symbol over the copies that met it.
+    ``broadcast_tokens`` changes only the plan.
     """
 
-    word_symbols: int = 384
-    prefix_symbols: int = 384
+    min_count: int = 5
     dimensions: int = 16
     rounds: int = 3
     shard_tokens: int = 2**20
@@ -75,9 +76,10 @@ class _Alphabet:
     masses: np.ndarray
 
     def symbols(self, tokens: _Tokens) -> np.ndarray:
-        prefix = pc.index_in(pc.binary_slice(tokens.distinct, 0, _PREFIX_BYTES), self.prefixes)
-        shared = pc.add(prefix.fill_null(len(self.prefixes)), len(self.words))
-        return pc.coalesce(pc.index_in(tokens.distinct, self.words), shared).to_numpy().astype(np.int16)[tokens.numbers]
+        beginnings = pc.binary_slice(tokens.distinct, 0, _PREFIX_BYTES).dictionary_encode()
+        prefix = _places(beginnings.dictionary, self.prefixes)[beginnings.indices.to_numpy()]
+        word = _places(tokens.distinct, self.words)
+        return np.where(word < len(self.words), word, len(self.words) + prefix)[tokens.numbers]
 
 
 @dataclass(frozen=True)
@@ -88,6 +90,7 @@ class LanguageModel:
     train_tokens: int
     distinct_tokens: int
     alphabet: _Alphabet
+    classes: Classes
     network: LogBilinear
     settings: ModelSettings
 
@@ -100,7 +103,9 @@ class LanguageModel:
         counts = materialise(partial.groupBy("token").agg(F.sum("count").alias("count")))
         tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         alphabet = _alphabet(counts, tokens + distinct, settings)
-        return cls(counts, tokens, distinct, alphabet, _trained(docs, alphabet, tokens, settings), settings)
+        classes = Classes(alphabet.masses)
+        network = _trained(docs, alphabet, classes, tokens, settings)
+        return cls(counts, tokens, distinct, alphabet, classes, network, settings)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row for each row of ``docs``, whatever its id, from its whole text. Other columns are not read.
@@ -132,19 +137,17 @@ class LanguageModel:
     def _scorer(self, spark: SparkSession, text: Column) -> Column:
         """All that a text's scores need but the counts of its ``rare`` tokens."""
         frequent = _frequent(self.counts, self.settings.broadcast_tokens)
-        shared: Broadcast = spark.sparkContext.broadcast((frequent, _log_normalisers(spark, self.network)))
-        alphabet, network = self.alphabet, self.network
+        shared = spark.sparkContext.broadcast((frequent, self.alphabet, self.classes, self.network.parameters))
         fields = "n_tokens: long, known: long, logs: double, symbol_logs: double, rare: array<binary>"
 
         @text_udf(f"struct<{fields}>", _BLOCK_BYTES)
         def score_symbols(texts: pa.Array) -> pa.Array:
-            frequent, normalisers = shared.value
+            frequent, alphabet, classes, parameters = shared.value
             tokens = _Tokens(texts)
             symbols = alphabet.symbols(tokens)
             contexts = contexts_of(symbols, tokens.bounds, _END_SYMBOL)
-            parts = (slice(start, start + 2**13) for start in range(0, len(symbols) + 1, 2**13))
-            scores = np.concatenate([network.scores(contexts[part], symbols[part]) for part in parts])
-            symbol_logs = (scores - normalisers[tuple(contexts.T)] - np.log(alphabet.masses)[symbols]) / math.log(10)
+            predicted = LogBilinear(parameters, classes.shares).log_probabilities(contexts, symbols, classes)
+            symbol_logs = (predicted - np.log(alphabet.masses[symbols])) / math.log(10)
 
             found = pc.index_in(frequent["token"], tokens.distinct)
             counts = np.zeros(len(tokens.distinct))
@@ -180,68 +183,112 @@ def _frequent(counts: DataFrame, limit: int) -> pa.Table:
     return short.where(level >= least).toArrow().cast(_COUNTS)
 
 
-def _commonest(counts: DataFrame, limit: int) -> pa.Table:
-    """Up to ``limit`` of the short tokens with their counts: the end first, then the most frequent."""
-    short = counts.where(F.length("token") <= _LONGEST_BROADCAST_TOKEN)
-    found = short.orderBy(F.length("token") > 0, F.desc("count"), "token").limit(limit).toArrow()
-    return found.cast(_COUNTS)
+def _places(distinct: pa.Array, known: pa.Array) -> np.ndarray:
+    """Where each value lies in ``known``, or else its length. Only ``distinct`` is put in a hash table."""
+    found = pc.index_in(known, distinct)
+    places = np.full(len(distinct), len(known), np.int32)
+    places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+    return places
+
+
+def _in_class_order(counts: DataFrame) -> pa.Table:
+    """Tokens by their rough count and then their spelling, so that those of one class are alike in both."""
+    found = counts.select("token", "count").toArrow().cast(_COUNTS)
+    levels = found.append_column("level", pa.array(np.log2(found["count"].to_numpy()) // 3))
+    return levels.sort_by([("level", "descending"), ("token", "ascending")])
 
 
 def _alphabet(counts: DataFrame, total_mass: int, settings: ModelSettings) -> _Alphabet:
-    own = {_END: 0} | dict(zip(*_commonest(counts, settings.word_symbols).to_pydict().values()))
-    others = counts.where(~F.col("token").isin([bytearray(token) for token in own]))
+    is_end, count = F.length("token") == 0, F.col("count")
+    ends = counts.where(is_end).agg(F.sum("count")).first()[0] or 0
+    own = _in_class_order(counts.where(~is_end & (count >= settings.min_count)))
+    others = counts.where(~is_end & (count < settings.min_count))
     by_prefix = others.groupBy(F.substring("token", 1, _PREFIX_BYTES).alias("token"))
-    shared = _commonest(by_prefix.agg(F.sum(F.col("count") + 1).alias("count")), settings.prefix_symbols).to_pydict()
-    rest = total_mass - sum(count + 1 for count in own.values() if count) - sum(shared["count"])
-    masses = 1.0 + np.array([*own.values(), *shared["count"], rest])
-    return _Alphabet(pa.array(list(own)), pa.array(shared["token"], pa.binary()), masses)
+    prefixes = by_prefix.agg(F.sum(count + 1).alias("count"), F.sum(count).alias("seen"))
+    shared = _in_class_order(prefixes.where(F.col("seen") >= settings.min_count))
+    masses = np.concatenate([[ends], own["count"].to_numpy(), shared["count"].to_numpy()])
+    rest = total_mass - masses.sum() - len(own) - bool(ends)
+    words = pa.concat_arrays([pa.array([_END]), *own["token"].chunks])
+    return _Alphabet(words, shared["token"].combine_chunks(), 1.0 + np.append(masses, rest))
 
 
-def _trained(docs: DataFrame, alphabet: _Alphabet, tokens: int, settings: ModelSettings) -> LogBilinear:
+def _trained(
+    docs: DataFrame, alphabet: _Alphabet, classes: Classes, tokens: int, settings: ModelSettings
+) -> LogBilinear:
     """Documents are dealt to rounds and shards by a hash, so the model doesn't depend on how they are stored."""
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast(alphabet)
 
-    @text_udf("array<short>", _BLOCK_BYTES)
+    @text_udf("array<int>", _BLOCK_BYTES)
     def symbols_of(texts: pa.Array) -> pa.Array:
         found = _Tokens(texts)
-        return pa.ListArray.from_arrays(found.bounds.astype(np.int32), alphabet.symbols(found))
+        return pa.ListArray.from_arrays(found.bounds.astype(np.int32), shared.value.symbols(found))
 
-    network = LogBilinear.new(alphabet.masses / alphabet.masses.sum(), settings.dimensions, settings.seed)
+    network = LogBilinear.new(classes.shares, settings.dimensions, settings.seed)
     shards = max(math.ceil(tokens / settings.rounds / settings.shard_tokens), 1)
+    tasks = max(heavy_tasks(docs.sparkSession), shards // 8)
     lot = F.xxhash64(F.lit(settings.seed), "doc_id", "text")
     dealt = docs.select("text", lot.alias("lot"), F.pmod(lot, F.lit(shards * settings.rounds)).alias("shard"))
     for number in range(settings.rounds):
         share = dealt.where(F.col("shard") % settings.rounds == number)
         encoded = share.select("shard", "lot", symbols_of("text").alias("symbols"))
         optimiser = replace(settings.optimiser, rate=settings.optimiser.rate / 2**number)
-        spread = encoded.repartition(max(heavy_tasks(docs.sparkSession), shards // 8), "shard")
-        network = _averaged_round(spread, network, optimiser, max(tokens, 1), settings.seed)
+        start = context.broadcast((classes, network.parameters))
+        _add_average(network, _changes(encoded.repartition(tasks, "shard"), start, optimiser, tasks, settings.seed))
+        start.destroy()
+    shared.destroy()
     return network
 
 
-def _averaged_round(shards: DataFrame, start: LogBilinear, optimiser: Optimiser, tokens: int, seed: int) -> LogBilinear:
+def _changes(shards: DataFrame, start: Broadcast, optimiser: Optimiser, lanes: int, seed: int) -> DataFrame:
+    """What training on each shard changes, with the symbols that it met dealt into ``lanes``."""
+
     def train(shard: pa.Table) -> pa.Table:
+        classes, parameters = start.value
+        network, number = LogBilinear(parameters, classes.shares), shard["shard"][0].as_py()
         texts = shard.sort_by("lot")["symbols"].combine_chunks()
         symbols, bounds = texts.flatten().to_numpy(), bounds_of(texts.value_lengths().to_numpy())
-        copy = LogBilinear(start.parameters.copy(), start.unigram)
-        copy.train(contexts_of(symbols, bounds, _END_SYMBOL), symbols, optimiser, [seed, shard["shard"][0].as_py()])
-        weighted = np.append(copy.parameters - start.parameters, 1.0) * (len(symbols) / tokens / _QUANTUM)
-        return pa.table({"position": np.arange(len(weighted)), "change": weighted.round().astype(np.int64)})
-
-    changes = shards.groupBy("shard").applyInArrow(train, "position long, change long")
-    sums = changes.groupBy("position").sum("change").toArrow().sort_by("position")[1].to_numpy()
-    if not len(sums):
-        return start
-    return LogBilinear((start.parameters + sums[:-1] / sums[-1]).astype(np.float32), start.unigram)
-
-
-def _log_normalisers(spark: SparkSession, network: LogBilinear) -> np.ndarray:
-    """The normaliser after every pair of symbols. There are far fewer of those than tokens to score."""
-    symbols = np.arange(len(network.unigram))
-
-    @F.arrow_udf("array<double>")
-    def after(nearest: pa.Array) -> pa.Array:
-        contexts = (np.column_stack([np.full_like(symbols, symbol), symbols]) for symbol in nearest.to_pylist())
-        return pa.array(map(network.log_normalisers, contexts), pa.list_(pa.float64()))
-
-    rows = spark.range(len(symbols)).select("id", after("id")).toArrow().sort_by("id")
-    return pc.list_flatten(rows[1]).to_numpy().reshape(len(symbols), -1)
+        contexts = contexts_of(symbols, bounds, _END_SYMBOL)
+        touched, change = network.trained(contexts, symbols, classes, optimiser, [seed, number])
+        change.parameters -= network.part(touched).parameters
+        lane = touched % lanes
+        dealt = np.split(np.argsort(lane, kind="stable"), np.cumsum(np.bincount(lane, minlength=lanes))[:-1])
+        columns = {
+            "lane": np.arange(lanes),
+            "shard": [number] * lanes,
+            "weight": [len(symbols)] * lanes,
+            "symbols": [touched[rows].astype(np.int32).tobytes() for rows in dealt],
+            "change": [change.part(rows).parameters.astype(np.float16).tobytes() for rows in dealt],
+        }
+        return pa.table(columns)
+
+    return shards.groupBy("shard").applyInArrow(train, _CHANGES)
+
+
+def _add_average(network: LogBilinear, changes: DataFrame) -> None:
+    """Move each symbol by the mean of its changes. Shards are summed in order, so the result is always the same."""
+    dimensions = network.positions.shape[1]
+
+    def average(lane: pa.Table) -> pa.Table:
+        shards = lane.sort_by("shard").to_pylist()
+        met = [np.frombuffer(shard["symbols"], np.int32) for shard in shards]
+        symbols = np.unique(np.concatenate(met))
+        sums, weights = (LogBilinear.zeros(np.ones(len(symbols)), dimensions) for _ in range(2))
+        for shard, own in zip(shards, met):
+            rows, change = np.searchsorted(symbols, own), np.frombuffer(shard["change"], np.float16)
+            for total, values in ((sums, change.astype(np.float32)), (weights, 1)):
+                part = total.part(rows)
+                part.parameters += shard["weight"] * values
+                total.put(rows, part)
+        mean = (sums.parameters / weights.parameters).astype(np.float16)
+        return pa.table({"symbols": [symbols.tobytes()], "change": [mean.tobytes()]})
+
+    means = changes.groupBy("lane").applyInArrow(average, "symbols binary, change binary").toArrow()
+    for number, (met, change) in enumerate(zip(*means.columns)):
+        symbols = np.frombuffer(met.as_py(), np.int32)
+        part = network.part(symbols)
+        part.parameters += np.frombuffer(change.as_py(), np.float16)
+        # Every lane carries the same change of the positions, which must count once.
+        if number:
+            part.positions[:] = network.positions
+        network.put(symbols, part)

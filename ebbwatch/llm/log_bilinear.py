@@ -3,16 +3,24 @@
 After Mnih and Teh, "A Fast and Simple Algorithm for Training Neural Probabilistic Language Models" (ICML 2012).
 The context's embeddings, scaled by position, add up to a prediction; a symbol scores the product of that with its
 own embedding, plus a bias.
+
+A softmax over a whole vocabulary would cost its size for every token. So it is factored (Goodman, "Classes for Fast
+Maximum Entropy Training"): the model chooses a class and then a symbol of it, and both choices are learned.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
+from ebbwatch.llm.runs import bounds_of, owners, ranges, run_bounds, run_sums
+
 CONTEXT = 2
 
 # So many examples share their noise symbols, which makes the noise scores matrix products.
 _NOISE_GROUP = 32
+_CELLS_AT_ONCE = 2**17
+_ROWS_AT_ONCE = 2**13
 
 
 @dataclass(frozen=True)
@@ -24,6 +32,40 @@ class Optimiser:
     rate: float = 0.3
 
 
+class Classes:
+    """Runs of symbols with the given ``masses``, cut so that a token's class has about as many as there are classes.
+
+    Classes are numbered on from the symbols, and are themselves the members of one last run. Run ``r`` has the
+    members ``bounds[r]`` to ``bounds[r + 1]``, and ``shares`` are their unigram probabilities inside it.
+    """
+
+    def __init__(self, masses: np.ndarray):
+        roots = np.sqrt(masses / masses.sum())
+        bounds = run_bounds(np.floor(np.cumsum(roots) - roots))
+        masses = np.append(masses, run_sums(masses, bounds))
+        self.bounds = np.append(bounds, len(masses))
+        self.runs = owners(np.diff(self.bounds)).astype(np.min_scalar_type(len(bounds)))
+        self.shares = masses / run_sums(masses, self.bounds)[self.runs]
+
+    def choices(self, contexts: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The contexts and outcomes of the two choices that make each symbol: all classes, then all symbols."""
+        classes = (self.runs[symbols] + self.bounds[-2]).astype(symbols.dtype)
+        return np.concatenate([contexts, contexts]), np.concatenate([classes, symbols])
+
+    def noise_groups(self, chosen: np.ndarray, noise: int, seed: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Shuffled rows of positions in ``chosen`` that lie in one run, and for each row ``noise`` draws from that."""
+        random = np.random.default_rng(seed)
+        order = random.permutation(len(chosen))
+        runs = self.runs[chosen[order]]
+        order, sizes = order[np.argsort(runs, kind="stable")], np.bincount(runs)
+        groups = -(-sizes // _NOISE_GROUP)
+        shuffled = random.permutation(groups.sum())
+        run, number = owners(groups)[shuffled, None], ranges(np.zeros_like(groups), groups)[shuffled, None]
+        places = bounds_of(sizes)[run] + (number * _NOISE_GROUP + np.arange(_NOISE_GROUP)) % sizes[run]
+        drawn = np.searchsorted(np.cumsum(self.shares), run + random.random((len(run), noise)))
+        return order[places], drawn.clip(self.bounds[run], self.bounds[run + 1] - 1)
+
+
 class LogBilinear:
     """A view of one flat array of ``parameters``, for symbols with the probabilities ``unigram``.
 
@@ -36,37 +78,87 @@ class LogBilinear:
         self.bias, vectors = parameters[:size, None], parameters[size:].reshape(2 * size + CONTEXT, -1)
         self.inputs, self.outputs, self.positions = vectors[:size], vectors[size : 2 * size], vectors[2 * size :]
 
+    @classmethod
+    def zeros(cls, unigram: np.ndarray, dimensions: int) -> "LogBilinear":
+        """A model whose parameters are all 0."""
+        return cls(np.zeros(len(unigram) + (2 * len(unigram) + CONTEXT) * dimensions, np.float32), unigram)
+
     @classmethod
     def new(cls, unigram: np.ndarray, dimensions: int, seed: int) -> "LogBilinear":
         """A model with small random embeddings."""
-        embeddings = np.random.default_rng(seed).normal(0, 0.05, 2 * len(unigram) * dimensions)
-        parameters = np.concatenate([np.zeros(len(unigram)), embeddings, np.ones(CONTEXT * dimensions)])
-        return cls(parameters.astype(np.float32), unigram)
+        model, random = cls.zeros(unigram, dimensions), np.random.default_rng(seed)
+        for embeddings in (model.inputs, model.outputs):
+            random.standard_normal(dtype=np.float32, out=embeddings)
+            embeddings *= 0.05
+        model.positions[:] = 1
+        return model
+
+    def part(self, symbols: np.ndarray) -> "LogBilinear":
+        """A copy that has only the given symbols, numbered in their order."""
+        tables = [table.take(symbols, axis=0) for table in (self.bias, self.inputs, self.outputs)]
+        return LogBilinear(np.concatenate([*tables, self.positions], axis=None), self.unigram[symbols])
+
+    def put(self, symbols: np.ndarray, part: "LogBilinear") -> None:
+        """Take over the parameters of a :meth:`part`."""
+        self.bias[symbols, 0], self.positions[:] = part.bias[:, 0], part.positions
+        self.inputs[symbols], self.outputs[symbols] = part.inputs, part.outputs
 
     def scores(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The unnormalised natural log-probability of each symbol after its row of ``contexts``."""
         products = np.einsum("ij,ij->i", self._predictions(contexts), self.outputs.take(symbols, axis=0))
-        return products + self._biases()[symbols]
-
-    def log_normalisers(self, contexts: np.ndarray) -> np.ndarray:
-        """What to subtract from the scores after each context so that all symbols' probabilities sum to one."""
-        scores = self._predictions(contexts) @ self.outputs.T + self._biases().astype(np.float32)
-        peaks = scores.max(axis=1)
-        return peaks + np.log(np.exp(scores - peaks[:, None]).sum(axis=1, dtype=np.float64))
-
-    def train(self, contexts: np.ndarray, symbols: np.ndarray, optimiser: Optimiser, seed: list[int]) -> None:
-        """Make one pass over the examples in random order, learning to tell each true symbol from noise."""
-        random = np.random.default_rng(seed)
-        order = np.resize(random.permutation(len(symbols)), -(-len(symbols) // _NOISE_GROUP) * _NOISE_GROUP)
-        groups = order.reshape(-1, _NOISE_GROUP)
-        noise = random.choice(len(self.unigram), (len(groups), optimiser.noise), p=self.unigram)
-        squares = np.full_like(self.parameters, optimiser.batch / 32)
-        step = max(optimiser.batch // _NOISE_GROUP, 1)
-        for start in range(0, len(groups), step):
-            rows = groups[start : start + step].ravel()
-            gradient = self.gradient(contexts.take(rows, axis=0), symbols[rows], noise[start : start + step])
-            squares += gradient**2
-            self.parameters += optimiser.rate * gradient / np.sqrt(squares)
+        return products + self._biases(symbols)
+
+    def log_probabilities(self, contexts: np.ndarray, symbols: np.ndarray, classes: Classes) -> np.ndarray:
+        """The natural log-probability of each symbol after its context, exactly normalised over all symbols."""
+        contexts, chosen = classes.choices(contexts, symbols)
+        runs, logs = classes.runs[chosen], np.empty(len(chosen))
+        order = np.argsort(runs, kind="stable")
+        for start, stop in pairwise(run_bounds(runs[order]).tolist()):
+            rows = order[start:stop]
+            members = slice(*classes.bounds[runs[rows[0]] :][:2])
+            distinct, numbers = _distinct_rows(contexts.take(rows, axis=0), len(self.unigram))
+            logs[rows] = -self.log_normalisers(distinct, members)[numbers]
+        for rows in _slices(len(chosen), _ROWS_AT_ONCE):
+            logs[rows] += self.scores(contexts[rows], chosen[rows])
+        return logs[: len(symbols)] + logs[len(symbols) :]
+
+    def log_normalisers(self, contexts: np.ndarray, members: slice) -> np.ndarray:
+        """What to subtract from the scores after each context so that the probabilities of ``members`` sum to one."""
+        predictions, biases = self._predictions(contexts), self._biases(members)
+        outputs = self.outputs[members].T.copy()
+        weights, sums = np.exp(biases).astype(np.float32), np.empty(len(contexts))
+        with np.errstate(all="ignore"):
+            for rows in _slices(len(contexts), _CELLS_AT_ONCE // len(biases) + 1):
+                products = predictions[rows] @ outputs
+                sums[rows] = np.exp(products, out=products) @ weights
+            logs = np.log(sums)
+        # Sums near the limits of single precision are made again from logarithms.
+        for row in np.flatnonzero(~(np.abs(logs) < 60)):
+            logs[row] = np.logaddexp.reduce(predictions[row] @ outputs + biases)
+        return logs
+
+    def trained(
+        self, contexts: np.ndarray, symbols: np.ndarray, classes: Classes, optimiser: Optimiser, seed: list[int]
+    ) -> tuple[np.ndarray, "LogBilinear"]:
+        """The symbols that one pass over the examples touches, and their :meth:`part` after it.
+
+        The pass learns to tell each true choice from noise. A step costs the same whatever the size of the model.
+        """
+        contexts, chosen = classes.choices(contexts, symbols)
+        groups, noise = classes.noise_groups(chosen, optimiser.noise, seed)
+        touched, (contexts, chosen, noise) = _renumbered(len(self.unigram), contexts, chosen, noise)
+        model = self.part(touched)
+        squares = LogBilinear(np.full_like(model.parameters, optimiser.batch / 32), model.unigram)
+        for step in _slices(len(groups), max(optimiser.batch // _NOISE_GROUP, 1)):
+            rows = groups[step].ravel()
+            used, batch = _renumbered(len(touched), contexts.take(rows, axis=0), chosen[rows], noise[step])
+            part, sums = model.part(used), squares.part(used)
+            gradient = part.gradient(*batch)
+            sums.parameters += gradient**2
+            part.parameters += optimiser.rate * gradient / np.sqrt(sums.parameters)
+            model.put(used, part)
+            squares.put(used, sums)
+        return touched, model
 
     def gradient(self, contexts: np.ndarray, symbols: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """The gradient of the log-likelihood of telling data from noise. Equal runs of examples share a noise row."""
@@ -91,11 +183,11 @@ class LogBilinear:
         return result.parameters
 
     def _predictions(self, contexts: np.ndarray) -> np.ndarray:
-        near, far = ((self.inputs * scale).take(symbols, axis=0) for scale, symbols in zip(self.positions, contexts.T))
+        near, far = (self.inputs.take(symbols, axis=0) * scale for scale, symbols in zip(self.positions, contexts.T))
         return near + far
 
-    def _biases(self) -> np.ndarray:
-        return self.bias[:, 0] + np.log(self.unigram)
+    def _biases(self, symbols: np.ndarray | slice) -> np.ndarray:
+        return self.bias[symbols, 0] + np.log(self.unigram[symbols])
 
 
 def contexts_of(symbols: np.ndarray, bounds: np.ndarray, padding: int) -> np.ndarray:
@@ -108,6 +200,25 @@ def contexts_of(symbols: np.ndarray, bounds: np.ndarray, padding: int) -> np.nda
     return contexts
 
 
+def _slices(size: int, step: int) -> list[slice]:
+    return [slice(start, start + step) for start in range(0, size, step)]
+
+
+def _distinct_rows(contexts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    pairs, numbers = np.unique(contexts[:, 0].astype(np.int64) * size + contexts[:, 1], return_inverse=True)
+    return np.column_stack(np.divmod(pairs, size)), numbers
+
+
+def _renumbered(size: int, *arrays: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct values of arrays of numbers below ``size``, and the arrays as positions among those."""
+    present, numbers = np.zeros(size, bool), np.empty(size, np.int32)
+    for values in arrays:
+        present[values] = True
+    distinct = np.flatnonzero(present)
+    numbers[distinct] = np.arange(len(distinct))
+    return distinct, [numbers.take(values) for values in arrays]
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 

@@ -2,17 +2,18 @@ import math
 import random
 from collections import Counter
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from ebbwatch.llm.language_model import LanguageModel, ModelSettings
-from ebbwatch.llm.log_bilinear import LogBilinear, Optimiser
+from ebbwatch.llm.log_bilinear import Classes, LogBilinear, Optimiser
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, words_of
 from tests.support import rows_of
 
 VOCABULARY = prose(0, 60).split()
-SETTINGS = ModelSettings(30, 20, shard_tokens=4000, optimiser=Optimiser(batch=128), broadcast_tokens=40)
+SETTINGS = ModelSettings(shard_tokens=4000, optimiser=Optimiser(batch=128), broadcast_tokens=40)
 
 
 def chain(seed):
@@ -22,7 +23,7 @@ def chain(seed):
     return " ".join(VOCABULARY[place % 60] for place in places)
 
 
-TRAINING = [*map(chain, range(300)), *ODD_TEXTS]
+TRAINING = [*map(chain, range(300)), *ODD_TEXTS, " ".join(f"rare{n}" for n in range(9))]
 
 
 @pytest.fixture(scope="module")
@@ -56,17 +57,26 @@ def test_scores_equal_a_plain_softmax_that_sums_to_one(spark, model):
     masses = np.repeat([0, 1], [len(words), len(prefixes) + 1])
     np.add.at(masses, [symbol(token) for token in counts], [count + 1 for count in counts.values()])
 
+    *bounds, size = model.classes.bounds
+    members = [range(start, stop) for start, stop in pairwise(bounds)]
+    priors = np.array([*masses, *(masses[own].sum() for own in members)])
+    assert len(members) > 1 and prefixes and len(priors) == size
+
     def by_hand(text):
         tokens, history, score = [token.encode() for token in [*words_of(text), ""]], [0, 0], 0
         for token in tokens:
             prediction = (network.inputs[history[:-3:-1]] * network.positions).sum(axis=0)
-            odds = np.exp(network.outputs @ prediction + network.bias[:, 0]) * network.unigram
+            odds = np.exp(network.outputs @ prediction + network.bias[:, 0]) * priors
             history.append(symbol(token))
-            score += math.log10(odds[history[-1]] / odds.sum() * (counts[token] + 1) / masses[history[-1]])
+            (group,) = (n for n, own in enumerate(members) if history[-1] in own)
+            chance = odds[len(masses) + group] / odds[len(masses) :].sum()
+            chance *= odds[history[-1]] / odds[members[group]].sum()
+            score += math.log10(chance * (counts[token] + 1) / masses[history[-1]])
         base = sum(math.log10((counts[token] + 1) / (counts.total() + len(counts) + 1)) for token in tokens)
         return len(tokens), sum(token in counts for token in tokens), pytest.approx(base), pytest.approx(score)
 
     rows = [(None, "new"), (-1, chain(1)), (-1, chain(1)), *enumerate([*ODD_TEXTS, chain(2).upper(), prose(0, 20_000)])]
+    rows.append((100, "rare1 rarest"))
     docs = frame(spark, [(*row, 1, 1) for row in rows], "doc_id long, text string, score int, row int")
     found = rows_of(model.score(docs), "doc_id", "n_tokens", "n_known", "base_score", "score")
     assert found == [(doc_id, *by_hand(text)) for doc_id, text in rows]
@@ -80,6 +90,26 @@ def test_held_out_texts_beat_unigrams_and_their_own_shuffles(spark, model):
     assert (score[:10] > base[:10] + 50).all() and (score[:10] > score[10:] + 50).all()
 
 
+def test_every_frequent_word_is_told_from_others_that_begin_alike(spark):
+    fillers = [" ".join(f"filler{n}" for n in range(start, start + 50)) for start in range(0, 400, 50)] * 320
+    words = [f"same{n}" for n in range(20)]
+    fitted = LanguageModel.fit(documents(spark, [*fillers, *[" ".join(words)] * 300]), ModelSettings())
+    assert set(fitted.alphabet.words.to_pylist()) == {b"", *" ".join([*fillers, *words]).encode().split()}
+    texts = [" ".join(words), " ".join(random.Random(0).sample(words, 20))]
+    (_, ordered), (_, shuffled) = rows_of(fitted.score(documents(spark, texts)), "doc_id", "score")
+    assert ordered > shuffled + 5
+
+
+@pytest.mark.parametrize("scale", [10, 100])
+def test_probabilities_sum_to_one_even_with_extreme_embeddings(scale):
+    classes = Classes(1e4 / np.arange(1, 3001))
+    network = LogBilinear.new(classes.shares, 16, 0)
+    network.inputs *= scale
+    network.outputs *= scale
+    logs = network.log_probabilities(np.tile([7, 2500], (3000, 1)), np.arange(3000), classes)
+    assert np.exp(logs).sum() == pytest.approx(1, abs=1e-3)
+
+
 def test_training_does_not_depend_on_the_layout(spark, model):
     again = LanguageModel.fit(documents(spark, TRAINING).repartition(7), replace(SETTINGS, broadcast_tokens=5))
     assert np.array_equal(again.network.parameters, model.network.parameters)
