@@ -7,6 +7,7 @@ each is also matched as a bundle with the paragraphs after it.
 
 A passage that is pasted into the middle of a paragraph, or broken into other lines, leaves nothing similar to find.
 An exact check follows for those: windows of words, chosen by their content alone, are looked up in all documents.
+Around the shared ones, every window of a passage's least length is then looked up, which gives the true ends.
 """
 
 from collections.abc import Iterator
@@ -27,7 +28,7 @@ from ebbwatch.llm.documents import (
     with_text,
 )
 from ebbwatch.llm.minhash import Banding
-from ebbwatch.llm.runs import run_sums
+from ebbwatch.llm.runs import covered, run_sums
 from ebbwatch.llm.shingle_sets import ShingleSets, Similarity
 from ebbwatch.llm.spans import SPANS, as_spans, marked_words, without_spans
 from ebbwatch.llm.tiles import SLICE_TEXTS, BlockJoin
@@ -55,8 +56,8 @@ class PassageRules:
     the same three words and is alike as a whole. The bands use at most ``max_hashes`` and find a pair right at the
     threshold with probability ``recall``, and closer ones more surely.
 
-    A word-for-word passage of at least ``min_words`` is always found, wherever it lies. Up to ``slack`` of its words
-    may stay at either end, and one that is shorter by more than ``slack`` is never taken for a repeat.
+    A word-for-word passage of at least ``min_words`` is always found from end to end, wherever it lies. The exact
+    check takes no shorter one. It first looks for windows that are shorter by ``slack``, which changes only the cost.
     """
 
     min_words: int = 50
@@ -72,7 +73,7 @@ class PassageRules:
 
     @property
     def window(self) -> int:
-        """The number of words in a window of the exact check."""
+        """The number of words in the windows that the exact check looks for first."""
         return self.min_words - self.slack
 
 
@@ -145,25 +146,37 @@ def paragraph_clusters(docs: DataFrame, rules: PassageRules = PassageRules()) ->
 
 
 def repeated_stretches(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
-    """The ``doc_id``, ``start`` and ``stop`` of word-for-word stretches that a document with a smaller id has too."""
+    """The ``doc_id``, ``start`` and ``stop`` of all that lies in ``min_words`` words that an earlier document has too.
 
-    def post(batches: Batches) -> Iterator[np.ndarray]:
+    All holders of an anchored window are compared around it, since the least one may have just that part of a passage.
+    """
+
+    def posted(block: pa.RecordBatch, words: Words, starts: np.ndarray, width: int) -> np.ndarray:
+        text = np.searchsorted(words.bounds, starts, "right") - 1
+        keys = words.hashes(starts, starts + width)
+        return postings(keys, block["doc_id"].to_numpy()[text], starts - words.bounds[text])
+
+    def post_anchored(batches: Batches) -> Iterator[np.ndarray]:
         for block in blocks(batches):
             words = Words(block["text"])
-            starts = anchored_windows(words, rules)
-            text = np.searchsorted(words.bounds, starts, "right") - 1
-            keys = words.hashes(starts, starts + rules.window)
-            yield postings(keys, block["doc_id"].to_numpy()[text], starts - words.bounds[text])
+            yield posted(block, words, anchored_windows(words, rules), rules.window)
+
+    def post_around(batches: Batches) -> Iterator[np.ndarray]:
+        for block in blocks(batches):
+            words = Words(block["text"])
+            shared = np.flatnonzero(marked_words(words, block["spans"]))
+            near = covered(np.maximum(shared - rules.slack, 0), shared + 1, len(words))
+            _, starts = windows(words.bounds[:-1], words.counts, rules.min_words)
+            yield posted(block, words, starts[near[starts] & near[starts + rules.window - 1]], rules.min_words)
 
     texts = identified_texts(docs)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    later = shared_keys(texts, post, size // _LEAST_BYTES_PER_WORD // (rules.slack + 1)).where("owner > leader")
-    found = later.groupBy(F.col("owner").alias("doc_id")).agg(F.sort_array(F.collect_set("place")).alias("places"))
-    places = F.col("places")
-    starts = F.filter(places, lambda at, n: F.coalesce(at - F.get(places, n - 1) > rules.window, F.lit(True)))
-    lasts = F.filter(places, lambda at, n: F.coalesce(F.get(places, n + 1) - at > rules.window, F.lit(True)))
-    spans = F.zip_with(starts, lasts, lambda at, last: F.struct(at.alias("start"), (last + rules.window).alias("stop")))
-    return found.select("doc_id", F.inline(spans))
+    anchored = shared_keys(texts, post_anchored, size // _LEAST_BYTES_PER_WORD // (rules.slack + 1))
+    suspects = materialise(_window_spans(anchored, rules.window))
+    expected = suspects.select(F.inline("spans")).agg(F.sum(F.col("stop") - F.col("start"))).first()[0] or 0
+    holding = prefiltered(texts, suspects.select("doc_id"), BROADCAST_BYTES).join(suspects, "doc_id")
+    later = shared_keys(holding, post_around, expected).where("owner > leader")
+    return materialise(_window_spans(later, rules.min_words).select("doc_id", F.inline("spans")))
 
 
 def anchored_windows(words: Words, rules: PassageRules) -> np.ndarray:
@@ -186,6 +199,16 @@ def anchored_windows(words: Words, rules: PassageRules) -> np.ndarray:
     return np.flatnonzero(chosen)
 
 
+def _window_spans(found: DataFrame, width: int) -> DataFrame:
+    """Each ``owner`` as ``doc_id``, with the ``spans`` that windows of ``width`` words at its places cover."""
+    found = found.groupBy(F.col("owner").alias("doc_id")).agg(F.sort_array(F.collect_set("place")).alias("places"))
+    places = F.col("places")
+    starts = F.filter(places, lambda at, n: F.coalesce(at - F.get(places, n - 1) > width, F.lit(True)))
+    lasts = F.filter(places, lambda at, n: F.coalesce(F.get(places, n + 1) - at > width, F.lit(True)))
+    spans = F.zip_with(starts, lasts, lambda at, last: F.struct(at.alias("start"), (last + width).alias("stop")))
+    return found.select("doc_id", spans.alias("spans"))
+
+
 def _in_long_runs(pieces: DataFrame, rules: PassageRules) -> DataFrame:
     """The pieces that, with those that they touch or overlap, cover ``min_words`` of a document without a gap."""
     order = Window.partitionBy("doc_id").orderBy("start", "stop")

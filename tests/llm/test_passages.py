@@ -59,7 +59,7 @@ def test_later_repeats_go_wherever_they_lie_and_all_else_stays(spark):
 
     for doc_id, first in ((2, 80), (4, 7)):
         ((start, stop),), words = found[doc_id].spans, texts[doc_id].split()
-        assert first <= start <= first + 4 and first + 46 <= stop <= first + 50
+        assert (start, stop) == (first, first + 50)
         assert found[doc_id].text.split() == words[:start] + words[stop:]
     assert (found[3].text, found[3].n_words, found[3].n_removed) == (f"{prose(14, 9)}\n{prose(15, 9)}", 138, 120)
     assert (found[8].text, found[8].n_removed) == ("", 30_000)
@@ -92,6 +92,17 @@ def test_short_repeats_count_together_only_when_consecutive_and_later(spark):
     assert found == list(enumerate([0, 0, 60, 0, 0, 0]))
 
 
+def test_word_for_word_passages_go_to_their_true_ends_and_shorter_ones_stay(spark):
+    texts, expected = {}, {}
+    for n, length in enumerate([*range(45, 56)] * 3):
+        passage = prose(n, length)
+        for doc_id, held in ((n, " ".join(passage.split()[1:49])), (n + 100, passage), (n + 200, passage)):
+            texts[doc_id] = f"{prose(1000 + doc_id, n % 3 * 40)} {held} {prose(2000 + doc_id, 80 - n % 3 * 40)}"
+        expected |= {n: [], n + 100: [], n + 200: [(n % 3 * 40, n % 3 * 40 + length)] if length >= 50 else []}
+    found = remove_repeated_passages(documents(spark, texts)).collect()
+    assert {row.doc_id: list(map(tuple, row.spans)) for row in found} == expected
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     text = prose(1, 60)
     schema = "doc_id long, text string, n_chars long, spans string, start int, fields int"
