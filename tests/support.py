@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def data_dir(scale: str) -> str:
@@ -46,6 +46,13 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffle_files(spark: SparkSession) -> set[str]:
+    """The names of the shuffle outputs that a local session has on disk."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+    names = (name for folder in folders for _, _, names in os.walk(folder) for name in names)
+    return {name for name in names if name.startswith("shuffle_") and name.endswith(".data")}
+
+
 def roc_area(scores: Iterable[float], targets: Iterable[int]) -> float:
     """The share of pairs of a positive and a negative that the scores order correctly, ties counting half."""
     scores, targets = np.array(scores), np.array(targets)
