@@ -1,5 +1,6 @@
 """A separate isolation forest for every series, which judges each one against its own history only."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import replace
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.columns import double_array
 from ebbwatch.models.isolation_forest import ForestSettings, finite_matrix
 from ebbwatch.models.isolation_trees import grow
+from ebbwatch.models.short_series import Draws, scores_side_by_side
 from ebbwatch.operators.anomalies import FLAG, SCORE, flag_below
 from ebbwatch.operators.event_features import EventFeatures, SeriesSpec
 from ebbwatch.operators.ordering import OrderedGroups, group_limit
@@ -19,6 +21,8 @@ from ebbwatch.sources.scratch import materialise
 
 SERIES_FOREST = ForestSettings(trees=80, feature_share=0.75)
 SERIES_CONTAMINATION = 0.005
+# Short series are grown together until their trees hold so many rows.
+_TREE_ROWS_AT_ONCE = 2**16
 
 
 def score_each_series(
@@ -28,17 +32,18 @@ def score_each_series(
 ) -> DataFrame:
     """The keys and measures of the rows past warm-up, with ``score``, their series' ``cutoff`` and ``flag``.
 
-    An ordinary series is fitted and scored by one task. A very long one is cut into blocks. Each block also
-    receives the few rows that the trees draw, grows the same forest from them, and scores its own rows.
+    An ordinary series is fitted and scored by one task, many short ones at a time. A very long one is cut into
+    blocks. Each block also receives the few rows that the trees draw, grows the same forest from them, and scores
+    its own rows.
     """
     spec = features.spec
     series = OrderedGroups.of(spec.drop_warmup(features.lagged), spec.dimensions, [spec.bucket], features.longest)
     spread = replace(series, small=series.small.repartition(heavy_tasks(series.small.sparkSession), *spec.dimensions))
     placed = spread.with_position("position").with_totals({"length": F.count("*")})
-    whole = _score_groups(placed.small.withColumn("own", F.lit(True)), spec, settings)
+    whole = _score_whole(placed.small, spec, settings)
     blocked = None
     if placed.large is not None:
-        blocked = materialise(_score_groups(_blocks(placed.large, spec, settings), spec, settings, "block"))
+        blocked = materialise(_score_blocks(_blocks(placed.large, spec, settings), spec, settings))
     flagged = with_group_quantile(replace(series, small=whole, large=blocked), SCORE, contamination, "cutoff")
     return flagged.withColumn(FLAG, flag_below(F.col(SCORE), F.col("cutoff")))
 
@@ -68,19 +73,60 @@ def _blocks(placed: DataFrame, spec: SeriesSpec, settings: ForestSettings) -> Da
     return copies.withColumn("own", F.expr(f"block = {own}"))
 
 
-def _score_groups(placed: DataFrame, spec: SeriesSpec, settings: ForestSettings, *block: str) -> DataFrame:
+def _allowed_columns(width: int, settings: ForestSettings) -> tuple[np.ndarray, np.random.Generator]:
+    """The columns that each tree may use, and the generator with which every series goes on from there."""
+    random = np.random.default_rng(settings.seed)
+    return random.random((settings.trees, width)).argsort(axis=1) < settings.features_per_tree(width), random
+
+
+def _whole_series(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup batches of ordered rows so that none ends inside a series."""
+    begun = []
+    for batch in batches:
+        ends = 1 + np.flatnonzero(batch["position"].to_numpy() == batch["length"].to_numpy())
+        if len(ends):
+            yield pa.Table.from_batches([*begun, batch[: ends[-1]]])
+            begun, batch = [], batch[ends[-1] :]
+        begun.append(batch)
+
+
+def _score_whole(placed: DataFrame, spec: SeriesSpec, settings: ForestSettings) -> DataFrame:
+    width, kept = len(spec.catalog.names()), [*spec.keys, *spec.measures]
+
+    def fit_and_score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        allowed, random = _allowed_columns(width, settings)
+        draws = Draws(random)
+        for series in _whole_series(batches):
+            values, scores = finite_matrix(series["values"], width), np.empty(len(series))
+            position, length = series["position"].to_numpy(), series["length"].to_numpy()
+            for start in np.flatnonzero((position == 1) & (length > settings.sample_rows)):
+                own, samples = slice(start, start + length[start]), _drawn_positions(int(length[start]), settings) - 1
+                scores[own] = grow(values[own], samples, *_allowed_columns(width, settings)).scores(values[own])
+            short = np.flatnonzero(length <= settings.sample_rows)
+            lots = (np.arange(len(short)) + 1 - position[short]) * settings.trees // _TREE_ROWS_AT_ONCE
+            for own in (short[lots == lot] for lot in np.unique(lots)):
+                scores[own] = scores_side_by_side(values[own], length[own][position[own] == 1], allowed, draws)
+            yield from series.select(kept).append_column(SCORE, pa.array(scores)).to_batches()
+
+    schema = placed.select(*kept, F.lit(0.0).alias(SCORE)).schema.toNullable()
+    return _inputs(placed.sortWithinPartitions(*spec.keys), spec).mapInArrow(fit_and_score, schema)
+
+
+def _score_blocks(placed: DataFrame, spec: SeriesSpec, settings: ForestSettings) -> DataFrame:
     width, kept = len(spec.catalog.names()), [*spec.keys, *spec.measures]
 
     def fit_and_score(group: pa.Table) -> pa.Table:
         group = group.sort_by("position")
         values, own = finite_matrix(group["values"], width), group["own"].to_numpy()
         samples = group["position"].to_numpy().searchsorted(_drawn_positions(group["length"][0].as_py(), settings))
-        random = np.random.default_rng(settings.seed)
-        allowed = random.random((settings.trees, width)).argsort(axis=1) < settings.features_per_tree(width)
-        scores = grow(values, samples, allowed, random).scores(values[own])
+        scores = grow(values, samples, *_allowed_columns(width, settings)).scores(values[own])
         return group.select(kept).filter(own).append_column(SCORE, pa.array(scores))
 
     schema = placed.select(*kept, F.lit(0.0).alias(SCORE)).schema.toNullable()
+    return _inputs(placed, spec, "block", "own").groupBy(*spec.dimensions, "block").applyInArrow(fit_and_score, schema)
+
+
+def _inputs(placed: DataFrame, spec: SeriesSpec, *others: str) -> DataFrame:
     values = double_array(spec.catalog.names()).alias("values")
-    inputs = spec.lag_features.with_derived(placed).select(*kept, *block, "position", "length", "own", values)
-    return inputs.groupBy(*spec.dimensions, *block).applyInArrow(fit_and_score, schema)
+    featured = spec.lag_features.with_derived(placed)
+    return featured.select(*spec.keys, *spec.measures, *others, "position", "length", values)

@@ -10,11 +10,12 @@ from pyspark.errors import PythonException
 from ebbwatch.models.isolation_forest import ForestSettings, IsolationForest, _draw_candidates
 from ebbwatch.models.isolation_trees import expected_path, grow
 from ebbwatch.models.series_forests import score_each_series
+from ebbwatch.models.short_series import Draws, scores_side_by_side
 from ebbwatch.operators.anomalies import flag_anomalies
 from ebbwatch.operators.event_features import USER_ROUTE_SERIES, event_features
 from ebbwatch.sources.stored import StoredTable
 from tests.builders import requests_frame
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 FEATURES = ["x", "y", "constant"]
 
@@ -174,3 +175,22 @@ def test_trees_draw_independently_from_the_whole_table(spark):
     samples = offered.sort_values("draw").groupby("tree_id").head(256)
     assert len(samples) == 100 * 256 and samples.id.nunique() > 25_400
     assert samples.id.mean() == pytest.approx(count / 2, rel=0.02) and len(offered) < 2 * len(samples)
+
+
+def test_series_grown_side_by_side_score_exactly_as_each_alone():
+    random = np.random.default_rng(0)
+    lengths, allowed = np.array([1, 2, 256, *random.integers(1, 40, 60)]), random.random((20, 11)) < 0.6
+    series = [random.poisson(random.choice([0.005, 0.1, 3]), (length, 11)).astype(float) for length in lengths]
+    samples = [np.tile(np.arange(length), (20, 1)) for length in lengths]
+    alone = [grow(own, rows, allowed, np.random.default_rng(1)).scores(own) for own, rows in zip(series, samples)]
+    together = scores_side_by_side(np.vstack(series), lengths, allowed, Draws(np.random.default_rng(1)))
+    assert np.array_equal(together, np.concatenate(alone))
+
+
+def test_series_share_batches_and_may_span_several(spark, configure):
+    log = [row for length in (9, 10, 30, 11, 300, 45) for row in series_log(f"user{length}", 2, 9, length)]
+    scored = score_each_series(event_features(requests_frame(spark, log), USER_ROUTE_SERIES))
+    assert "FlatMapGroupsInArrow" not in plan_of(scored)
+    whole = series_scores(spark, log)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.execution.arrow.maxBytesPerBatch": "5k"})
+    assert series_scores(spark, log) == whole
