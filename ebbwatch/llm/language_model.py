@@ -273,21 +273,27 @@ def _add_average(network: LogBilinear, changes: DataFrame) -> None:
         shards = lane.sort_by("shard").to_pylist()
         met = [np.frombuffer(shard["symbols"], np.int32) for shard in shards]
         symbols = np.unique(np.concatenate(met))
-        sums, weights = (LogBilinear.zeros(np.ones(len(symbols)), dimensions) for _ in range(2))
+        sums = LogBilinear.zeros(np.ones(len(symbols)), dimensions)
+        weights, all_weights = np.zeros((len(symbols), 1), np.float32), np.float32(0)
         for shard, own in zip(shards, met):
-            rows, change = np.searchsorted(symbols, own), np.frombuffer(shard["change"], np.float16)
-            for total, values in ((sums, change.astype(np.float32)), (weights, 1)):
-                part = total.part(rows)
-                part.parameters += shard["weight"] * values
-                total.put(rows, part)
-        mean = (sums.parameters / weights.parameters).astype(np.float16)
+            rows = np.searchsorted(symbols, own)
+            part = sums.part(rows)
+            part.parameters += shard["weight"] * np.frombuffer(shard["change"], np.float16).astype(np.float32)
+            sums.put(rows, part)
+            weights[rows, 0] += shard["weight"]
+            all_weights += shard["weight"]
+        means = [table / own for table, own in zip(sums.tables, (weights, weights, weights, all_weights))]
+        mean = np.concatenate(means, axis=None).astype(np.float16)
         return pa.table({"symbols": [symbols.tobytes()], "change": [mean.tobytes()]})
 
-    means = changes.groupBy("lane").applyInArrow(average, "symbols binary, change binary").toArrow()
-    for number, (met, change) in enumerate(zip(*means.columns)):
-        symbols = np.frombuffer(met.as_py(), np.int32)
+    lanes = changes.groupBy("lane").applyInArrow(average, "symbols binary, change binary").rdd
+    means = lanes.collect()
+    # A round shuffles about as many bytes as the corpus has, which would otherwise stay on disk through all rounds.
+    lanes.cleanShuffleDependencies(blocking=True)
+    for number, (met, change) in enumerate(means):
+        symbols = np.frombuffer(met, np.int32)
         part = network.part(symbols)
-        part.parameters += np.frombuffer(change.as_py(), np.float16)
+        part.parameters += np.frombuffer(change, np.float16)
         # Every lane carries the same change of the positions, which must count once.
         if number:
             part.positions[:] = network.positions

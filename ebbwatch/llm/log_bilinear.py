@@ -8,6 +8,7 @@ A softmax over a whole vocabulary would cost its size for every token. So it is
 Maximum Entropy Training"): the model chooses a class and then a symbol of it, and both choices are learned.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -19,8 +20,8 @@ CONTEXT = 2
 
 # So many examples share their noise symbols, which makes the noise scores matrix products.
 _NOISE_GROUP = 32
-_CELLS_AT_ONCE = 2**17
-_ROWS_AT_ONCE = 2**13
+_CELLS_AT_ONCE = 48_000
+_ROWS_AT_ONCE = 2**11
 
 
 @dataclass(frozen=True)
@@ -77,6 +78,7 @@ class LogBilinear:
         size = len(unigram)
         self.bias, vectors = parameters[:size, None], parameters[size:].reshape(2 * size + CONTEXT, -1)
         self.inputs, self.outputs, self.positions = vectors[:size], vectors[size : 2 * size], vectors[2 * size :]
+        self.tables = self.bias, self.inputs, self.outputs, self.positions
 
     @classmethod
     def zeros(cls, unigram: np.ndarray, dimensions: int) -> "LogBilinear":
@@ -101,12 +103,12 @@ class LogBilinear:
     def put(self, symbols: np.ndarray, part: "LogBilinear") -> None:
         """Take over the parameters of a :meth:`part`."""
         self.bias[symbols, 0], self.positions[:] = part.bias[:, 0], part.positions
-        self.inputs[symbols], self.outputs[symbols] = part.inputs, part.outputs
+        _put_rows(self.inputs, symbols, part.inputs)
+        _put_rows(self.outputs, symbols, part.outputs)
 
     def scores(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The unnormalised natural log-probability of each symbol after its row of ``contexts``."""
-        products = np.einsum("ij,ij->i", self._predictions(contexts), self.outputs.take(symbols, axis=0))
-        return products + self._biases(symbols)
+        return self._products(contexts, symbols) + self._biases(symbols)
 
     def log_probabilities(self, contexts: np.ndarray, symbols: np.ndarray, classes: Classes) -> np.ndarray:
         """The natural log-probability of each symbol after its context, exactly normalised over all symbols."""
@@ -118,23 +120,26 @@ class LogBilinear:
             members = slice(*classes.bounds[runs[rows[0]] :][:2])
             distinct, numbers = _distinct_rows(contexts.take(rows, axis=0), len(self.unigram))
             logs[rows] = -self.log_normalisers(distinct, members)[numbers]
-        for rows in _slices(len(chosen), _ROWS_AT_ONCE):
-            logs[rows] += self.scores(contexts[rows], chosen[rows])
+            biases = self._biases(members)
+            for own in (rows[part] for part in _slices(len(rows), _ROWS_AT_ONCE)):
+                outcomes = chosen.take(own)
+                logs[own] += self._products(contexts.take(own, axis=0), outcomes) + biases[outcomes - members.start]
         return logs[: len(symbols)] + logs[len(symbols) :]
 
     def log_normalisers(self, contexts: np.ndarray, members: slice) -> np.ndarray:
         """What to subtract from the scores after each context so that the probabilities of ``members`` sum to one."""
-        predictions, biases = self._predictions(contexts), self._biases(members)
-        outputs = self.outputs[members].T.copy()
+        biases, outputs = self._biases(members), self.outputs[members].T.copy()
         weights, sums = np.exp(biases).astype(np.float32), np.empty(len(contexts))
         with np.errstate(all="ignore"):
-            for rows in _slices(len(contexts), _CELLS_AT_ONCE // len(biases) + 1):
-                products = predictions[rows] @ outputs
-                sums[rows] = np.exp(products, out=products) @ weights
+            for part in _slices(len(contexts), _ROWS_AT_ONCE):
+                predictions, own = self._predictions(contexts[part]), sums[part]
+                for rows in _slices(len(own), _CELLS_AT_ONCE // len(biases) + 1):
+                    products = predictions[rows] @ outputs
+                    own[rows] = np.exp(products, out=products) @ weights
             logs = np.log(sums)
         # Sums near the limits of single precision are made again from logarithms.
         for row in np.flatnonzero(~(np.abs(logs) < 60)):
-            logs[row] = np.logaddexp.reduce(predictions[row] @ outputs + biases)
+            logs[row] = np.logaddexp.reduce(self._predictions(contexts[[row]])[0] @ outputs + biases)
         return logs
 
     def trained(
@@ -149,42 +154,37 @@ class LogBilinear:
         touched, (contexts, chosen, noise) = _renumbered(len(self.unigram), contexts, chosen, noise)
         model = self.part(touched)
         squares = LogBilinear(np.full_like(model.parameters, optimiser.batch / 32), model.unigram)
-        for step in _slices(len(groups), max(optimiser.batch // _NOISE_GROUP, 1)):
+        at_once = max(optimiser.batch // _NOISE_GROUP, 1)
+        cells = self._cell_numbers(at_once * (CONTEXT * _NOISE_GROUP + optimiser.noise))
+        for step in _slices(len(groups), at_once):
             rows = groups[step].ravel()
-            used, batch = _renumbered(len(touched), contexts.take(rows, axis=0), chosen[rows], noise[step])
-            part, sums = model.part(used), squares.part(used)
-            gradient = part.gradient(*batch)
-            sums.parameters += gradient**2
-            part.parameters += optimiser.rate * gradient / np.sqrt(sums.parameters)
-            model.put(used, part)
-            squares.put(used, sums)
+            read, (before,) = _renumbered(len(touched), contexts.take(rows, axis=0))
+            scored, outcomes = _renumbered(len(touched), chosen.take(rows), noise[step])
+            used = scored, read, scored, np.arange(CONTEXT)
+            parts = [table.take(own, axis=0) for table, own in zip(model.tables, used)]
+            gradients = _gradients(parts, cells, before, *outcomes)
+            for table, all_sums, own, part, gradient in zip(model.tables, squares.tables, used, parts, gradients):
+                sums = all_sums.take(own, axis=0)
+                sums += gradient**2
+                _put_rows(all_sums, own, sums)
+                gradient *= optimiser.rate
+                gradient /= np.sqrt(sums, out=sums)
+                _put_rows(table, own, np.add(part, gradient, out=part))
         return touched, model
 
     def gradient(self, contexts: np.ndarray, symbols: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """The gradient of the log-likelihood of telling data from noise. Equal runs of examples share a noise row."""
-        predictions = self._predictions(contexts)
-        grouped = predictions.reshape(len(noise), -1, predictions.shape[1])
-        true, false = self.outputs.take(symbols, axis=0), self.outputs.take(noise, axis=0)
-        offsets = self.bias[:, 0] - np.float32(np.log(noise.shape[1]))
-        missed = _sigmoid(-np.einsum("ij,ij->i", predictions, true) - offsets[symbols])[:, None]
-        fooled = _sigmoid(grouped @ false.transpose(0, 2, 1) + offsets[noise][:, None])
-        pull = missed * true - (fooled @ false).reshape(true.shape)
-
-        result = LogBilinear(np.zeros_like(self.parameters), self.unigram)
-        _add_rows(result.bias, symbols, missed)
-        _add_rows(result.bias, noise, -fooled.sum(axis=1))
-        _add_rows(result.outputs, symbols, missed * predictions)
-        _add_rows(result.outputs, noise, -(fooled.transpose(0, 2, 1) @ grouped))
-        for position in range(CONTEXT):
-            pulled = np.zeros_like(self.inputs)
-            _add_rows(pulled, contexts[:, position], pull)
-            result.inputs += pulled * self.positions[position]
-            result.positions[position] = (pulled * self.inputs).sum(axis=0)
-        return result.parameters
+        cells = self._cell_numbers(len(self.unigram))
+        return np.concatenate(_gradients(self.tables, cells, contexts, symbols, noise), axis=None)
+
+    def _cell_numbers(self, n_rows: int) -> np.ndarray:
+        return np.arange(n_rows * self.positions.shape[1]).reshape(n_rows, -1)
 
     def _predictions(self, contexts: np.ndarray) -> np.ndarray:
-        near, far = (self.inputs.take(symbols, axis=0) * scale for scale, symbols in zip(self.positions, contexts.T))
-        return near + far
+        return _predictions(self.inputs, self.positions, contexts)
+
+    def _products(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->i", self._predictions(contexts), self.outputs.take(symbols, axis=0))
 
     def _biases(self, symbols: np.ndarray | slice) -> np.ndarray:
         return self.bias[symbols, 0] + np.log(self.unigram[symbols])
@@ -200,6 +200,40 @@ def contexts_of(symbols: np.ndarray, bounds: np.ndarray, padding: int) -> np.nda
     return contexts
 
 
+def _scaled(rows: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """``rows * scale``. NumPy repeats a short row faster than it broadcasts one."""
+    scales = scale[None].repeat(len(rows), axis=0)
+    return np.multiply(rows, scales, out=scales)
+
+
+def _predictions(inputs: np.ndarray, positions: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    near, far = (_scaled(inputs.take(symbols, axis=0), scale) for scale, symbols in zip(positions, contexts.T))
+    return np.add(near, far, out=near)
+
+
+def _gradients(
+    tables: Sequence[np.ndarray], cells: np.ndarray, contexts: np.ndarray, symbols: np.ndarray, noise: np.ndarray
+) -> list[np.ndarray]:
+    """:meth:`LogBilinear.gradient` table by table. Inputs may be numbered apart from outputs and biases."""
+    bias, inputs, outputs, positions = tables
+    predictions = _predictions(inputs, positions, contexts)
+    grouped = predictions.reshape(len(noise), -1, predictions.shape[1])
+    true, false = outputs.take(symbols, axis=0), outputs.take(noise, axis=0)
+    offsets = bias[:, 0] - np.float32(np.log(noise.shape[1]))
+    missed = _sigmoid(-np.einsum("ij,ij->i", predictions, true) - offsets.take(symbols))[:, None]
+    fooled = _sigmoid(grouped @ false.transpose(0, 2, 1) + offsets.take(noise)[:, None].repeat(grouped.shape[1], 1))
+    by_cell = missed.repeat(true.shape[1], axis=1)
+    pull = (by_cell * true - (fooled @ false).reshape(true.shape)).astype(float)
+
+    by_bias = np.bincount(symbols, missed[:, 0], len(bias)).astype(bias.dtype)
+    by_bias -= np.bincount(noise.ravel(), np.einsum("ijk->ik", fooled).ravel(), len(bias))
+    by_output = _row_sums(cells[: len(outputs)], symbols, by_cell * predictions).astype(outputs.dtype)
+    by_output -= _row_sums(cells[: len(outputs)], noise, fooled.transpose(0, 2, 1) @ grouped)
+    pulled = [_row_sums(cells[: len(inputs)], own, pull).astype(inputs.dtype) for own in contexts.T]
+    by_position = np.stack([np.einsum("ij->j", own * inputs) for own in pulled])
+    return [by_bias[:, None], np.add(*map(_scaled, pulled, positions)), by_output, by_position]
+
+
 def _slices(size: int, step: int) -> list[slice]:
     return [slice(start, start + step) for start in range(0, size, step)]
 
@@ -211,10 +245,9 @@ def _distinct_rows(contexts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndar
 
 def _renumbered(size: int, *arrays: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """The distinct values of arrays of numbers below ``size``, and the arrays as positions among those."""
-    present, numbers = np.zeros(size, bool), np.empty(size, np.int32)
-    for values in arrays:
-        present[values] = True
-    distinct = np.flatnonzero(present)
+    ordered, numbers = np.concatenate(arrays, axis=None, dtype=np.int32), np.empty(size, np.int32)
+    ordered.sort()
+    distinct = ordered.compress(np.append(True, ordered[1:] != ordered[:-1])).astype(np.intp)
     numbers[distinct] = np.arange(len(distinct))
     return distinct, [numbers.take(values) for values in arrays]
 
@@ -223,6 +256,12 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    cells = np.arange(table.size).reshape(table.shape).take(rows.ravel(), axis=0)
-    table += np.bincount(cells.ravel(), values.ravel(), table.size).reshape(table.shape)
+def _row_sums(cells: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A table with these numbered ``cells``, in which each row of ``values`` is added to the row it belongs to."""
+    return np.bincount(cells.take(rows.ravel(), axis=0).ravel(), values.ravel(), cells.size).reshape(cells.shape)
+
+
+def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] = values``, with each row copied as one piece."""
+    piece = np.dtype((np.void, table.shape[1] * table.itemsize))
+    table.view(piece).put(rows, values.view(piece))

@@ -7,10 +7,11 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from ebbwatch.llm import language_model
 from ebbwatch.llm.language_model import LanguageModel, ModelSettings
 from ebbwatch.llm.log_bilinear import Classes, LogBilinear, Optimiser
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, words_of
-from tests.support import rows_of
+from tests.support import rows_of, shuffle_files
 
 VOCABULARY = prose(0, 60).split()
 SETTINGS = ModelSettings(shard_tokens=4000, optimiser=Optimiser(batch=128), broadcast_tokens=40)
@@ -120,3 +121,16 @@ def test_empty_tables(spark):
     found = rows_of(untrained.score(documents(spark, ["a b"])), "n_tokens", "n_known", "base_score", "perplexity")
     assert found == [(3, 0, 0.0, pytest.approx(2, abs=0.1))]
     assert untrained.score(documents(spark, [])).collect() == []
+
+
+def test_a_round_leaves_no_shuffle_files_behind(spark, monkeypatch):
+    add_average, left = language_model._add_average, []
+
+    def watched(*arguments):
+        before = shuffle_files(spark)
+        add_average(*arguments)
+        left.append(shuffle_files(spark) - before)
+
+    monkeypatch.setattr(language_model, "_add_average", watched)
+    LanguageModel.fit(documents(spark, TRAINING[:20]), SETTINGS)
+    assert left == [set()] * SETTINGS.rounds
