@@ -6,13 +6,16 @@ embeddings of its own, so the model grows with the corpus. Rarer ones share a sy
 token has its share of the add-one counts, where one more count stands for all unseen tokens. So probabilities are
 normalised over the corpus's whole vocabulary.
 
-The symbols and their embeddings are broadcast. The counts stay a table: only the most frequent tokens' are broadcast,
-and the rest are looked up by a join.
+The symbols are broadcast. Their embeddings pass from task to task through the shared checkpoint folder. The counts
+stay a table: only the most frequent tokens' are broadcast, and the rest are looked up by a join.
 """
 
+import io
 import math
+import uuid
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,8 @@ from ebbwatch.llm.log_bilinear import Classes, LogBilinear, Optimiser, contexts_
 from ebbwatch.llm.runs import bounds_of, run_sums
 from ebbwatch.llm.words import Words, blocks, text_udf
 from ebbwatch.session import heavy_tasks
-from ebbwatch.sources.scratch import materialise
+from ebbwatch.sources.folders import Folder
+from ebbwatch.sources.scratch import materialise, scratch_folder
 
 _END = b""
 _END_SYMBOL = 0
@@ -82,6 +86,36 @@ class _Alphabet:
         return np.where(word < len(self.words), word, len(self.words) + prefix)[tokens.numbers]
 
 
+@dataclass(frozen=True)
+class _StoredNetwork:
+    """A network as its random start and, for each of its ``steps``, the files in ``folder`` that hold the changes."""
+
+    classes: Classes
+    settings: ModelSettings
+    folder: Folder
+    steps: list[list[str]] = field(default_factory=list)
+
+    def load(self) -> LogBilinear:
+        network = LogBilinear.new(self.classes.shares, self.settings.dimensions, self.settings.seed)
+        for names in self.steps:
+            for number, name in enumerate(names):
+                with self.folder.open(name) as file:
+                    content = io.BytesIO(file.read())
+                symbols, change = np.load(content), np.load(content)
+                part = network.part(symbols)
+                part.parameters += change
+                # Every lane carries the same change of the positions, which must count once.
+                if number:
+                    part.positions[:] = network.positions
+                network.put(symbols, part)
+        return network
+
+    @cached_property
+    def loaded(self) -> LogBilinear:
+        """The network, read once for all tasks of a worker."""
+        return self.load()
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A fitted model. ``counts`` has each distinct training ``token`` and its ``count``."""
@@ -91,7 +125,7 @@ class LanguageModel:
     distinct_tokens: int
     alphabet: _Alphabet
     classes: Classes
-    network: LogBilinear
+    stored: _StoredNetwork
     settings: ModelSettings
 
     @classmethod
@@ -104,8 +138,13 @@ class LanguageModel:
         tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         alphabet = _alphabet(counts, tokens + distinct, settings)
         classes = Classes(alphabet.masses)
-        network = _trained(docs, alphabet, classes, tokens, settings)
-        return cls(counts, tokens, distinct, alphabet, classes, network, settings)
+        stored = _trained(docs, alphabet, classes, tokens, settings)
+        return cls(counts, tokens, distinct, alphabet, classes, stored, settings)
+
+    @property
+    def network(self) -> LogBilinear:
+        """All parameters, read into this process for inspection. Neither training nor scoring needs that."""
+        return self.stored.load()
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row for each row of ``docs``, whatever its id, from its whole text. Other columns are not read.
@@ -137,16 +176,16 @@ class LanguageModel:
     def _scorer(self, spark: SparkSession, text: Column) -> Column:
         """All that a text's scores need but the counts of its ``rare`` tokens."""
         frequent = _frequent(self.counts, self.settings.broadcast_tokens)
-        shared = spark.sparkContext.broadcast((frequent, self.alphabet, self.classes, self.network.parameters))
+        shared = spark.sparkContext.broadcast((frequent, self.alphabet, self.stored))
         fields = "n_tokens: long, known: long, logs: double, symbol_logs: double, rare: array<binary>"
 
         @text_udf(f"struct<{fields}>", _BLOCK_BYTES)
         def score_symbols(texts: pa.Array) -> pa.Array:
-            frequent, alphabet, classes, parameters = shared.value
+            frequent, alphabet, stored = shared.value
             tokens = _Tokens(texts)
             symbols = alphabet.symbols(tokens)
             contexts = contexts_of(symbols, tokens.bounds, _END_SYMBOL)
-            predicted = LogBilinear(parameters, classes.shares).log_probabilities(contexts, symbols, classes)
+            predicted = stored.loaded.log_probabilities(contexts, symbols, stored.classes)
             symbol_logs = (predicted - np.log(alphabet.masses[symbols])) / math.log(10)
 
             found = pc.index_in(frequent["token"], tokens.distinct)
@@ -214,7 +253,7 @@ def _alphabet(counts: DataFrame, total_mass: int, settings: ModelSettings) -> _A
 
 def _trained(
     docs: DataFrame, alphabet: _Alphabet, classes: Classes, tokens: int, settings: ModelSettings
-) -> LogBilinear:
+) -> _StoredNetwork:
     """Documents are dealt to rounds and shards by a hash, so the model doesn't depend on how they are stored."""
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(alphabet)
@@ -224,7 +263,7 @@ def _trained(
         found = _Tokens(texts)
         return pa.ListArray.from_arrays(found.bounds.astype(np.int32), shared.value.symbols(found))
 
-    network = LogBilinear.new(classes.shares, settings.dimensions, settings.seed)
+    stored = _StoredNetwork(classes, settings, Folder.at(docs.sparkSession, scratch_folder(docs.sparkSession)))
     shards = max(math.ceil(tokens / settings.rounds / settings.shard_tokens), 1)
     tasks = max(heavy_tasks(docs.sparkSession), shards // 8)
     lot = F.xxhash64(F.lit(settings.seed), "doc_id", "text")
@@ -233,19 +272,19 @@ def _trained(
         share = dealt.where(F.col("shard") % settings.rounds == number)
         encoded = share.select("shard", "lot", symbols_of("text").alias("symbols"))
         optimiser = replace(settings.optimiser, rate=settings.optimiser.rate / 2**number)
-        start = context.broadcast((classes, network.parameters))
-        _add_average(network, _changes(encoded.repartition(tasks, "shard"), start, optimiser, tasks, settings.seed))
+        start = context.broadcast(stored)
+        changes = _changes(encoded.repartition(tasks, "shard"), start, optimiser, tasks, settings.seed)
+        _add_average(stored, changes)
         start.destroy()
     shared.destroy()
-    return network
+    return stored
 
 
 def _changes(shards: DataFrame, start: Broadcast, optimiser: Optimiser, lanes: int, seed: int) -> DataFrame:
     """What training on each shard changes, with the symbols that it met dealt into ``lanes``."""
 
     def train(shard: pa.Table) -> pa.Table:
-        classes, parameters = start.value
-        network, number = LogBilinear(parameters, classes.shares), shard["shard"][0].as_py()
+        classes, network, number = start.value.classes, start.value.loaded, shard["shard"][0].as_py()
         texts = shard.sort_by("lot")["symbols"].combine_chunks()
         symbols, bounds = texts.flatten().to_numpy(), bounds_of(texts.value_lengths().to_numpy())
         contexts = contexts_of(symbols, bounds, _END_SYMBOL)
@@ -265,9 +304,9 @@ def _changes(shards: DataFrame, start: Broadcast, optimiser: Optimiser, lanes: i
     return shards.groupBy("shard").applyInArrow(train, _CHANGES)
 
 
-def _add_average(network: LogBilinear, changes: DataFrame) -> None:
+def _add_average(stored: _StoredNetwork, changes: DataFrame) -> None:
     """Move each symbol by the mean of its changes. Shards are summed in order, so the result is always the same."""
-    dimensions = network.positions.shape[1]
+    folder, dimensions = stored.folder, stored.settings.dimensions
 
     def average(lane: pa.Table) -> pa.Table:
         shards = lane.sort_by("shard").to_pylist()
@@ -283,18 +322,14 @@ def _add_average(network: LogBilinear, changes: DataFrame) -> None:
             weights[rows, 0] += shard["weight"]
             all_weights += shard["weight"]
         means = [table / own for table, own in zip(sums.tables, (weights, weights, weights, all_weights))]
-        mean = np.concatenate(means, axis=None).astype(np.float16)
-        return pa.table({"symbols": [symbols.tobytes()], "change": [mean.tobytes()]})
-
-    lanes = changes.groupBy("lane").applyInArrow(average, "symbols binary, change binary").rdd
-    means = lanes.collect()
+        # Each attempt has a name of its own, so the file of a failed task is never read.
+        name, content = uuid.uuid4().hex, io.BytesIO()
+        np.save(content, symbols)
+        np.save(content, np.concatenate(means, axis=None).astype(np.float16))
+        folder.write(name, pa.py_buffer(content.getvalue()))
+        return pa.table({"name": [name]})
+
+    lanes = changes.groupBy("lane").applyInArrow(average, "name string").rdd
+    stored.steps.append([name for (name,) in lanes.collect()])
     # A round shuffles about as many bytes as the corpus has, which would otherwise stay on disk through all rounds.
     lanes.cleanShuffleDependencies(blocking=True)
-    for number, (met, change) in enumerate(means):
-        symbols = np.frombuffer(met, np.int32)
-        part = network.part(symbols)
-        part.parameters += np.frombuffer(change, np.float16)
-        # Every lane carries the same change of the positions, which must count once.
-        if number:
-            part.positions[:] = network.positions
-        network.put(symbols, part)

@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from itertools import pairwise
@@ -134,3 +135,14 @@ def test_a_round_leaves_no_shuffle_files_behind(spark, monkeypatch):
     monkeypatch.setattr(language_model, "_add_average", watched)
     LanguageModel.fit(documents(spark, TRAINING[:20]), SETTINGS)
     assert left == [set()] * SETTINGS.rounds
+
+
+def test_the_parameters_stay_out_of_the_calling_process(spark):
+    docs = documents(spark, [" ".join(f"w{n}" for n in range(start, start + 100)) for start in range(0, 20_000, 100)])
+    tracemalloc.start()
+    fitted = LanguageModel.fit(docs, ModelSettings(min_count=1, dimensions=256, rounds=1))
+    scores = rows_of(fitted.score(docs), "score")
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(scores) == 200 and np.isfinite(scores).all()
+    assert peak < fitted.network.parameters.nbytes / 2
