@@ -60,6 +60,18 @@ def test_the_written_tables_agree_with_the_scored_rows(report):
     assert report.read("attributions").count() == 140 * len(held_out)
 
 
+def test_the_report_works_out_its_curve_once_for_all_tables(raw, tmp_path, monkeypatch):
+    write, plans = TableFolder.write, {}
+
+    def watched(folder, name, rows):
+        plans[name] = plan_of(rows)
+        return write(folder, name, rows)
+
+    monkeypatch.setattr(TableFolder, "write", watched)
+    churn_report(raw, str(tmp_path), replace(BRIEF, families=["measure"], boosting=BoostingSettings(max_rounds=1)))
+    assert not any("Window" in plans[name] for name in ("metrics", "roc_curves", "lift"))
+
+
 def test_the_threshold_is_the_best_on_test(report):
     test = report.read("scored_rows").where("split = 'test'").toPandas()
 
