@@ -1,11 +1,12 @@
 from dataclasses import replace
+from threading import Barrier
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 
-from ebbwatch.models.boosting import BoostingSettings
+from ebbwatch.models.boosting import BoostingSettings, boost
 from ebbwatch.models.churn import EARLY_WARNING, ChurnModel, ChurnSettings, train_churn_model
 from ebbwatch.models.directions import attribution_directions
 from ebbwatch.models.segments import compare_segment_models
@@ -143,6 +144,21 @@ def test_a_new_model_replaces_the_saved_one_only_if_it_is_better(spark, raw, tmp
         assert rows_of(TableFolder(spark, str(tmp_path)).read("decision"), "promoted") == [(promoted,)]
 
 
+def test_a_first_model_and_its_challenger_are_fitted_at_the_same_time(spark, raw, tmp_path, monkeypatch):
+    both_fitting, settings = Barrier(2, timeout=300), replace(BRIEF, families=["measure"])
+
+    def boost_together(*arguments):
+        both_fitting.wait()
+        return boost(*arguments)
+
+    monkeypatch.setattr("ebbwatch.models.churn.boost", boost_together)
+    earlier = raw.where("active_date < '2021-12'")
+    holdout = retrain_and_promote(raw, str(tmp_path / "model"), str(tmp_path), settings, earlier).toPandas()
+    old, new, current = (ChurnModel.load(spark, str(tmp_path / name)) for name in ("old_model", "new_model", "model"))
+    assert old.cuts.test_end < new.cuts.test_end and holdout.active_date.min() > pd.Timestamp(new.cuts.test_end)
+    assert current.cuts == (new if holdout.promoted.all() else old).cuts
+
+
 def test_an_empty_split_is_named(spark):
     with pytest.raises(ValueError, match="empty test split"):
         train_churn_model(snapshots_frame(spark, history("a", [50, 60, 70])))
