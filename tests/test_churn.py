@@ -152,7 +152,7 @@ def test_a_first_model_and_its_challenger_are_fitted_at_the_same_time(spark, raw
         return boost(*arguments)
 
     monkeypatch.setattr("ebbwatch.models.churn.boost", boost_together)
-    earlier = raw.where("active_date < '2021-12'")
+    earlier = raw.where("active_date < '2021-10'")
     holdout = retrain_and_promote(raw, str(tmp_path / "model"), str(tmp_path), settings, earlier).toPandas()
     old, new, current = (ChurnModel.load(spark, str(tmp_path / name)) for name in ("old_model", "new_model", "model"))
     assert old.cuts.test_end < new.cuts.test_end and holdout.active_date.min() > pd.Timestamp(new.cuts.test_end)
